@@ -1,0 +1,68 @@
+"""Resolving versions of a row, and merging changes into a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from hearthline.operators.ranks import GROUP_SIZE, RANK, rank_by_ranges
+from hearthline.operators.skew import by_group_size
+from hearthline.sources.scratch import materialize
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the greatest `order` for each key.
+
+    As an aggregate it is combined before the shuffle, so a hot key sends one row per task. It
+    gives the same result when applied to parts first and to their union again.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(rows.columns)
+
+
+def replace_keys(current: DataFrame, touched: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Drop the rows of `current` whose key is in `touched`, then add the `fresh` rows.
+
+    All columns of `touched` form the key. A touched key without fresh rows disappears.
+    """
+    kept = current.join(touched, touched.columns, "left_anti")
+    return kept.select(current.columns).unionByName(fresh)
+
+
+def value_periods(rows: DataFrame, keys: Sequence[str], value: str, moment: str) -> DataFrame:
+    """Turn readings, at most one per key and `moment`, into periods in which `value` held.
+
+    Gives the keys, `version_no`, the value, `valid_from` and `valid_to`, which is null for the
+    last period. A null is a value like any other.
+    """
+    columns = [
+        *keys,
+        F.col(RANK).cast("long").alias("version_no"),
+        value,
+        F.col(moment).alias("valid_from"),
+        "valid_to",
+    ]
+    starts_period = (F.col(RANK) == 1) | ~F.col(value).eqNullSafe(F.col("_previous"))
+
+    def by_window(readings: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(moment)
+        number = F.row_number().over(window)
+        starts = readings.withColumns({RANK: number, "_previous": F.lag(value).over(window)})
+        periods = starts.where(starts_period).withColumns(
+            {RANK: number, "valid_to": F.lead(moment).over(window)}
+        )
+        return periods.select(columns)
+
+    def with_neighbour(readings: DataFrame, column: str, offset: int, name: str) -> DataFrame:
+        """A lag or lead for large groups: number the rows, then join each to its neighbour."""
+        plain = readings.select(*keys, value, moment)
+        ranked = materialize(rank_by_ranges(materialize(plain), keys, F.col(moment)))
+        shifted = ranked.select(*keys, (F.col(RANK) - offset).alias(RANK), F.col(column).alias(name))
+        return ranked.drop(GROUP_SIZE).join(shifted, [*keys, RANK], "left")
+
+    def by_joins(readings: DataFrame) -> DataFrame:
+        starts = with_neighbour(readings, value, -1, "_previous").where(starts_period)
+        return with_neighbour(starts, moment, 1, "valid_to").select(columns)
+
+    return by_group_size(rows, keys, small=by_window, large=by_joins)

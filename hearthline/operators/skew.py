@@ -1,0 +1,111 @@
+"""Joins and grouping that stay spread over the cluster when one key holds much of the data."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DatetimeType, NumericType
+
+from hearthline.session import max_broadcast_bytes, max_group_rows
+from hearthline.sources.scratch import materialize
+
+SHARD = "shard"
+
+# Only the heaviest keys are salted, which bounds the list that must be broadcast to do it. Any
+# other key holds less than 1 / _HOT_KEYS of the rows.
+_HOT_KEYS = 10_000
+_MAX_SHARDS = 4096
+_WORD_BYTES = 8
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+class Lookup:
+    """A table with one row per key, to be joined to many rows. Null keys match each other.
+
+    It is measured once. If small it is broadcast; otherwise the join shuffles, and the rows of hot
+    keys are dealt over several tasks. Materialize a table that is costly to compute first.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table = table
+        self.keys = list(keys)
+        self.is_small = fits_broadcast(table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows`, the left side, to the table: inner, left, left_semi or left_anti."""
+        if self.is_small:
+            return _join_groups(rows, F.broadcast(self.table), self.keys, how)
+        hot = _hot_keys(rows, self.keys)
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1))
+        table = _join_groups(self.table, hot, self.keys, "left").withColumn(SHARD, copies)
+        joined = _join_groups(_deal(rows, hot, self.keys), table, [*self.keys, SHARD], how)
+        return joined.drop(SHARD, "_shards")
+
+
+def with_shard(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    """Add `shard`, which splits each group of over `limit` rows into parts of about that size."""
+    return _deal(rows, _hot_keys(rows, keys, limit), keys)
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], small: Step, large: Step, limit: int | None = None
+) -> DataFrame:
+    """Apply `small` to the groups that one task can hold and `large` to the rest, and unite them.
+
+    Groups are counted first, which reads only the key columns.
+    """
+    oversized = _oversized(rows, keys, limit).select(*keys)
+    if oversized.isEmpty():
+        return small(rows)
+    lookup = Lookup(materialize(oversized), keys)
+    return small(lookup.join(rows, "left_anti")).unionByName(large(lookup.join(rows, "left_semi")))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's measured size is within the session's broadcast limit."""
+    limit = max_broadcast_bytes(table.sparkSession)
+    fields = table.schema.fields
+    if table.count() * len(fields) * _WORD_BYTES > limit:
+        return False
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in fields)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def row_salt(rows: DataFrame, shards: Column | int) -> Column:
+    """A number below `shards` taken from a row's content, so a retried task deals rows alike."""
+    return F.pmod(F.xxhash64(*rows.columns), shards)
+
+
+def _oversized(rows: DataFrame, keys: Sequence[str], limit: int | None) -> DataFrame:
+    limit = limit or max_group_rows(rows.sparkSession)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_shards"))
+    return sizes.where(F.col("_shards") > 1)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    heaviest = _oversized(rows, keys, limit).orderBy(F.desc("_shards")).limit(_HOT_KEYS)
+    capped = heaviest.withColumn("_shards", F.least("_shards", F.lit(_MAX_SHARDS)))
+    return F.broadcast(materialize(capped))
+
+
+def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    shard = F.when(F.col("_shards").isNull(), 0).otherwise(row_salt(rows, F.col("_shards")))
+    return _join_groups(rows, hot, keys, "left").withColumn(SHARD, shard).drop("_shards")
+
+
+def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    names = {key: f"_right_{key}" for key in keys}
+    same_group = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    return left.join(right.withColumnsRenamed(names), same_group, how).drop(*names.values())
+
+
+def _bytes(column: Column, kind: DataType) -> Column:
+    fixed_width = (NumericType, BooleanType, DatetimeType)
+    if isinstance(kind, fixed_width):
+        return F.lit(_WORD_BYTES)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, fixed_width):
+        content = F.array_size(column) * _WORD_BYTES
+    else:
+        content = F.octet_length(column.cast("string"))
+    return F.coalesce(content, F.lit(0)).cast("long") + _WORD_BYTES

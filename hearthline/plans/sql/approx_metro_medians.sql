@@ -1,0 +1 @@
+SELECT metro, month, zips, lower_median AS median_value FROM metro_medians

@@ -1,0 +1,58 @@
+"""Folder housekeeping through Hadoop's file system API, so that any path Spark reads will do."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
+    def names(self) -> list[str]:
+        """The names in this folder, sorted; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str = "") -> None:
+        """Write a small new file; fails if it exists."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def create_temporary_folder(self) -> None:
+        """Make a new folder that is removed again when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

@@ -1,0 +1,34 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthline.sources.files import Location
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    folder = Location(spark, _shared_folder(spark)) / f"hearthline-{uuid.uuid4().hex}"
+    folder.create_temporary_folder()
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage, by writing them to a scratch table."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark).path}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthline-"))
+    return context.getCheckpointDir()
