@@ -2,6 +2,7 @@
 
 from hearthline.models import backfill, decline_risk, forecast, profiles, regimes, state_trends
 from hearthline.plans import (
+    anomalies,
     archive,
     boom,
     coverage,
@@ -64,6 +65,10 @@ _JOBS = (
     coverage.monthly_coverage,
     coverage.coverage_gaps,
     coverage.row_lag_audit,
+    anomalies.swing_causes,
+    anomalies.frozen_value_runs,
+    anomalies.copied_zip_series,
+    anomalies.place_name_variants,
     revisions.replace_on_redownload,
     revisions.download_revisions,
     revisions.revision_impact,

@@ -17,25 +17,21 @@ from hearthline.sources.scratch import materialize
 
 # The areas whose zips stand in for a zip's missing months, the most similar first, and the fewest
 # of their zips that must have both months of a step.
-_PEER_AREAS = (
-    (("state", "metro", "county"), 3),
-    (("metro",), 1),
-    (("state",), 3),
-    (("nation",), 1),
-)
+_PEER_AREAS = {("state", "metro", "county"): 3, ("metro",): 1, ("state",): 3, ("nation",): 1}
 
 
 def with_peer_steps(staged: Panel) -> Panel:
     """Add `peer_steps`: per month, the mean log change of the zip's closest peers that have one."""
-    zips = staged.with_columns(nation=F.lit(True), peer_steps=F.array().cast("array<double>"))
-    steps = zips.steps(plausible_log_change)
-    steps = steps.with_rows(materialize(steps.rows.select("state", "metro", "county", "nation", CELLS)))
-    rows = zips.rows
-    areas = (partial(_area_steps, steps, *area) for area in _PEER_AREAS)
-    for area_steps in run_together(rows.sparkSession, *areas):
-        filled = F.zip_with("peer_steps", "area_steps", lambda near, far: F.coalesce(near, far))
-        rows = area_steps.join(rows, "left").withColumn("peer_steps", F.coalesce(filled, "peer_steps"))
-        rows = rows.drop("area_steps")
+    zips = staged.with_columns(nation=F.lit(True))
+    changes = zips.steps(plausible_log_change).rows
+    steps = zips.with_rows(materialize(changes.select("state", "metro", "county", "nation", CELLS)))
+    per_area = (partial(_area_steps, steps, *peers) for peers in _PEER_AREAS.items())
+
+    rows = zips.rows.withColumn("peer_steps", F.array().cast("array<double>"))
+    filled = F.zip_with("peer_steps", "area_steps", lambda near, far: F.coalesce(near, far))
+    for area, area_steps in zip(_PEER_AREAS, run_together(rows.sparkSession, *per_area)):
+        rows = area_steps.join(rows, area, "left")
+        rows = rows.withColumn("peer_steps", F.coalesce(filled, "peer_steps")).drop("area_steps")
     return staged.with_rows(rows)
 
 
@@ -89,4 +85,4 @@ def _area_steps(steps: Panel, area: Sequence[str], fewest_zips: int) -> Lookup:
     mean = F.when(F.count(cell()) >= fewest_zips, F.avg(cell())).alias("step")
     months = steps.with_known(*area).by_month().groupBy(*area, SLOT).agg(mean)
     in_order = F.sort_array(F.collect_list(F.struct(SLOT, "step")))["step"]
-    return Lookup(materialize(months.groupBy(*area).agg(in_order.alias("area_steps"))), area)
+    return Lookup(materialize(months.groupBy(*area).agg(in_order.alias("area_steps"))))

@@ -1,4 +1,4 @@
-"""Linear models fitted by MLlib and applied as plain column expressions."""
+"""Linear models fitted on Spark and applied as plain column expressions."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +45,13 @@ class LinearModel:
 
 
 def fit_least_squares(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """A regression through the origin. Without a non-zero label it predicts zero."""
-    if examples.where(F.col(label) != 0).isEmpty():
-        return LinearModel({})
-    estimator = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
-    return _from_fit(estimator.fit(_for_mllib(examples, features, label)), features)
+    """A regression through the origin, from sums of products taken in one pass.
+
+    MLlib would read the examples twice, and refuses to fit none; here that predicts zero.
+    """
+    products = (f"coalesce(sum({a} * {b}), 0)" for a in features for b in [*features, label])
+    sums = np.reshape(examples.selectExpr(*products).first(), (len(features), -1))
+    return _rounded(features, np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-9)[0], 0.0)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
@@ -58,15 +60,14 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Li
     hits, total = examples.agg(F.count_if(label), F.count("*")).first()
     if hits in (0, total):
         return LinearModel({}, math.log((hits + 1) / (total - hits + 1)))
-    estimator = LogisticRegression(regParam=0.01, tol=1e-4)
-    return _from_fit(estimator.fit(_for_mllib(examples, features, label)), features)
-
-
-def _for_mllib(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    vector = array_to_vector(F.array(*features))
-    return examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
+    vectors = examples.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col(label).cast("double").alias("label"),
+    )
+    fit = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
+    return _rounded(features, fit.coefficients.toArray(), fit.intercept)
 
 
-def _from_fit(fit, features: Sequence[str]) -> LinearModel:
-    weights = (round(float(weight), _DIGITS) for weight in fit.coefficients.toArray())
-    return LinearModel(dict(zip(features, weights)), round(fit.intercept, _DIGITS))
+def _rounded(features: Sequence[str], weights: np.ndarray, intercept: float) -> LinearModel:
+    rounded = np.round(weights, _DIGITS).tolist()
+    return LinearModel(dict(zip(features, rounded)), round(intercept, _DIGITS))

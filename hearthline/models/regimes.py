@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.numeric import plausible_log_change, swing
-from hearthline.operators.series import running_peak
+from hearthline.operators.series import run_extent, running_peak
 from hearthline.plans.national import matched_index
 from hearthline.plans.staging import read_staged_zips
 from hearthline.settings import DEFAULTS, Settings
@@ -47,12 +47,7 @@ def regime_periods(index: DataFrame, settings: Settings) -> DataFrame:
     return (
         legs.withColumn("regime", regime)
         .groupBy("metro", "leg", "regime")
-        .agg(
-            F.min("month").alias("start_month"),
-            F.max("month").alias("end_month"),
-            F.count("*").alias("months"),
-            (F.product("monthly_ratio") - 1).alias("change"),
-        )
+        .agg(*run_extent(), (F.product("monthly_ratio") - 1).alias("change"))
         .drop("leg")
     )
 

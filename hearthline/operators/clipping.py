@@ -1,6 +1,7 @@
 """Sigma clipping: remove values far from their group's mean, again and again, until none is."""
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -26,14 +27,16 @@ def clipped_limits(panel: Panel, key: str, deviations: float) -> DataFrame:
 
     def clip_in_one_task(group: pa.Table) -> pa.Table:
         values = group[CELLS].combine_chunks().flatten().drop_null().to_numpy()
-        return pa.Table.from_pylist([{key: group[key][0].as_py(), **_clip(values, deviations)}])
+        limits = [{key: group[key][0].as_py(), **_clip(values, deviations)}] if len(values) else []
+        return pa.Table.from_pylist(limits)
 
-    def small(rows: DataFrame) -> DataFrame:
-        groups = panel.with_rows(rows).observed().select(key, CELLS).groupBy(key)
+    def small(rows: DataFrame, _: Sequence[str]) -> DataFrame:
+        groups = rows.select(key, CELLS).groupBy(key)
         return groups.applyInArrow(clip_in_one_task, f"{key} string, {_RESULT}")
 
-    def large(rows: DataFrame) -> DataFrame:
-        return _clip_in_passes(panel.with_rows(rows.select(key, CELLS)), key, deviations)
+    def large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        stored = panel.with_rows(materialize(rows.select(*keys, CELLS)))
+        return _clip_in_passes(stored, *keys, deviations)
 
     limit = max_group_histories(panel.rows.sparkSession)
     return by_group_size(panel.rows, [key], small, large, limit)
@@ -63,11 +66,11 @@ def _clip_in_passes(panel: Panel, key: str, deviations: float) -> DataFrame:
     )
     finished, core_was_cut = [], True
     while core_was_cut is not None:
-        bounds = Lookup(active.select(key, *start), [key])
+        bounds = Lookup(active.select(key, *start))
         if core_was_cut:
-            remaining = bounds.join(values).where("value BETWEEN floor AND ceiling")
+            remaining = bounds.join(values, [key]).where("value BETWEEN floor AND ceiling")
             summary = materialize(_condense(remaining.select(key, "value"), key))
-        step = materialize(_one_pass(bounds.join(summary), key, deviations))
+        step = materialize(_one_pass(bounds.join(summary, [key]), key, deviations))
         finished.append(step.where("NOT removes"))
         active = step.where("removes").withColumn("rounds", F.col("rounds") + 1)
         core_was_cut = active.agg(F.bool_or("cuts_core")).first()[0]
@@ -83,8 +86,8 @@ def _condense(values: DataFrame, key: str) -> DataFrame:
     value, (core_low, centre, core_high) = F.col("value"), (F.col("cuts")[i] for i in range(3))
     outside = F.when(~value.between(core_low, core_high), value)
     return (
-        Lookup(materialize(cuts), [key])
-        .join(values)
+        Lookup(materialize(cuts))
+        .join(values, [key])
         .groupBy(key, centre.alias("centre"), outside.alias("outside"))
         .agg(
             F.count("*").alias("count"),

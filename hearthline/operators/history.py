@@ -4,24 +4,27 @@ A history is a row with two parallel arrays, the months that have a value and th
 first. Offsets count observations, not calendar months, so they reach across gaps.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import date_array
+from hearthline.operators.evaluation import with_evaluated
 from hearthline.operators.panel import CELLS, Panel
 
 MONTHS = "observed_months"
 VALUES = "observed_values"
 REVISED_MONTHS = "revised_months"
-_POSITION = "position"
+_ARRAYS = (MONTHS, VALUES)
+_POSITION = "_position"
 
 
 def histories(panel: Panel, keep: Callable[[Column], Column] = F.isnotnull) -> DataFrame:
     """Add to each row of a panel the history of those values that satisfy `keep`."""
     cells = F.arrays_zip(date_array(panel.months).alias(MONTHS), F.col(CELLS).alias(VALUES))
-    return _with_history(panel.rows, F.filter(cells, lambda point: keep(point[VALUES])))
+    rows = panel.rows.withColumn("_points", F.filter(cells, lambda one: keep(one[VALUES])))
+    return rows.withColumns({name: F.col("_points")[name] for name in _ARRAYS}).drop("_points")
 
 
 def observations(rows: DataFrame, value_name: str) -> DataFrame:
@@ -33,7 +36,7 @@ def observations(rows: DataFrame, value_name: str) -> DataFrame:
 
 def last_observations(rows: DataFrame, value_name: str) -> DataFrame:
     """Like `observations`, but only the newest of each history."""
-    last = rows.withColumn(_POSITION, F.explode(F.array(F.size(VALUES) - 1)))
+    last = with_evaluated(rows, _POSITION, F.size(VALUES) - 1)
     return last.where(F.col(_POSITION) >= 0).withColumns(
         {"month": earlier_month(0), value_name: earlier_value(0)}
     )
@@ -59,35 +62,30 @@ def trailing_mean(width: int) -> Column:
     return F.expr(" + ".join(terms)) / F.least(F.col(_POSITION) + 1, F.lit(width))
 
 
-def points() -> Column:
-    """A history as one array of structs with the fields `MONTHS` and `VALUES`."""
-    return F.arrays_zip(MONTHS, VALUES)
+def revise(rows: DataFrame, revisions: str) -> DataFrame:
+    """Apply each row's array of `revisions`, made with `point`, to its history, which may be null.
 
-
-def revise(
-    rows: DataFrame, revisions: DataFrame, keys: Sequence[str], value: Column, how: str
-) -> DataFrame:
-    """Apply revisions, at most one per key and `month`, to the histories with the same keys.
-
-    A revision's `value` replaces or adds that month; a null removes it. `REVISED_MONTHS` lists the
-    months touched. `how` is "right" for only the revised histories or "full" for all of them.
-    A group of revisions is bounded by the calendar, however often its region was updated.
+    A revision replaces or adds its month, or removes it if its value is null. No month may be
+    revised twice. `REVISED_MONTHS` lists the months touched.
     """
-    revision = F.struct(F.col("month").alias(MONTHS), value.alias(VALUES))
-    grouped = revisions.groupBy(*keys).agg(F.collect_list(revision).alias("revisions"))
-    joined = rows.select(*keys, MONTHS, VALUES).join(
-        grouped.withColumn(REVISED_MONTHS, F.col("revisions")[MONTHS]), list(keys), how
-    )
-
-    def untouched(point: Column) -> Column:
-        return ~F.array_contains(REVISED_MONTHS, point[MONTHS]).eqNullSafe(True)
-
-    kept = F.filter(points(), untouched)
-    added = F.filter("revisions", lambda point: point[VALUES].isNotNull())
-    merged = F.sort_array(F.flatten(F.array_compact(F.array(kept, added))))
-    return _with_history(joined, merged).drop("revisions")
-
 
-def _with_history(rows: DataFrame, history: Column) -> DataFrame:
-    arrays = {name: F.col("points")[name] for name in (MONTHS, VALUES)}
-    return rows.withColumn("points", history).withColumns(arrays).drop("points")
+    def part(name: str, start: Column, length: Column) -> Column:
+        return F.coalesce(F.slice(name, start, length), F.array()).alias(name)
+
+    # Most revisions are recent, so only the history from the earliest one on is taken apart.
+    settled = F.array_size(F.filter(MONTHS, lambda month: month < F.col("_earliest")))
+    tail = F.arrays_zip(*(part(name, F.col("_settled") + 1, F.size(name)) for name in _ARRAYS))
+    kept = F.filter(tail, lambda old: ~F.array_contains(REVISED_MONTHS, old[MONTHS]))
+    added = F.filter(revisions, lambda new: new[VALUES].isNotNull())
+    joined = {
+        name: F.concat(part(name, F.lit(1), F.col("_settled")), F.col("_tail")[name])
+        for name in _ARRAYS
+    }
+    rows = with_evaluated(rows, REVISED_MONTHS, F.col(revisions)[MONTHS])
+    rows = with_evaluated(rows, "_earliest", F.array_min(REVISED_MONTHS))
+    rows = rows.withColumn("_settled", settled).withColumn("_tail", F.sort_array(F.concat(kept, added)))
+    return rows.withColumns(joined).drop(revisions, "_earliest", "_settled", "_tail")
+
+
+def point(month: Column, value: Column) -> Column:
+    return F.struct(month.alias(MONTHS), value.alias(VALUES))

@@ -4,6 +4,7 @@ MLlib's `KMeans` starts from random points drawn per partition and can't be give
 one starts from equal groups in order of the vectors' sums, and can only improve on them.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from hearthline.sources.scratch import materialize
 
 Centres = Mapping[int, Sequence[float]]
 
-_SETTLED_SHARE = 0.99
+_SETTLED_SHARE = 0.98
 _MAX_PASSES = 100
 # Means are rounded, so that the order in which tasks add them up doesn't show.
 _DIGITS = 12
@@ -69,16 +70,22 @@ def _spare_centre(assigned: DataFrame, means: Centres, clusters: int) -> Centres
 
 
 def _nearest(centres: Centres) -> Column:
-    numbers = sorted(centres)
-    squares = f"array({', '.join(_squared_distance(centres[number]) for number in numbers)})"
-    position = F.expr(f"int(array_position({squares}, array_min({squares})))")
-    return F.element_at(F.lit(numbers), position)
+    def scored(centre: Column) -> Column:
+        return F.struct(_squared_distance(centre["value"]), centre["key"].alias("cluster_id"))
+
+    return F.array_min(F.transform(F.map_entries(_constant(centres)), scored))["cluster_id"]
 
 
 def _distance_to_own(means: Centres) -> Column:
-    cases = " ".join(f"WHEN {key} THEN {_squared_distance(mean)}" for key, mean in means.items())
-    return F.sqrt(F.expr(f"CASE cluster_id {cases} END") if means else F.lit(None))
+    return F.sqrt(_squared_distance(_constant(means)[F.col("cluster_id")]))
+
 
+def _squared_distance(centre: Column) -> Column:
+    gaps = F.zip_with("vector", centre, lambda own, other: own - other)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-def _squared_distance(centre: Sequence[float]) -> str:
-    return " + ".join(f"pow(vector[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
+
+def _constant(centres: Centres) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>").cast(
+        "map<int, array<double>>"
+    )

@@ -7,16 +7,17 @@ median, a second pass ranks only the values that close to it.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR, date_array
 from hearthline.functions.numeric import midpoint
-from hearthline.operators.history import observations
-from hearthline.operators.panel import SLOT, Panel, cell
+from hearthline.operators.panel import CELLS, Panel
 from hearthline.operators.ranks import GROUP_SIZE, RANK, with_rank
 from hearthline.operators.skew import Lookup, by_group_size
+from hearthline.session import max_group_rows
 from hearthline.sources.scratch import materialize
 
 MEDIAN = "median_value"
@@ -28,14 +29,18 @@ _BUCKETS_PER_LOG_UNIT = 128
 _LOG_SHIFT = 746
 
 
-def group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact median of each group's finite, non-null `value`, averaging the middle two."""
-    return by_group_size(
-        rows,
-        keys,
-        small=lambda part: _small_group_medians(part, keys, value),
-        large=lambda part: large_group_medians(part, keys, value),
-    )
+def group_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, size_bound: int | None = None
+) -> DataFrame:
+    """The exact median of each group's finite, non-null `value`, averaging the middle two.
+
+    If no group can have more rows than `size_bound`, giving it saves counting them.
+    """
+    small = partial(_small_group_medians, value=value)
+    large = partial(large_group_medians, value=value)
+    if size_bound is None:
+        return by_group_size(rows, keys, small, large)
+    return (small if size_bound <= max_group_rows(rows.sparkSession) else large)(rows, keys)
 
 
 def monthly_medians(panel: Panel, area: Sequence[str], around: float = 0.0) -> DataFrame:
@@ -43,13 +48,13 @@ def monthly_medians(panel: Panel, area: Sequence[str], around: float = 0.0) -> D
 
     If the values crowd `around` a known number, as ratios do around 1, naming it saves work.
     """
-    keys = [*area, "month"]
 
-    def small(rows: DataFrame) -> DataFrame:
-        return _pick(_sorted_by_month(panel.with_rows(rows), area), keys, lower_only=False)
+    def small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _small_area_medians(panel.with_rows(rows), keys, lower_only=False)
 
-    def large(rows: DataFrame) -> DataFrame:
-        return large_group_medians(panel.with_rows(rows).long(_VALUE), keys, _VALUE, around)
+    def large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        values = panel.with_rows(rows).long(_VALUE)
+        return large_group_medians(values, [*keys, "month"], _VALUE, around)
 
     return by_group_size(panel.rows, area, small, large)
 
@@ -60,34 +65,21 @@ def approx_monthly_medians(panel: Panel, area: Sequence[str]) -> DataFrame:
     It is exact for small areas. For large ones it is off by less than 0.8%, usually far less, and
     lies within the range of the values. It never depends on how the data is partitioned.
     """
-    keys = [*area, "month"]
 
-    def small(rows: DataFrame) -> DataFrame:
-        return _pick(_sorted_by_month(panel.with_rows(rows), area), keys, lower_only=True)
+    def small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _small_area_medians(panel.with_rows(rows), keys, lower_only=True)
 
-    def large(rows: DataFrame) -> DataFrame:
-        buckets = _histogram(panel.with_rows(rows).long(_VALUE), keys, _VALUE)
+    def large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        buckets = _histogram(panel.with_rows(rows).long(_VALUE), [*keys, "month"], _VALUE)
         lower, _ = _middle_ranks(F.col("_total"))
         along = F.try_divide(lower - F.col("_below") - 1, F.col("_count") - 1)
-        estimate = F.col("_low") + (F.col("_high") - F.col("_low")) * along
-        return buckets.where(_holds(lower)).select(
-            *keys, F.col("_total").alias(GROUP_SIZE), F.least(estimate, "_high").alias(MEDIAN)
-        )
+        estimate = F.least(F.col("_low") + (F.col("_high") - F.col("_low")) * along, "_high")
+        middle = buckets.where(_holds(lower))
+        return middle.select(*keys, "month", F.col("_total").alias(GROUP_SIZE), estimate.alias(MEDIAN))
 
     return by_group_size(panel.rows, area, small, large)
 
 
-def history_medians(histories: DataFrame, area: Sequence[str]) -> DataFrame:
-    """The exact median per area and month of rows that hold a history each."""
-    keys = [*area, "month"]
-    return by_group_size(
-        histories,
-        area,
-        small=lambda part: _small_group_medians(observations(part, _VALUE), keys, _VALUE),
-        large=lambda part: large_group_medians(observations(part, _VALUE), keys, _VALUE),
-    )
-
-
 def large_group_medians(
     rows: DataFrame, keys: Sequence[str], value: str, around: float = 0.0
 ) -> DataFrame:
@@ -104,8 +96,8 @@ def large_group_medians(
         )
     )
     candidates = (
-        Lookup(materialize(brackets), keys)
-        .join(rows)
+        Lookup(materialize(brackets))
+        .join(rows, keys)
         .where(F.col(value).between(F.col("_low"), F.col("_high")))
         .groupBy(*keys, "_total", "_below", value)
         .agg(F.count("*").alias("_count"))
@@ -134,17 +126,23 @@ def _small_group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Da
     return _pick(groups, keys, lower_only=False)
 
 
-def _sorted_by_month(panel: Panel, area: Sequence[str]) -> DataFrame:
-    """Each area's sorted values per month. A year travels as one row, saving 11 in 12 keys."""
-    lists = F.array(*(F.sort_array(F.collect_list(cell(offset))) for offset in range(YEAR)))
-    years = (
-        panel.at_slots(range(0, len(panel.months), YEAR))
-        .groupBy(SLOT, *area)
-        .agg(lists.alias("_lists"))
+def _small_area_medians(panel: Panel, area: Sequence[str], lower_only: bool) -> DataFrame:
+    """An area's values are gathered a year at a time, which saves eleven of twelve group keys."""
+
+    def year(start: Column) -> Column:
+        return F.struct(start.alias("_start"), F.slice(CELLS, start + 1, YEAR).alias("_year"))
+
+    starts = F.sequence(F.lit(0), F.lit(max(len(panel.months) - 1, 0)), F.lit(YEAR))
+    lists = ", ".join(f"sort_array(collect_list(get(_year, {offset})))" for offset in range(YEAR))
+    months = (
+        panel.rows.select(*area, F.inline(F.transform(starts, year)))
+        .groupBy("_start", *area)
+        .agg(F.expr(f"array({lists})").alias("_lists"))
+        .select("*", F.posexplode_outer("_lists").alias("_offset", "_sorted"))
+        .where(F.size("_sorted") > 0)
+        .withColumn("month", F.get(date_array(panel.months), F.col("_start") + F.col("_offset")))
     )
-    months = years.select("*", F.posexplode_outer("_lists").alias("_offset", "_sorted"))
-    month = F.get(date_array(panel.months), F.col(SLOT) + F.col("_offset"))
-    return months.where(F.size("_sorted") > 0).withColumn("month", month)
+    return _pick(months, [*area, "month"], lower_only)
 
 
 def _pick(groups: DataFrame, keys: Sequence[str], lower_only: bool) -> DataFrame:

@@ -36,33 +36,26 @@ def value_periods(rows: DataFrame, keys: Sequence[str], value: str, moment: str)
     Gives the keys, `version_no`, the value, `valid_from` and `valid_to`, which is null for the
     last period. A null is a value like any other.
     """
-    columns = [
-        *keys,
-        F.col(RANK).cast("long").alias("version_no"),
-        value,
-        F.col(moment).alias("valid_from"),
-        "valid_to",
-    ]
     starts_period = (F.col(RANK) == 1) | ~F.col(value).eqNullSafe(F.col("_previous"))
 
-    def by_window(readings: DataFrame) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(moment)
-        number = F.row_number().over(window)
-        starts = readings.withColumns({RANK: number, "_previous": F.lag(value).over(window)})
-        periods = starts.where(starts_period).withColumns(
-            {RANK: number, "valid_to": F.lead(moment).over(window)}
-        )
-        return periods.select(columns)
-
-    def with_neighbour(readings: DataFrame, column: str, offset: int, name: str) -> DataFrame:
-        """A lag or lead for large groups: number the rows, then join each to its neighbour."""
-        plain = readings.select(*keys, value, moment)
-        ranked = materialize(rank_by_ranges(materialize(plain), keys, F.col(moment)))
-        shifted = ranked.select(*keys, (F.col(RANK) - offset).alias(RANK), F.col(column).alias(name))
-        return ranked.drop(GROUP_SIZE).join(shifted, [*keys, RANK], "left")
-
-    def by_joins(readings: DataFrame) -> DataFrame:
-        starts = with_neighbour(readings, value, -1, "_previous").where(starts_period)
-        return with_neighbour(starts, moment, 1, "valid_to").select(columns)
-
-    return by_group_size(rows, keys, small=by_window, large=by_joins)
+    def by_window(readings: DataFrame, group: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(moment)
+        number = F.row_number().over(window).cast("long")
+        numbered = readings.withColumns({RANK: number, "_previous": F.lag(value).over(window)})
+        starts = numbered.where(starts_period).drop("_previous")
+        return starts.withColumns({RANK: number, "valid_to": F.lead(moment).over(window)})
+
+    def by_joins(readings: DataFrame, group: Sequence[str]) -> DataFrame:
+        def with_neighbor(some: DataFrame, column: str, offset: int, name: str) -> DataFrame:
+            """A lag or lead for large groups: number the rows, then join each to its neighbor."""
+            plain = materialize(some.select(*group, value, moment))
+            ranked = materialize(rank_by_ranges(plain, group, F.col(moment)).drop(GROUP_SIZE))
+            shifted = ranked.selectExpr(*group, f"{RANK} - {offset} AS {RANK}", f"{column} AS {name}")
+            return ranked.join(shifted, [*group, RANK], "left")
+
+        starts = with_neighbor(readings, value, -1, "_previous").where(starts_period)
+        return with_neighbor(starts, moment, 1, "valid_to")
+
+    periods = by_group_size(rows.select(*keys, value, moment), keys, by_window, by_joins)
+    named = periods.withColumnsRenamed({RANK: "version_no", moment: "valid_from"})
+    return named.select(*keys, "version_no", value, "valid_from", "valid_to")

@@ -78,7 +78,7 @@ def nearest_neighbors(points: DataFrame, count: int) -> DataFrame:
     # Of many equal vectors only the first few can be anyone's neighbour, their own included.
     candidates = materialize(top_per_group(points, ["vector"], ["id"], count + 1).drop("place"))
     copies = candidates.groupBy("vector").agg(F.collect_list("id").alias("copies"))
-    crowded = Lookup(materialize(copies.where(F.size("copies") > count)), ["vector"]).join(points)
+    crowded = Lookup(materialize(copies.where(F.size("copies") > count))).join(points, ["vector"])
     left_out = crowded.where(~F.array_contains("copies", F.col("id"))).select(
         "id", F.explode("copies").alias("neighbor"), F.lit(0.0).alias("distance")
     )

@@ -1,6 +1,7 @@
 """Ranks and top-k lists within groups of any size."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,12 +24,8 @@ def with_rank(
     `order` is a number, date or timestamp that is never null. With `weight`, each row stands for
     that many rows, and no two rows of a group may have the same `order`.
     """
-    return by_group_size(
-        rows,
-        keys,
-        small=lambda part: rank_by_window(part, keys, order, weight),
-        large=lambda part: rank_by_ranges(part, keys, order, weight),
-    )
+    small = partial(rank_by_window, order=order, weight=weight)
+    return by_group_size(rows, keys, small, partial(rank_by_ranges, order=order, weight=weight))
 
 
 def rank_by_window(
@@ -67,7 +64,7 @@ def rank_by_ranges(
     )
     salt = F.when(F.col("_on_cut"), row_salt(rows, count))
     rank = F.col("_offset") + _local_rank([*ranges, "_salt"], F.col("_order"), weight)
-    shifted = Lookup(materialize(offsets), ranges).join(placed).withColumn("_salt", salt)
+    shifted = Lookup(materialize(offsets)).join(placed, ranges).withColumn("_salt", salt)
     return shifted.select(*rows.columns, rank.alias(RANK), GROUP_SIZE)
 
 
@@ -98,7 +95,7 @@ def _with_range(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     fractions = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count))})")
     quantiles = F.array_distinct(F.percentile_approx("_order", fractions, 4 * count))
     cuts = materialize(rows.groupBy(*keys).agg(F.sort_array(quantiles).alias("_cuts")))
-    placed = Lookup(cuts, keys).join(rows).withColumn("_range", F.lit(0))
+    placed = Lookup(cuts).join(rows, keys).withColumn("_range", F.lit(0))
     for bit in reversed(range(count.bit_length())):
         further = F.col("_range") + (1 << bit)
         is_beyond = F.get("_cuts", further - 1) < F.col("_order")

@@ -40,6 +40,24 @@ def so_far(keys: Sequence[str]) -> WindowSpec:
     return in_month_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def run_number(keys: Sequence[str]) -> Column:
+    """A number that the rows of one unbroken run of calendar months share.
+
+    Month and row number rise together within a run, so their difference identifies it.
+    """
+    month_number = F.year("month") * YEAR + F.month("month")
+    return month_number - F.row_number().over(in_month_order(keys))
+
+
+def run_extent() -> list[Column]:
+    """Aggregates for a run: its `start_month`, `end_month` and number of `months`."""
+    return [
+        F.min("month").alias("start_month"),
+        F.max("month").alias("end_month"),
+        F.count("*").alias("months"),
+    ]
+
+
 def peak_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per series: its peak, the earliest month at the peak, and how far below it the series ends."""
     summary = rows.groupBy(*keys).agg(

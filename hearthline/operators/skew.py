@@ -17,59 +17,70 @@ _HOT_KEYS = 10_000
 _MAX_SHARDS = 4096
 _WORD_BYTES = 8
 
-Step = Callable[[DataFrame], DataFrame]
+GroupStep = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 class Lookup:
-    """A table with one row per key, to be joined to many rows. Null keys match each other.
+    """A table with one row per key, to be joined to many rows.
 
     It is measured once. If small it is broadcast; otherwise the join shuffles, and the rows of hot
     keys are dealt over several tasks. Materialize a table that is costly to compute first.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame):
         self.table = table
-        self.keys = list(keys)
-        self.is_small = fits_broadcast(table)
+        self.is_small = size_in_bytes(table) <= max_broadcast_bytes(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+    ) -> DataFrame:
         """Join `rows`, the left side, to the table: inner, left, left_semi or left_anti."""
         if self.is_small:
-            return _join_groups(rows, F.broadcast(self.table), self.keys, how)
-        hot = _hot_keys(rows, self.keys)
+            return _join(rows, F.broadcast(self.table), keys, how, match_nulls)
+        hot = _hot_keys(rows, keys, max_group_rows(rows.sparkSession))
         copies = F.explode(F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1))
-        table = _join_groups(self.table, hot, self.keys, "left").withColumn(SHARD, copies)
-        joined = _join_groups(_deal(rows, hot, self.keys), table, [*self.keys, SHARD], how)
+        table = _join(self.table, hot, keys, "left", match_nulls).withColumn(SHARD, copies)
+        joined = _join(_deal(rows, hot, keys), table, [*keys, SHARD], how, match_nulls)
         return joined.drop(SHARD, "_shards")
 
 
-def with_shard(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+def with_shard(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Add `shard`, which splits each group of over `limit` rows into parts of about that size."""
     return _deal(rows, _hot_keys(rows, keys, limit), keys)
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], small: Step, large: Step, limit: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    small: GroupStep,
+    large: GroupStep,
+    limit: int | None = None,
 ) -> DataFrame:
     """Apply `small` to the groups that one task can hold and `large` to the rest, and unite them.
 
-    Groups are counted first, which reads only the key columns.
+    Groups are counted first, which reads only the key columns. A step is given its rows and the
+    names of their key columns, which it must keep. For `large` a number stands in for the keys,
+    as it is far cheaper to hash in several passes than place names are.
     """
-    oversized = _oversized(rows, keys, limit).select(*keys)
-    if oversized.isEmpty():
-        return small(rows)
-    lookup = Lookup(materialize(oversized), keys)
-    return small(lookup.join(rows, "left_anti")).unionByName(large(lookup.join(rows, "left_semi")))
+    limit = limit or max_group_rows(rows.sparkSession)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    smallest, largest = sizes.agg(F.min("_rows"), F.max("_rows")).first()
+    if largest is None or largest <= limit:
+        return small(rows, keys)
+
+    number = "_".join(["_number_of", *keys])
+    oversized = sizes.where(F.col("_rows") > limit).select(*keys)
+    groups = Lookup(materialize(oversized.withColumn(number, F.monotonically_increasing_id())))
+    numbered = large(groups.join(rows, keys, match_nulls=True).drop(*keys), [number])
+    named = groups.join(numbered, [number]).drop(number)
+    others = groups.join(rows, keys, "left_anti", match_nulls=True)
+    return small(others if smallest <= limit else rows.limit(0), keys).unionByName(named)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size is within the session's broadcast limit."""
-    limit = max_broadcast_bytes(table.sparkSession)
-    fields = table.schema.fields
-    if table.count() * len(fields) * _WORD_BYTES > limit:
-        return False
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in fields)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+def size_in_bytes(table: DataFrame) -> int:
+    """The measured size of a table's rows, uncompressed."""
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def row_salt(rows: DataFrame, shards: Column | int) -> Column:
@@ -77,27 +88,26 @@ def row_salt(rows: DataFrame, shards: Column | int) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), shards)
 
 
-def _oversized(rows: DataFrame, keys: Sequence[str], limit: int | None) -> DataFrame:
-    limit = limit or max_group_rows(rows.sparkSession)
+def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    shards = F.col("_shards")
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_shards"))
-    return sizes.where(F.col("_shards") > 1)
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
-    heaviest = _oversized(rows, keys, limit).orderBy(F.desc("_shards")).limit(_HOT_KEYS)
-    capped = heaviest.withColumn("_shards", F.least("_shards", F.lit(_MAX_SHARDS)))
+    heaviest = sizes.where(shards > 1).orderBy(shards.desc()).limit(_HOT_KEYS)
+    capped = heaviest.withColumn("_shards", F.least(shards, F.lit(_MAX_SHARDS)))
     return F.broadcast(materialize(capped))
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     shard = F.when(F.col("_shards").isNull(), 0).otherwise(row_salt(rows, F.col("_shards")))
-    return _join_groups(rows, hot, keys, "left").withColumn(SHARD, shard).drop("_shards")
+    return _join(rows, hot, keys, "left", match_nulls=True).withColumn(SHARD, shard).drop("_shards")
 
 
-def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
+) -> DataFrame:
     names = {key: f"_right_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
-    return left.join(right.withColumnsRenamed(names), same_group, how).drop(*names.values())
+    equals = "<=>" if match_nulls else "="
+    condition = F.expr(" AND ".join(f"`{key}` {equals} `{name}`" for key, name in names.items()))
+    return left.join(right.withColumnsRenamed(names), condition, how).drop(*names.values())
 
 
 def _bytes(column: Column, kind: DataType) -> Column:

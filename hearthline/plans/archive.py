@@ -11,6 +11,7 @@ from hearthline.functions.csv_records import is_plain_decimal, iso_date, split_r
 from hearthline.functions.dates import date_array
 from hearthline.functions.numeric import finite
 from hearthline.functions.text import from_folder_name, pad_code, to_folder_name
+from hearthline.operators.evaluation import with_evaluated
 from hearthline.operators.medians import MEDIAN, group_medians
 from hearthline.operators.ranks import GROUP_SIZE
 from hearthline.operators.skew import Lookup
@@ -153,8 +154,8 @@ def ingest_downloads(
 
     def replace_files(table: Table, rows: DataFrame, folders: str | None = None) -> DataFrame:
         if table.exists():
-            loaded = Lookup(materialize(lines.select("file_name").distinct()), ["file_name"])
-            rows = rows.unionByName(loaded.join(table.read(), "left_anti"))
+            loaded = Lookup(materialize(lines.select("file_name").distinct()))
+            rows = rows.unionByName(loaded.join(table.read(), ["file_name"], "left_anti"))
         return table.replace(rows, folders)
 
     values = long_values(judged).withColumn("series", to_folder_name(F.col("series")))
@@ -191,13 +192,11 @@ def spot_month_scan(
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     once = lines.where(F.col("line_no") != 1).distinct()
-    return _with_fields(Lookup(headers, ["file_name"]).join(once, "left"))
+    return _with_fields(Lookup(headers).join(once, ["file_name"], "left"))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    # Behind a generator, the line is split once. As a plain column it would be split again for
-    # every mention in a filter.
-    return lines.withColumn("fields", F.explode(F.array(split_record(F.col("line_text")))))
+    return with_evaluated(lines, "fields", split_record(F.col("line_text")))
 
 
 def _field(position: str) -> Column:

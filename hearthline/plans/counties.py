@@ -18,7 +18,7 @@ class CountyLabels:
             F.col("county_name").alias("county"),
             F.col("county_label").alias("core_label"),
         )
-        self._core = Lookup(listed, ["state", "county"])
+        self._core = Lookup(listed)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add `county_label` and `is_core_county` to rows with a `state` and a `county`."""
@@ -26,7 +26,8 @@ class CountyLabels:
             "county_label": F.coalesce("core_label", strip_literal(F.col("county"), " County")),
             "is_core_county": F.col("core_label").isNotNull(),
         }
-        return self._core.join(rows, "left").withColumns(labels).drop("core_label")
+        listed = self._core.join(rows, ["state", "county"], "left")
+        return listed.withColumns(labels).drop("core_label")
 
 
 def read_county_labels(spark: SparkSession, input_dir: str, settings: Settings) -> CountyLabels:

@@ -13,15 +13,16 @@ from hearthline.functions.dates import date_array, seconds_apart
 from hearthline.functions.numeric import finite
 from hearthline.functions.text import pad_code
 from hearthline.operators import history
-from hearthline.operators.medians import MEDIAN, history_medians
+from hearthline.operators.medians import MEDIAN, group_medians
 from hearthline.operators.merge import latest_per_key, replace_keys, value_periods
-from hearthline.operators.panel import Panel
+from hearthline.operators.panel import CELLS, Panel
 from hearthline.operators.ranks import GROUP_SIZE
 from hearthline.plans.long_tables import ZIP_LONG_COLUMNS, to_long
 from hearthline.plans.marts import GROWTH_FIGURES, growth_mart, with_growth
 from hearthline.plans.staging import read_staged_zips
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import read_download, read_feed
+from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
 
 VALUE_KEY = ("zip_code", "month")
@@ -40,11 +41,21 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates, VALUE_KEY, PUBLICATION_ORDER)
 
 
-def revised_histories(staged: Panel, updates: DataFrame, settings: Settings) -> DataFrame:
-    """The staged history of each zip in `updates`, with its winning updates applied."""
-    winners = winning_updates(updates.select(*VALUE_KEY, *PUBLICATION_ORDER, "home_value"))
-    value = finite(F.col("home_value"), settings.value_floor)
-    return history.revise(history.histories(staged), winners, ["zip_code"], value, "right")
+def staged_winners(updates: DataFrame, settings: Settings) -> DataFrame:
+    """`winning_updates` without their geography; a value that staging would drop becomes null."""
+    value = finite(F.col("home_value"), settings.value_floor).alias("home_value")
+    return winning_updates(updates.select(*VALUE_KEY, *PUBLICATION_ORDER, value))
+
+
+def revised_histories(staged: Panel, winners: DataFrame) -> DataFrame:
+    """The staged history of each zip that has `staged_winners`, with those applied.
+
+    A zip has one winner per month, so its group is small however often it was updated.
+    """
+    revision = history.point(F.col("month"), F.col("home_value"))
+    zips = winners.groupBy("zip_code").agg(F.collect_list(revision).alias("revisions"))
+    joined = zips.join(staged.rows.select("zip_code", CELLS), "zip_code", "left")
+    return history.revise(history.histories(staged.with_rows(joined)), "revisions")
 
 
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
@@ -118,7 +129,7 @@ class LiveGrowth:
     """
 
     def __init__(self, store: Store, staged: Panel, settings: Settings):
-        self.table = MonthlyValueTable(store, "live_zip_growth", ["revision"])
+        self.table = MonthlyValueTable(store, "live_zip_growth", ["revision", "home_value"])
         self.updates = store.table("live_zip_growth_updates")
         self.staged = staged
         self.settings = settings
@@ -128,17 +139,19 @@ class LiveGrowth:
         self.table.load(growth_mart(self.staged).select(*_GROWTH_COLUMNS))
 
     def apply(self, updates: DataFrame) -> None:
-        winners = winning_updates(updates.select(*VALUE_KEY, *PUBLICATION_ORDER, "home_value"))
-        touched = self.updates.append(winners).groupBy("zip_code").agg(F.min("month").alias("since"))
-        known = self.updates.read().join(touched, "zip_code", "left_semi")
-        zips = revised_histories(self.staged, known, self.settings).join(touched, "zip_code")
-
-        recomputed = with_growth(history.observations(zips, "home_value"))
-        gone = F.explode_outer(F.array_except(history.REVISED_MONTHS, history.MONTHS))
-        changes = recomputed.select(*_GROWTH_COLUMNS, "since").unionByName(
-            zips.select("zip_code", "since", gone.alias("month")), allowMissingColumns=True
+        batch = self.updates.append(staged_winners(updates, self.settings))
+        touched = batch.groupBy("zip_code").agg(F.min("month").alias("since"))
+        winners = winning_updates(self.updates.read().join(touched, "zip_code", "left_semi"))
+
+        zips = revised_histories(self.staged, winners).join(touched, "zip_code")
+        recomputed = (
+            with_growth(history.observations(zips, "home_value"))
+            .where(F.col("month") >= F.col("since"))
+            .select(*_GROWTH_COLUMNS)
         )
-        changes = changes.where(F.col("month") >= F.col("since")).drop("since")
+        # A withdrawal that came too late to win meets its month's recomputed row, which outranks it.
+        withdrawn = batch.where(F.col("home_value").isNull()).select(*VALUE_KEY)
+        changes = recomputed.unionByName(withdrawn, allowMissingColumns=True)
         self.table.apply(changes.withColumn("revision", F.lit(self.updates.version())))
 
 
@@ -187,19 +200,31 @@ def medians_as_known(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Reproduce the national medians of past reporting dates from what had arrived by then."""
-    as_of = F.explode(date_array(settings.as_of_dates))
-    known = (
-        as_updates(read_feed(spark, input_dir))
-        .withColumn("as_of", as_of)
-        .where(F.col("received_at") < F.col("as_of").cast("timestamp_ntz"))
-        .select("as_of", *VALUE_KEY, *PUBLICATION_ORDER, "home_value")
-    )
-    winners = latest_per_key(known, ["as_of", *VALUE_KEY], PUBLICATION_ORDER)
-    download = history.histories(read_staged_zips(spark, input_dir, settings))
-    value = finite(F.col("home_value"), settings.value_floor)
-    revised = history.revise(
-        download.withColumn("as_of", as_of), winners, ["zip_code", "as_of"], value, "full"
+    updates = as_updates(read_feed(spark, input_dir))
+    staged = read_staged_zips(spark, input_dir, settings)
+    each_date, cutoff = F.explode(date_array(settings.as_of_dates)), F.col("as_of")
+    arrivals = updates.withColumn("arrived_on", F.col("received_at").cast("date"))
+    columns = ["as_of", "month", "home_value"]
+
+    known = arrivals.withColumn("as_of", each_date).where(F.col("arrived_on") < cutoff)
+    latest = F.max_by(finite(F.col("home_value"), settings.value_floor), F.struct(*PUBLICATION_ORDER))
+    from_feed = known.groupBy("as_of", *VALUE_KEY).agg(latest.alias("home_value")).dropna()
+
+    # A downloaded value counts until the first update of its month arrives.
+    replaced = materialize(
+        arrivals.groupBy(*VALUE_KEY)
+        .agg(F.min("arrived_on").alias("day"))
+        .groupBy("zip_code")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "day"))).alias("replaced_on"))
     )
-    return history_medians(revised, ["as_of"]).select(
-        "as_of", "month", F.col(GROUP_SIZE).alias("zips"), F.col(MEDIAN).alias("nation_median")
+    from_download = (
+        staged.with_rows(staged.rows.join(replaced, "zip_code", "left"))
+        .long("home_value")
+        .withColumn("until", F.try_element_at("replaced_on", F.col("month")))
+        .withColumn("as_of", each_date)
+        .where(F.col("until").isNull() | (F.col("until") >= cutoff))
     )
+    values = from_download.select(columns).union(materialize(from_feed.select(columns)))
+    zips = staged.rows.count() + replaced.count()
+    medians = group_medians(values, ["as_of", "month"], "home_value", size_bound=zips)
+    return medians.withColumnsRenamed({GROUP_SIZE: "zips", MEDIAN: "nation_median"})

@@ -81,10 +81,9 @@ def all_metro_benchmark(
         return medians.where(level == name).select(*columns, F.col(MEDIAN).alias(f"{name}_median"))
 
     metros = medians_of("metro", "metro").join(home_states(staged), "metro", "left")
-    states = Lookup(medians_of("state", "home_state"), ["home_state", "month"])
+    rows = Lookup(medians_of("state", "home_state")).join(metros, ["home_state", "month"], "left")
     # The nation has one row per month of the download.
-    rows = states.join(metros, "left").join(F.broadcast(medians_of("nation")), "month")
-    return rows.select(
+    return rows.join(F.broadcast(medians_of("nation")), "month").select(
         "metro",
         "month",
         "home_state",

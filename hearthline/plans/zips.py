@@ -1,12 +1,15 @@
 """How single zips stand: within their metro, and against their own past."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import months_apart
+from hearthline.functions.dates import date_array
 from hearthline.functions.numeric import off_peak
-from hearthline.operators.history import MONTHS, VALUES, histories, points
+from hearthline.operators.evaluation import with_evaluated
 from hearthline.operators.medians import MEDIAN, large_group_medians, median_over_ranked
+from hearthline.operators.panel import CELLS
 from hearthline.operators.ranks import (
     GROUP_SIZE,
     RANK,
@@ -25,23 +28,24 @@ from hearthline.sources.scratch import materialize
 def zip_vs_metro(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Place every zip within its metro each month: its ratio to the median and its price rank."""
     staged = read_staged_zips(spark, input_dir, settings).with_known("metro")
-    group, dearest_first = ["metro", "month"], -F.col("home_value")
-
-    def values(zips: DataFrame) -> DataFrame:
-        return staged.with_rows(zips).long("home_value").select("zip_code", *group, "home_value")
+    dearest_first = -F.col("home_value")
 
-    def small_metros(zips: DataFrame) -> DataFrame:
-        ranked = rank_by_window(values(zips), group, dearest_first)
+    def small_metros(zips: DataFrame, metro: Sequence[str]) -> DataFrame:
+        values, group = staged.with_rows(zips).long("home_value"), [*metro, "month"]
+        ranked = rank_by_window(values, group, dearest_first)
         return ranked.withColumn(MEDIAN, median_over_ranked("home_value", group))
 
-    def large_metros(zips: DataFrame) -> DataFrame:
-        medians = large_group_medians(values(zips), group, "home_value").drop(GROUP_SIZE)
-        ranked = rank_by_ranges(values(zips), group, dearest_first)
-        return Lookup(materialize(medians), group).join(ranked)
+    def large_metros(zips: DataFrame, metro: Sequence[str]) -> DataFrame:
+        values, group = staged.with_rows(zips).long("home_value"), [*metro, "month"]
+        medians = large_group_medians(values, group, "home_value").drop(GROUP_SIZE)
+        ranked = rank_by_ranges(values, group, dearest_first)
+        return Lookup(materialize(medians)).join(ranked, group)
 
-    return by_group_size(staged.rows, ["metro"], small_metros, large_metros).select(
+    zips = staged.rows.select("zip_code", "metro", CELLS)
+    return by_group_size(zips, ["metro"], small_metros, large_metros).select(
         "zip_code",
-        *group,
+        "metro",
+        "month",
         "home_value",
         F.col(GROUP_SIZE).alias("metro_zips"),
         F.col(MEDIAN).alias("metro_median"),
@@ -71,43 +75,46 @@ def metro_top_movers(
 
 def zip_drawdowns(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find each zip's deepest fall from a peak, and how long it took to get back there."""
-    zips = histories(read_staged_zips(spark, input_dir, settings))
-    falls = zips.select("zip_code", MONTHS, VALUES, F.inline(F.array(_deepest_fall(points()))))
-
-    def has_recovered(point: Column) -> Column:
-        return (point[MONTHS] > F.col("trough_month")) & (point[VALUES] >= F.col("peak")[VALUES])
-
-    recovery = F.get(F.filter(points(), has_recovered), 0)[MONTHS]
-    recoveries = falls.where(F.col("depth") < 0).select(
-        "zip_code",
-        F.col("peak")[MONTHS].alias("peak_month"),
-        "trough_month",
-        F.col("depth").alias("max_drawdown"),
-        recovery.alias("recovery_month"),
+    staged = read_staged_zips(spark, input_dir, settings)
+    falls = with_evaluated(staged.rows, "fall", _deepest_fall()).where(F.col("fall.depth") < 0)
+
+    def first_slot(after: Column, matches: Callable[[Column], Column]) -> Column:
+        later = F.slice(CELLS, after + 2, len(staged.months))
+        return after + F.nullif(F.array_position(F.transform(later, matches), True), F.lit(0))
+
+    def month(slot: str) -> Column:
+        return F.get(date_array(staged.months), F.col(slot).cast("int"))
+
+    peak, trough = F.col("fall.peak"), F.col("fall.trough")
+    return (
+        falls.withColumn("peak_at", F.array_position(CELLS, peak) - 1)
+        .withColumn("trough_at", first_slot(F.col("peak_at"), lambda value: value == trough))
+        .withColumn("recovery_at", first_slot(F.col("trough_at"), lambda value: value >= peak))
+        .select(
+            "zip_code",
+            month("peak_at").alias("peak_month"),
+            month("trough_at").alias("trough_month"),
+            F.col("fall.depth").alias("max_drawdown"),
+            month("recovery_at").alias("recovery_month"),
+            (F.col("recovery_at") - F.col("trough_at")).alias("months_to_recover"),
+        )
     )
-    waited = months_apart(F.col("recovery_month"), F.col("trough_month"))
-    return recoveries.withColumn("months_to_recover", waited)
 
 
-def _deepest_fall(history: Column) -> Column:
-    """Walk a history once, tracking its highest point so far and the deepest fall from one."""
+def _deepest_fall() -> Column:
+    """Walk a zip's values once, tracking the `high` so far and the deepest fall from a high."""
 
-    def state(high: Column, peak: Column, trough: Column, depth: Column) -> Column:
-        return F.struct(
-            high.alias("high"),
-            peak.alias("peak"),
-            trough.alias("trough_month"),
-            depth.alias("depth"),
-        )
+    def state(*values: Column) -> Column:
+        names = ("high", "peak", "trough", "depth")
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
 
-    def step(seen: Column, point: Column) -> Column:
+    def step(seen: Column, value: Column) -> Column:
         high = seen["high"]
-        depth = off_peak(point[VALUES], high[VALUES])
+        depth = off_peak(value, high)
         return (
-            F.when(point[VALUES] > high[VALUES], seen.withField("high", point))
-            .when(depth < seen["depth"], state(high, high, point[MONTHS], depth))
+            F.when(value > high, state(value, seen["peak"], seen["trough"], seen["depth"]))
+            .when(depth < seen["depth"], state(high, high, value, depth))
             .otherwise(seen)
         )
 
-    first = F.get(history, 0)
-    return F.aggregate(history, state(first, first, first[MONTHS], F.lit(0.0)), step)
+    return F.aggregate(CELLS, state(*[F.lit(0.0)] * 4), step)

@@ -21,7 +21,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.session.timeZone": "UTC",
-            # Recording the Python call site of every column expression triples planning time.
+            # Jobs share most of their generated code, which is large for wide downloads.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            # Recording the Python call site of every column expression slows down planning.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(conf or {}),
         }

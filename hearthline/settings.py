@@ -22,6 +22,7 @@ class Settings:
     swing_limit: float = 0.6
     median_tolerance: float = 0.01
     spot_months: tuple[date, ...] = (date(2010, 6, 30), date(2020, 6, 30), date(2026, 6, 30))
+    frozen_months: int = 4
     clip_deviations: float = 4.0
 
     # Comparisons.

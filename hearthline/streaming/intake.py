@@ -97,13 +97,13 @@ def stream_yoy_growth(
     table = store.table("feed_growth")
     labels = read_county_labels(spark, input_dir, settings)
     staged = read_staged_zips(spark, input_dir, settings)
-    download = Lookup(staged.rows.select("zip_code", CELLS), ["zip_code"])
+    download = Lookup(staged.rows.select("zip_code", CELLS))
 
     def append_growth(updates: DataFrame) -> None:
         value = F.col("home_value")
         prior = F.get(CELLS, staged.slot_of(F.col("month")) - YEAR)
         valid = updates.where(finite(value, settings.value_floor).isNotNull())
-        grown = labels.attach(download.join(unseen(valid, table), "left")).select(
+        grown = labels.attach(download.join(unseen(valid, table), ["zip_code"], "left")).select(
             "update_id",
             "zip_code",
             "county_label",

@@ -7,6 +7,7 @@ log, and replaces those keys in its table. Repeating a batch after a stop change
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from hearthline.operators.medians import MEDIAN, group_medians
 from hearthline.operators.merge import latest_per_key, replace_keys
 from hearthline.operators.ranks import GROUP_SIZE
 from hearthline.operators.skew import Lookup
-from hearthline.plans.feed import revised_histories, winning_updates
+from hearthline.plans.feed import revised_histories, staged_winners, winning_updates
 from hearthline.plans.staging import read_staged_zips
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.store import Store
@@ -47,7 +48,7 @@ class FeedView:
         def refresh(updates: DataFrame) -> None:
             touched = log.append(self.condense(updates)).select(self.key).distinct()
             if table.exists():
-                affected = Lookup(touched, [self.key]).join(log.read(), "left_semi")
+                affected = Lookup(touched).join(log.read(), [self.key], "left_semi")
                 table.replace(replace_keys(table.read(), touched, self.compute(affected)))
             else:
                 table.replace(self.compute(log.read()))
@@ -113,8 +114,9 @@ def stream_swing_alerts(
     def alerts(updates: DataFrame) -> DataFrame:
         change = swing(F.col("home_value"), earlier_value(1))
         from_feed = F.arrays_overlap(REVISED_MONTHS, F.array("month", earlier_month(1)))
+        zips = revised_histories(staged, staged_winners(updates, settings))
         return (
-            observations(revised_histories(staged, updates, settings), "home_value")
+            observations(zips, "home_value")
             .where((change > settings.swing_limit) & from_feed)
             .select(
                 "zip_code",
@@ -126,7 +128,7 @@ def stream_swing_alerts(
             )
         )
 
-    view = FeedView("swing_alerts", "zip_code", winning_updates, alerts)
+    view = FeedView("swing_alerts", "zip_code", partial(staged_winners, settings=settings), alerts)
     return view.follow(Store(spark, output_dir), input_dir, settings)
 
 

@@ -1,7 +1,9 @@
 """Building small input tables, and comparing results with DuckDB."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import contextmanager
+import csv
+import io
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hearthline.cross_checks import cross_check_sql
 from hearthline.functions.dates import shift_month
 from hearthline.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from hearthline.sources.store import Extract
 
 FOCUS_METRO = "Kelvarra-Osprell Heights-Tarnwick, KV"
 FIRST_MONTH = date(2020, 1, 31)
@@ -112,6 +116,29 @@ def write_inputs(folder: Path, **tables: pa.Table) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
+    columns = [list(column) for column in zip(*records)]
+    return spark.createDataFrame(pa.table(columns, StructType.fromDDL(schema).names), schema)
+
+
+def csv_records(extract: Extract) -> tuple[list[str], list[list[str]]]:
+    """An extract's header and its records in file order, as a plain CSV reader sees them."""
+    headers, records = set(), []
+    for path in sorted(Path(*extract.paths()).rglob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *rest = csv.reader(file)
+        headers.add(tuple(header))
+        records += rest
+    (header,) = headers
+    return list(header), records
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The named columns, or all, as tuples in ascending order."""
     chosen = result.select(*columns or result.columns)
@@ -141,7 +168,7 @@ def run_sql(sql: str, input_dir: str) -> pa.Table:
         for path in Path(input_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(job, result: DataFrame, input_dir: str) -> None:
