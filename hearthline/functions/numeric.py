@@ -62,6 +62,12 @@ def percentage_points(share: Column, baseline: Column) -> Column:
     return (share - baseline) * 100
 
 
+def squared_distance(left: Column, right: Column) -> Column:
+    """The square of the Euclidean distance between two arrays."""
+    gaps = F.zip_with(left, right, lambda one, other: one - other)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether a group holds two different values. Unlike a variance, this is exact."""
     return F.min(value) < F.max(value)

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.numeric import plausible_log_change
+from hearthline.operators.joins import Lookup
 from hearthline.operators.panel import CELLS, SLOT, Panel, cell
 from hearthline.operators.series import so_far
-from hearthline.operators.skew import Lookup
 from hearthline.plans.staging import read_staged_zips
 from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
@@ -17,22 +17,28 @@ from hearthline.sources.scratch import materialize
 
 # The areas whose zips stand in for a zip's missing months, the most similar first, and the fewest
 # of their zips that must have both months of a step.
-_PEER_AREAS = {("state", "metro", "county"): 3, ("metro",): 1, ("state",): 3, ("nation",): 1}
+_PEER_AREAS = {("state", "metro", "county"): 3, ("metro",): 1, ("state",): 3}
 
 
-def with_peer_steps(staged: Panel) -> Panel:
-    """Add `peer_steps`: per month, the mean log change of the zip's closest peers that have one."""
-    zips = staged.with_columns(nation=F.lit(True))
-    changes = zips.steps(plausible_log_change).rows
-    steps = zips.with_rows(materialize(changes.select("state", "metro", "county", "nation", CELLS)))
-    per_area = (partial(_area_steps, steps, *peers) for peers in _PEER_AREAS.items())
+def months_with_peer_step(staged: Panel) -> DataFrame:
+    """Each zip-month's `observed` value, and the mean log change of its closest peers as `step`.
 
-    rows = zips.rows.withColumn("peer_steps", F.array().cast("array<double>"))
-    filled = F.zip_with("peer_steps", "area_steps", lambda near, far: F.coalesce(near, far))
-    for area, area_steps in zip(_PEER_AREAS, run_together(rows.sparkSession, *per_area)):
-        rows = area_steps.join(rows, area, "left")
-        rows = rows.withColumn("peer_steps", F.coalesce(filled, "peer_steps")).drop("area_steps")
-    return staged.with_rows(rows)
+    Where none of the zip's areas has enough peers, the nation's change applies.
+    """
+    changes = staged.steps(plausible_log_change).rows.select("state", "metro", "county", CELLS)
+    steps = staged.with_rows(materialize(changes))
+    per_area = (partial(_area_steps, steps, *peers) for peers in {**_PEER_AREAS, (): 1}.items())
+    *areas, nation = run_together(staged.rows.sparkSession, *per_area)
+
+    rows = staged.rows.withColumn("nearest", F.array().cast("array<double>"))
+    filled = F.zip_with("nearest", "steps", lambda near, far: F.coalesce(near, far))
+    for keys, area in zip(_PEER_AREAS, areas):
+        joined = Lookup(area).join(rows, keys, "left")
+        rows = joined.withColumn("nearest", F.coalesce(filled, "nearest")).drop("steps")
+
+    step = F.coalesce(cell(series="nearest"), F.get(nation.scalar(), F.col(SLOT)), F.lit(0.0))
+    months = staged.with_rows(rows).clustered_by("zip_code").by_month()
+    return months.select("zip_code", "month", SLOT, cell().alias("observed"), step.alias("step"))
 
 
 def fill_panel(staged: Panel) -> DataFrame:
@@ -41,23 +47,21 @@ def fill_panel(staged: Panel) -> DataFrame:
     A zip keeps its distance from its peers' trend. Across a gap that distance moves evenly from
     one side's to the other's, so estimates meet the observed values at both ends.
     """
-    months = with_peer_steps(staged).clustered_by("zip_code").by_month()
-    step = F.coalesce(cell(series="peer_steps"), F.lit(0.0))
-    rows = months.select("zip_code", "month", SLOT, cell().alias("observed"), step.alias("step"))
-
     forward = so_far(["zip_code"])
     backward = Window.partitionBy("zip_code").orderBy(F.desc("month"))
     distance = (F.log("observed") - F.col("trend")).alias("distance")
     anchor = F.last(F.when(F.col("observed").isNotNull(), F.struct(SLOT, distance)), True)
     anchored = (
-        rows.withColumn("trend", F.sum("step").over(forward))
+        months_with_peer_step(staged)
+        .withColumn("trend", F.sum("step").over(forward))
         .withColumn("before", anchor.over(forward))
         .withColumn("after", anchor.over(backward))
     )
 
     since, until = F.col(SLOT) - F.col("before")[SLOT], F.col("after")[SLOT] - F.col(SLOT)
     before, after = F.col("before.distance"), F.col("after.distance")
-    bridged = F.coalesce(before + (after - before) * F.try_divide(since, since + until), before, after)
+    along = F.try_divide(since, since + until)
+    bridged = F.coalesce(before + (after - before) * along, before, after)
     source = (
         F.when(F.col("observed").isNotNull(), "observed")
         .when(before.isNull(), "before_start")
@@ -77,12 +81,16 @@ def fill_panel(staged: Panel) -> DataFrame:
 def backfill_missing_history(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give a full panel of home values, estimating missing months from similar zips and marking them."""
+    """Give a full panel of home values, with missing months estimated from similar zips."""
     return fill_panel(read_staged_zips(spark, input_dir, settings))
 
 
-def _area_steps(steps: Panel, area: Sequence[str], fewest_zips: int) -> Lookup:
-    mean = F.when(F.count(cell()) >= fewest_zips, F.avg(cell())).alias("step")
-    months = steps.with_known(*area).by_month().groupBy(*area, SLOT).agg(mean)
-    in_order = F.sort_array(F.collect_list(F.struct(SLOT, "step")))["step"]
-    return Lookup(materialize(months.groupBy(*area).agg(in_order.alias("area_steps"))))
+def _area_steps(steps: Panel, area: Sequence[str], fewest_zips: int) -> DataFrame:
+    """One row per area, with its mean `steps` as an array."""
+
+    def mean(step: Column) -> Column:
+        return F.when(F.count(step) >= fewest_zips, F.avg(step))
+
+    years = steps.with_known(*area).aggregate_years(area, mean)
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct(SLOT, CELLS)))[CELLS])
+    return materialize(years.groupBy(*area).agg(in_order.alias("steps")))

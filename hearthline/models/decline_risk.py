@@ -7,7 +7,7 @@ from hearthline.functions.dates import YEAR, shift_month
 from hearthline.functions.numeric import clamp
 from hearthline.models.linear import fit_logistic
 from hearthline.operators.panel import align_series, cell, shared_months
-from hearthline.operators.ranks import RANK, with_rank
+from hearthline.operators.ranks import RANK, with_overall_rank
 from hearthline.plans.long_tables import market_panel
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import LIST_PRICES, PRICE_CUTS, SALE_PRICES, read_downloads
@@ -48,16 +48,17 @@ def market_features() -> dict[str, Column]:
 
 
 def roc_area(rows: DataFrame, score: str, outcome: str) -> DataFrame:
-    """One row: the chance that a case with the outcome outscores one without, ties counting half."""
-    by_score = rows.groupBy(score, F.lit(True).alias("everyone")).agg(
+    """One row: the chance that a case with the outcome outscores one without; ties count half."""
+    by_score = rows.groupBy(score).agg(
         F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses")
     )
     outscored = F.col(RANK) - 1 + F.col("misses") / 2
     hits, misses = F.sum("hits"), F.sum("misses")
-    return with_rank(by_score, ["everyone"], F.col(score), weight="misses").agg(
+    pairs = hits.cast("double") * misses
+    return with_overall_rank(by_score, F.col(score), weight="misses").agg(
         hits.alias("with_outcome"),
         misses.alias("without_outcome"),
-        F.try_divide(F.sum(F.col("hits") * outscored), hits.cast("double") * misses).alias("roc_area"),
+        F.try_divide(F.sum(F.col("hits") * outscored), pairs).alias("roc_area"),
     )
 
 

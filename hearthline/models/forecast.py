@@ -3,18 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import YEAR, month_span, shift_month
+from hearthline.functions.dates import YEAR, shift_month
 from hearthline.functions.numeric import plausible_log_change, swing
 from hearthline.models.linear import LinearModel, fit_least_squares
+from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.medians import MEDIAN, group_medians
-from hearthline.operators.panel import Panel, cell
-from hearthline.operators.ranks import GROUP_SIZE
+from hearthline.operators.panel import Panel, cell, shared_months
 from hearthline.plans.staging import staged_zips
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import read_download
 from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
-from hearthline.sources.wide import month_columns
 
 # Each feature is the mean monthly log change over so many months.
 _PACE_MONTHS = {"pace_1m": 1, "pace_3m": 3, "pace_12m": 12}
@@ -34,16 +33,13 @@ def pace_features() -> dict[str, Column]:
 def fit_growth_model(known: Panel) -> LinearModel:
     """Learn a year's log growth from the pace before it, over the whole history of all zips."""
     starts = range(len(known.months) - 1 - YEAR, 0, -_MONTHS_BETWEEN_EXAMPLES)
-    examples = (
-        known.at_slots(starts)
-        .withColumns({**pace_features(), "next_year": plausible_log_change(cell(YEAR), cell(), months=YEAR)})
-        .where(F.col("next_year").isNotNull())
-    )
-    return fit_least_squares(examples, list(_PACE_MONTHS), "next_year")
+    next_year = plausible_log_change(cell(YEAR), cell(), months=YEAR)
+    examples = known.at_slots(starts).withColumns({**pace_features(), "next_year": next_year})
+    return fit_least_squares(examples.dropna(subset="next_year"), list(_PACE_MONTHS), "next_year")
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """The median relative error of the model and of assuming no change, where the truth is known."""
+    """The median relative error of the model and of assuming no change, where it is known."""
     errors = (
         forecasts.where(F.col("actual_value").isNotNull())
         .withColumnsRenamed({"forecast_value": "model", "last_value": "no_change"})
@@ -66,7 +62,7 @@ def zip_growth_forecast(
     """
     store, wide = Store(spark, output_dir), read_download(spark, input_dir)
     origin = settings.forecast_origin
-    past = [month for month in month_span([*month_columns(wide.columns), origin]) if month <= origin]
+    past = [month for month in shared_months(wide) if month <= origin]
     model = fit_growth_model(staged_zips(wide, settings, past))
     model.save(store.table("forecast_model"))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.numeric import plausible_log_change, swing
+from hearthline.operators.evaluation import if_else
 from hearthline.operators.series import run_extent, running_peak
 from hearthline.plans.national import matched_index
 from hearthline.plans.staging import read_staged_zips
@@ -56,10 +57,13 @@ def market_regime_periods(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Divide each metro's history into boom, crash, recovery and correction periods."""
+
+    def ratio(value: Column, previous: Column) -> Column:
+        """A slip in the only zip of a small metro must not pass for a crash."""
+        return F.when(plausible_log_change(value, previous).isNotNull(), value / previous)
+
     staged = read_staged_zips(spark, input_dir, settings).with_known("metro")
-    # A slip in the only zip of a small metro must not pass for a crash.
-    ratios = staged.steps(lambda value, previous: F.exp(plausible_log_change(value, previous)))
-    return regime_periods(matched_index(staged, ratios, ["metro"]), settings)
+    return regime_periods(matched_index(staged, ["metro"], ratio), settings)
 
 
 def _turning_points(points: Column, threshold: float) -> Column:
@@ -72,12 +76,9 @@ def _turning_points(points: Column, threshold: float) -> Column:
         level, extreme = point[_LEVEL], seen["extreme"][_LEVEL]
         moved_on = seen.withField("extreme", point)
         turned = moved_on.withField("turns", F.array_append(seen["turns"], seen["extreme"]))
-        goes_further = F.when(F.size(seen["turns"]) % 2 == 0, level > extreme).otherwise(level < extreme)
-        return (
-            F.when(goes_further, moved_on)
-            .when(swing(level, extreme) >= threshold, turned)
-            .otherwise(seen)
-        )
+        goes_further = if_else(F.size(seen["turns"]) % 2 == 0, level > extreme, level < extreme)
+        has_turned = swing(level, extreme) >= threshold
+        return if_else(goes_further, moved_on, if_else(has_turned, turned, seen))
 
     start = F.struct(F.slice(points, 1, 0).alias("turns"), F.get(points, 0).alias("extreme"))
     return F.aggregate(points, start, step)

@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import date_array
 from hearthline.operators.clipping import clipped_limits
+from hearthline.operators.joins import SHARD, with_shard
 from hearthline.operators.panel import CELLS, Panel
-from hearthline.operators.skew import SHARD, with_shard
 from hearthline.plans.staging import read_staged_zips
 from hearthline.session import max_group_histories
 from hearthline.settings import DEFAULTS, Settings
@@ -37,12 +36,11 @@ def constant_mix_index(
     Months can be compared only if zips link them, so each is indexed to the earliest it links to.
     """
     staged = read_staged_zips(spark, input_dir, settings).with_known("state")
-    calendar = date_array(staged.months)
     return month_effects(staged).select(
         "state",
-        F.get(calendar, F.col("slot").cast("int")).alias("month"),
+        staged.month_at(F.col("slot")).alias("month"),
         "zips",
-        F.get(calendar, F.col("base_slot").cast("int")).alias("base_month"),
+        staged.month_at(F.col("base_slot")).alias("base_month"),
         (F.exp("effect") * 100).alias("index_100"),
     )
 

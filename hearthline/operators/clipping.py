@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.operators.groups import by_group_size
+from hearthline.operators.joins import Lookup
 from hearthline.operators.panel import CELLS, Panel
-from hearthline.operators.skew import Lookup, by_group_size
 from hearthline.session import max_group_histories
 from hearthline.sources.scratch import materialize
 
@@ -61,9 +62,8 @@ def _clip_in_passes(panel: Panel, key: str, deviations: float) -> DataFrame:
     """
     values = panel.long("value")
     start = {"floor": -math.inf, "ceiling": math.inf, "total": 0, "rounds": 0}
-    active = materialize(
-        panel.rows.select(key, *(F.lit(value).alias(name) for name, value in start.items())).distinct()
-    )
+    groups = materialize(panel.rows.select(key).distinct())
+    active = groups.withColumns({name: F.lit(value) for name, value in start.items()})
     finished, core_was_cut = [], True
     while core_was_cut is not None:
         bounds = Lookup(active.select(key, *start))
@@ -82,7 +82,8 @@ def _clip_in_passes(panel: Panel, key: str, deviations: float) -> DataFrame:
 def _condense(values: DataFrame, key: str) -> DataFrame:
     """Sums for the core and for each value outside it, taken around the median for precision."""
     low, high = _CORE_QUANTILES
-    cuts = values.groupBy(key).agg(F.percentile_approx("value", [low, 0.5, high], 500).alias("cuts"))
+    quantiles = F.percentile_approx("value", [low, 0.5, high], accuracy=500)
+    cuts = values.groupBy(key).agg(quantiles.alias("cuts"))
     value, (core_low, centre, core_high) = F.col("value"), (F.col("cuts")[i] for i in range(3))
     outside = F.when(~value.between(core_low, core_high), value)
     return (
@@ -104,7 +105,7 @@ def _one_pass(summary: DataFrame, key: str, deviations: float) -> DataFrame:
     shift = F.sum("sum") / count
     reach = deviations * F.sqrt(F.greatest(F.sum("squares") / count - shift * shift, F.lit(0.0)))
     lower, upper = F.col("centre") + shift - reach, F.col("centre") + shift + reach
-    core_low, core_high = F.min(F.when(is_core, F.col("low"))), F.max(F.when(is_core, F.col("high")))
+    core_low, core_high = (F.max(F.when(is_core, F.col(end))) for end in ("low", "high"))
     low, high = F.min("low"), F.max("high")
     return (
         summary.where("low >= floor AND high <= ceiling")

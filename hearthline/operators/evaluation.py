@@ -1,4 +1,4 @@
-"""Keeping a costly expression from being evaluated more than once per row."""
+"""Keeping expressions on arrays cheap, as Spark interprets them rather than compiling them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,8 @@ def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
     it then runs once per mention or per array element. It leaves a generator's output alone.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def if_else(condition: Column, then: Column, otherwise: Column) -> Column:
+    """SQL's IF. Inside a lambda it runs several times faster than a `when` of several branches."""
+    return F.call_function("if", condition, then, otherwise)

@@ -83,8 +83,12 @@ def revise(rows: DataFrame, revisions: str) -> DataFrame:
     }
     rows = with_evaluated(rows, REVISED_MONTHS, F.col(revisions)[MONTHS])
     rows = with_evaluated(rows, "_earliest", F.array_min(REVISED_MONTHS))
-    rows = rows.withColumn("_settled", settled).withColumn("_tail", F.sort_array(F.concat(kept, added)))
-    return rows.withColumns(joined).drop(revisions, "_earliest", "_settled", "_tail")
+    return (
+        rows.withColumn("_settled", settled)
+        .withColumn("_tail", F.sort_array(F.concat(kept, added)))
+        .withColumns(joined)
+        .drop(revisions, "_earliest", "_settled", "_tail")
+    )
 
 
 def point(month: Column, value: Column) -> Column:

@@ -10,7 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.ranks import GROUP_SIZE, RANK, with_rank
+from hearthline.functions.numeric import squared_distance
+from hearthline.operators.groups import GROUP_SIZE
+from hearthline.operators.ranks import RANK, with_overall_rank
 from hearthline.sources.scratch import materialize
 
 Centres = Mapping[int, Sequence[float]]
@@ -28,7 +30,7 @@ def kmeans(points: DataFrame, dimensions: int, clusters: int) -> tuple[DataFrame
     """
     points = materialize(points)
     total = F.expr(" + ".join(f"vector[{axis}]" for axis in range(dimensions)))
-    ranked = with_rank(points.withColumn("everyone", F.lit(True)), ["everyone"], total)
+    ranked = with_overall_rank(points, total)
     start = F.expr(f"int(1 + {clusters} * ({RANK} - 1) DIV {GROUP_SIZE})")
     assigned = materialize(ranked.select(*points.columns, start.alias("cluster_id")))
     means, _, _ = _summarise(assigned, F.col("cluster_id"), dimensions)
@@ -71,21 +73,17 @@ def _spare_centre(assigned: DataFrame, means: Centres, clusters: int) -> Centres
 
 def _nearest(centres: Centres) -> Column:
     def scored(centre: Column) -> Column:
-        return F.struct(_squared_distance(centre["value"]), centre["key"].alias("cluster_id"))
+        distance = squared_distance(F.col("vector"), centre["value"])
+        return F.struct(distance, centre["key"].alias("cluster_id"))
 
     return F.array_min(F.transform(F.map_entries(_constant(centres)), scored))["cluster_id"]
 
 
 def _distance_to_own(means: Centres) -> Column:
-    return F.sqrt(_squared_distance(_constant(means)[F.col("cluster_id")]))
-
-
-def _squared_distance(centre: Column) -> Column:
-    gaps = F.zip_with("vector", centre, lambda own, other: own - other)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    return F.sqrt(squared_distance(F.col("vector"), _constant(means)[F.col("cluster_id")]))
 
 
 def _constant(centres: Centres) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>").cast(
-        "map<int, array<double>>"
-    )
+    """The centres as one map literal, so that every pass reuses the same generated code."""
+    by_name = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
+    return by_name.cast("map<int, array<double>>")

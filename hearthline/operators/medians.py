@@ -2,8 +2,8 @@
 
 Spark's `median` holds a whole group in one task, and `percentile_approx` bounds its error in rank
 but not in value. Here small groups are sorted directly. Large ones are counted into a histogram,
-which is combined before the shuffle and locates the middle to within 1% of its value; for an exact
-median, a second pass ranks only the values that close to it.
+which is combined before the shuffle and shows which bucket holds the middle. For an exact median,
+a second pass ranks only the values of that bucket.
 """
 
 from collections.abc import Sequence
@@ -12,19 +12,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import YEAR, date_array
 from hearthline.functions.numeric import midpoint
-from hearthline.operators.panel import CELLS, Panel
-from hearthline.operators.ranks import GROUP_SIZE, RANK, with_rank
-from hearthline.operators.skew import Lookup, by_group_size
+from hearthline.operators.groups import GROUP_SIZE, by_group_size
+from hearthline.operators.joins import Lookup
+from hearthline.operators.panel import CELLS, SLOT, Panel
+from hearthline.operators.ranks import RANK, with_rank
 from hearthline.session import max_group_rows
 from hearthline.sources.scratch import materialize
 
 MEDIAN = "median_value"
 _VALUE = "_value"
 
-# Values in one bucket differ by less than exp(1 / 128) - 1, which is 0.8%.
-_BUCKETS_PER_LOG_UNIT = 128
+# Histogram buckets per unit of the logarithm. Values in a fine bucket differ by less than 0.8%.
+# Coarse ones only have to narrow down a search, and are few enough to stay in the CPU's cache.
+_FINE_BUCKETS = 128
+_COARSE_BUCKETS = 32
 # Added to the logarithm of any positive double, this gives a positive number.
 _LOG_SHIFT = 746
 
@@ -70,12 +72,14 @@ def approx_monthly_medians(panel: Panel, area: Sequence[str]) -> DataFrame:
         return _small_area_medians(panel.with_rows(rows), keys, lower_only=True)
 
     def large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        buckets = _histogram(panel.with_rows(rows).long(_VALUE), [*keys, "month"], _VALUE)
+        values = panel.with_rows(rows).long(_VALUE)
+        buckets = _histogram(values, [*keys, "month"], _VALUE, _FINE_BUCKETS)
         lower, _ = _middle_ranks(F.col("_total"))
         along = F.try_divide(lower - F.col("_below") - 1, F.col("_count") - 1)
         estimate = F.least(F.col("_low") + (F.col("_high") - F.col("_low")) * along, "_high")
-        middle = buckets.where(_holds(lower))
-        return middle.select(*keys, "month", F.col("_total").alias(GROUP_SIZE), estimate.alias(MEDIAN))
+        return buckets.where(_holds(lower)).select(
+            *keys, "month", F.col("_total").alias(GROUP_SIZE), estimate.alias(MEDIAN)
+        )
 
     return by_group_size(panel.rows, area, small, large)
 
@@ -86,7 +90,7 @@ def large_group_medians(
     """`group_medians` for large groups: two passes that shuffle only counts."""
     lower, upper = _middle_ranks(F.col("_total"))
     brackets = (
-        _histogram(rows, keys, value, around)
+        _histogram(rows, keys, value, _COARSE_BUCKETS, around)
         .where(_holds(lower) | _holds(upper))
         .groupBy(*keys, "_total")
         .agg(
@@ -127,20 +131,11 @@ def _small_group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Da
 
 
 def _small_area_medians(panel: Panel, area: Sequence[str], lower_only: bool) -> DataFrame:
-    """An area's values are gathered a year at a time, which saves eleven of twelve group keys."""
-
-    def year(start: Column) -> Column:
-        return F.struct(start.alias("_start"), F.slice(CELLS, start + 1, YEAR).alias("_year"))
-
-    starts = F.sequence(F.lit(0), F.lit(max(len(panel.months) - 1, 0)), F.lit(YEAR))
-    lists = ", ".join(f"sort_array(collect_list(get(_year, {offset})))" for offset in range(YEAR))
     months = (
-        panel.rows.select(*area, F.inline(F.transform(starts, year)))
-        .groupBy("_start", *area)
-        .agg(F.expr(f"array({lists})").alias("_lists"))
-        .select("*", F.posexplode_outer("_lists").alias("_offset", "_sorted"))
+        panel.aggregate_years(area, lambda value: F.sort_array(F.collect_list(value)))
+        .select("*", F.posexplode_outer(CELLS).alias("_offset", "_sorted"))
         .where(F.size("_sorted") > 0)
-        .withColumn("month", F.get(date_array(panel.months), F.col("_start") + F.col("_offset")))
+        .withColumn("month", panel.month_at(F.col(SLOT) + F.col("_offset")))
     )
     return _pick(months, [*area, "month"], lower_only)
 
@@ -152,13 +147,15 @@ def _pick(groups: DataFrame, keys: Sequence[str], lower_only: bool) -> DataFrame
     return groups.select(*keys, size.cast("long").alias(GROUP_SIZE), median.alias(MEDIAN))
 
 
-def _histogram(rows: DataFrame, keys: Sequence[str], value: str, around: float = 0.0) -> DataFrame:
+def _histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, resolution: int, around: float = 0.0
+) -> DataFrame:
     """Per group and bucket: `_count`, `_low`, `_high`, the count `_below` and the group's `_total`.
 
     The range of a double bounds the number of buckets, and so the size of the windows here.
     """
     distance = F.col(value) - around
-    magnitude = F.floor((F.log(F.abs(distance)) + _LOG_SHIFT) * _BUCKETS_PER_LOG_UNIT)
+    magnitude = F.floor((F.log(F.abs(distance)) + _LOG_SHIFT) * resolution)
     bucket = F.when(distance > 0, magnitude).when(distance < 0, -magnitude).otherwise(0)
     buckets = rows.groupBy(*keys, bucket.alias("_bucket")).agg(
         F.count("*").alias("_count"), F.min(value).alias("_low"), F.max(value).alias("_high")

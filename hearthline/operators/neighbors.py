@@ -1,7 +1,7 @@
-"""Exact nearest neighbours of short vectors, without comparing all pairs.
+"""Exact nearest neighbors of short vectors, without comparing all pairs.
 
 Space is cut into boxes that hold about equally many points. Searching a point's own box bounds how
-far its neighbours can be; it is then sent only to the other boxes within that distance.
+far its neighbors can be; it is then sent only to the other boxes within that distance.
 """
 
 import math
@@ -9,11 +9,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from hearthline.functions.numeric import squared_distance
+from hearthline.operators.joins import Lookup
 from hearthline.operators.ranks import top_per_group
-from hearthline.operators.skew import Lookup
 from hearthline.session import max_group_rows
 from hearthline.sources.scratch import materialize
 
@@ -22,8 +24,12 @@ _MAX_DEPTH = 16
 _SAMPLE_PER_BOX = 16
 _MIN_SAMPLE = 20_000
 
-# Within a task, distances are computed for blocks of about this many points.
+# Within a task, distances are computed between about so many points and queries at a time.
 _BLOCK_POINTS = 256
+_CHUNK_QUERIES = 2048
+
+_NOISE = 1e-13
+_POINT = "id long, vector array<double>"
 _PAIRS = "id long, neighbor long, distance double"
 
 
@@ -55,7 +61,15 @@ class Boxes:
 
     def within(self, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a vector's row and a box that comes within its radius."""
-        rotated, reach = vectors @ self.rotation, (radius + 1e-12) ** 2
+        chunks = [
+            (rows, *self._descend(vectors[rows], radius[rows]))
+            for rows in _chunks(np.arange(len(vectors)))
+        ]
+        return tuple(np.concatenate([(rows[row], box) for rows, row, box in chunks], axis=1))
+
+    def _descend(self, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follow each cut's near side, and its far side too if the gaps crossed so far allow."""
+        rotated, reach = vectors @ self.rotation, (radius + _NOISE) ** 2
         row, node = np.arange(len(vectors)), np.ones(len(vectors), dtype=int)
         gaps = np.zeros_like(rotated)
         for _ in range(self.depth):
@@ -73,16 +87,23 @@ def nearest_neighbors(points: DataFrame, count: int) -> DataFrame:
     """For each row with a unique long `id` and a `vector`: its `count` nearest other rows.
 
     Gives `id`, `neighbor`, the Euclidean `distance` and `place`; ties go to the smaller id.
+    Vectors that differ only by rounding noise count as tied.
     """
-    points = materialize(points.select("id", "vector"))
-    # Of many equal vectors only the first few can be anyone's neighbour, their own included.
-    candidates = materialize(top_per_group(points, ["vector"], ["id"], count + 1).drop("place"))
-    copies = candidates.groupBy("vector").agg(F.collect_list("id").alias("copies"))
-    crowded = Lookup(materialize(copies.where(F.size("copies") > count))).join(points, ["vector"])
-    left_out = crowded.where(~F.array_contains("copies", F.col("id"))).select(
-        "id", F.explode("copies").alias("neighbor"), F.lit(0.0).alias("distance")
+    rounded = F.transform("vector", lambda value: F.rint(value / _NOISE).cast("long"))
+    points = materialize(points.select("id", "vector", rounded.alias("rounded")))
+    # Of many copies of a vector only the first few can be anyone's neighbor, so only those are
+    # searched. They are the neighbors of all further copies.
+    searched = materialize(top_per_group(points, ["rounded"], ["id"], count + 1))
+    first = F.collect_list(F.struct(F.col("id").alias("neighbor"), F.col("vector").alias("other")))
+    copies = searched.groupBy("rounded").agg(first.alias("first"), F.max("id").alias("last_id"))
+    further_copies = (
+        Lookup(materialize(copies.where(F.size("first") > count)))
+        .join(points, ["rounded"])
+        .where(F.col("id") > F.col("last_id"))
+        .select("id", "vector", F.inline("first"))
+        .select("id", "neighbor", F.sqrt(squared_distance(F.col("vector"), F.col("other"))))
     )
-    pairs = _search_boxes(candidates, count).unionByName(left_out)
+    pairs = _search_boxes(searched.select("id", "vector"), count).union(further_copies)
     return top_per_group(pairs, ["id"], ["distance", "neighbor"], count)
 
 
@@ -98,7 +119,7 @@ def _search_boxes(points: DataFrame, count: int) -> DataFrame:
 
     def add_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("box", pa.array(boxes.home(_vectors(pa.table(batch)))))
+            yield batch.append_column("box", pa.array(boxes.home(_vectors(batch))))
 
     def search_home(box: pa.Table) -> pa.Table:
         row, neighbor, distance = _nearest(box, box, _first_bound(_vectors(box), count), count)
@@ -106,39 +127,40 @@ def _search_boxes(points: DataFrame, count: int) -> DataFrame:
         box = box.append_column("neighbor", pa.ListArray.from_arrays(offsets, neighbor))
         return box.append_column("distance", pa.ListArray.from_arrays(offsets, distance))
 
-    def add_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, box = boxes.within(_vectors(pa.table(batch)), batch["radius"].to_numpy())
+            row, box = boxes.within(_vectors(batch), batch["radius"].to_numpy())
             away = box != batch["box"].to_numpy()[row]
-            yield batch.drop_columns("box").take(row[away]).append_column("box", pa.array(box[away]))
-
-    def search_away(visitors: pa.Table, box: pa.Table) -> pa.Table:
-        row, neighbor, distance = _nearest(visitors, box, visitors["radius"].to_numpy(), count)
-        return pa.table({"id": visitors["id"].take(row), "neighbor": neighbor, "distance": distance})
-
-    point = "id long, vector array<double>"
-    at_home = materialize(
-        points.mapInArrow(add_home, f"{point}, box long")
-        .repartition(1 << depth, "box")
-        .groupBy("box")
-        .applyInArrow(search_home, f"{point}, box long, neighbor array<long>, distance array<double>")
-    )
+            visitors = batch.drop_columns("box").take(row[away])
+            yield visitors.append_column("box", pa.array(box[away]))
+
+    def search_away(guests: pa.Table, box: pa.Table) -> pa.Table:
+        row, neighbor, distance = _nearest(guests, box, guests["radius"].to_numpy(), count)
+        return pa.table({"id": guests["id"].take(row), "neighbor": neighbor, "distance": distance})
+
+    def by_box(rows: DataFrame) -> GroupedData:
+        # The rows are few for the work they cause, so Spark must not merge small partitions.
+        return rows.repartition(2 << depth, "box").groupBy("box")
+
+    placed = points.mapInArrow(add_home, f"{_POINT}, box long")
+    found = f"{_POINT}, box long, neighbor array<long>, distance array<double>"
+    at_home = materialize(by_box(placed).applyInArrow(search_home, found))
+
     radius = F.coalesce(F.get("distance", count - 1), F.lit(math.inf))
     visits = at_home.select("id", "vector", radius.alias("radius"), "box").mapInArrow(
-        add_visits, f"{point}, radius double, box long"
+        list_visits, f"{_POINT}, radius double, box long"
     )
-    sides = (visits, at_home.selectExpr("id AS id", "vector AS vector", "box AS box"))
-    visitors, residents = (side.repartition(1 << depth, "box").groupBy("box") for side in sides)
-    found_away = visitors.cogroup(residents).applyInArrow(search_away, _PAIRS)
+    residents = at_home.select("id", "vector", "box")
+    found_away = by_box(visits).cogroup(by_box(residents)).applyInArrow(search_away, _PAIRS)
     return at_home.select("id", F.inline(F.arrays_zip("neighbor", "distance"))).union(found_away)
 
 
 def _first_bound(vectors: np.ndarray, count: int) -> np.ndarray:
     """For each vector, a distance within which `count` others lie; infinite if there are fewer."""
-    bound = np.full(len(vectors), math.inf)
+    bound = np.empty(len(vectors))
     for rows in _rows_by_block(_blocks(vectors).home(vectors)).values():
-        squared = _squared_distances(vectors[rows], vectors[rows])
-        bound[rows] = np.sqrt(_smallest(squared, count + 1) + _rounding_error(vectors))
+        squared, error = _squared_distances(vectors[rows], vectors[rows])
+        bound[rows] = np.sqrt(_smallest(squared, count + 1) + error)
     return bound
 
 
@@ -149,15 +171,15 @@ def _nearest(
     if not len(queries) or not len(box):
         return np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
     asked, held = _vectors(queries), _vectors(box)
-    blocks, error = _blocks(held), max(_rounding_error(asked), _rounding_error(held))
+    blocks = _blocks(held)
     visit_row, visit_block = blocks.within(asked, radius)
     visits, pairs = _rows_by_block(visit_block), []
     for block, members in _rows_by_block(blocks.home(held)).items():
-        rows = visit_row[visits.get(block, [])]
-        squared = _squared_distances(asked[rows], held[members])
-        limit = np.minimum(radius[rows] ** 2, _smallest(squared, count + 1)) + error
-        close_row, close_member = np.nonzero(squared <= limit[:, None])
-        pairs.append((rows[close_row], members[close_member]))
+        for rows in _chunks(visit_row[visits.get(block, [])]):
+            squared, error = _squared_distances(asked[rows], held[members])
+            limit = np.minimum(radius[rows] ** 2, _smallest(squared, count + 1)) + 2 * error
+            close_row, close_member = np.nonzero(squared <= limit[:, None])
+            pairs.append((rows[close_row], members[close_member]))
 
     row, member = np.concatenate(pairs, axis=1)
     neighbor = box["id"].to_numpy()[member]
@@ -168,8 +190,12 @@ def _nearest(
     return row[best], neighbor[best], distance[best]
 
 
-def _vectors(table: pa.Table) -> np.ndarray:
-    return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+def _chunks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // _CHUNK_QUERIES + 1)
+
+
+def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
 def _depth(boxes: float) -> int:
@@ -186,13 +212,12 @@ def _rows_by_block(block: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(blocks, np.split(order, starts[1:])))
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-
-
-def _rounding_error(vectors: np.ndarray) -> float:
-    """How far `_squared_distances` may be off for vectors of this length."""
-    return 1e-14 * (vectors**2).sum(axis=1).max()
+def _squared_distances(queries: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row per query, from one matrix product, and how far rounding may have put each row off."""
+    left, right = queries - block[0], block - block[0]
+    left_squares, right_squares = (left**2).sum(axis=1), (right**2).sum(axis=1)
+    squared = left_squares[:, None] + right_squares - 2 * left @ right.T
+    return squared, 1e-14 * (left_squares + right_squares.max())
 
 
 def _smallest(squared: np.ndarray, place: int) -> np.ndarray | float:

@@ -16,8 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import date_array, month_span, months_apart
+from hearthline.functions.dates import YEAR, date_array, month_span, months_apart
 from hearthline.functions.numeric import finite
+from hearthline.operators.joins import shuffled
 from hearthline.sources.inputs import tasks_for_small_scan
 from hearthline.sources.wide import month_columns
 
@@ -48,7 +49,7 @@ class Panel:
         """
         columns = month_columns(wide.columns)
         months = month_span(columns) if months is None else tuple(months)
-        packed = ", ".join(f"`{columns[month]}`" if month in columns else "NULL" for month in months)
+        packed = ", ".join(f"`{columns[one]}`" if one in columns else "NULL" for one in months)
         rows = wide.select(
             *(column.alias(name) for name, column in ids.items()),
             F.expr(f"array({packed})").cast("array<double>").alias(CELLS),
@@ -71,7 +72,7 @@ class Panel:
 
     def with_known(self, *names: str) -> Panel:
         """The regions where none of the named columns is null."""
-        return self.with_rows(self.rows.where(" AND ".join(f"{n} IS NOT NULL" for n in names)))
+        return reduce(Panel.where, map(F.isnotnull, names), self)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Panel:
         return self.with_rows(change(self.rows))
@@ -111,6 +112,26 @@ class Panel:
         rows = self.by_month().withColumn(value_name, cell())
         return rows.where(F.col(value_name).isNotNull()).drop(CELLS, SLOT)
 
+    def aggregate_years(
+        self, area: Sequence[str], aggregate: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Aggregate each area's values per month. A row's `cells` are twelve results from `slot`.
+
+        Grouping a year at a time hashes and shuffles a twelfth as many keys as long rows would.
+        """
+
+        def year(start: Column) -> Column:
+            return F.struct(start.alias(SLOT), F.slice(CELLS, start + 1, YEAR).alias("_year"))
+
+        starts = F.sequence(F.lit(0), F.lit(max(len(self.months) - 1, 0)), F.lit(YEAR))
+        results = F.array(*(aggregate(F.get("_year", offset)) for offset in range(YEAR)))
+        years = self.rows.select(*area, F.inline(F.transform(starts, year)))
+        return years.groupBy(SLOT, *area).agg(results.alias(CELLS))
+
+    def month_at(self, slot: Column) -> Column:
+        """The month at a position in `cells`."""
+        return F.get(date_array(self.months), slot.cast("int"))
+
     def slot_of(self, month: Column) -> Column:
         """The position in `cells` of a date's calendar month, in a panel of consecutive months."""
         return months_apart(month, F.lit(self.months[0])).cast("int")
@@ -133,7 +154,8 @@ def align_series(panels: Mapping[str, Panel], key: str, how: str = "full") -> Da
     """
     (months,) = {panel.months for panel in panels.values()}
     series = [panel.rows.select(key, F.col(CELLS).alias(name)) for name, panel in panels.items()]
-    return _expand(reduce(lambda left, right: left.join(right, key, how), series), months)
+    joined = reduce(lambda left, right: left.join(shuffled(right), key, how), series)
+    return _expand(joined, months)
 
 
 def _expand(rows: DataFrame, months: Sequence[date]) -> DataFrame:

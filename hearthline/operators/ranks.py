@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.operators.skew import Lookup, by_group_size, row_salt
+from hearthline.operators.groups import GROUP_SIZE, by_group_size
+from hearthline.operators.joins import Lookup, row_salt
 from hearthline.sources.scratch import materialize
 
 RANK = "rank"
-GROUP_SIZE = "group_size"
 
 _MIN_RANGES = 32
 _MAX_RANGES = 4096
@@ -28,6 +28,12 @@ def with_rank(
     return by_group_size(rows, keys, small, partial(rank_by_ranges, order=order, weight=weight))
 
 
+def with_overall_rank(rows: DataFrame, order: Column, weight: str | None = None) -> DataFrame:
+    """`with_rank` for the table as a whole."""
+    stored = materialize(rows.withColumn("_table", F.lit(0)))
+    return with_rank(stored, ["_table"], order, weight).drop("_table")
+
+
 def rank_by_window(
     rows: DataFrame, keys: Sequence[str], order: Column, weight: str | None = None
 ) -> DataFrame:
@@ -63,7 +69,8 @@ def rank_by_ranges(
         )
     )
     salt = F.when(F.col("_on_cut"), row_salt(rows, count))
-    rank = F.col("_offset") + _local_rank([*ranges, "_salt"], F.col("_order"), weight)
+    # The offset comes first because it tells nearly all ranges apart, which speeds up the sort.
+    rank = F.col("_offset") + _local_rank(["_offset", *ranges, "_salt"], F.col("_order"), weight)
     shifted = Lookup(materialize(offsets)).join(placed, ranges).withColumn("_salt", salt)
     return shifted.select(*rows.columns, rank.alias(RANK), GROUP_SIZE)
 

@@ -59,7 +59,7 @@ def run_extent() -> list[Column]:
 
 
 def peak_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per series: its peak, the earliest month at the peak, and how far below it the series ends."""
+    """Per series: its peak, the first month at the peak, and how far below it the series ends."""
     summary = rows.groupBy(*keys).agg(
         F.min_by("month", F.struct(-F.col(value), "month")).alias("peak_month"),
         F.max(value).alias("peak_value"),

@@ -1,12 +1,13 @@
-"""Resolving versions of a row, and merging changes into a table."""
+"""Rows that come in several versions: which one counts, and when each did."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.operators.ranks import GROUP_SIZE, RANK, rank_by_ranges
-from hearthline.operators.skew import by_group_size
+from hearthline.operators.groups import GROUP_SIZE, by_group_size
+from hearthline.operators.joins import shuffled
+from hearthline.operators.ranks import RANK, rank_by_ranges
 from hearthline.sources.scratch import materialize
 
 
@@ -21,15 +22,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(rows.columns)
 
 
-def replace_keys(current: DataFrame, touched: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Drop the rows of `current` whose key is in `touched`, then add the `fresh` rows.
-
-    All columns of `touched` form the key. A touched key without fresh rows disappears.
-    """
-    kept = current.join(touched, touched.columns, "left_anti")
-    return kept.select(current.columns).unionByName(fresh)
-
-
 def value_periods(rows: DataFrame, keys: Sequence[str], value: str, moment: str) -> DataFrame:
     """Turn readings, at most one per key and `moment`, into periods in which `value` held.
 
@@ -50,8 +42,10 @@ def value_periods(rows: DataFrame, keys: Sequence[str], value: str, moment: str)
             """A lag or lead for large groups: number the rows, then join each to its neighbor."""
             plain = materialize(some.select(*group, value, moment))
             ranked = materialize(rank_by_ranges(plain, group, F.col(moment)).drop(GROUP_SIZE))
-            shifted = ranked.selectExpr(*group, f"{RANK} - {offset} AS {RANK}", f"{column} AS {name}")
-            return ranked.join(shifted, [*group, RANK], "left")
+            shifted = ranked.select(
+                *group, (F.col(RANK) - offset).alias(RANK), F.col(column).alias(name)
+            )
+            return ranked.join(shuffled(shifted), [*group, RANK], "left")
 
         starts = with_neighbor(readings, value, -1, "_previous").where(starts_period)
         return with_neighbor(starts, moment, 1, "valid_to")

@@ -1,13 +1,13 @@
-"""Faults in the zip download that pass the quality floor: slips, frozen and copied series, typos."""
+"""Faults that pass the quality floor: slips, frozen or copied series, and misspelled places."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.numeric import swing
 from hearthline.operators.history import earlier_month, earlier_value, histories, observations
+from hearthline.operators.joins import Lookup, shuffled
 from hearthline.operators.panel import CELLS, cell
 from hearthline.operators.series import run_extent, run_number
-from hearthline.operators.skew import Lookup
 from hearthline.plans.long_tables import zip_panel
 from hearthline.plans.staging import read_staged_zips
 from hearthline.settings import DEFAULTS, Settings
@@ -105,5 +105,5 @@ def place_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
         F.min_by("name", F.struct(-F.col("zips"), F.length("name"), "name")).alias("usual_name"),
         F.max("zips").alias("usual_zips"),
     )
-    variants = spellings.join(usual, ["place", "folded"]).where("name != usual_name")
+    variants = spellings.join(shuffled(usual), ["place", "folded"]).where("name != usual_name")
     return variants.select("place", "name", "zips", "usual_name", "usual_zips")

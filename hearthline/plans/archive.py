@@ -12,14 +12,14 @@ from hearthline.functions.dates import date_array
 from hearthline.functions.numeric import finite
 from hearthline.functions.text import from_folder_name, pad_code, to_folder_name
 from hearthline.operators.evaluation import with_evaluated
+from hearthline.operators.groups import GROUP_SIZE
+from hearthline.operators.joins import Lookup, shuffled
 from hearthline.operators.medians import MEDIAN, group_medians
-from hearthline.operators.ranks import GROUP_SIZE
-from hearthline.operators.skew import Lookup
 from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.inputs import read_download_lines
 from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store, Table
+from hearthline.sources.text_files import read_download_lines
 from hearthline.sources.wide import ID_COLUMNS
 
 ZIP_SERIES = "home_value"
@@ -69,7 +69,7 @@ def file_report(lines: DataFrame, headers: DataFrame) -> DataFrame:
     data_line = F.when(F.col("line_no") != 1, F.col("line_no"))
     files = lines.groupBy("file_name").agg(F.count_distinct(data_line).alias("data_lines"))
     months = F.array_size(F.array_distinct(F.array_compact("field_months")))
-    return files.join(headers, "file_name", "left").select(
+    return files.join(shuffled(headers), "file_name", "left").select(
         "file_name",
         F.coalesce("status", F.lit("no_header")).alias("status"),
         F.coalesce(months, F.lit(0)).cast("long").alias("months"),
@@ -132,7 +132,7 @@ def check_download_headers(spark: SparkSession, input_dir: str) -> DataFrame:
 def quarantine_bad_lines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set aside every archived line that can't be loaded, so no corrupt number passes as missing."""
+    """Set aside each archived line that can't load, so no corrupt number passes as missing."""
     lines = read_download_lines(spark, input_dir)
     judged = judge_lines(lines, materialize(parse_headers(lines)))
     return Store(spark, output_dir).table(QUARANTINE_TABLE).replace(bad_lines(judged))

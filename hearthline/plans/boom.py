@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.numeric import varies
+from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.panel import CELLS
-from hearthline.operators.ranks import GROUP_SIZE, RANK, with_rank
+from hearthline.operators.ranks import RANK, with_rank
 from hearthline.plans.staging import in_focus, latest_month, staged_zips
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import read_download
@@ -27,7 +28,7 @@ def growth_multiples(wide: DataFrame, settings: Settings, latest: date | None =
 
 
 def boom_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare the growth of the focus metro's cheap, middling and dear zips since the base month."""
+    """Compare how the focus metro's cheap, middling and dear zips grew since the base month."""
     base, multiple = F.col("base_value"), F.col("multiple")
     band = (
         F.when(base < settings.boom_low_band, "low")

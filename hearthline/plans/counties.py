@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import strip_literal
-from hearthline.operators.skew import Lookup
+from hearthline.operators.joins import Lookup
 from hearthline.settings import Settings
 from hearthline.sources.inputs import read_core_counties
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import YEAR, date_array, months_apart
+from hearthline.functions.dates import YEAR, months_apart
 from hearthline.functions.numeric import growth
 from hearthline.operators.history import earlier_month, earlier_value, histories, observations
 from hearthline.operators.panel import CELLS, cell
@@ -39,13 +39,12 @@ def coverage_gaps(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     staged = observations(histories(panel, lambda value: value > settings.value_floor), "value")
     start = panel.slot_of(earlier_month(1)) + 1
     length = months_apart(F.col("month"), earlier_month(1)) - 1
-    calendar = date_array(panel.months)
     # Whatever value a month inside a gap has, the floor must have dropped.
     floored = F.array_compact(F.slice(CELLS, start + 1, length.cast("int")))
     return staged.where(length > 0).select(
         "zip_code",
-        F.get(calendar, start).alias("gap_start"),
-        F.get(calendar, panel.slot_of(F.col("month")) - 1).alias("gap_end"),
+        panel.month_at(start).alias("gap_start"),
+        panel.month_at(panel.slot_of(F.col("month")) - 1).alias("gap_end"),
         length.alias("gap_months"),
         F.size(floored).cast("long").alias("floored_months"),
         earlier_value(1).alias("value_before"),
@@ -54,7 +53,7 @@ def coverage_gaps(spark: SparkSession, input_dir: str, settings: Settings = DEFA
 
 
 def row_lag_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find growth figures that span more than a year because of gaps, beside the calendar figure."""
+    """Find growth figures that gaps stretch past a year, and give the calendar figure too."""
     staged = read_staged_zips(spark, input_dir, settings)
     value = F.col("value")
     months_back = months_apart(F.col("month"), earlier_month(YEAR))

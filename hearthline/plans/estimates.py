@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.medians import approx_monthly_medians
-from hearthline.operators.ranks import GROUP_SIZE
 from hearthline.plans.national import ALL
 from hearthline.plans.staging import read_staged_zips
 from hearthline.settings import DEFAULTS, Settings

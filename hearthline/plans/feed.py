@@ -13,10 +13,11 @@ from hearthline.functions.dates import date_array, seconds_apart
 from hearthline.functions.numeric import finite
 from hearthline.functions.text import pad_code
 from hearthline.operators import history
+from hearthline.operators.groups import GROUP_SIZE
+from hearthline.operators.joins import measured, shuffled
 from hearthline.operators.medians import MEDIAN, group_medians
-from hearthline.operators.merge import latest_per_key, replace_keys, value_periods
 from hearthline.operators.panel import CELLS, Panel
-from hearthline.operators.ranks import GROUP_SIZE
+from hearthline.operators.versions import latest_per_key, value_periods
 from hearthline.plans.long_tables import ZIP_LONG_COLUMNS, to_long
 from hearthline.plans.marts import GROWTH_FIGURES, growth_mart, with_growth
 from hearthline.plans.staging import read_staged_zips
@@ -54,7 +55,7 @@ def revised_histories(staged: Panel, winners: DataFrame) -> DataFrame:
     """
     revision = history.point(F.col("month"), F.col("home_value"))
     zips = winners.groupBy("zip_code").agg(F.collect_list(revision).alias("revisions"))
-    joined = zips.join(staged.rows.select("zip_code", CELLS), "zip_code", "left")
+    joined = zips.join(shuffled(staged.rows.select("zip_code", CELLS)), "zip_code", "left")
     return history.revise(history.histories(staged.with_rows(joined)), "revisions")
 
 
@@ -93,9 +94,9 @@ class MonthlyValueTable:
         rows = self.main.read()
         if not self.changes.exists():
             return rows
-        latest = self._latest_changes()
-        fresh = latest.where(F.col("home_value").isNotNull()).select(rows.columns)
-        return replace_keys(rows, self.changes.read().select(*VALUE_KEY), fresh)
+        changed = measured(self.changes.read().select(*VALUE_KEY))
+        fresh = self._latest_changes().where(F.col("home_value").isNotNull())
+        return fresh.select(rows.columns).unionByName(rows.join(changed, [*VALUE_KEY], "left_anti"))
 
     def compact(self) -> DataFrame:
         """The newest change of each key is kept, so that a late, older one still loses to it."""
@@ -140,7 +141,7 @@ class LiveGrowth:
 
     def apply(self, updates: DataFrame) -> None:
         batch = self.updates.append(staged_winners(updates, self.settings))
-        touched = batch.groupBy("zip_code").agg(F.min("month").alias("since"))
+        touched = measured(batch.groupBy("zip_code").agg(F.min("month").alias("since")))
         winners = winning_updates(self.updates.read().join(touched, "zip_code", "left_semi"))
 
         zips = revised_histories(self.staged, winners).join(touched, "zip_code")
@@ -149,7 +150,7 @@ class LiveGrowth:
             .where(F.col("month") >= F.col("since"))
             .select(*_GROWTH_COLUMNS)
         )
-        # A withdrawal that came too late to win meets its month's recomputed row, which outranks it.
+        # A withdrawal that lost to a newer value meets that month's recomputed row, which wins.
         withdrawn = batch.where(F.col("home_value").isNull()).select(*VALUE_KEY)
         changes = recomputed.unionByName(withdrawn, allowMissingColumns=True)
         self.table.apply(changes.withColumn("revision", F.lit(self.updates.version())))
@@ -207,7 +208,7 @@ def medians_as_known(
     columns = ["as_of", "month", "home_value"]
 
     known = arrivals.withColumn("as_of", each_date).where(F.col("arrived_on") < cutoff)
-    latest = F.max_by(finite(F.col("home_value"), settings.value_floor), F.struct(*PUBLICATION_ORDER))
+    latest = finite(F.max_by("home_value", F.struct(*PUBLICATION_ORDER)), settings.value_floor)
     from_feed = known.groupBy("as_of", *VALUE_KEY).agg(latest.alias("home_value")).dropna()
 
     # A downloaded value counts until the first update of its month arrives.
@@ -218,7 +219,7 @@ def medians_as_known(
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "day"))).alias("replaced_on"))
     )
     from_download = (
-        staged.with_rows(staged.rows.join(replaced, "zip_code", "left"))
+        staged.with_rows(staged.rows.join(shuffled(replaced), "zip_code", "left"))
         .long("home_value")
         .withColumn("until", F.try_element_at("replaced_on", F.col("month")))
         .withColumn("as_of", each_date)

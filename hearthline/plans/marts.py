@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from hearthline.functions.dates import YEAR
 from hearthline.functions.numeric import growth
 from hearthline.operators import history
+from hearthline.operators.groups import GROUP_SIZE
+from hearthline.operators.joins import per_month
 from hearthline.operators.medians import MEDIAN, approx_monthly_medians
 from hearthline.operators.panel import Panel, align_series, cell, shared_months
-from hearthline.operators.ranks import GROUP_SIZE, largest_groups
+from hearthline.operators.ranks import largest_groups
 from hearthline.operators.series import yearly_growth
 from hearthline.plans.long_tables import MARKET_MEASURES, market_panel
 from hearthline.plans.staging import read_staged_zips, staged_zips
@@ -110,7 +112,7 @@ def benchmark_mart(staged: Panel, settings: Settings) -> DataFrame:
         .where(F.col("metro").startswith(settings.focus_metro_prefix))
         .selectExpr("month", "yoy_growth AS focus_yoy", "yoy_rank AS focus_yoy_rank")
     )
-    return side_by_side.join(focus, "month", "left")
+    return side_by_side.join(per_month(focus), "month", "left")
 
 
 def spread_mart(downloads: Mapping[str, DataFrame], metros: Sequence[str] | None) -> DataFrame:

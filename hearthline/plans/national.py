@@ -1,14 +1,16 @@
 """The focus metro's measures, taken for every metro, state and county."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR
+from hearthline.operators.groups import GROUP_SIZE
+from hearthline.operators.joins import Lookup, per_month, shuffled
 from hearthline.operators.medians import MEDIAN, monthly_medians
-from hearthline.operators.panel import Panel
-from hearthline.operators.ranks import GROUP_SIZE, RANK, with_rank
+from hearthline.operators.panel import Panel, cell
+from hearthline.operators.ranks import RANK, with_rank
 from hearthline.operators.series import (
     in_month_order,
     peak_summary,
@@ -16,7 +18,6 @@ from hearthline.operators.series import (
     so_far,
     yearly_growth,
 )
-from hearthline.operators.skew import Lookup
 from hearthline.plans.marts import growth_league, peer_metros
 from hearthline.plans.staging import read_staged_zips
 from hearthline.settings import DEFAULTS, Settings
@@ -25,18 +26,24 @@ from hearthline.sources.scratch import materialize
 ALL = "ALL"
 
 
-def matched_index(staged: Panel, ratios: Panel, area: Sequence[str]) -> DataFrame:
-    """Per area and month with values: the median of its zips' monthly `ratios`, chained from 100.
+def matched_index(
+    staged: Panel, area: Sequence[str], ratio: Callable[[Column, Column], Column] = F.try_divide
+) -> DataFrame:
+    """Per area and month with values: the median of its zips' monthly ratios, chained from 100.
 
-    A zip counts only in months for which it also has the month before, so zips that enter or
-    leave don't move the index as they do a plain median.
+    A zip counts only where `ratio(value, previous)` isn't null, so zips that enter or leave don't
+    move the index as they do a plain median. A month in which none counts leaves it unchanged.
     """
-    months = staged.long("home_value").select(*area, "month").distinct()
-    medians = monthly_medians(ratios, area, around=1.0)
-    steps = months.join(medians, months.columns, "left").select(
-        *months.columns,
-        F.coalesce(GROUP_SIZE, F.lit(0)).alias("matched_zips"),
-        F.coalesce(MEDIAN, F.lit(1.0)).alias("monthly_ratio"),
+    medians = monthly_medians(staged.steps(ratio), area, around=1.0)
+    unmatched = staged.by_month().where(cell().isNotNull() & ratio(cell(), cell(-1)).isNull())
+    steps = (
+        medians.unionByName(unmatched.select(*area, "month").distinct(), allowMissingColumns=True)
+        .repartition(*area)
+        .groupBy(*area, "month")
+        .agg(
+            F.coalesce(F.max(GROUP_SIZE), F.lit(0)).alias("matched_zips"),
+            F.coalesce(F.max(MEDIAN), F.lit(1.0)).alias("monthly_ratio"),
+        )
     )
     return steps.withColumn("index_100", F.product("monthly_ratio").over(so_far(area)) * 100)
 
@@ -80,10 +87,9 @@ def all_metro_benchmark(
         columns = (*(F.col("area").alias(one) for one in key), "month")
         return medians.where(level == name).select(*columns, F.col(MEDIAN).alias(f"{name}_median"))
 
-    metros = medians_of("metro", "metro").join(home_states(staged), "metro", "left")
+    metros = medians_of("metro", "metro").join(shuffled(home_states(staged)), "metro", "left")
     rows = Lookup(medians_of("state", "home_state")).join(metros, ["home_state", "month"], "left")
-    # The nation has one row per month of the download.
-    return rows.join(F.broadcast(medians_of("nation")), "month").select(
+    return rows.join(per_month(medians_of("nation")), "month").select(
         "metro",
         "month",
         "home_state",
@@ -126,7 +132,7 @@ def geography_medians(
 def all_county_offpeak(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Measure every county against its own peak, and rank a state's counties by when they peaked."""
+    """Measure every county against its own peak, and rank each state's by when they peaked."""
     county = ["state", "county"]
     staged = read_staged_zips(spark, input_dir, settings).with_known(*county)
     peaks = materialize(peak_summary(monthly_medians(staged, county), county, MEDIAN))
@@ -139,7 +145,7 @@ def matched_zip_index(
 ) -> DataFrame:
     """Chain each metro's trend from the zips present in consecutive months."""
     staged = read_staged_zips(spark, input_dir, settings).with_known("metro")
-    return matched_index(staged, staged.steps(F.try_divide), ["metro"])
+    return matched_index(staged, ["metro"])
 
 
 def decline_breadth(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.numeric import growth, relative_delta
 from hearthline.functions.status import pass_if
+from hearthline.operators.joins import per_month, shuffled
 from hearthline.operators.medians import MEDIAN, monthly_medians
 from hearthline.operators.panel import align_series, cell, shared_months
 from hearthline.plans.long_tables import store_long_table, zip_panel
@@ -43,20 +44,13 @@ def revision_impact(
     """Tell per month whether the earlier download's national median survived the revisions."""
     downloads = _old_and_new(spark, input_dir)
     months = shared_months(*downloads.values())
-    panels = {
-        side: zip_panel(wide, settings.value_floor, months).with_columns(side=F.lit(side))
-        for side, wide in downloads.items()
-    }
-    both = panels["old"].transform(panels["new"].rows.unionByName)
-    medians = (
-        monthly_medians(both, ["side"])
-        .groupBy("month")
-        .pivot("side", list(panels))
-        .max(MEDIAN)
-        .toDF("month", "old_median", "new_median")
-        .dropna()
-    )
+    panels = {side: zip_panel(downloads[side], settings.value_floor, months) for side in downloads}
+
+    def medians_of(side: str) -> DataFrame:
+        medians = monthly_medians(panels[side], area=[])
+        return medians.select("month", F.col(MEDIAN).alias(f"{side}_median"))
 
+    medians = medians_of("old").join(per_month(medians_of("new")), "month")
     old, new = cell(series="old"), cell(series="new")
     revised = (
         align_series(panels, "zip_code", "inner")
@@ -65,7 +59,7 @@ def revision_impact(
         .agg(F.count("*").alias("zips"), F.avg(relative_delta(new, old)).alias("mean_revision"))
     )
     delta = relative_delta(F.col("new_median"), F.col("old_median"))
-    return medians.join(revised, "month", "left").select(
+    return medians.join(per_month(revised), "month", "left").select(
         *medians.columns,
         delta.alias("delta"),
         pass_if(delta <= settings.median_tolerance),
@@ -89,7 +83,7 @@ def geography_changes(spark: SparkSession, input_dir: str) -> DataFrame:
         F.col(side)[place].alias(f"{side}_{place}") for place in _PLACES for side in ("old", "new")
     ]
     return (
-        old.join(new, "zip_code", "full")
+        old.join(shuffled(new), "zip_code", "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select("zip_code", change.alias("change_type"), *places)
     )
@@ -110,7 +104,7 @@ def replace_on_redownload(
     downloads = _old_and_new(spark, input_dir)
     before = materialize(load(downloads["old"], "before"))
     after = load(downloads["new"], "after")
-    return before.join(after, "month", "full").fillna(0, ["rows_before", "rows_after"])
+    return before.join(shuffled(after), "month", "full").fillna(0, ["rows_before", "rows_after"])
 
 
 def _old_and_new(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY zip_code ORDER BY month) AS finite_cells FROM zip_cells
+    SELECT *, row_number() OVER (PARTITION BY zip_code ORDER BY month) AS finite_cells
+    FROM zip_cells
 )
 SELECT zip_code,
        last_day(lag(month) OVER w + 1) AS gap_start,

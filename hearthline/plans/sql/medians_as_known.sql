@@ -5,7 +5,8 @@ WITH versions AS (
 ),
 known AS (
     SELECT *
-    FROM (SELECT *, unnest(['2026-10-01', '2027-01-01', '2027-04-01', '2027-07-01']::DATE[]) AS as_of
+    FROM (SELECT *,
+                 unnest(['2026-10-01', '2027-01-01', '2027-04-01', '2027-07-01']::DATE[]) AS as_of
           FROM versions)
     WHERE received_at IS NULL OR received_at < as_of
     QUALIFY row_number() OVER (PARTITION BY as_of, zip_code, month

@@ -1,7 +1,7 @@
 -- Relations that the queries in the sql folders build on. Unused ones are not evaluated.
 WITH zips AS NOT MATERIALIZED (
     SELECT * RENAME (county_name AS county),
-           lpad(region_name::VARCHAR, greatest(5, length(region_name::VARCHAR))::INT, '0') AS zip_code
+           lpad(region_name::TEXT, greatest(5, length(region_name::TEXT))::INT, '0') AS zip_code
     FROM (SELECT 'new' AS side, * FROM zip_values
           UNION ALL BY NAME
           SELECT 'old' AS side, * FROM zip_values_prior)
@@ -135,7 +135,7 @@ focus_boom AS (
 ),
 updates AS (
     SELECT DISTINCT * RENAME (county_name AS county, month_end AS month),
-           lpad(region_name::VARCHAR, greatest(5, length(region_name::VARCHAR))::INT, '0') AS zip_code
+           lpad(region_name::TEXT, greatest(5, length(region_name::TEXT))::INT, '0') AS zip_code
     FROM value_feed
 ),
 winners AS (
@@ -185,7 +185,8 @@ headers AS (
 month_fields AS (
     SELECT file_name, line_no, place, month, field,
            regexp_full_match(field, '-?[0-9]+(\.[0-9]+)?') AS is_decimal
-    FROM (SELECT file_name, line_no, unnest(fields) AS field, generate_subscripts(fields, 1) AS place
+    FROM (SELECT file_name, line_no, unnest(fields) AS field,
+                 generate_subscripts(fields, 1) AS place
           FROM records)
     JOIN header_names USING (file_name, place)
     WHERE line_no <> 1 AND month IS NOT NULL AND field <> ''

@@ -1,4 +1,6 @@
-WITH names AS (SELECT metro AS name FROM zip_values UNION SELECT region_name FROM metro_sale_prices),
+WITH names AS (
+    SELECT metro AS name FROM zip_values UNION SELECT region_name FROM metro_sale_prices
+),
 keyed AS (
     SELECT name,
            translate(trim(regexp_extract(name, '^[^,-]*'), ' ') || ','

@@ -5,19 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import date_array
 from hearthline.functions.numeric import off_peak
-from hearthline.operators.evaluation import with_evaluated
+from hearthline.operators.evaluation import if_else, with_evaluated
+from hearthline.operators.groups import GROUP_SIZE, by_group_size
+from hearthline.operators.joins import Lookup
 from hearthline.operators.medians import MEDIAN, large_group_medians, median_over_ranked
 from hearthline.operators.panel import CELLS
-from hearthline.operators.ranks import (
-    GROUP_SIZE,
-    RANK,
-    rank_by_ranges,
-    rank_by_window,
-    top_per_group,
-)
-from hearthline.operators.skew import Lookup, by_group_size
+from hearthline.operators.ranks import RANK, rank_by_ranges, rank_by_window, top_per_group
 from hearthline.plans.marts import growth_in_latest_month
 from hearthline.plans.staging import latest_month, read_staged_zips, staged_zips
 from hearthline.settings import DEFAULTS, Settings
@@ -82,9 +76,6 @@ def zip_drawdowns(spark: SparkSession, input_dir: str, settings: Settings = DEFA
         later = F.slice(CELLS, after + 2, len(staged.months))
         return after + F.nullif(F.array_position(F.transform(later, matches), True), F.lit(0))
 
-    def month(slot: str) -> Column:
-        return F.get(date_array(staged.months), F.col(slot).cast("int"))
-
     peak, trough = F.col("fall.peak"), F.col("fall.trough")
     return (
         falls.withColumn("peak_at", F.array_position(CELLS, peak) - 1)
@@ -92,10 +83,10 @@ def zip_drawdowns(spark: SparkSession, input_dir: str, settings: Settings = DEFA
         .withColumn("recovery_at", first_slot(F.col("trough_at"), lambda value: value >= peak))
         .select(
             "zip_code",
-            month("peak_at").alias("peak_month"),
-            month("trough_at").alias("trough_month"),
+            staged.month_at(F.col("peak_at")).alias("peak_month"),
+            staged.month_at(F.col("trough_at")).alias("trough_month"),
             F.col("fall.depth").alias("max_drawdown"),
-            month("recovery_at").alias("recovery_month"),
+            staged.month_at(F.col("recovery_at")).alias("recovery_month"),
             (F.col("recovery_at") - F.col("trough_at")).alias("months_to_recover"),
         )
     )
@@ -111,10 +102,8 @@ def _deepest_fall() -> Column:
     def step(seen: Column, value: Column) -> Column:
         high = seen["high"]
         depth = off_peak(value, high)
-        return (
-            F.when(value > high, state(value, seen["peak"], seen["trough"], seen["depth"]))
-            .when(depth < seen["depth"], state(high, high, value, depth))
-            .otherwise(seen)
-        )
+        new_high = state(value, seen["peak"], seen["trough"], seen["depth"])
+        new_low = state(high, high, value, depth)
+        return if_else(value > high, new_high, if_else(depth < seen["depth"], new_low, seen))
 
     return F.aggregate(CELLS, state(*[F.lit(0.0)] * 4), step)

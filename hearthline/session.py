@@ -44,7 +44,7 @@ def max_group_histories(spark: SparkSession) -> int:
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest lookup table that is broadcast; larger ones are joined by a salted shuffle."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -25,11 +25,8 @@ FEED_SCHEMA = (
     "update_id bigint, region_name bigint, state string, metro string, county_name string, "
     "month_end date, home_value double, published_at timestamp_ntz, received_at timestamp_ntz"
 )
-DOWNLOAD_LINES_SCHEMA = (
-    "file_name string, line_no bigint, series string, downloaded_on date, line_text string"
-)
 
-_MIN_BYTES_PER_TASK = 512 << 10
+_MIN_BYTES_PER_TASK = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -66,11 +63,6 @@ def read_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(input_dir, VALUE_FEED))
 
 
-def read_download_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Archived downloads as unparsed text, one row per line."""
-    return spark.read.schema(DOWNLOAD_LINES_SCHEMA).parquet(table_path(input_dir, "download_lines"))
-
-
 def tasks_for_small_scan(scan: DataFrame, share_read: float = 1.0) -> int | None:
     """How many tasks a table should be spread over, or None if its scan is parallel enough.
 

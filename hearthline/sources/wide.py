@@ -5,7 +5,6 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from hearthline.sources import csv_format
 from hearthline.sources.files import Location
@@ -58,8 +57,8 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.csv(path, **options).columns
     names = [ID_COLUMNS.get(name, name) for name in header]
     months = set(month_columns(names).values())
-    fields = [StructField(name, DoubleType() if name in months else StringType()) for name in header]
-    return spark.read.csv(path, StructType(fields), **options).toDF(*names)
+    schema = ", ".join(f"`{name}` {'double' if name in months else 'string'}" for name in header)
+    return spark.read.csv(path, schema, **options).toDF(*names)
 
 
 def with_published_names(download: DataFrame) -> DataFrame:

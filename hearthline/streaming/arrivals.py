@@ -46,7 +46,7 @@ def consume_feed(
     """Pass each new batch of feed updates to `handle`, which must tolerate a repeated batch."""
     spark = store.spark
     path, feed = table_path(input_dir, VALUE_FEED), read_feed(spark, input_dir)
-    updates = as_updates(file_stream(store, path, feed, VALUE_FEED, "received_at", settings.batches))
-    drain(updates.writeStream.foreachBatch(lambda batch, _: handle(batch)), store, job)
+    stream = file_stream(store, path, feed, VALUE_FEED, "received_at", settings.batches)
+    drain(as_updates(stream).writeStream.foreachBatch(lambda batch, _: handle(batch)), store, job)
     if not store.table(job).exists():
         handle(as_updates(feed).limit(0))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR
 from hearthline.functions.numeric import finite, growth
+from hearthline.operators.joins import Lookup, shuffled
 from hearthline.operators.panel import CELLS
-from hearthline.operators.skew import Lookup
 from hearthline.plans.counties import read_county_labels
 from hearthline.plans.long_tables import to_long
 from hearthline.plans.staging import read_staged_zips, stage
@@ -24,11 +24,12 @@ def unseen(updates: DataFrame, table: Table) -> DataFrame:
     shrinks, and it sends all copies of an update to one task. The table itself is the record
     here. Copies share `published_at`, so only its rows from the batch's oldest on are read.
     """
+    once = updates.dropDuplicates(["update_id"])
     if not table.exists():
-        return updates.distinct()
+        return once
     oldest = updates.select(F.min("published_at")).scalar()
     seen = table.read().where(F.col("published_at") >= oldest).select("update_id")
-    return updates.distinct().join(seen, "update_id", "left_anti").select(updates.columns)
+    return once.join(shuffled(seen), "update_id", "left_anti").select(updates.columns)
 
 
 def stream_staged_values(

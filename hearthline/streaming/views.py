@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.dates import hour_start, seconds_apart
 from hearthline.functions.numeric import finite, swing
+from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.history import REVISED_MONTHS, earlier_month, earlier_value, observations
+from hearthline.operators.joins import Lookup, shuffled
 from hearthline.operators.medians import MEDIAN, group_medians
-from hearthline.operators.merge import latest_per_key, replace_keys
-from hearthline.operators.ranks import GROUP_SIZE
-from hearthline.operators.skew import Lookup
+from hearthline.operators.versions import latest_per_key
 from hearthline.plans.feed import revised_histories, staged_winners, winning_updates
 from hearthline.plans.staging import read_staged_zips
 from hearthline.settings import DEFAULTS, Settings
+from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
 from hearthline.streaming.arrivals import consume_feed
 
@@ -46,10 +47,12 @@ class FeedView:
         table, log = store.table(self.name), store.table(f"{self.name}_log")
 
         def refresh(updates: DataFrame) -> None:
-            touched = log.append(self.condense(updates)).select(self.key).distinct()
+            batch = log.append(self.condense(updates))
             if table.exists():
-                affected = Lookup(touched).join(log.read(), [self.key], "left_semi")
-                table.replace(replace_keys(table.read(), touched, self.compute(affected)))
+                touched = Lookup(batch.select(self.key).distinct())
+                fresh = self.compute(touched.join(log.read(), [self.key], "left_semi"))
+                kept = touched.join(table.read(), [self.key], "left_anti")
+                table.replace(fresh.unionByName(kept))
             else:
                 table.replace(self.compute(log.read()))
             if len(log.paths()) > _MAX_LOG_PARTS:
@@ -90,11 +93,12 @@ def stream_metro_monthly(
     group = ["metro", "month"]
 
     def figures(updates: DataFrame) -> DataFrame:
-        values = _valid_winners(updates, settings).where(F.col("metro").isNotNull())
+        counted = _valid_winners(updates, settings).where(F.col("metro").isNotNull())
+        values = materialize(counted.select(*group, "home_value"))
         means = values.groupBy(group).agg(F.avg("home_value").alias("mean_value"))
         return (
             group_medians(values, group, "home_value")
-            .join(means, group)
+            .join(shuffled(means), group)
             .select(*group, F.col(GROUP_SIZE).alias("zips"), "mean_value", MEDIAN)
         )
 
@@ -142,7 +146,8 @@ def stream_release_monitor(
 
     def deliveries(updates: DataFrame) -> DataFrame:
         hour = hour_start(F.col("published_at")).alias("hour_start")
-        return updates.select(hour, "update_id", "home_value", "published_at", "received_at").distinct()
+        columns = ("update_id", "home_value", "published_at", "received_at")
+        return updates.select(hour, *columns).distinct()
 
     def figures(updates: DataFrame) -> DataFrame:
         delay = seconds_apart(F.col("received_at"), F.col("published_at"))

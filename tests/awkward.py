@@ -21,6 +21,7 @@ FIRST_MONTH = date(2010, 1, 31)
 MONTHS = 199
 
 ODD_VALUES = (None, math.nan, math.inf, -math.inf, 0.0, -1.0, 10_000.0, 10_000.01, 9e7)
+NO_NUMBERS = ("1e5", " 1", "1.", ".5", "+1", "NaN", "١", '"1\n"')
 STATES = ("KV", "KV", "KV", "BC", "BC", "KV ", "kv", "", "01", "a/b=%é", "ALL", None)
 METROS = (
     FOCUS_METRO,
@@ -148,7 +149,7 @@ def _lines() -> pa.Table:
             '1234567,,"",,"40000"',
             " 7 , KV,x,-5,10000",
             '8,KV,"two\nlines",50000,',
-            *(f"9,KV,m,{bad},60000" for bad in ("1e5", " 1", "1.", ".5", "+1", "NaN", "١", '"1\n"')),
+            *(f"9,KV,m,{bad},60000" for bad in NO_NUMBERS),
             ",KV,m,70000,70000",
             '"",KV,m,70000,70000',
             '9,KV,"open,1,2',

@@ -70,7 +70,7 @@ def test_folder_names_round_trip(apply):
 def test_split_record_reads_what_a_csv_writer_writes(apply):
     rng = random.Random(1)
     records = [
-        ["".join(rng.choices('a1 ,"\n\\é', k=rng.randrange(4))) for _ in range(rng.randrange(2, 6))]
+        ["".join(rng.choices('a1 ,"\n\\é', k=rng.randrange(4))) for _ in range(rng.randint(2, 5))]
         for _ in range(300)
     ]
     records.append(['say "so"' * 5000, *["1.5"] * 20_000])

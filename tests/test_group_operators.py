@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.operators.clipping import clipped_limits
+from hearthline.operators.joins import Lookup, with_shard
 from hearthline.operators.medians import approx_monthly_medians, group_medians
 from hearthline.operators.panel import Panel
 from hearthline.operators.ranks import largest_groups, with_rank
-from hearthline.operators.skew import Lookup, with_shard
 from tests.support import as_if_large, frame, month, physical_plan, rows_of
 
 RNG = random.Random(3)
@@ -103,11 +103,21 @@ def test_a_salted_join_equals_a_plain_one(spark, values, how):
     with as_if_large(spark, 50, broadcast=False):
         lookup = Lookup(table)
         assert not lookup.is_small
-        assert rows_of(lookup.join(values, ["name"], how)) == rows_of(values.join(table, "name", how))
+        salted = lookup.join(values, ["name"], how)
+    assert rows_of(salted) == rows_of(values.join(table, "name", how))
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_keys_with_the_same_hash_are_not_confused(spark, match_nulls):
+    # Nulls are skipped in hashing, so the first two keys collide.
+    keys = [(None, "x", 1), ("x", None, 2), ("x", "x", 3)]
+    table = frame(spark, keys, "a string, b string, label long")
+    joined = Lookup(table).join(table.drop("label"), ["a", "b"], match_nulls=match_nulls)
+    assert rows_of(joined) == (keys if match_nulls else keys[2:])
 
 
 def test_a_lookup_is_measured_in_bytes_not_rows(spark, values):
-    few_long_rows = spark.range(40).select(F.repeat(F.col("id").cast("string"), 1 << 20).alias("name"))
+    few_long_rows = spark.range(40).selectExpr("repeat(string(id), 2000000) AS name")
     assert not Lookup(few_long_rows).is_small
     small = Lookup(values.select("name").distinct())
     assert "BroadcastHashJoin" in physical_plan(small.join(values, ["name"]))

@@ -2,8 +2,6 @@
 
 from dataclasses import replace
 
-import pytest
-
 from hearthline.plans import anomalies, boom, coverage, dashboard, marts, staging, zips
 from hearthline.settings import DEFAULTS
 from tests.support import market_table, month, rows_of, zip_row, zip_table

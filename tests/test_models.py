@@ -72,6 +72,15 @@ def test_neighbors_across_boxes_with_many_copies_and_an_outlier(spark, box_rows)
     assert found.neighbor[found.id == 900].tolist() == [0, 1, 2, 3, 4]
 
 
+def test_neighbors_inside_clouds_of_nearly_equal_points(spark):
+    rng = np.random.default_rng(9)
+    spreads = np.repeat([1e-16, 1e-10, 0.1], 1500)[:, None]
+    vectors = 0.05 + spreads * rng.normal(size=(4500, 10))
+    found = nearest_neighbors(frame(spark, enumerate(vectors.tolist()), POINTS), 5).toPandas()
+    distances = found.sort_values(["id", "place"]).distance
+    np.testing.assert_allclose(distances, smallest_distances(vectors, 5).ravel(), atol=1e-14)
+
+
 def test_with_few_points_all_others_are_neighbors(spark):
     found = nearest_neighbors(frame(spark, [(1, [0.0]), (2, [3.0])], POINTS), 5)
     assert rows_of(found, "id", "neighbor", "distance") == [(1, 2, 3), (2, 1, 3)]
@@ -92,7 +101,8 @@ def test_market_types_are_settled_and_beat_equal_groups(spark, request, output_d
     np.testing.assert_allclose(found.distance, distances[range(len(labels)), labels], atol=1e-11)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
     equal_groups = np.array_split(vectors[np.argsort(vectors.sum(axis=1))], 6)
-    assert (found.distance**2).sum() <= sum(len(one) * one.var(axis=0).sum() for one in equal_groups)
+    their_squares = sum(len(group) * group.var(axis=0).sum() for group in equal_groups)
+    assert (found.distance**2).sum() <= their_squares
 
 
 @pytest.mark.parametrize(("distinct", "used"), [(6, 6), (3, 3)])
@@ -118,7 +128,8 @@ def test_constant_mix_index_solves_the_full_least_squares_problem(spark, inputs,
 
     folder = inputs(zip_values=zip_table([zip_row(n, row) for n, row in enumerate(values)]))
     with as_if_large(spark, group_rows):
-        index = rows_of(state_trends.constant_mix_index(spark, folder), "month", "zips", "index_100")
+        fitted = state_trends.constant_mix_index(spark, folder)
+    index = rows_of(fitted, "month", "zips", "index_100")
     assert [row[1] for row in index] == np.bincount(months).tolist()
     assert [row[2] for row in index] == pytest.approx(100 * np.exp(effects - effects[0]), rel=1e-9)
 

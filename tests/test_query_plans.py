@@ -5,7 +5,7 @@ import re
 import pytest
 
 from hearthline.operators import panel
-from hearthline.plans import boom, coverage, extracts, marts, national, staging, zips
+from hearthline.plans import boom, coverage, extracts, feed, markets, marts, national, staging, zips
 from hearthline.plans.long_tables import MARKET_MEASURES
 from hearthline.settings import DEFAULTS
 from hearthline.sources.inputs import read_downloads
@@ -29,7 +29,8 @@ def test_the_growth_mart_needs_no_shuffle_or_sort(growth_mart):
 
 
 @pytest.mark.parametrize(
-    "job", [staging.staged_values, coverage.coverage_gaps, coverage.row_lag_audit, zips.zip_drawdowns]
+    "job",
+    [staging.staged_values, coverage.coverage_gaps, coverage.row_lag_audit, zips.zip_drawdowns],
 )
 def test_per_zip_jobs_need_no_shuffle(spark, sample_dir, job):
     assert "Exchange" not in physical_plan(job(spark, sample_dir))
@@ -50,7 +51,15 @@ def test_growth_since_the_base_month_reads_two_month_columns(spark, sample_dir):
 
 
 def test_top_movers_are_limited_before_the_shuffle(spark, sample_dir):
-    assert re.search("row_number.*5, Partial", physical_plan(zips.metro_top_movers(spark, sample_dir)))
+    plan = physical_plan(zips.metro_top_movers(spark, sample_dir))
+    assert re.search("row_number.*5, Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "job", [markets.value_vs_market_prices, markets.sellers_market_spells, feed.medians_as_known]
+)
+def test_panels_are_not_broadcast_however_small_spark_takes_them_to_be(spark, sample_dir, job):
+    assert "Broadcast" not in physical_plan(job(spark, sample_dir))
 
 
 def test_windows_per_zip_shuffle_whole_histories_not_long_rows(spark, sample_dir):

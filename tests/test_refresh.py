@@ -111,7 +111,8 @@ def test_loading_files_again_replaces_only_their_rows(spark, inputs, output_dir)
     first = {"a.csv": [header, "1,10", "2,x"], "b.csv": [header, "3,30"], "c.csv": [header, "4,40"]}
     second = {"a.csv": [header, "1,11"], "c.csv": ["Notes"]}
     for files in (first, second):
-        loaded = archive.ingest_downloads(spark, inputs(download_lines=lines_table(files)), output_dir)
+        folder = inputs(download_lines=lines_table(files))
+        loaded = archive.ingest_downloads(spark, folder, output_dir)
     store = Store(spark, output_dir)
     assert rows_of(loaded, "region", "amount") == [("00001", 11), ("00003", 30)]
     assert store.table(archive.QUARANTINE_TABLE).read().isEmpty()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from hearthline.plans.long_tables import to_long
 from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
+from hearthline.sources.text_files import read_download_lines
 from hearthline.sources.wide import LayoutError, month_columns, read_wide_csv
-from tests.support import csv_records, frame, rows_of
+from tests.support import csv_records, frame, rows_of, session_conf
 
 
 @pytest.mark.parametrize(
@@ -56,6 +57,22 @@ def test_a_corrupt_number_in_a_wide_csv_is_an_error_not_a_gap(spark, tmp_path):
         read_wide_csv(spark, str(tmp_path / "download.csv")).collect()
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    long_file = [str(number) if number % 7 else "" for number in range(1, 500)]
+    (folder / "home_value_20260516_01.csv").write_text("\n".join(long_file))
+    (folder / "price_cut_20260416.csv").write_bytes(b"a\r\nb\r\n")
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        lines = rows_of(read_download_lines(spark, str(tmp_path)))
+    assert [(line[1], line[4]) for line in lines] == [*enumerate(long_file, 1), (1, "a"), (2, "b")]
+    assert lines[-1][:4] == ("price_cut_20260416.csv", 2, "price_cut", date(2026, 4, 16))
+
+    (folder / "notes.csv").write_text("a")
+    with pytest.raises(PySparkException, match="notes.csv is not named"):
+        read_download_lines(spark, str(tmp_path))
+
+
 def test_an_extract_round_trip_loses_nothing(spark, output_dir):
     texts = [None, "", " a ", "01001", 'a,"b"', "back\\", "two\r\nlines", "#é", "null"]
     records = [(text, 0.1 + number / 3e9, date(2020, 1, 31)) for number, text in enumerate(texts)]
