@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
@@ -20,6 +21,8 @@ from hearthline.sources.store import Store
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its result. Returns 1 if a check failed, else 0."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hearthline").setLevel(logging.INFO)
     spark = build_session(args.master)
     result = run_job(spark, args.job, args.input, args.output, Settings(**dict(args.set)))
     result.show(truncate=False)

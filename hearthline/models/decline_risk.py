@@ -11,7 +11,6 @@ from hearthline.operators.ranks import RANK, with_overall_rank
 from hearthline.plans.long_tables import market_panel
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import LIST_PRICES, PRICE_CUTS, SALE_PRICES, read_downloads
-from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
 
 # Features are log ratios or differences of shares; beyond this size they are data errors.
@@ -92,6 +91,8 @@ def metro_decline_risk(
     model.save(store.table("decline_risk_model"))
 
     at_origin = metro_months.where(F.col("month") == origin)
-    risks = materialize(at_origin.select("metro", model.probability().alias("risk"), "declined"))
+    risks = store.table("metro_decline_risk").replace(
+        at_origin.select("metro", model.probability().alias("risk"), "declined")
+    )
     store.table("decline_risk_score").replace(roc_area(risks, "risk", "declined"))
     return risks

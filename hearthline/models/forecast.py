@@ -12,7 +12,6 @@ from hearthline.operators.panel import Panel, cell, shared_months
 from hearthline.plans.staging import staged_zips
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import read_download
-from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
 
 # Each feature is the mean monthly log change over so many months.
@@ -67,7 +66,7 @@ def zip_growth_forecast(
     model.save(store.table("forecast_model"))
 
     around_origin = [shift_month(origin, offset) for offset in range(-YEAR, YEAR + 1)]
-    forecasts = materialize(
+    forecasts = store.table("zip_growth_forecast").replace(
         staged_zips(wide, settings, around_origin)
         .at_slots([YEAR])
         .where(cell().isNotNull())

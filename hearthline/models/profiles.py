@@ -51,7 +51,9 @@ def zip_growth_clusters(
     """Group zips into market types by their growth; `market_types` stores each mean profile."""
     profiles = growth_profiles(read_download(spark, input_dir), settings)
     clustered, means = kmeans(profiles, settings.profile_years, settings.market_types)
-    Store(spark, output_dir).table("market_types").replace_with_records(
+    store = Store(spark, output_dir)
+    store.table("market_types").replace_with_records(
         sorted(means.items()), "cluster_id int, mean_profile array<double>"
     )
-    return clustered.select("zip_code", "cluster_id", "distance")
+    members = clustered.select("zip_code", "cluster_id", "distance")
+    return store.table("zip_growth_clusters").replace(members)

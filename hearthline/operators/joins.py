@@ -4,7 +4,7 @@ No join is left to Spark's own estimates. They count an array as one element and
 no growth at all, so gigabytes of a panel can pass for a table small enough to broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ SHARD = "shard"
 _HOT_KEYS = 10_000
 _MAX_SHARDS = 4096
 _WORD_BYTES = 8
+# What a hash table spends on each row beyond its values.
+_ENTRY_BYTES = 64
 
 
 def shuffled(table: DataFrame) -> DataFrame:
@@ -37,9 +39,13 @@ def measured(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's rows, added up uncompressed, are within the session's limit."""
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
+def fits_broadcast(table: DataFrame, fixed_bytes: Mapping[str, int] | None = None) -> bool:
+    """Whether the table's rows, added up uncompressed, are within the session's limit.
+
+    Columns whose size per row is given in `fixed_bytes` aren't read.
+    """
+    sizes = {field.name: _bytes(F.col(field.name), field.dataType) for field in table.schema}
+    row_bytes = sum({**sizes, **(fixed_bytes or {})}.values(), _ENTRY_BYTES)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes(table.sparkSession)
 
 
@@ -50,9 +56,9 @@ class Lookup:
     keys are dealt over several tasks. Materialize a table that is costly to compute first.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, fixed_bytes: Mapping[str, int] | None = None):
         self.table = table
-        self.is_small = fits_broadcast(table)
+        self.is_small = fits_broadcast(table, fixed_bytes)
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR, date_array, month_span, months_apart
 from hearthline.functions.numeric import finite
-from hearthline.operators.joins import shuffled
+from hearthline.operators.joins import Lookup, measured, shuffled
 from hearthline.sources.inputs import tasks_for_small_scan
 from hearthline.sources.wide import month_columns
 
@@ -81,6 +81,14 @@ class Panel:
         """Shuffle the compact rows now, so that windows by `key` needn't shuffle the long ones."""
         return self.with_rows(self.rows.repartition(key))
 
+    def restricted_to(self, keys: DataFrame) -> Panel:
+        """The regions listed in `keys`. If these are few, the rest go before any shuffle."""
+        return self.with_rows(self.rows.join(measured(keys.distinct()), keys.columns, "left_semi"))
+
+    def lookup(self, key: str) -> Lookup:
+        """The regions' `cells`, for joining to rows by `key`."""
+        return Lookup(self.rows.select(key, CELLS), fixed_bytes={CELLS: 8 * len(self.months)})
+
     def observed(self) -> DataFrame:
         """The regions that have at least one value."""
         return self.rows.where(F.exists(CELLS, lambda value: value.isNotNull()))

@@ -1,5 +1,5 @@
 """The batch jobs, and the DataFrame transformations they are made of.
 
-A job takes a session and an input folder and returns a DataFrame. Jobs that store something also
-take `output_dir`; without it they write to a scratch folder that lasts as long as the application.
+A job takes a session and an input folder and returns a DataFrame. If it also takes `output_dir`,
+it stores what it returns; without one it uses a scratch folder that lasts until Spark stops.
 """

@@ -144,7 +144,8 @@ class LiveGrowth:
         touched = measured(batch.groupBy("zip_code").agg(F.min("month").alias("since")))
         winners = winning_updates(self.updates.read().join(touched, "zip_code", "left_semi"))
 
-        zips = revised_histories(self.staged, winners).join(touched, "zip_code")
+        download = self.staged.with_rows(self.staged.rows.join(touched, "zip_code", "left_semi"))
+        zips = revised_histories(download, winners).join(touched, "zip_code")
         recomputed = (
             with_growth(history.observations(zips, "home_value"))
             .where(F.col("month") >= F.col("since"))

@@ -17,7 +17,6 @@ from hearthline.operators.ranks import largest_groups
 from hearthline.operators.series import yearly_growth
 from hearthline.plans.long_tables import MARKET_MEASURES, market_panel
 from hearthline.plans.staging import read_staged_zips, staged_zips
-from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import ZIP_VALUES, read_downloads
 from hearthline.sources.scratch import materialize
@@ -139,15 +138,12 @@ def focus_spread(downloads: Mapping[str, DataFrame], settings: Settings) -> Data
     return spread_mart(downloads, [settings.focus_market, settings.nation_market])
 
 
-def store_marts(store: Store, downloads: Mapping[str, DataFrame], settings: Settings) -> None:
-    """Replace all three marts."""
+def build_mart(name: str, downloads: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
+    """The named mart, from the wide downloads."""
+    if name == MARKET_SPREAD:
+        return focus_spread(downloads, settings)
     staged = staged_zips(downloads[ZIP_VALUES], settings)
-    run_together(
-        store.spark,
-        lambda: store.table(METRO_BENCHMARK).replace(benchmark_mart(staged, settings)),
-        lambda: store.table(ZIP_GROWTH).replace(growth_mart(staged)),
-        lambda: store.table(MARKET_SPREAD).replace(focus_spread(downloads, settings)),
-    )
+    return growth_mart(staged) if name == ZIP_GROWTH else benchmark_mart(staged, settings)
 
 
 def zip_growth(

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from hearthline.plans import extracts
 from hearthline.plans.counties import read_county_labels
 from hearthline.plans.long_tables import LONG_TABLES, store_long_table
-from hearthline.plans.marts import store_marts
 from hearthline.plans.staging import STAGING_VIEW, floor_losses, replace_staging_view
 from hearthline.plans.validation import validate
 from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.inputs import CURRENT_DOWNLOADS, ZIP_VALUES, is_csv, read_download
+from hearthline.sources.inputs import (
+    CURRENT_DOWNLOADS,
+    ZIP_VALUES,
+    is_csv,
+    read_download,
+    tasks_for_small_scan,
+)
 from hearthline.sources.store import Store
 from hearthline.sources.wide import read_wide_csv, with_published_names
 
@@ -37,19 +42,17 @@ def full_refresh(
     store.table("floor_audit").replace(floor_losses(home_values, settings))
     staged = replace_staging_view(home_values, settings)
 
-    store_marts(store, raw, settings)
-    extracts.export_marts(store)
+    extracts.publish_marts(store, raw, settings)
     validate(store, raw[ZIP_VALUES], read_county_labels(spark, input_dir, settings), settings)
 
     tables = [*LONG_TABLES.values(), *(one.mart for one in extracts.MART_EXTRACTS)]
     files = [*(one.name for one in extracts.MART_EXTRACTS), extracts.OUTLIERS, extracts.ENRICHED]
-    return manifest(
-        {
-            STAGING_VIEW: staged,
-            **{name: store.table(name).read() for name in tables},
-            **{name: store.extract(name).read() for name in files},
-        }
-    )
+    datasets = {
+        STAGING_VIEW: staged,
+        **{name: store.table(name).read() for name in tables},
+        **{name: store.extract(name).read() for name in files},
+    }
+    return store.table("refresh_manifest").replace(manifest(datasets))
 
 
 def manifest(datasets: dict[str, DataFrame]) -> DataFrame:
@@ -74,6 +77,8 @@ def _load(store: Store, input_dir: str, download: str) -> DataFrame:
     """
     wide = read_download(store.spark, input_dir, download)
     if not is_csv(store.spark, input_dir, download):
+        if tasks := tasks_for_small_scan(wide):
+            wide = wide.repartition(tasks, "region_name")
         archive = store.extract(f"download_{download}")
         archive.replace(with_published_names(wide))
         wide = read_wide_csv(store.spark, *archive.paths())

@@ -104,7 +104,8 @@ def replace_on_redownload(
     downloads = _old_and_new(spark, input_dir)
     before = materialize(load(downloads["old"], "before"))
     after = load(downloads["new"], "after")
-    return before.join(shuffled(after), "month", "full").fillna(0, ["rows_before", "rows_after"])
+    both = before.join(shuffled(after), "month", "full").fillna(0, ["rows_before", "rows_after"])
+    return store.table("redownload_totals").replace(both)
 
 
 def _old_and_new(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:

@@ -13,4 +13,4 @@ READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "
 
 # For files written with WRITE_OPTIONS. Line breaks inside quotes come back unchanged, and naming
 # a null marker that never occurs keeps a quoted empty text apart from an absent one.
-READ_BACK_OPTIONS = {**READ_OPTIONS, "multiLine": True, "lineSep": "\n", "nullValue": "\0"}
+READ_BACK_OPTIONS = {**READ_OPTIONS, "multiLine": True, "nullValue": "\0"}

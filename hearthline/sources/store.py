@@ -11,8 +11,10 @@ once its marker exists:
 """
 
 import json
+import logging
 import re
 from collections.abc import Sequence
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ from hearthline.sources import csv_format
 from hearthline.sources.files import Location
 from hearthline.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _SCHEMA_FILE = "_SCHEMA"
 _MARKER_FILE = "_COMMITTED"
 
@@ -31,8 +35,8 @@ class Table:
     """A Parquet dataset with one writer at a time."""
 
     file_format = "parquet"
-    write_options: dict = {}
-    read_options: dict = {}
+    write_options: ClassVar[dict] = {}
+    read_options: ClassVar[dict] = {}
 
     def __init__(self, folder: Location):
         self.folder = folder
@@ -95,6 +99,7 @@ class Table:
         self._own_writes.append(name)
         (target / _SCHEMA_FILE).create(rows.schema.json())
         (target / _MARKER_FILE).create()
+        log.info("stored %s", target.path)
         return self._load([target.path], rows.schema)
 
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
@@ -136,3 +141,9 @@ class Store:
 
     def extract(self, name: str) -> Extract:
         return Extract(self.folder / f"extracts/{name}")
+
+    def create_views(self) -> None:
+        """Make the current content of every stored table available to SQL under its name."""
+        for name in (self.folder / "tables").names():
+            if self.table(name).exists():
+                self.table(name).read().createOrReplaceTempView(name)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthline.plans.feed import as_updates
@@ -43,10 +44,18 @@ def drain(writer: DataStreamWriter, store: Store, job: str) -> None:
 def consume_feed(
     store: Store, input_dir: str, job: str, handle: Callable[[DataFrame], None], settings: Settings
 ) -> None:
-    """Pass each new batch of feed updates to `handle`, which must tolerate a repeated batch."""
-    spark = store.spark
-    path, feed = table_path(input_dir, VALUE_FEED), read_feed(spark, input_dir)
+    """Pass each new batch of feed updates to `handle`, which must tolerate a repeated batch.
+
+    `handle` keeps a table named `job`; if the feed is empty it gets an empty batch to create it.
+    Updates also get `published_on`, as Parquet scans skip files by a date but not by a zoneless
+    timestamp.
+    """
+
+    def handle_feed(rows: DataFrame, _batch_id: int | None = None) -> None:
+        handle(as_updates(rows).withColumn("published_on", F.col("published_at").cast("date")))
+
+    path, feed = table_path(input_dir, VALUE_FEED), read_feed(store.spark, input_dir)
     stream = file_stream(store, path, feed, VALUE_FEED, "received_at", settings.batches)
-    drain(as_updates(stream).writeStream.foreachBatch(lambda batch, _: handle(batch)), store, job)
+    drain(stream.writeStream.foreachBatch(handle_feed), store, job)
     if not store.table(job).exists():
-        handle(as_updates(feed).limit(0))
+        handle_feed(feed.limit(0))

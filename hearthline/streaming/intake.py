@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR
 from hearthline.functions.numeric import finite, growth
-from hearthline.operators.joins import Lookup, shuffled
+from hearthline.operators.joins import shuffled
 from hearthline.operators.panel import CELLS
 from hearthline.plans.counties import read_county_labels
 from hearthline.plans.long_tables import to_long
@@ -22,13 +22,13 @@ def unseen(updates: DataFrame, table: Table) -> DataFrame:
 
     Streaming `dropDuplicates` would need a watermark, which loses late rows, or state that never
     shrinks, and it sends all copies of an update to one task. The table itself is the record
-    here. Copies share `published_at`, so only its rows from the batch's oldest on are read.
+    here. Copies share `published_on`, so only its rows from the batch's oldest on are read.
     """
     once = updates.dropDuplicates(["update_id"])
     if not table.exists():
         return once
-    oldest = updates.select(F.min("published_at")).scalar()
-    seen = table.read().where(F.col("published_at") >= oldest).select("update_id")
+    oldest = updates.select(F.min("published_on")).scalar()
+    seen = table.read().where(F.col("published_on") >= oldest).select("update_id")
     return once.join(shuffled(seen), "update_id", "left_anti").select(updates.columns)
 
 
@@ -74,7 +74,7 @@ def stream_feed_intake(
             "month",
             finite(value).alias("home_value"),
             outcome.alias("outcome"),
-            "published_at",
+            "published_on",
         )
         usable = F.col("outcome").isin("accepted", "withdrawn")
         run_together(
@@ -84,7 +84,7 @@ def stream_feed_intake(
         )
 
     consume_feed(store, input_dir, "feed_intake", take_in, settings)
-    return intake.read().unionByName(quarantine.read()).drop("published_at")
+    return intake.read().unionByName(quarantine.read()).drop("published_on")
 
 
 def stream_yoy_growth(
@@ -98,12 +98,12 @@ def stream_yoy_growth(
     table = store.table("feed_growth")
     labels = read_county_labels(spark, input_dir, settings)
     staged = read_staged_zips(spark, input_dir, settings)
-    download = Lookup(staged.rows.select("zip_code", CELLS))
 
     def append_growth(updates: DataFrame) -> None:
         value = F.col("home_value")
         prior = F.get(CELLS, staged.slot_of(F.col("month")) - YEAR)
         valid = updates.where(finite(value, settings.value_floor).isNotNull())
+        download = staged.restricted_to(valid.select("zip_code")).lookup("zip_code")
         grown = labels.attach(download.join(unseen(valid, table), ["zip_code"], "left")).select(
             "update_id",
             "zip_code",
@@ -112,9 +112,9 @@ def stream_yoy_growth(
             "home_value",
             prior.alias("value_prior_year"),
             growth(value, prior).alias("yoy_growth"),
-            "published_at",
+            "published_on",
         )
         table.append(grown)
 
     consume_feed(store, input_dir, "feed_growth", append_growth, settings)
-    return table.read().drop("published_at")
+    return table.read().drop("published_on")

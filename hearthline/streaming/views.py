@@ -50,7 +50,9 @@ class FeedView:
             batch = log.append(self.condense(updates))
             if table.exists():
                 touched = Lookup(batch.select(self.key).distinct())
-                fresh = self.compute(touched.join(log.read(), [self.key], "left_semi"))
+                # Where keys rise with time, this bound lets the scan skip the log's older files.
+                recent = log.read().where(F.col(self.key) >= batch.select(F.min(self.key)).scalar())
+                fresh = self.compute(touched.join(recent, [self.key], "left_semi"))
                 kept = touched.join(table.read(), [self.key], "left_anti")
                 table.replace(fresh.unionByName(kept))
             else:
@@ -118,7 +120,8 @@ def stream_swing_alerts(
     def alerts(updates: DataFrame) -> DataFrame:
         change = swing(F.col("home_value"), earlier_value(1))
         from_feed = F.arrays_overlap(REVISED_MONTHS, F.array("month", earlier_month(1)))
-        zips = revised_histories(staged, staged_winners(updates, settings))
+        download = staged.restricted_to(updates.select("zip_code"))
+        zips = revised_histories(download, staged_winners(updates, settings))
         return (
             observations(zips, "home_value")
             .where((change > settings.swing_limit) & from_feed)
@@ -145,15 +148,14 @@ def stream_release_monitor(
     """Keep the volume, withdrawals and late arrivals of each hour of publication."""
 
     def deliveries(updates: DataFrame) -> DataFrame:
-        hour = hour_start(F.col("published_at")).alias("hour_start")
         columns = ("update_id", "home_value", "published_at", "received_at")
-        return updates.select(hour, *columns).distinct()
+        return updates.select("published_on", *columns).distinct()
 
     def figures(updates: DataFrame) -> DataFrame:
         delay = seconds_apart(F.col("received_at"), F.col("published_at"))
         return (
             deliveries(updates)
-            .groupBy("hour_start")
+            .groupBy("published_on", hour_start(F.col("published_at")).alias("hour_start"))
             .agg(
                 F.count("*").alias("updates"),
                 F.count_if(F.col("home_value").isNull()).alias("withdrawals"),
@@ -162,8 +164,8 @@ def stream_release_monitor(
             )
         )
 
-    view = FeedView("release_monitor", "hour_start", deliveries, figures)
-    return view.follow(Store(spark, output_dir), input_dir, settings)
+    view = FeedView("release_monitor", "published_on", deliveries, figures)
+    return view.follow(Store(spark, output_dir), input_dir, settings).drop("published_on")
 
 
 def _valid_winners(updates: DataFrame, settings: Settings) -> DataFrame:

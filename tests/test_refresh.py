@@ -86,7 +86,8 @@ def test_a_refresh_restarted_after_a_stop_doubles_nothing(spark, csv_dir, output
 
 def test_the_command_line_stores_the_result_of_a_job_that_does_not(spark, csv_dir, output_dir):
     assert main(command("floor_audit", csv_dir, output_dir)) == 0
-    assert rows_of(Store(spark, output_dir).table("floor_audit").read()) == [(6, 1, 1 / 6)]
+    Store(spark, output_dir).create_views()
+    assert rows_of(spark.sql("SELECT * FROM floor_audit")) == [(6, 1, 1 / 6)]
 
 
 def test_the_command_line_refuses_an_unknown_setting(capsys):
