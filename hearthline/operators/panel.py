@@ -81,6 +81,10 @@ class Panel:
         """Shuffle the compact rows now, so that windows by `key` needn't shuffle the long ones."""
         return self.with_rows(self.rows.repartition(key))
 
+    def ranged_by(self, *keys: str) -> Panel:
+        """Like `clustered_by`, for long rows that are to be sorted by `keys` first."""
+        return self.with_rows(self.rows.repartitionByRange(*keys))
+
     def restricted_to(self, keys: DataFrame) -> Panel:
         """The regions listed in `keys`. If these are few, the rest go before any shuffle."""
         return self.with_rows(self.rows.join(measured(keys.distinct()), keys.columns, "left_semi"))

@@ -42,8 +42,8 @@ def with_growth(observations: DataFrame) -> DataFrame:
     )
 
 
-def growth_mart(staged: Panel) -> DataFrame:
-    """Every staged value with its prior-year value, growth, trailing mean and index."""
+def growth_mart(staged: Panel, *extra: Column) -> DataFrame:
+    """Every staged value with its growth figures, and any `extra` figures of its history."""
     return with_growth(history.observations(history.histories(staged), "home_value")).select(
         "zip_code",
         "state",
@@ -55,6 +55,7 @@ def growth_mart(staged: Panel) -> DataFrame:
         "home_value",
         "value_prior_year",
         *GROWTH_FIGURES,
+        *extra,
     )
 
 

@@ -57,8 +57,8 @@ MARKETS = (
 )
 
 
-def awkward_tables() -> dict[str, pa.Table]:
-    rng = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
+    rng = random.Random(seed)
     zips = _zips(rng)
     return {
         "zip_values": zip_table(zips, FIRST_MONTH, MONTHS),

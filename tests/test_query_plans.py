@@ -12,6 +12,10 @@ from hearthline.sources.inputs import read_downloads
 from tests.support import physical_plan
 
 
+def steps_of(result) -> list[str]:
+    return re.findall(r"^\(\d+\) (Exchange|Generate|Window)", physical_plan(result), re.MULTILINE)
+
+
 @pytest.fixture(autouse=True)
 def scan_as_if_large(monkeypatch):
     monkeypatch.setattr(panel, "tasks_for_small_scan", lambda *_: None)
@@ -36,6 +40,12 @@ def test_per_zip_jobs_need_no_shuffle(spark, sample_dir, job):
     assert "Exchange" not in physical_plan(job(spark, sample_dir))
 
 
+def test_an_ordered_extract_shuffles_whole_histories_not_long_rows(spark, sample_dir):
+    ranged = staging.read_staged_zips(spark, sample_dir, DEFAULTS).ranged_by("zip_code")
+    ordered = marts.growth_mart(ranged).orderBy(*extracts.STATE_GROWTH.order)
+    assert steps_of(ordered) == ["Exchange", "Generate"]
+
+
 def test_the_state_filter_reaches_the_scan(growth_mart):
     assert "EqualTo(state,KV)" in physical_plan(extracts.focus_state_rows(growth_mart))
 
@@ -63,6 +73,5 @@ def test_panels_are_not_broadcast_however_small_spark_takes_them_to_be(spark, sa
 
 
 def test_windows_per_zip_shuffle_whole_histories_not_long_rows(spark, sample_dir):
-    plan = physical_plan(national.decline_breadth(spark, sample_dir))
-    steps = re.findall(r"^\(\d+\) (Exchange|Generate|Window)", plan, re.MULTILINE)
+    steps = steps_of(national.decline_breadth(spark, sample_dir))
     assert steps == ["Exchange", "Generate", "Window", "Exchange"]
