@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hearthline").setLevel(logging.INFO)
-    spark = build_session(args.master)
+    spark = build_session(args.master, dict(pair.split("=", 1) for pair in args.conf))
     result = run_job(spark, args.job, args.input, args.output, Settings(**dict(args.set)))
     result.show(truncate=False)
     if JOBS[args.job] is full_refresh:
@@ -70,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--input", required=True, help="the folder of input tables")
     parser.add_argument("--output", required=True, help="the folder to store results in")
     parser.add_argument("--master", help="a Spark master URL, if not given to spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument(
         "--set",
         action="append",

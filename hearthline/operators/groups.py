@@ -32,12 +32,15 @@ def by_group_size(
     smallest, largest = sizes.agg(F.min(GROUP_SIZE), F.max(GROUP_SIZE)).first()
     if largest is None or largest <= limit:
         return small(rows, keys)
-    if smallest > limit:
+    all_large = smallest > limit
+    if all_large and not any(kind == "string" for _, kind in sizes.dtypes):
         return large(rows, keys)
 
     number = "_".join(["_number_of", *keys])
     oversized = sizes.where(F.col(GROUP_SIZE) > limit).select(*keys)
     groups = Lookup(materialize(oversized.withColumn(number, F.monotonically_increasing_id())))
     numbered = large(groups.join(rows, keys, match_nulls=True).drop(*keys), [number])
-    others = groups.join(rows, keys, "left_anti", match_nulls=True)
-    return small(others, keys).unionByName(groups.join(numbered, [number]).drop(number))
+    named = groups.join(numbered, [number]).select(*keys, *numbered.drop(number).columns)
+    if all_large:
+        return named
+    return small(groups.join(rows, keys, "left_anti", match_nulls=True), keys).unionByName(named)

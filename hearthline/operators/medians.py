@@ -45,18 +45,21 @@ def group_medians(
     return (small if size_bound <= max_group_rows(rows.sparkSession) else large)(rows, keys)
 
 
-def monthly_medians(panel: Panel, area: Sequence[str], around: float = 0.0) -> DataFrame:
+def monthly_medians(
+    panel: Panel, area: Sequence[str], lower_only: bool = False, around: float = 0.0
+) -> DataFrame:
     """The exact median per area and month with values.
 
-    If the values crowd `around` a known number, as ratios do around 1, naming it saves work.
+    Of two middle values it is their mean, or with `lower_only` the lower. If the values crowd
+    `around` a known number, as ratios do around 1, naming it saves work.
     """
 
     def small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return _small_area_medians(panel.with_rows(rows), keys, lower_only=False)
+        return _small_area_medians(panel.with_rows(rows), keys, lower_only)
 
     def large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         values = panel.with_rows(rows).long(_VALUE)
-        return large_group_medians(values, [*keys, "month"], _VALUE, around)
+        return large_group_medians(values, [*keys, "month"], _VALUE, lower_only, around)
 
     return by_group_size(panel.rows, area, small, large)
 
@@ -85,10 +88,10 @@ def approx_monthly_medians(panel: Panel, area: Sequence[str]) -> DataFrame:
 
 
 def large_group_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, around: float = 0.0
+    rows: DataFrame, keys: Sequence[str], value: str, lower_only: bool = False, around: float = 0.0
 ) -> DataFrame:
     """`group_medians` for large groups: two passes that shuffle only counts."""
-    lower, upper = _middle_ranks(F.col("_total"))
+    lower, upper = _middle_ranks(F.col("_total"), lower_only)
     brackets = (
         _histogram(rows, keys, value, _COARSE_BUCKETS, around)
         .where(_holds(lower) | _holds(upper))
@@ -142,9 +145,9 @@ def _small_area_medians(panel: Panel, area: Sequence[str], lower_only: bool) ->
 
 def _pick(groups: DataFrame, keys: Sequence[str], lower_only: bool) -> DataFrame:
     size = F.size("_sorted")
-    lower, upper = (F.get("_sorted", rank - 1) for rank in _middle_ranks(size))
-    median = lower if lower_only else midpoint(lower, upper)
-    return groups.select(*keys, size.cast("long").alias(GROUP_SIZE), median.alias(MEDIAN))
+    lower, upper = (F.get("_sorted", rank - 1) for rank in _middle_ranks(size, lower_only))
+    median = midpoint(lower, upper).alias(MEDIAN)
+    return groups.select(*keys, size.cast("long").alias(GROUP_SIZE), median)
 
 
 def _histogram(
@@ -173,6 +176,7 @@ def _holds(rank: Column) -> Column:
     return (F.col("_below") < rank) & (rank <= F.col("_below") + F.col("_count"))
 
 
-def _middle_ranks(size: Column) -> tuple[Column, Column]:
+def _middle_ranks(size: Column, lower_only: bool = False) -> tuple[Column, Column]:
     """The ranks, from 1, of the two middle values; they are the same for an odd `size`."""
-    return F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1
+    lower = F.shiftright(size + 1, 1)
+    return lower, lower if lower_only else F.shiftright(size, 1) + 1

@@ -11,7 +11,7 @@ from hearthline.functions.numeric import growth
 from hearthline.operators import history
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.joins import per_month
-from hearthline.operators.medians import MEDIAN, approx_monthly_medians
+from hearthline.operators.medians import MEDIAN, monthly_medians
 from hearthline.operators.panel import Panel, align_series, cell, shared_months
 from hearthline.operators.ranks import largest_groups
 from hearthline.operators.series import yearly_growth
@@ -90,8 +90,8 @@ def growth_league(peer_medians: DataFrame) -> DataFrame:
 def benchmark_mart(staged: Panel, settings: Settings) -> DataFrame:
     """Per month: the medians of focus metro, state and nation, and the metro's rank among peers.
 
-    All metros with the focus prefix are pooled in the median. If several of them are peers, a
-    month has one row for each.
+    A median here is always some zip's value, the lower of two middle ones. All metros with the
+    focus prefix are pooled in it. If several of them are peers, a month has one row for each.
     """
     peers = peer_metros(staged, settings)
     is_peer = F.col("geography") == "peer"
@@ -100,7 +100,7 @@ def benchmark_mart(staged: Panel, settings: Settings) -> DataFrame:
         .in_cohorts("geography", {**geography_cohorts(), "peer": F.col("zips").isNotNull()})
         .with_columns(metro=F.when(is_peer, F.col("metro")))
     )
-    medians = materialize(approx_monthly_medians(areas, ["geography", "metro"]))
+    medians = materialize(monthly_medians(areas, ["geography", "metro"], lower_only=True))
     side_by_side = (
         medians.groupBy("month")
         .pivot("geography", list(geography_cohorts()))

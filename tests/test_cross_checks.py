@@ -14,6 +14,7 @@ SPLITTING_GROUPS = [
     "clipped_swing_limits",
     "matched_zip_index",
     "medians_as_known",
+    "metro_benchmark",
     "price_tier_growth",
     "value_version_history",
     "zip_vs_metro",

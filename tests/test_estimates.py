@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from hearthline.cross_checks import cross_check_sql
-from hearthline.plans import estimates, marts, staging
+from hearthline.plans import estimates, staging
 from tests.support import as_if_large, run_sql, zip_row, zip_table
 
 
@@ -33,14 +33,13 @@ def test_percentiles_of_more_values_than_the_summary_keeps(spark, inputs):
     assert_valid_percentiles(estimates.approx_value_percentiles(spark, folder).toPandas(), values)
 
 
-def test_benchmark_medians_of_large_groups_are_within_one_percent(spark, sample_dir):
-    medians = ["focus_median", "state_median", "nation_median"]
-    exact = run_sql(cross_check_sql(marts.metro_benchmark), sample_dir).to_pandas()
+def test_medians_of_large_metros_are_within_one_percent(spark, sample_dir):
+    exact = run_sql(cross_check_sql(estimates.approx_metro_medians), sample_dir).to_pandas()
     with as_if_large(spark):
-        estimated = marts.metro_benchmark(spark, sample_dir).toPandas()
-    np.testing.assert_allclose(
-        estimated.sort_values("month")[medians], exact.sort_values("month")[medians], rtol=0.008
-    )
+        estimated = estimates.approx_metro_medians(spark, sample_dir).toPandas()
+    both = estimated.merge(exact, on=["metro", "month", "zips"], suffixes=("", "_exact"))
+    assert len(both) == len(exact) == len(estimated)
+    np.testing.assert_allclose(both.median_value, both.median_value_exact, rtol=0.008)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
