@@ -18,7 +18,7 @@ from hearthline.operators.medians import MEDIAN, group_medians
 from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.scratch import materialize
-from hearthline.sources.store import Store, Table
+from hearthline.sources.store import Store
 from hearthline.sources.text_files import read_download_lines
 from hearthline.sources.wide import ID_COLUMNS
 
@@ -26,6 +26,7 @@ ZIP_SERIES = "home_value"
 VALUES_TABLE = "download_values"
 QUARANTINE_TABLE = "quarantined_lines"
 REFUSED_TABLE = "refused_files"
+LOADED_TABLE = "loaded_files"
 
 
 def parse_headers(lines: DataFrame) -> DataFrame:
@@ -143,27 +144,34 @@ def ingest_downloads(
 ) -> DataFrame:
     """Load archived CSV files into a long table per series, and return all that is stored.
 
-    Refused files and bad lines go to tables of their own. In all three, whatever an earlier load
-    stored for the same files is replaced, and other files' rows are kept.
+    Refused files and bad lines go to tables of their own. New files are appended. If any was
+    loaded before, the tables are rewritten without its earlier rows.
     """
     store = Store(spark, output_dir)
     lines = read_download_lines(spark, input_dir)
     headers = materialize(parse_headers(lines))
-    report = file_report(lines, headers)
+    report = materialize(file_report(lines, headers))
     judged = judge_lines(lines, headers)
 
-    def replace_files(table: Table, rows: DataFrame, folders: str | None = None) -> DataFrame:
-        if table.exists():
-            loaded = Lookup(materialize(lines.select("file_name").distinct()))
-            rows = rows.unionByName(loaded.join(table.read(), ["file_name"], "left_anti"))
-        return table.replace(rows, folders)
+    # Files are recorded before their rows, so a load that was stopped is repeated as a reload.
+    files, loaded = report.select("file_name"), store.table(LOADED_TABLE)
+    is_reload = loaded.exists() and not files.join(shuffled(loaded.read()), "file_name").isEmpty()
+    loaded.append(files)
+
+    def load(name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        table = store.table(name)
+        if is_reload and table.exists():
+            others = Lookup(files).join(table.read(), ["file_name"], "left_anti")
+            return table.replace(rows.unionByName(others), partition_by)
+        table.append(rows, partition_by)
+        return table.read()
 
     values = long_values(judged).withColumn("series", to_folder_name(F.col("series")))
     stored, *_ = run_together(
         spark,
-        lambda: replace_files(store.table(VALUES_TABLE), values, folders="series"),
-        lambda: replace_files(store.table(QUARANTINE_TABLE), bad_lines(judged)),
-        lambda: replace_files(store.table(REFUSED_TABLE), report.where(F.col("status") != "ok")),
+        lambda: load(VALUES_TABLE, values, partition_by="series"),
+        lambda: load(QUARANTINE_TABLE, bad_lines(judged)),
+        lambda: load(REFUSED_TABLE, report.where(F.col("status") != "ok")),
     )
     return stored.withColumn("series", from_folder_name(F.col("series")))
 

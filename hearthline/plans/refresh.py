@@ -16,7 +16,7 @@ from hearthline.sources.inputs import (
     CURRENT_DOWNLOADS,
     ZIP_VALUES,
     is_csv,
-    read_download,
+    read_downloads,
     tasks_for_small_scan,
 )
 from hearthline.sources.store import Store
@@ -31,19 +31,23 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild raw and long tables, staging, marts and extracts, validate them, and list them.
 
-    Each dataset is replaced whole, so a stopped run is simply started again. A failed check does
-    not stop the run: it shows in the tables `validation_report` and `validation_verdict`.
+    Nothing is written unless all four downloads have a known layout. Each dataset is replaced
+    whole, so a stopped run is simply started again. A failed check does not stop the run: it shows
+    in the tables `validation_report` and `validation_verdict`.
     """
     store = Store(spark, output_dir)
-    loads = (partial(_load, store, input_dir, name) for name in CURRENT_DOWNLOADS)
-    raw = dict(zip(CURRENT_DOWNLOADS, run_together(spark, *loads)))
+    downloads = read_downloads(spark, input_dir, *CURRENT_DOWNLOADS)
+    labels = read_county_labels(spark, input_dir, settings)
+    loads = (partial(_load, store, input_dir, *named) for named in downloads.items())
+    raw = dict(zip(downloads, run_together(spark, *loads)))
 
     home_values = store.table(LONG_TABLES[ZIP_VALUES]).read()
     store.table("floor_audit").replace(floor_losses(home_values, settings))
     staged = replace_staging_view(home_values, settings)
 
+    # The marts stage the raw tables by the same rule, as regrouping long rows would be a shuffle.
     extracts.publish_marts(store, raw, settings)
-    validate(store, raw[ZIP_VALUES], read_county_labels(spark, input_dir, settings), settings)
+    validate(store, raw[ZIP_VALUES], labels, settings)
 
     tables = [*LONG_TABLES.values(), *(one.mart for one in extracts.MART_EXTRACTS)]
     files = [*(one.name for one in extracts.MART_EXTRACTS), extracts.OUTLIERS, extracts.ENRICHED]
@@ -69,13 +73,12 @@ def manifest(datasets: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
-def _load(store: Store, input_dir: str, download: str) -> DataFrame:
+def _load(store: Store, input_dir: str, download: str, wide: DataFrame) -> DataFrame:
     """Load one CSV download into its raw table, rebuild its long table, and return the raw one.
 
     A download that came as Parquet is first archived in the publisher's CSV layout, so that every
     run can be repeated from files of the same kind.
     """
-    wide = read_download(store.spark, input_dir, download)
     if not is_csv(store.spark, input_dir, download):
         if tasks := tasks_for_small_scan(wide):
             wide = wide.repartition(tasks, "region_name")

@@ -55,4 +55,5 @@ class Location:
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
+        """Delete a folder. Only for one that the caller has itself created in this run."""
         self._system.delete(self._path, True)

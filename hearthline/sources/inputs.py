@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.sources import csv_format
 from hearthline.sources.files import Location
-from hearthline.sources.wide import read_wide_csv
+from hearthline.sources.wide import month_columns, read_wide_csv
 
 ZIP_VALUES = "zip_values"
 PRIOR_ZIP_VALUES = "zip_values_prior"
@@ -40,10 +40,12 @@ def is_csv(spark: SparkSession, input_dir: str, name: str) -> bool:
 
 
 def read_download(spark: SparkSession, input_dir: str, name: str = ZIP_VALUES) -> DataFrame:
-    """A wide download: one row per region, one column per month."""
+    """A wide download: one row per region, one column per month. Other layouts are refused."""
     if is_csv(spark, input_dir, name):
         return read_wide_csv(spark, table_path(input_dir, name, "csv"))
-    return spark.read.parquet(table_path(input_dir, name))
+    download = spark.read.parquet(table_path(input_dir, name))
+    month_columns(download.columns)
+    return download
 
 
 def read_downloads(spark: SparkSession, input_dir: str, *names: str) -> dict[str, DataFrame]:

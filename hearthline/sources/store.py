@@ -36,7 +36,8 @@ class Table:
 
     file_format = "parquet"
     write_options: ClassVar[dict] = {}
-    read_options: ClassVar[dict] = {}
+    # Each appended folder has partitions of its own, which Spark would take for a conflict.
+    read_options: ClassVar[dict] = {"ignoreInvalidPartitionPaths": True}
 
     def __init__(self, folder: Location):
         self.folder = folder
@@ -83,9 +84,9 @@ class Table:
         rows = spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
         return self.replace(rows.coalesce(1))
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add `rows`, all or none, and read just those back."""
-        return self._write(rows, "added", None)
+        return self._write(rows, "added", partition_by)
 
     def clear(self) -> None:
         """Replace any content with no rows."""

@@ -41,9 +41,9 @@ def stream_staged_values(
     """Stage wide zip files as they land, appending their values to a long table."""
     store = Store(spark, output_dir)
     source = table_path(input_dir, ZIP_VALUES)
-    wide = file_stream(
-        store, source, spark.read.parquet(source), ZIP_VALUES, "region_name", settings.batches
-    )
+    # Files that landed later may have more months than the first.
+    landed = spark.read.parquet(source, mergeSchema=True)
+    wide = file_stream(store, source, landed, ZIP_VALUES, "region_name", settings.batches)
     staged = stage(to_long(wide), settings)
     target = (store.folder / "streams/staged_values").path
     drain(staged.writeStream.format("parquet").option("path", target), store, "staged_values")

@@ -116,3 +116,13 @@ def test_staging_picks_up_only_the_files_that_landed_since(spark, landing, outpu
     for quarters in ([0], [1, 2, 3], []):
         land(*quarters)
         assert_matches_sql(job, job(spark, input_dir, output_dir), input_dir)
+
+
+def test_staging_takes_in_a_month_that_only_a_later_file_has(spark, tmp_path, output_dir):
+    folder = tmp_path / "zip_values.parquet"
+    folder.mkdir()
+    for code in (1, 2):
+        pq.write_table(zip_table([zip_row(code, [2e5] * code)]), folder / f"{code}.parquet")
+        staged = intake.stream_staged_values(spark, str(tmp_path), output_dir)
+    expected = [("00001", month(0)), ("00002", month(0)), ("00002", month(1))]
+    assert rows_of(staged, "zip_code", "month") == expected

@@ -10,6 +10,7 @@ from hearthline.cli import main
 from hearthline.plans import archive, extracts, marts, refresh, validation
 from hearthline.settings import DEFAULTS
 from hearthline.sources.store import Store
+from hearthline.sources.wide import LayoutError
 from tests.support import csv_records, lines_table, month, rows_of, zip_row, zip_table
 
 MARKET_CSV = 'RegionName,RegionType,StateName,2020-01-31\n"Alder, BC",msa,BC,0.5\n'
@@ -84,6 +85,13 @@ def test_a_refresh_restarted_after_a_stop_doubles_nothing(spark, csv_dir, output
     assert (counts["zip_values_long"], counts["zip_growth"], counts["enrich_counties"]) == (6, 5, 4)
 
 
+def test_a_download_without_months_is_refused_before_any_write(spark, csv_dir, output_dir):
+    Path(csv_dir, "metro_price_cuts.csv").write_text("RegionName,StateName\nAlder,BC\n")
+    with pytest.raises(LayoutError, match="no month"):
+        refresh.full_refresh(spark, csv_dir, output_dir)
+    assert not Path(output_dir).exists()
+
+
 def test_the_command_line_stores_the_result_of_a_job_that_does_not(spark, csv_dir, output_dir):
     assert main(command("floor_audit", csv_dir, output_dir)) == 0
     Store(spark, output_dir).create_views()
@@ -111,11 +119,16 @@ def test_loading_files_again_replaces_only_their_rows(spark, inputs, output_dir)
     # The number "x" and the header "Notes" are damage made up for the test.
     first = {"a.csv": [header, "1,10", "2,x"], "b.csv": [header, "3,30"], "c.csv": [header, "4,40"]}
     second = {"a.csv": [header, "1,11"], "c.csv": ["Notes"]}
-    for files in (first, second):
-        folder = inputs(download_lines=lines_table(files))
-        loaded = archive.ingest_downloads(spark, folder, output_dir)
+    third = {"d.csv": [header, "Alder,0.5"]}
+    for lines in (lines_table(first), lines_table(second), lines_table(third, "price_cut")):
+        loaded = archive.ingest_downloads(spark, inputs(download_lines=lines), output_dir)
     store = Store(spark, output_dir)
-    assert rows_of(loaded, "region", "amount") == [("00001", 11), ("00003", 30)]
+    assert rows_of(loaded, "series", "region", "amount") == [
+        ("home_value", "00001", 11),
+        ("home_value", "00003", 30),
+        ("price_cut", "Alder", 0.5),
+    ]
+    assert store.table(archive.VALUES_TABLE).paths()[-1].endswith("added")
     assert store.table(archive.QUARANTINE_TABLE).read().isEmpty()
     refused = store.table(archive.REFUSED_TABLE).read()
     assert rows_of(refused, "file_name", "status") == [("c.csv", "no_region")]

@@ -1,13 +1,14 @@
 import csv
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hearthline.plans.long_tables import to_long
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import materialize, scratch_folder
 from hearthline.sources.store import Store
 from hearthline.sources.text_files import read_download_lines
 from hearthline.sources.wide import LayoutError, month_columns, read_wide_csv
@@ -125,3 +126,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(Path(shared).name in Path(file).parts for file in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
