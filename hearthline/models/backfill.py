@@ -11,9 +11,9 @@ from hearthline.operators.joins import Lookup
 from hearthline.operators.panel import CELLS, SLOT, Panel, cell
 from hearthline.operators.series import so_far
 from hearthline.plans.staging import read_staged_zips
+from hearthline.scratch import materialize
 from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.scratch import materialize
 
 # The areas whose zips stand in for a zip's missing months, the most similar first, and the fewest
 # of their zips that must have both months of a step.

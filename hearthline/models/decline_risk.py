@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from hearthline.functions.dates import YEAR, shift_month
 from hearthline.functions.numeric import clamp
 from hearthline.models.linear import fit_logistic
-from hearthline.operators.panel import align_series, cell, shared_months
+from hearthline.operators.panel import align_series, cell
 from hearthline.operators.ranks import RANK, with_overall_rank
 from hearthline.plans.long_tables import market_panel
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import LIST_PRICES, PRICE_CUTS, SALE_PRICES, read_downloads
 from hearthline.sources.store import Store
+from hearthline.sources.wide import shared_months
 
 # Features are log ratios or differences of shares; beyond this size they are data errors.
 _FEATURE_LIMIT = 0.5

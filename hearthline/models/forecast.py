@@ -8,15 +8,16 @@ from hearthline.functions.numeric import plausible_log_change, swing
 from hearthline.models.linear import LinearModel, fit_least_squares
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.medians import MEDIAN, group_medians
-from hearthline.operators.panel import Panel, cell, shared_months
+from hearthline.operators.panel import Panel, cell
 from hearthline.plans.staging import staged_zips
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import read_download
 from hearthline.sources.store import Store
+from hearthline.sources.wide import shared_months
 
 # Each feature is the mean monthly log change over so many months.
 _PACE_MONTHS = {"pace_1m": 1, "pace_3m": 3, "pace_12m": 12}
-# Examples start once a quarter; those of neighbouring months would nearly repeat each other.
+# Examples start once a quarter; those of neighboring months would nearly repeat each other.
 _MONTHS_BETWEEN_EXAMPLES = 3
 
 

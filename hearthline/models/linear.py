@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.sources.scratch import materialize
+from hearthline.scratch import materialize
 from hearthline.sources.store import Table
 
 # Weights are rounded, so that the order in which tasks add up their sums doesn't show.
@@ -27,18 +27,22 @@ class LinearModel:
     intercept: float = 0.0
 
     def score(self) -> Column:
+        """The model's value on rows that have its feature columns."""
         terms = (F.col(name) * weight for name, weight in self.weights.items())
         return sum(terms, F.lit(self.intercept))
 
     def probability(self) -> Column:
+        """The score of a logistic model as a chance from 0 to 1."""
         return 1 / (1 + F.exp(-self.score()))
 
     def save(self, table: Table) -> None:
+        """Store the model with one row per term."""
         terms = [("intercept", self.intercept), *self.weights.items()]
         table.replace_with_records(terms, "term string, weight double")
 
     @classmethod
     def load(cls, table: Table) -> LinearModel:
+        """The model that `save` stored."""
         weights = dict(table.read().collect())
         intercept = weights.pop("intercept")
         return cls(weights, intercept)
@@ -55,7 +59,7 @@ def fit_least_squares(examples: DataFrame, features: Sequence[str], label: str)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """A ridge-penalised logistic regression. Unless both outcomes occur it gives the base rate."""
+    """A ridge-penalized logistic regression. Unless both outcomes occur it gives the base rate."""
     examples = materialize(examples.select(*features, label))
     hits, total = examples.agg(F.count_if(label), F.count("*")).first()
     if hits in (0, total):

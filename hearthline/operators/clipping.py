@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hearthline.operators.groups import by_group_size
 from hearthline.operators.joins import Lookup
 from hearthline.operators.panel import CELLS, Panel
+from hearthline.scratch import materialize
 from hearthline.session import max_group_histories
-from hearthline.sources.scratch import materialize
 
 _RESULT = "total long, kept long, rounds long, lower_limit double, upper_limit double"
 # Clipping seldom reaches the values between these two quantiles.
@@ -84,16 +84,16 @@ def _condense(values: DataFrame, key: str) -> DataFrame:
     low, high = _CORE_QUANTILES
     quantiles = F.percentile_approx("value", [low, 0.5, high], accuracy=500)
     cuts = values.groupBy(key).agg(quantiles.alias("cuts"))
-    value, (core_low, centre, core_high) = F.col("value"), (F.col("cuts")[i] for i in range(3))
+    value, (core_low, center, core_high) = F.col("value"), (F.col("cuts")[i] for i in range(3))
     outside = F.when(~value.between(core_low, core_high), value)
     return (
         Lookup(materialize(cuts))
         .join(values, [key])
-        .groupBy(key, centre.alias("centre"), outside.alias("outside"))
+        .groupBy(key, center.alias("center"), outside.alias("outside"))
         .agg(
             F.count("*").alias("count"),
-            F.sum(value - centre).alias("sum"),
-            F.sum((value - centre) * (value - centre)).alias("squares"),
+            F.sum(value - center).alias("sum"),
+            F.sum((value - center) * (value - center)).alias("squares"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
         )
@@ -104,12 +104,12 @@ def _one_pass(summary: DataFrame, key: str, deviations: float) -> DataFrame:
     count, is_core = F.sum("count"), F.col("outside").isNull()
     shift = F.sum("sum") / count
     reach = deviations * F.sqrt(F.greatest(F.sum("squares") / count - shift * shift, F.lit(0.0)))
-    lower, upper = F.col("centre") + shift - reach, F.col("centre") + shift + reach
+    lower, upper = F.col("center") + shift - reach, F.col("center") + shift + reach
     core_low, core_high = (F.max(F.when(is_core, F.col(end))) for end in ("low", "high"))
     low, high = F.min("low"), F.max("high")
     return (
         summary.where("low >= floor AND high <= ceiling")
-        .groupBy(key, "centre", "rounds")
+        .groupBy(key, "center", "rounds")
         .agg(
             F.greatest(F.max("total"), count).alias("total"),
             count.alias("kept"),

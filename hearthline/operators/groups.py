@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.joins import Lookup
+from hearthline.scratch import materialize
 from hearthline.session import max_group_rows
-from hearthline.sources.scratch import materialize
 
 GROUP_SIZE = "group_size"
 

@@ -53,6 +53,7 @@ def earlier_month(steps: int) -> Column:
 
 
 def first_value() -> Column:
+    """The oldest value of the history."""
     return F.get(VALUES, 0)
 
 
@@ -92,4 +93,5 @@ def revise(rows: DataFrame, revisions: str) -> DataFrame:
 
 
 def point(month: Column, value: Column) -> Column:
+    """One revision for `revise`."""
     return F.struct(month.alias(MONTHS), value.alias(VALUES))

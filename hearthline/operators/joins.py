@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DatetimeType, NumericType
 
+from hearthline.scratch import materialize
 from hearthline.session import max_broadcast_bytes, max_group_rows
-from hearthline.sources.scratch import materialize
 
 SHARD = "shard"
 

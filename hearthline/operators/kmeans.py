@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from hearthline.functions.numeric import squared_distance
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.ranks import RANK, with_overall_rank
-from hearthline.sources.scratch import materialize
+from hearthline.scratch import materialize
 
-Centres = Mapping[int, Sequence[float]]
+Centers = Mapping[int, Sequence[float]]
 
 _SETTLED_SHARE = 0.98
 _MAX_PASSES = 100
@@ -23,7 +23,7 @@ _MAX_PASSES = 100
 _DIGITS = 12
 
 
-def kmeans(points: DataFrame, dimensions: int, clusters: int) -> tuple[DataFrame, Centres]:
+def kmeans(points: DataFrame, dimensions: int, clusters: int) -> tuple[DataFrame, Centers]:
     """Add `cluster_id`, from 1, and the `distance` of each `vector` to its cluster's mean.
 
     Also returns the means. Passes end once nearly every point is nearest to its own cluster's.
@@ -33,19 +33,19 @@ def kmeans(points: DataFrame, dimensions: int, clusters: int) -> tuple[DataFrame
     ranked = with_overall_rank(points, total)
     start = F.expr(f"int(1 + {clusters} * ({RANK} - 1) DIV {GROUP_SIZE})")
     assigned = materialize(ranked.select(*points.columns, start.alias("cluster_id")))
-    means, _, _ = _summarise(assigned, F.col("cluster_id"), dimensions)
+    means, _, _ = _summarize(assigned, F.col("cluster_id"), dimensions)
 
     for _ in range(_MAX_PASSES if means else 0):
-        spare = _spare_centre(assigned, means, clusters)
+        spare = _spare_center(assigned, means, clusters)
         nearest = _nearest({**means, **spare})
-        next_means, settled, count = _summarise(assigned, nearest, dimensions)
+        next_means, settled, count = _summarize(assigned, nearest, dimensions)
         if not spare and settled >= _SETTLED_SHARE * count:
             break
         assigned, means = points.withColumn("cluster_id", nearest), next_means
     return assigned.withColumn("distance", _distance_to_own(means)), means
 
 
-def _summarise(assigned: DataFrame, cluster: Column, dimensions: int) -> tuple[Centres, int, int]:
+def _summarize(assigned: DataFrame, cluster: Column, dimensions: int) -> tuple[Centers, int, int]:
     """The means under a new assignment, how many points it leaves in place, and their number."""
     mean = F.expr(f"array({', '.join(f'avg(vector[{axis}])' for axis in range(dimensions))})")
     groups = (
@@ -62,7 +62,7 @@ def _summarise(assigned: DataFrame, cluster: Column, dimensions: int) -> tuple[C
     return means, sum(group.settled for group in groups), sum(group.points for group in groups)
 
 
-def _spare_centre(assigned: DataFrame, means: Centres, clusters: int) -> Centres:
+def _spare_center(assigned: DataFrame, means: Centers, clusters: int) -> Centers:
     """If a cluster is empty, restart it at the point that lies farthest from its own mean."""
     unused = sorted(set(range(1, clusters + 1)) - set(means))
     if not unused:
@@ -71,19 +71,19 @@ def _spare_centre(assigned: DataFrame, means: Centres, clusters: int) -> Centres
     return {unused[0]: vector} if distance > 10.0 ** (1 - _DIGITS) else {}
 
 
-def _nearest(centres: Centres) -> Column:
-    def scored(centre: Column) -> Column:
-        distance = squared_distance(F.col("vector"), centre["value"])
-        return F.struct(distance, centre["key"].alias("cluster_id"))
+def _nearest(centers: Centers) -> Column:
+    def scored(center: Column) -> Column:
+        distance = squared_distance(F.col("vector"), center["value"])
+        return F.struct(distance, center["key"].alias("cluster_id"))
 
-    return F.array_min(F.transform(F.map_entries(_constant(centres)), scored))["cluster_id"]
+    return F.array_min(F.transform(F.map_entries(_constant(centers)), scored))["cluster_id"]
 
 
-def _distance_to_own(means: Centres) -> Column:
+def _distance_to_own(means: Centers) -> Column:
     return F.sqrt(squared_distance(F.col("vector"), _constant(means)[F.col("cluster_id")]))
 
 
-def _constant(centres: Centres) -> Column:
-    """The centres as one map literal, so that every pass reuses the same generated code."""
-    by_name = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
+def _constant(centers: Centers) -> Column:
+    """The centers as one map literal, so that every pass reuses the same generated code."""
+    by_name = F.from_json(F.lit(json.dumps(centers)), "map<string, array<double>>")
     return by_name.cast("map<int, array<double>>")

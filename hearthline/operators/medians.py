@@ -17,8 +17,8 @@ from hearthline.operators.groups import GROUP_SIZE, by_group_size
 from hearthline.operators.joins import Lookup
 from hearthline.operators.panel import CELLS, SLOT, Panel
 from hearthline.operators.ranks import RANK, with_rank
+from hearthline.scratch import materialize
 from hearthline.session import max_group_rows
-from hearthline.sources.scratch import materialize
 
 MEDIAN = "median_value"
 _VALUE = "_value"

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from hearthline.functions.numeric import squared_distance
 from hearthline.operators.joins import Lookup
 from hearthline.operators.ranks import top_per_group
+from hearthline.scratch import materialize
 from hearthline.session import max_group_rows
-from hearthline.sources.scratch import materialize
 
 # These two bound the sample that the cuts are chosen from, and the cuts sent to every task.
 _MAX_DEPTH = 16
@@ -37,8 +37,8 @@ class Boxes:
     """Splits space in half `depth` times, at the medians of a sample along its principal axes."""
 
     def __init__(self, sample: np.ndarray, depth: int):
-        centred = sample - sample.mean(axis=0)
-        self.rotation = np.linalg.eigh(centred.T @ centred)[1]
+        centered = sample - sample.mean(axis=0)
+        self.rotation = np.linalg.eigh(centered.T @ centered)[1]
         self.depth = depth
         self.axis = np.zeros(1 << depth, dtype=int)
         self.cut = np.zeros(1 << depth)

@@ -7,7 +7,6 @@ a join moves eight bytes per month instead of a row with all its place names.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,11 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import YEAR, date_array, month_span, months_apart
-from hearthline.functions.numeric import finite
+from hearthline.functions.dates import YEAR, date_array, months_apart
 from hearthline.operators.joins import Lookup, measured, shuffled
-from hearthline.sources.inputs import tasks_for_small_scan
-from hearthline.sources.wide import month_columns
 
 CELLS = "cells"
 SLOT = "slot"
@@ -33,32 +29,8 @@ class Panel:
     rows: DataFrame
     months: tuple[date, ...]
 
-    @classmethod
-    def from_wide(
-        cls,
-        wide: DataFrame,
-        ids: Mapping[str, Column],
-        floor: float = -math.inf,
-        months: Sequence[date] | None = None,
-    ) -> Panel:
-        """Pack a wide download, keeping the finite values above `floor`.
-
-        `ids` are the columns that describe a region, its key first. Only the columns of `months`
-        are read, and a month that the download lacks is empty. By default the panel has every
-        calendar month from the download's first to its last.
-        """
-        columns = month_columns(wide.columns)
-        months = month_span(columns) if months is None else tuple(months)
-        packed = ", ".join(f"`{columns[one]}`" if one in columns else "NULL" for one in months)
-        rows = wide.select(
-            *(column.alias(name) for name, column in ids.items()),
-            F.expr(f"array({packed})").cast("array<double>").alias(CELLS),
-        )
-        if tasks := tasks_for_small_scan(wide, len(months) / len(columns)):
-            rows = rows.repartition(tasks, next(iter(ids)))
-        return cls(rows, months).with_cells(F.transform(CELLS, lambda value: finite(value, floor)))
-
     def with_rows(self, rows: DataFrame) -> Panel:
+        """A panel of the same months with other rows."""
         return Panel(rows, self.months)
 
     def with_columns(self, **columns: Column) -> Panel:
@@ -98,7 +70,7 @@ class Panel:
         return self.rows.where(F.exists(CELLS, lambda value: value.isNotNull()))
 
     def in_cohorts(self, name: str, cohorts: Mapping[str, Column]) -> Panel:
-        """One copy of each region per cohort whose condition it meets, labelled in column `name`.
+        """One copy of each region per cohort whose condition it meets, labeled in column `name`.
 
         Overlapping cohorts can then be aggregated in one pass over the data.
         """
@@ -154,11 +126,6 @@ def cell(offset: int = 0, series: str = CELLS) -> Column:
     return F.get(series, F.col(SLOT) + offset)
 
 
-def shared_months(*downloads: DataFrame) -> tuple[date, ...]:
-    """The consecutive months that cover all of these wide downloads."""
-    return month_span(month for wide in downloads for month in month_columns(wide.columns))
-
-
 def align_series(panels: Mapping[str, Panel], key: str, how: str = "full") -> DataFrame:
     """Join panels of the same months on `key`, then expand to one row per region and month.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.groups import GROUP_SIZE, by_group_size
 from hearthline.operators.joins import Lookup, row_salt
-from hearthline.sources.scratch import materialize
+from hearthline.scratch import materialize
 
 RANK = "rank"
 

@@ -13,6 +13,7 @@ from hearthline.functions.numeric import growth, off_peak, swing
 
 
 def in_month_order(keys: Sequence[str]) -> WindowSpec:
+    """A window over each series, oldest month first."""
     return Window.partitionBy(*keys).orderBy("month")
 
 
@@ -37,6 +38,7 @@ def running_peak(value: str, keys: Sequence[str]) -> Column:
 
 
 def so_far(keys: Sequence[str]) -> WindowSpec:
+    """A window over each series from its start to the current row."""
     return in_month_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

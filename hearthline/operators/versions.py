@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthline.operators.groups import GROUP_SIZE, by_group_size
 from hearthline.operators.joins import shuffled
 from hearthline.operators.ranks import RANK, rank_by_ranges
-from hearthline.sources.scratch import materialize
+from hearthline.scratch import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

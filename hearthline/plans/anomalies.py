@@ -10,9 +10,9 @@ from hearthline.operators.panel import CELLS, cell
 from hearthline.operators.series import run_extent, run_number
 from hearthline.plans.long_tables import zip_panel
 from hearthline.plans.staging import read_staged_zips
+from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import read_download
-from hearthline.sources.scratch import materialize
 
 
 def swing_causes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

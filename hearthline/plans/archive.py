@@ -15,9 +15,9 @@ from hearthline.operators.evaluation import with_evaluated
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.joins import Lookup, shuffled
 from hearthline.operators.medians import MEDIAN, group_medians
+from hearthline.scratch import materialize
 from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
 from hearthline.sources.text_files import read_download_lines
 from hearthline.sources.wide import ID_COLUMNS
@@ -97,6 +97,7 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def bad_lines(judged: DataFrame) -> DataFrame:
+    """The lines that can't load, unchanged, with their reason."""
     rejected = judged.where(F.col("reason").isNotNull())
     return rejected.select("file_name", "line_no", "reason", "line_text")
 

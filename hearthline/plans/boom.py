@@ -28,7 +28,7 @@ def growth_multiples(wide: DataFrame, settings: Settings, latest: date | None =
 
 
 def boom_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare how the focus metro's cheap, middling and dear zips grew since the base month."""
+    """Compare how the focus metro's cheap, middle and pricey zips grew since the base month."""
     base, multiple = F.col("base_value"), F.col("multiple")
     band = (
         F.when(base < settings.boom_low_band, "low")

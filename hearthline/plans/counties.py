@@ -31,4 +31,5 @@ class CountyLabels:
 
 
 def read_county_labels(spark: SparkSession, input_dir: str, settings: Settings) -> CountyLabels:
+    """The input folder's core counties, as those of the focus state."""
     return CountyLabels(read_core_counties(spark, input_dir), settings.focus_state)

@@ -21,9 +21,9 @@ from hearthline.operators.versions import latest_per_key, value_periods
 from hearthline.plans.long_tables import ZIP_LONG_COLUMNS, to_long
 from hearthline.plans.marts import GROWTH_FIGURES, growth_mart, with_growth
 from hearthline.plans.staging import read_staged_zips
+from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import read_download, read_feed
-from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
 
 VALUE_KEY = ("zip_code", "month")
@@ -88,9 +88,11 @@ class MonthlyValueTable:
         self.main.replace(rows)
 
     def apply(self, changes: DataFrame) -> None:
+        """Record rows that have the table's columns and those of `order`."""
         self.changes.append(changes)
 
     def read(self) -> DataFrame:
+        """The table with all changes so far in effect."""
         rows = self.main.read()
         if not self.changes.exists():
             return rows
@@ -114,6 +116,7 @@ class LiveValues:
         self.table = MonthlyValueTable(store, "live_zip_values", PUBLICATION_ORDER)
 
     def load(self, wide: DataFrame) -> None:
+        """Start over from a zip download."""
         self.table.load(to_long(wide))
 
     def apply(self, updates: DataFrame) -> None:
@@ -136,10 +139,12 @@ class LiveGrowth:
         self.settings = settings
 
     def load(self) -> None:
+        """Start over from the download's own figures."""
         self.updates.clear()
         self.table.load(growth_mart(self.staged).select(*_GROWTH_COLUMNS))
 
     def apply(self, updates: DataFrame) -> None:
+        """Correct the figures that a batch of updates touches."""
         batch = self.updates.append(staged_winners(updates, self.settings))
         touched = measured(batch.groupBy("zip_code").agg(F.min("month").alias("since")))
         winners = winning_updates(self.updates.read().join(touched, "zip_code", "left_semi"))

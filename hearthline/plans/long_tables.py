@@ -19,7 +19,7 @@ from hearthline.sources.inputs import (
     read_download,
 )
 from hearthline.sources.store import Store
-from hearthline.sources.wide import month_columns
+from hearthline.sources.wide import month_columns, to_panel
 
 ZIP_LONG_COLUMNS = ("zip_code", "state", "metro", "county", "month", "home_value")
 
@@ -47,7 +47,7 @@ def zip_panel(
         "metro": F.col("metro"),
         "county": F.col("county_name"),
     }
-    return Panel.from_wide(wide, ids, floor, months)
+    return to_panel(wide, ids, floor, months)
 
 
 def market_panel(
@@ -59,7 +59,7 @@ def market_panel(
         "region_type": F.col("region_type"),
         "state": F.col("state_name"),
     }
-    return Panel.from_wide(wide, ids, floor, months)
+    return to_panel(wide, ids, floor, months)
 
 
 def to_long(wide: DataFrame, download: str = ZIP_VALUES) -> DataFrame:
@@ -106,7 +106,7 @@ def null_cell_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     def profile(download: str) -> DataFrame:
         wide = read_download(spark, input_dir, download)
         months = list(month_columns(wide.columns))
-        panel = Panel.from_wide(wide, {"region": F.col("region_name")}, months=months)
+        panel = to_panel(wide, {"region": F.col("region_name")}, months=months)
         cells = F.count("*") * len(months)
         observed = F.coalesce(F.sum(F.size(F.array_compact(CELLS))), F.lit(0))
         return panel.rows.agg(

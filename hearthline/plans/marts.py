@@ -12,15 +12,16 @@ from hearthline.operators import history
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.joins import per_month
 from hearthline.operators.medians import MEDIAN, monthly_medians
-from hearthline.operators.panel import Panel, align_series, cell, shared_months
+from hearthline.operators.panel import Panel, align_series, cell
 from hearthline.operators.ranks import largest_groups
 from hearthline.operators.series import yearly_growth
 from hearthline.plans.long_tables import MARKET_MEASURES, market_panel
 from hearthline.plans.staging import read_staged_zips, staged_zips
+from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import ZIP_VALUES, read_downloads
-from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
+from hearthline.sources.wide import shared_months
 
 ZIP_GROWTH = "zip_growth"
 METRO_BENCHMARK = "metro_benchmark"
@@ -87,13 +88,15 @@ def growth_league(peer_medians: DataFrame) -> DataFrame:
     return grown.where(F.col("yoy_growth").isNotNull()).withColumn("yoy_rank", rank.cast("long"))
 
 
-def benchmark_mart(staged: Panel, settings: Settings) -> DataFrame:
+def benchmark_mart(staged: Panel, settings: Settings, peers: DataFrame | None = None) -> DataFrame:
     """Per month: the medians of focus metro, state and nation, and the metro's rank among peers.
 
     A median here is always some zip's value, the lower of two middle ones. All metros with the
     focus prefix are pooled in it. If several of them are peers, a month has one row for each.
+    `peers` must be given if `staged` holds only some of the months.
     """
-    peers = peer_metros(staged, settings)
+    if peers is None:
+        peers = peer_metros(staged, settings)
     is_peer = F.col("geography") == "peer"
     areas = (
         staged.with_rows(staged.rows.join(peers, "metro", "left"))
@@ -136,6 +139,7 @@ def spread_mart(downloads: Mapping[str, DataFrame], metros: Sequence[str] | None
 
 
 def focus_spread(downloads: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
+    """`spread_mart` for the focus metro and the nation."""
     return spread_mart(downloads, [settings.focus_market, settings.nation_market])
 
 

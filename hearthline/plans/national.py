@@ -20,8 +20,8 @@ from hearthline.operators.series import (
 )
 from hearthline.plans.marts import growth_league, peer_metros
 from hearthline.plans.staging import read_staged_zips
+from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.scratch import materialize
 
 ALL = "ALL"
 

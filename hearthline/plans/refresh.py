@@ -12,13 +12,8 @@ from hearthline.plans.staging import STAGING_VIEW, floor_losses, replace_staging
 from hearthline.plans.validation import validate
 from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.inputs import (
-    CURRENT_DOWNLOADS,
-    ZIP_VALUES,
-    is_csv,
-    read_downloads,
-    tasks_for_small_scan,
-)
+from hearthline.sources.inputs import CURRENT_DOWNLOADS, ZIP_VALUES, is_csv, read_downloads
+from hearthline.sources.small_scans import tasks_for_small_scan
 from hearthline.sources.store import Store
 from hearthline.sources.wide import read_wide_csv, with_published_names
 

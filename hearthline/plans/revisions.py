@@ -7,12 +7,13 @@ from hearthline.functions.numeric import growth, relative_delta
 from hearthline.functions.status import pass_if
 from hearthline.operators.joins import per_month, shuffled
 from hearthline.operators.medians import MEDIAN, monthly_medians
-from hearthline.operators.panel import align_series, cell, shared_months
+from hearthline.operators.panel import align_series, cell
 from hearthline.plans.long_tables import store_long_table, zip_panel
+from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import PRIOR_ZIP_VALUES, ZIP_VALUES, read_download
-from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
+from hearthline.sources.wide import shared_months
 
 _PLACES = ("state", "metro", "county")
 

@@ -35,6 +35,7 @@ def staged_zips(wide: DataFrame, settings: Settings, months: Sequence[date] | No
 
 
 def read_staged_zips(spark: SparkSession, input_dir: str, settings: Settings) -> Panel:
+    """`staged_zips` of the input folder's current download."""
     return staged_zips(read_download(spark, input_dir), settings)
 
 

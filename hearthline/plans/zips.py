@@ -14,25 +14,25 @@ from hearthline.operators.panel import CELLS
 from hearthline.operators.ranks import RANK, rank_by_ranges, rank_by_window, top_per_group
 from hearthline.plans.marts import growth_in_latest_month
 from hearthline.plans.staging import latest_month, read_staged_zips, staged_zips
+from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import read_download
-from hearthline.sources.scratch import materialize
 
 
 def zip_vs_metro(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Place every zip within its metro each month: its ratio to the median and its price rank."""
     staged = read_staged_zips(spark, input_dir, settings).with_known("metro")
-    dearest_first = -F.col("home_value")
+    priciest_first = -F.col("home_value")
 
     def small_metros(zips: DataFrame, metro: Sequence[str]) -> DataFrame:
         values, group = staged.with_rows(zips).long("home_value"), [*metro, "month"]
-        ranked = rank_by_window(values, group, dearest_first)
+        ranked = rank_by_window(values, group, priciest_first)
         return ranked.withColumn(MEDIAN, median_over_ranked("home_value", group))
 
     def large_metros(zips: DataFrame, metro: Sequence[str]) -> DataFrame:
         values, group = staged.with_rows(zips).long("home_value"), [*metro, "month"]
         medians = large_group_medians(values, group, "home_value").drop(GROUP_SIZE)
-        ranked = rank_by_ranges(values, group, dearest_first)
+        ranked = rank_by_ranges(values, group, priciest_first)
         return Lookup(materialize(medians)).join(ranked, group)
 
     zips = staged.rows.select("zip_code", "metro", CELLS)

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.sources.files import Location
+from hearthline.files import Location
 
 
 def scratch_folder(spark: SparkSession) -> Location:

@@ -3,13 +3,10 @@
 Either may be one file or a folder of files.
 """
 
-import math
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.files import Location
 from hearthline.sources import csv_format
-from hearthline.sources.files import Location
 from hearthline.sources.wide import month_columns, read_wide_csv
 
 ZIP_VALUES = "zip_values"
@@ -26,9 +23,6 @@ FEED_SCHEMA = (
     "month_end date, home_value double, published_at timestamp_ntz, received_at timestamp_ntz"
 )
 
-_MIN_BYTES_PER_TASK = 1 << 20
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def table_path(input_dir: str, name: str, file_format: str = "parquet") -> str:
     return f"{input_dir}/{name}.{file_format}"
@@ -49,6 +43,7 @@ def read_download(spark: SparkSession, input_dir: str, name: str = ZIP_VALUES) -
 
 
 def read_downloads(spark: SparkSession, input_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several downloads, by name."""
     return {name: read_download(spark, input_dir, name) for name in names}
 
 
@@ -63,19 +58,3 @@ def read_core_counties(spark: SparkSession, input_dir: str) -> DataFrame:
 def read_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     """Zip values released after the current download, one row per delivery."""
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(input_dir, VALUE_FEED))
-
-
-def tasks_for_small_scan(scan: DataFrame, share_read: float = 1.0) -> int | None:
-    """How many tasks a table should be spread over, or None if its scan is parallel enough.
-
-    A Parquet row group is read by one task, so a table of a few small files would leave most
-    cores idle while each of its rows is expanded into hundreds. Large tables are never spread.
-    """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if scan.isStreaming else scan.inputFiles()
-    if not 0 < len(files) < cores:
-        return None
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, math.ceil(size * share_read / _MIN_BYTES_PER_TASK))
-    return tasks if tasks > max(len(files), size / _ROW_GROUP_BYTES) else None

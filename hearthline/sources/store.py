@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthline.files import Location
+from hearthline.scratch import scratch_folder
 from hearthline.sources import csv_format
-from hearthline.sources.files import Location
-from hearthline.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,7 @@ class Table:
         self._own_writes: list[str] = []
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return bool(self._current())
 
     def paths(self) -> list[str]:

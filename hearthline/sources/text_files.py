@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthline.files import Location
 from hearthline.operators.joins import Lookup
-from hearthline.sources.files import Location
+from hearthline.scratch import materialize
 from hearthline.sources.inputs import table_path
-from hearthline.sources.scratch import materialize
 
 LINES_SCHEMA = (
     "file_name string, line_no bigint, series string, downloaded_on date, line_text string"

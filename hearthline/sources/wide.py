@@ -1,13 +1,20 @@
 """The wide layout of a download: a few ID columns, then one column per month."""
 
+import math
 import re
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hearthline.files import Location
+from hearthline.functions.dates import month_span
+from hearthline.functions.numeric import finite
+from hearthline.operators.panel import CELLS, Panel
 from hearthline.sources import csv_format
-from hearthline.sources.files import Location
+from hearthline.sources.small_scans import tasks_for_small_scan
 
 # The ID columns as the publisher heads them, and as they are named once loaded.
 ID_COLUMNS = {
@@ -61,6 +68,35 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema, **options).toDF(*names)
 
 
+def to_panel(
+    download: DataFrame,
+    ids: Mapping[str, Column],
+    floor: float = -math.inf,
+    months: Sequence[date] | None = None,
+) -> Panel:
+    """Pack a download's months into one array per row, keeping the finite values above `floor`.
+
+    `ids` are the columns that describe a region, its key first. Only the columns of `months` are
+    read, and a month that the download lacks is empty. By default the panel has every calendar
+    month from the download's first to its last.
+    """
+    columns = month_columns(download.columns)
+    months = month_span(columns) if months is None else tuple(months)
+    packed = ", ".join(f"`{columns[month]}`" if month in columns else "NULL" for month in months)
+    rows = download.select(
+        *(column.alias(name) for name, column in ids.items()),
+        F.expr(f"array({packed})").cast("array<double>").alias(CELLS),
+    )
+    if tasks := tasks_for_small_scan(download, len(months) / len(columns)):
+        rows = rows.repartition(tasks, next(iter(ids)))
+    return Panel(rows, months).with_cells(F.transform(CELLS, lambda value: finite(value, floor)))
+
+
+def shared_months(*downloads: DataFrame) -> tuple[date, ...]:
+    """The consecutive months that cover all of these downloads."""
+    return month_span(month for one in downloads for month in month_columns(one.columns))
+
+
 def with_published_names(download: DataFrame) -> DataFrame:
     """Head the columns of a loaded download as the publisher's CSV files do."""
     published = {loaded: name for name, loaded in ID_COLUMNS.items()}

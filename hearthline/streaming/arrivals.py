@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearthline.files import Location
 from hearthline.plans.feed import as_updates
 from hearthline.settings import Settings
-from hearthline.sources.files import Location
-from hearthline.sources.inputs import VALUE_FEED, read_feed, table_path, tasks_for_small_scan
+from hearthline.sources.inputs import VALUE_FEED, read_feed, table_path
+from hearthline.sources.small_scans import tasks_for_small_scan
 from hearthline.sources.store import Store
 
 

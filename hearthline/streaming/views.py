@@ -21,8 +21,8 @@ from hearthline.operators.medians import MEDIAN, group_medians
 from hearthline.operators.versions import latest_per_key
 from hearthline.plans.feed import revised_histories, staged_winners, winning_updates
 from hearthline.plans.staging import read_staged_zips
+from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.scratch import materialize
 from hearthline.sources.store import Store
 from hearthline.streaming.arrivals import consume_feed
 

@@ -1,5 +1,6 @@
 """Following the release feed: any batching, late and repeated deliveries, stops and restarts."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hearthline.plans import feed
 from hearthline.plans.feed import LiveGrowth, LiveValues, as_updates
 from hearthline.plans.staging import staged_zips
 from hearthline.settings import DEFAULTS
@@ -59,6 +61,13 @@ def test_withdrawing_a_first_value_rebases_only_that_zip(spark, download):
     assert set(rows_of(live.table.changes.read(), "zip_code")) == {("00001",)}
 
 
+@pytest.mark.parametrize("job", [feed.upsert_value_feed, feed.incremental_zip_growth])
+def test_a_rerun_in_other_batches_gives_the_same_table(spark, awkward_dir, output_dir, job):
+    for batches in (1, 5):
+        stored = job(spark, awkward_dir, output_dir, replace(DEFAULTS, batches=batches))
+        assert_matches_sql(job, stored, awkward_dir)
+
+
 @pytest.fixture
 def landing(tmp_path):
     """The input folder, and a function that lands one quarter of a table's rows in it."""

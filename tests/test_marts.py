@@ -62,6 +62,11 @@ def test_a_focus_metro_outside_the_peers_has_a_median_but_no_rank(spark, inputs)
     assert rows_of(kpis) == [(month(12), 125_000, None, None, 125_000, 0)]
 
 
+def test_the_snapshot_reaches_back_over_a_gap_in_a_peer(spark, inputs):
+    folder = inputs(zip_values=zip_table([zip_row(1, [*RISING[:4], None, *RISING[5:]])]))
+    assert rows_of(dashboard.snapshot_kpis(spark, folder), "focus_yoy") == [(0.13,)]
+
+
 def test_spread_keeps_a_month_that_any_series_has(spark, inputs):
     folder = inputs(
         metro_sale_prices=market_table({"Kelvarra, KV": [5.0, 6.0], "Other": [1.0]}, month(1)),

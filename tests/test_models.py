@@ -167,6 +167,14 @@ def test_forecast_beats_no_change_and_never_sees_the_future(spark, sample_dir, i
     assert rows_of(blind, *columns) == rows_of(forecasts, *columns)
 
 
+def test_odd_cells_never_spoil_a_forecast(spark, awkward_dir):
+    rows = forecast.zip_growth_forecast(spark, awkward_dir).toPandas().set_index("zip_code")
+    staged = staged_matrix(awkward_dir).dropna(subset="m2025_07_31")
+    assert sorted(rows.index) == sorted(staged.index)
+    np.testing.assert_array_equal(rows.actual_value, staged.m2026_07_31[rows.index])
+    assert (rows.forecast_value / rows.last_value).between(0.5, 2).all()
+
+
 def test_without_history_the_forecast_is_no_change(spark, inputs):
     folder = inputs(zip_values=zip_table([zip_row(1, [2e5])]))
     settings = replace(DEFAULTS, forecast_origin=month(0))
@@ -192,6 +200,21 @@ def test_risk_separates_outcomes_and_never_sees_the_future(spark, sample_dir, in
     assert rows_of(blind, "metro", "risk") == rows_of(risks, "metro", "risk")
 
 
+def test_risk_learns_from_price_cuts_despite_odd_cells(spark, inputs):
+    rng = np.random.default_rng(10)
+    cuts = np.clip(0.2 + rng.normal(0, 0.02, (120, 48)).cumsum(axis=1), 0, 1)
+    sales = 3e5 * np.exp((0.05 * (0.2 - cuts) + rng.normal(0, 0.005, cuts.shape)).cumsum(axis=1))
+    tables = {}
+    for name, values in zip(MARKET_MEASURES, (sales, sales * 1.02, cuts)):
+        odd = rng.choice([np.nan, np.inf, 0.0, -1.0], values.shape)
+        dirty = np.where(rng.random(values.shape) < 0.03, odd, values)
+        tables[name] = market_table({f"Metro {n}, KV": row for n, row in enumerate(dirty)})
+    settings = replace(DEFAULTS, risk_origin=month(35))
+    risks = decline_risk.metro_decline_risk(spark, inputs(**tables), settings=settings)
+    assert all(0 <= risk <= 1 for (risk,) in rows_of(risks, "risk"))
+    assert decline_risk.roc_area(risks, "risk", "declined").first().roc_area > 0.85
+
+
 def test_a_metro_that_the_other_tables_lack_still_gets_a_risk(spark, inputs):
     tables = {name: market_table({name: [1.0]}) for name in MARKET_MEASURES}
     settings = replace(DEFAULTS, risk_origin=month(0))

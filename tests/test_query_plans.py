@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from hearthline.operators import panel
 from hearthline.plans import boom, coverage, extracts, feed, markets, marts, national, staging, zips
 from hearthline.plans.long_tables import MARKET_MEASURES
 from hearthline.settings import DEFAULTS
+from hearthline.sources import wide
 from hearthline.sources.inputs import read_downloads
 from tests.support import physical_plan
 
@@ -18,7 +18,7 @@ def steps_of(result) -> list[str]:
 
 @pytest.fixture(autouse=True)
 def scan_as_if_large(monkeypatch):
-    monkeypatch.setattr(panel, "tasks_for_small_scan", lambda *_: None)
+    monkeypatch.setattr(wide, "tasks_for_small_scan", lambda *_: None)
 
 
 @pytest.fixture

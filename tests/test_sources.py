@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hearthline.plans.long_tables import to_long
-from hearthline.sources.scratch import materialize, scratch_folder
+from hearthline.scratch import materialize, scratch_folder
 from hearthline.sources.store import Store
 from hearthline.sources.text_files import read_download_lines
 from hearthline.sources.wide import LayoutError, month_columns, read_wide_csv
