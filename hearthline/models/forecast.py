@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR, shift_month
-from hearthline.functions.numeric import plausible_log_change, swing
+from hearthline.functions.numeric import clamp, plausible_log_change, swing
 from hearthline.models.linear import LinearModel, fit_least_squares
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.medians import MEDIAN, group_medians
@@ -19,6 +19,8 @@ from hearthline.sources.wide import shared_months
 _PACE_MONTHS = {"pace_1m": 1, "pace_3m": 3, "pace_12m": 12}
 # Examples start once a quarter; those of neighboring months would nearly repeat each other.
 _MONTHS_BETWEEN_EXAMPLES = 3
+# Keeps a forecast finite and positive even if the model had next to nothing to learn from.
+_MAX_LOG_GROWTH = 0.5
 
 
 def pace_features() -> dict[str, Column]:
@@ -75,7 +77,7 @@ def zip_growth_forecast(
         .select(
             "zip_code",
             cell().alias("last_value"),
-            (cell() * F.exp(model.score())).alias("forecast_value"),
+            (cell() * F.exp(clamp(model.score(), _MAX_LOG_GROWTH))).alias("forecast_value"),
             cell(YEAR).alias("actual_value"),
         )
     )

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import date_array
+from hearthline.functions.dates import YEAR, date_array
 from hearthline.operators.evaluation import with_evaluated
 from hearthline.operators.panel import CELLS, Panel
 
@@ -34,6 +34,20 @@ def observations(rows: DataFrame, value_name: str) -> DataFrame:
     return expanded.where(F.col(_POSITION).isNotNull()).withColumn("month", earlier_month(0))
 
 
+def observations_with_peak(rows: DataFrame, value_name: str) -> DataFrame:
+    """`observations` with the `peak`, the highest value of the history up to and including each.
+
+    The peak before every twelfth is noted first, so none looks back at more than twelve values.
+    """
+    strides = F.sequence(F.lit(0), F.size(VALUES), F.lit(YEAR))
+    peaks = F.transform(strides, lambda length: F.array_max(F.slice(VALUES, 1, length)))
+    noted = F.get("_peaks", (F.col(_POSITION) / YEAR).cast("int"))
+    steps = F.col(_POSITION) % YEAR
+    since = F.array_max(F.slice(VALUES, F.col(_POSITION) - steps + 1, steps + 1))
+    expanded = observations(with_evaluated(rows, "_peaks", peaks), value_name)
+    return expanded.withColumn("peak", F.greatest(noted, since))
+
+
 def last_observations(rows: DataFrame, value_name: str) -> DataFrame:
     """Like `observations`, but only the newest of each history."""
     last = with_evaluated(rows, _POSITION, F.size(VALUES) - 1)

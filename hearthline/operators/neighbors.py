@@ -20,9 +20,8 @@ from hearthline.scratch import materialize
 from hearthline.session import max_group_rows
 
 # These two bound the sample that the cuts are chosen from, and the cuts sent to every task.
-_MAX_DEPTH = 16
-_SAMPLE_PER_BOX = 16
-_MIN_SAMPLE = 20_000
+_MAX_DEPTH = 14
+_SAMPLE_PER_BOX = 64
 
 # Within a task, distances are computed between about so many points and queries at a time.
 _BLOCK_POINTS = 256
@@ -113,7 +112,7 @@ def _search_boxes(points: DataFrame, count: int) -> DataFrame:
         return spark.createDataFrame([], _PAIRS)
     for_all_cores = min(spark.sparkContext.defaultParallelism, total / _BLOCK_POINTS)
     depth = min(_depth(max(total / max_group_rows(spark), for_all_cores)), _MAX_DEPTH)
-    sample_size = max(_MIN_SAMPLE, _SAMPLE_PER_BOX << depth)
+    sample_size = _SAMPLE_PER_BOX << depth
     sample = points.select("vector").sample(min(1.0, sample_size / total), seed=0)
     boxes = Boxes(_vectors(sample.toArrow()), depth)
 

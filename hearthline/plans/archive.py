@@ -1,7 +1,8 @@
 """Loading an archive of raw CSV downloads, in which every file has a layout of its own.
 
 Each header is parsed once and joined to its file's lines, so lines are judged independently and
-a very long file is shared by many tasks.
+a very long file is shared by many tasks. A line may be in the archive twice. Where few lines or
+fields are wanted, repeats are dropped from those, so that the whole text isn't shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,7 +82,7 @@ def file_report(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each data line once, with its `fields`, its header and the `reason` it can't load, if any."""
+    """Each data line with its `fields`, its header and the `reason` it can't load, if any."""
 
     def is_bad_number(field: Column, month: Column) -> Column:
         return month.isNotNull() & (field != "") & ~is_plain_decimal(field)
@@ -97,9 +98,9 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def bad_lines(judged: DataFrame) -> DataFrame:
-    """The lines that can't load, unchanged, with their reason."""
+    """The lines that can't load, each once and unchanged, with their reason."""
     rejected = judged.where(F.col("reason").isNotNull())
-    return rejected.select("file_name", "line_no", "reason", "line_text")
+    return rejected.select("file_name", "line_no", "reason", "line_text").distinct()
 
 
 def long_values(judged: DataFrame) -> DataFrame:
@@ -152,7 +153,8 @@ def ingest_downloads(
     lines = read_download_lines(spark, input_dir)
     headers = materialize(parse_headers(lines))
     report = materialize(file_report(lines, headers))
-    judged = judge_lines(lines, headers)
+    values = long_values(judge_lines(lines.distinct(), headers))
+    rejected = bad_lines(judge_lines(lines, headers))
 
     # Files are recorded before their rows, so a load that was stopped is repeated as a reload.
     files, loaded = report.select("file_name"), store.table(LOADED_TABLE)
@@ -167,11 +169,11 @@ def ingest_downloads(
         table.append(rows, partition_by)
         return table.read()
 
-    values = long_values(judged).withColumn("series", to_folder_name(F.col("series")))
+    in_folders = values.withColumn("series", to_folder_name(F.col("series")))
     stored, *_ = run_together(
         spark,
-        lambda: load(VALUES_TABLE, values, partition_by="series"),
-        lambda: load(QUARANTINE_TABLE, bad_lines(judged)),
+        lambda: load(VALUES_TABLE, in_folders, partition_by="series"),
+        lambda: load(QUARANTINE_TABLE, rejected),
         lambda: load(REFUSED_TABLE, report.where(F.col("status") != "ok")),
     )
     return stored.withColumn("series", from_folder_name(F.col("series")))
@@ -192,16 +194,18 @@ def spot_month_scan(
         _data_lines(zip_lines, materialize(parse_headers(lines)))
         .where(_has_header_width())
         .withColumn("month", F.explode(date_array(settings.spot_months)))
-        .select("downloaded_on", "month", finite(amount, settings.value_floor).alias("amount"))
+        .withColumn("amount", finite(amount, settings.value_floor))
         .where(F.col("amount").isNotNull())
+        .select("file_name", "line_no", "downloaded_on", "month", "amount")
+        .distinct()
     )
     medians = group_medians(materialize(values), ["downloaded_on", "month"], "amount")
     return medians.select("downloaded_on", "month", F.col(GROUP_SIZE).alias("observations"), MEDIAN)
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    once = lines.where(F.col("line_no") != 1).distinct()
-    return _with_fields(Lookup(headers).join(once, ["file_name"], "left"))
+    data = lines.where(F.col("line_no") != 1)
+    return _with_fields(Lookup(headers).join(data, ["file_name"], "left"))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

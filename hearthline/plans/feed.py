@@ -90,23 +90,24 @@ class MonthlyValueTable:
     def apply(self, changes: DataFrame) -> None:
         """Record rows that have the table's columns and those of `order`."""
         self.changes.append(changes)
+        self.changes.consolidate(self._latest)
 
     def read(self) -> DataFrame:
         """The table with all changes so far in effect."""
         rows = self.main.read()
         if not self.changes.exists():
             return rows
-        changed = measured(self.changes.read().select(*VALUE_KEY))
-        fresh = self._latest_changes().where(F.col("home_value").isNotNull())
+        changes = self.changes.read()
+        changed = measured(changes.select(*VALUE_KEY))
+        fresh = self._latest(changes).where(F.col("home_value").isNotNull())
         return fresh.select(rows.columns).unionByName(rows.join(changed, [*VALUE_KEY], "left_anti"))
 
     def compact(self) -> DataFrame:
-        """The newest change of each key is kept, so that a late, older one still loses to it."""
-        self.changes.replace(self._latest_changes())
+        """Rewrite the main table. The changes stay, so that a late, older one still loses."""
         return self.main.replace(self.read())
 
-    def _latest_changes(self) -> DataFrame:
-        return latest_per_key(self.changes.read(), VALUE_KEY, self.order)
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, VALUE_KEY, self.order)
 
 
 class LiveValues:
@@ -160,6 +161,7 @@ class LiveGrowth:
         withdrawn = batch.where(F.col("home_value").isNull()).select(*VALUE_KEY)
         changes = recomputed.unionByName(withdrawn, allowMissingColumns=True)
         self.table.apply(changes.withColumn("revision", F.lit(self.updates.version())))
+        self.updates.consolidate(winning_updates)
 
 
 def upsert_value_feed(
@@ -199,7 +201,7 @@ def value_version_history(
     publications = updates.groupBy(*VALUE_KEY, "published_at").agg(
         finite(F.max_by("home_value", "update_id")).alias("home_value")
     )
-    versions = value_periods(publications, VALUE_KEY, "home_value", "published_at")
+    versions = value_periods(materialize(publications), VALUE_KEY, "home_value", "published_at")
     return Store(spark, output_dir).table("value_version_history").replace(versions)
 
 

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR
 from hearthline.operators.groups import GROUP_SIZE
+from hearthline.operators.history import earlier_value, histories, observations_with_peak
 from hearthline.operators.joins import Lookup, per_month, shuffled
 from hearthline.operators.medians import MEDIAN, monthly_medians
 from hearthline.operators.panel import Panel, cell
 from hearthline.operators.ranks import RANK, with_rank
-from hearthline.operators.series import (
-    in_month_order,
-    peak_summary,
-    running_peak,
-    so_far,
-    yearly_growth,
-)
+from hearthline.operators.series import peak_summary, so_far, yearly_growth
 from hearthline.plans.marts import growth_league, peer_metros
 from hearthline.plans.staging import read_staged_zips
 from hearthline.scratch import materialize
@@ -153,17 +148,8 @@ def decline_breadth(
 ) -> DataFrame:
     """Count per metro and month the zips that are down on the year or below their own peak."""
     staged = read_staged_zips(spark, input_dir, settings).with_known("metro")
-    value, prior = F.col("home_value"), F.col("prior")
-    zip_months = (
-        staged.clustered_by("zip_code")
-        .long("home_value")
-        .withColumns(
-            {
-                "prior": F.lag(value, YEAR).over(in_month_order(["zip_code"])),
-                "peak": running_peak("home_value", ["zip_code"]),
-            }
-        )
-    )
+    zip_months = observations_with_peak(histories(staged), "home_value")
+    value, prior = F.col("home_value"), earlier_value(YEAR)
     return zip_months.groupBy("metro", "month").agg(
         F.count("*").alias("zips"),
         F.count(prior).alias("comparable"),

@@ -13,7 +13,7 @@ from hearthline.plans.validation import validate
 from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import CURRENT_DOWNLOADS, ZIP_VALUES, is_csv, read_downloads
-from hearthline.sources.small_scans import tasks_for_small_scan
+from hearthline.sources.small_scans import spread_if_small
 from hearthline.sources.store import Store
 from hearthline.sources.wide import read_wide_csv, with_published_names
 
@@ -75,10 +75,8 @@ def _load(store: Store, input_dir: str, download: str, wide: DataFrame) -> DataF
     run can be repeated from files of the same kind.
     """
     if not is_csv(store.spark, input_dir, download):
-        if tasks := tasks_for_small_scan(wide):
-            wide = wide.repartition(tasks, "region_name")
         archive = store.extract(f"download_{download}")
-        archive.replace(with_published_names(wide))
+        archive.replace(with_published_names(spread_if_small(wide, "region_name")))
         wide = read_wide_csv(store.spark, *archive.paths())
     raw = store.table(f"raw_{download}").replace(wide)
     store_long_table(store, raw, download)

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from hearthline.functions.dates import shift_month
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -54,5 +56,13 @@ class Settings:
     regime_turn: float = 0.02
     crash_depth: float = 0.10
 
+    def __post_init__(self) -> None:
+        origins = (self.forecast_origin, self.risk_origin)
+        for month in (*self.spot_months, self.boom_base_month, self.profile_end_month, *origins):
+            if month != shift_month(month, 0):
+                raise ValueError(f"write the month of {month} as its last day")
+        if self.batches < 1:
+            raise ValueError("there must be at least one batch")
+
 
 DEFAULTS = Settings()

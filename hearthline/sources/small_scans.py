@@ -11,6 +11,12 @@ _MIN_BYTES_PER_TASK = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
 
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a small table over the cores by `keys`; leave a large one as it is."""
+    tasks = tasks_for_small_scan(scan)
+    return scan.repartition(tasks, *keys) if tasks else scan
+
+
 def tasks_for_small_scan(scan: DataFrame, share_read: float = 1.0) -> int | None:
     """How many tasks a table should be spread over, or None if its scan is parallel enough.
 

@@ -13,7 +13,7 @@ once its marker exists:
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 import pyarrow as pa
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 _SCHEMA_FILE = "_SCHEMA"
 _MARKER_FILE = "_COMMITTED"
+_MAX_APPENDS = 32
 
 
 class Table:
@@ -89,6 +90,11 @@ class Table:
         """Add `rows`, all or none, and read just those back."""
         return self._write(rows, "added", partition_by)
 
+    def consolidate(self, condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Once appended folders have piled up, replace them by one with their condensed rows."""
+        if len(self._current()) > _MAX_APPENDS:
+            self.replace(condense(self.read()))
+
     def clear(self) -> None:
         """Replace any content with no rows."""
         if self.exists():

@@ -7,6 +7,7 @@ from hearthline.files import Location
 from hearthline.operators.joins import Lookup
 from hearthline.scratch import materialize
 from hearthline.sources.inputs import table_path
+from hearthline.sources.small_scans import spread_if_small
 
 LINES_SCHEMA = (
     "file_name string, line_no bigint, series string, downloaded_on date, line_text string"
@@ -21,7 +22,8 @@ def read_download_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     folder = Location(spark, input_dir) / "downloads"
     if folder.exists():
         return read_numbered_lines(spark, folder.path)
-    return spark.read.schema(LINES_SCHEMA).parquet(table_path(input_dir, "download_lines"))
+    lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(input_dir, "download_lines"))
+    return spread_if_small(lines, "file_name", "line_no")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,9 @@ def file_stream(
             replay.replace(table.repartitionByRange(files, order))
         table, (path,) = replay.read(), replay.paths()
     files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default Spark would skip a late file that is a week older than the newest it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(table.schema).options(**options).parquet(path)
 
 
 def drain(writer: DataStreamWriter, store: Store, job: str) -> None:

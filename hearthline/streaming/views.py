@@ -26,8 +26,6 @@ from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.store import Store
 from hearthline.streaming.arrivals import consume_feed
 
-_MAX_LOG_PARTS = 32
-
 
 @dataclass(frozen=True)
 class FeedView:
@@ -57,8 +55,7 @@ class FeedView:
                 table.replace(fresh.unionByName(kept))
             else:
                 table.replace(self.compute(log.read()))
-            if len(log.paths()) > _MAX_LOG_PARTS:
-                log.replace(self.condense(log.read()))
+            log.consolidate(self.condense)
 
         consume_feed(store, input_dir, self.name, refresh, settings)
         return table.read()

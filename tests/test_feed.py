@@ -1,7 +1,8 @@
 """Following the release feed: any batching, late and repeated deliveries, stops and restarts."""
 
+import os
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -32,6 +33,11 @@ NEW_BATCH = [update(1, 1, month(0), None, NEWER), update(2, 1, month(2), 4e5, NE
 LATE_BATCH = [update(3, 1, month(0), 5e4, OLDER), update(4, 1, month(2), None, OLDER)]
 
 
+@pytest.fixture(autouse=True)
+def consolidate_early(monkeypatch):
+    monkeypatch.setattr("hearthline.sources.store._MAX_APPENDS", 2)
+
+
 @pytest.fixture
 def download(spark):
     return spark.createDataFrame(zip_table([zip_row(1, [1e5, 2e5]), zip_row(2, [3e5])]))
@@ -70,7 +76,7 @@ def test_a_rerun_in_other_batches_gives_the_same_table(spark, awkward_dir, outpu
 
 @pytest.fixture
 def landing(tmp_path):
-    """The input folder, and a function that lands one quarter of a table's rows in it."""
+    """The input folder, and a function that lands quarters of a table as ever older files."""
     tables = awkward_tables()
 
     def prepare(streamed: str):
@@ -83,6 +89,8 @@ def landing(tmp_path):
             for quarter in quarters:
                 part = rows.take(list(range(quarter, len(rows), 4)))
                 pq.write_table(part, folder / f"{quarter}.parquet")
+                written = (NEWER - timedelta(days=75 * quarter)).timestamp()
+                os.utime(folder / f"{quarter}.parquet", (written, written))
 
         return input_dir, land
 
@@ -115,7 +123,6 @@ def test_a_stream_stopped_inside_a_batch_resumes(spark, landing, output_dir, mon
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(Table, "append", append_then_stop)
         job(spark, input_dir, output_dir)
-    monkeypatch.setattr(views, "_MAX_LOG_PARTS", 2)
     assert_matches_sql(job, job(spark, input_dir, output_dir), input_dir)
 
 

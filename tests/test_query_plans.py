@@ -72,6 +72,11 @@ def test_panels_are_not_broadcast_however_small_spark_takes_them_to_be(spark, sa
     assert "Broadcast" not in physical_plan(job(spark, sample_dir))
 
 
-def test_windows_per_zip_shuffle_whole_histories_not_long_rows(spark, sample_dir):
+def test_decline_breadth_shuffles_only_its_counts(spark, sample_dir):
     steps = steps_of(national.decline_breadth(spark, sample_dir))
-    assert steps == ["Exchange", "Generate", "Window", "Exchange"]
+    assert steps == ["Generate", "Generate", "Exchange"]
+
+
+def test_windows_per_metro_shuffle_whole_histories_not_long_rows(spark, sample_dir):
+    first, second, *rest = steps_of(markets.seasonal_list_prices(spark, sample_dir))
+    assert (first, second, set(rest)) == ("Exchange", "Generate", {"Window"})

@@ -104,6 +104,11 @@ def test_the_command_line_refuses_an_unknown_setting(capsys):
     assert "value_floor" in capsys.readouterr().err
 
 
+def test_a_month_setting_must_be_a_month_end():
+    with pytest.raises(ValueError, match="last day"):
+        replace(DEFAULTS, boom_base_month=month(0).replace(day=1))
+
+
 def test_state_extracts_are_ordered_and_a_vanished_state_goes(spark, inputs, output_dir):
     rows = [zip_row(code, [2e5, 2e5], "KV") for code in (3, 20_000, 1)]
     for zips in ([*rows, zip_row(9, [2e5], "BC")], rows):
