@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DatetimeType, NumericType
 
 from hearthline.scratch import materialize
-from hearthline.session import max_broadcast_bytes, max_group_rows
+from hearthline.session import max_broadcast_bytes, max_group_histories
 
 SHARD = "shard"
 
@@ -66,7 +66,7 @@ class Lookup:
         """Join `rows`, the left side, to the table: inner, left, left_semi or left_anti."""
         if self.is_small:
             return _broadcast_join(rows, self.table, keys, how, match_nulls)
-        hot = _hot_keys(rows, keys, max_group_rows(rows.sparkSession))
+        hot = _hot_keys(rows, keys, max_group_histories(rows.sparkSession))
         copies = F.explode(F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1))
         table = _broadcast_join(self.table, hot, keys, "left", match_nulls)
         table = table.withColumn(SHARD, copies).drop("_shards")

@@ -21,7 +21,7 @@ FIRST_MONTH = date(2010, 1, 31)
 MONTHS = 199
 
 ODD_VALUES = (None, math.nan, math.inf, -math.inf, 0.0, -1.0, 10_000.0, 10_000.01, 9e7)
-NO_NUMBERS = ("1e5", " 1", "1.", ".5", "+1", "NaN", "١", '"1\n"')
+NO_NUMBERS = ("1e5", " 1", "1.", ".5", "+1", "NaN", "١", '"1,234"', '"1\n"')
 STATES = ("KV", "KV", "KV", "BC", "BC", "KV ", "kv", "", "01", "a/b=%é", "ALL", None)
 METROS = (
     FOCUS_METRO,

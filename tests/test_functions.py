@@ -2,7 +2,9 @@ import csv
 import io
 import math
 import random
+import re
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +90,14 @@ def test_split_record_refuses_bad_quoting(apply):
     assert apply(split_record, ['a,"b', 'a"b', '"a"b', ' "a"', None]) == [None] * 5
 
 
+def test_split_record_accepts_exactly_the_well_quoted_short_lines(apply):
+    lines = ["".join(text) for size in range(1, 7) for text in product('a,"', repeat=size)]
+    field = r'"(?:[^"]|"")*"|[^",]*'
+    record = re.compile(f"(?:{field})(?:,(?:{field}))*")
+    expected = [next(csv.reader([line])) if record.fullmatch(line) else None for line in lines]
+    assert apply(split_record, lines) == expected
+
+
 def test_only_plain_decimals_count_as_numbers(apply):
     assert all(apply(is_plain_decimal, ["0", "-12", "3.25"]))
     assert not any(apply(is_plain_decimal, ["", "1e5", "+1", ".5", "1.", " 1", "1\n", "١"]))
