@@ -20,11 +20,16 @@ from hearthline.sources.store import Store
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its result. Returns 1 if a check failed, else 0."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        settings = Settings(**dict(args.set))
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hearthline").setLevel(logging.INFO)
     spark = build_session(args.master, dict(pair.split("=", 1) for pair in args.conf))
-    result = run_job(spark, args.job, args.input, args.output, Settings(**dict(args.set)))
+    result = run_job(spark, args.job, args.input, args.output, settings)
     result.show(truncate=False)
     if JOBS[args.job] is full_refresh:
         result = Store(spark, args.output).table(REPORT).read()

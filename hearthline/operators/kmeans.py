@@ -85,5 +85,7 @@ def _distance_to_own(means: Centers) -> Column:
 
 def _constant(centers: Centers) -> Column:
     """The centers as one map literal, so that every pass reuses the same generated code."""
-    by_name = F.from_json(F.lit(json.dumps(centers)), "map<string, array<double>>")
-    return by_name.cast("map<int, array<double>>")
+    entries = json.dumps([{"id": number, "center": center} for number, center in centers.items()])
+    return F.map_from_entries(
+        F.from_json(F.lit(entries), "array<struct<id: int, center: array<double>>>")
+    )

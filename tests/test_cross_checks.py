@@ -43,6 +43,12 @@ def test_on_awkward_tables_in_another_time_zone(spark, awkward_dir, name):
         assert_matches_sql(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["incremental_zip_growth", "ingest_downloads", "market_spread"])
+def test_without_ansi_mode(spark, awkward_dir, name):
+    with session_conf(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert_matches_sql(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)
+
+
 @pytest.mark.parametrize("name", SPLITTING_GROUPS)
 def test_when_groups_are_too_large_for_a_task(spark, awkward_dir, name):
     with as_if_large(spark):

@@ -16,7 +16,16 @@ from hearthline.operators.neighbors import nearest_neighbors
 from hearthline.plans.long_tables import MARKET_MEASURES
 from hearthline.settings import DEFAULTS
 from hearthline.sources.store import Store
-from tests.support import as_if_large, frame, market_table, month, rows_of, zip_row, zip_table
+from tests.support import (
+    as_if_large,
+    frame,
+    market_table,
+    month,
+    rows_of,
+    session_conf,
+    zip_row,
+    zip_table,
+)
 
 POINTS = "id long, vector array<double>"
 
@@ -112,10 +121,11 @@ def test_every_cluster_is_used_even_when_most_points_are_equal(spark, distinct,
     assert len(set(rows_of(clustered, "cluster_id"))) == used
 
 
-def test_clusters_do_not_depend_on_partitioning(spark):
+def test_clusters_depend_on_neither_partitioning_nor_ansi_mode(spark):
     points = frame(spark, enumerate(np.random.default_rng(6).normal(size=(60, 2)).tolist()), POINTS)
-    first, second = (kmeans(points.repartition(count), 2, 3)[0] for count in (1, 7))
-    assert rows_of(first) == rows_of(second)
+    expected = rows_of(kmeans(points.repartition(1), 2, 3)[0])
+    with session_conf(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert rows_of(kmeans(points.repartition(7), 2, 3)[0]) == expected
 
 
 @pytest.mark.parametrize("group_rows", [20, 50_000])
