@@ -26,6 +26,10 @@ class Location:
     def size(self) -> int:
         return self._system.getFileStatus(self._path).getLen()
 
+    def modified(self) -> int:
+        """When it was last changed, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it doesn't exist."""
         if not self.exists():

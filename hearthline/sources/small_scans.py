@@ -3,7 +3,7 @@
 import math
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.files import Location
 
@@ -24,10 +24,15 @@ def tasks_for_small_scan(scan: DataFrame, share_read: float = 1.0) -> int | None
     cores idle while each of its rows is expanded into hundreds. Large tables are never spread.
     """
     spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     files = [] if scan.isStreaming else scan.inputFiles()
-    if not 0 < len(files) < cores:
+    if not 0 < len(files) < spark.sparkContext.defaultParallelism:
         return None
     size = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, math.ceil(size * share_read / _MIN_BYTES_PER_TASK))
+    tasks = tasks_for_bytes(spark, size * share_read)
     return tasks if tasks > max(len(files), size / _ROW_GROUP_BYTES) else None
+
+
+def tasks_for_bytes(spark: SparkSession, size: float) -> int:
+    """Enough tasks for so much data to use every core, without any getting too little or much."""
+    for_all_cores = min(spark.sparkContext.defaultParallelism, size / _MIN_BYTES_PER_TASK)
+    return max(math.ceil(for_all_cores), int(size / _ROW_GROUP_BYTES), 1)

@@ -11,7 +11,7 @@ from hearthline.files import Location
 from hearthline.plans.feed import as_updates
 from hearthline.settings import Settings
 from hearthline.sources.inputs import VALUE_FEED, read_feed, table_path
-from hearthline.sources.small_scans import tasks_for_small_scan
+from hearthline.sources.small_scans import tasks_for_bytes
 from hearthline.sources.store import Store
 
 
@@ -23,12 +23,14 @@ def file_stream(
     A folder is watched in place. A table that is one file can't grow, so it is replayed: split
     once, by ranges of `order`, into files under the output folder.
     """
-    spark = store.spark
-    if not Location(spark, path).is_folder():
+    spark, source = store.spark, Location(store.spark, path)
+    if not source.is_folder():
         replay = store.table(f"{name}_replay")
         if not replay.exists():
-            files = batches * (tasks_for_small_scan(table, 1 / batches) or 1)
+            files = batches * tasks_for_bytes(spark, source.size() / batches)
             replay.replace(table.repartitionByRange(files, order))
+        elif source.modified() > replay.folder.modified():
+            raise ValueError(f"{path} changed since it was streamed; deliver new rows to a folder")
         table, (path,) = replay.read(), replay.paths()
     files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
     # By default Spark would skip a late file that is a week older than the newest it has seen.

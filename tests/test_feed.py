@@ -142,3 +142,15 @@ def test_staging_takes_in_a_month_that_only_a_later_file_has(spark, tmp_path, ou
         staged = intake.stream_staged_values(spark, str(tmp_path), output_dir)
     expected = [("00001", month(0)), ("00002", month(0)), ("00002", month(1))]
     assert rows_of(staged, "zip_code", "month") == expected
+
+
+def test_a_single_file_is_replayed_once_and_must_not_change(spark, inputs, output_dir):
+    folder = inputs(zip_values=zip_table([zip_row(code, [2e5]) for code in range(6)]))
+    for _ in range(2):
+        assert intake.stream_staged_values(spark, folder, output_dir).count() == 6
+    batches = Path(output_dir, "checkpoints", "staged_values", "commits").glob("[0-9]*")
+    assert len(list(batches)) == DEFAULTS.batches
+
+    inputs(zip_values=zip_table([zip_row(7, [2e5])]))
+    with pytest.raises(ValueError, match="changed"):
+        intake.stream_staged_values(spark, folder, output_dir)
