@@ -86,6 +86,8 @@ def _zips(rng: random.Random) -> list[dict]:
         late_start = rng.choice((0, 0, 0, 40, 190))
         values[:late_start] = [None] * late_start
         rows.append(zip_row(code, values, *map(rng.choice, (STATES, METROS, COUNTIES))))
+    for code, county in enumerate(COUNTIES, start=400):
+        rows.append(zip_row(code, _walk(rng, 200_000, MONTHS), county=county))
     copied = _walk(rng, 150_000, MONTHS)
     steps = [100_000.0, 160_000.0, 100_000.0, 40_000.0, *[150_000.0] * (MONTHS - 4)]
     return [

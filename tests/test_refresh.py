@@ -7,11 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.cli import main
-from hearthline.plans import archive, extracts, marts, refresh, validation
+from hearthline.plans import archive, dashboard, extracts, marts, refresh, validation
 from hearthline.settings import DEFAULTS
 from hearthline.sources.store import Store
 from hearthline.sources.wide import LayoutError
-from tests.support import csv_records, lines_table, month, rows_of, zip_row, zip_table
+from tests.support import (
+    assert_matches_sql,
+    csv_records,
+    lines_table,
+    month,
+    rows_of,
+    zip_row,
+    zip_table,
+)
 
 MARKET_CSV = 'RegionName,RegionType,StateName,2020-01-31\n"Alder, BC",msa,BC,0.5\n'
 CSV_INPUTS = {
@@ -119,6 +127,24 @@ def test_state_extracts_are_ordered_and_a_vanished_state_goes(spark, inputs, out
     assert len(keys) == 6 and keys == sorted(keys)
 
 
+def test_dashboard_extracts_share_labels_and_put_the_worst_county_first(
+    spark, awkward_dir, output_dir
+):
+    first, second = (
+        rows_of(dashboard.publish_dashboard_data(spark, awkward_dir, output_dir)) for _ in range(2)
+    )
+    assert first == second
+    store = Store(spark, output_dir)
+    assert first == [(name, len(csv_records(store.extract(name))[1])) for name, _ in first]
+
+    off_peak = [float(record[-1]) for record in csv_records(store.extract("county_offpeak"))[1]]
+    assert off_peak == sorted(off_peak)
+    for name in ("map_extract", "county_offpeak", "zip_boom"):
+        assert ("St. Orlevan",) in rows_of(store.extract(name).read(), "county_label")
+    trend = store.extract("benchmark_long").read()
+    assert_matches_sql(dashboard.benchmark_long, trend, awkward_dir)
+
+
 def test_loading_files_again_replaces_only_their_rows(spark, inputs, output_dir):
     header = "RegionName,2020-01-31"
     # The number "x" and the header "Notes" are damage made up for the test.
