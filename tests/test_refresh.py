@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +164,13 @@ def test_loading_files_again_replaces_only_their_rows(spark, inputs, output_dir)
     assert store.table(archive.QUARANTINE_TABLE).read().isEmpty()
     refused = store.table(archive.REFUSED_TABLE).read()
     assert rows_of(refused, "file_name", "status") == [("c.csv", "no_region")]
+
+
+def test_a_folder_of_raw_files_loads_like_the_table_of_their_lines(spark, sample_dir, tmp_path):
+    lines = pd.read_parquet(f"{sample_dir}/download_lines.parquet").drop_duplicates()
+    (tmp_path / "downloads").mkdir()
+    for name, rows in lines.groupby("file_name"):
+        in_order = rows.set_index("line_no").line_text.reindex(range(1, rows.line_no.max() + 1))
+        (tmp_path / "downloads" / name).write_text("\n".join(in_order.fillna("")), "utf-8")
+    loaded = archive.ingest_downloads(spark, str(tmp_path))
+    assert_matches_sql(archive.ingest_downloads, loaded, sample_dir)
