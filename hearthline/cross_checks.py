@@ -4,6 +4,7 @@ The SQL is written for DuckDB, over the input tables under their names and with
 settings. It shares no code with the Spark jobs and makes no attempt to scale.
 """
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -14,5 +15,7 @@ def cross_check_sql(job: Callable) -> str | None:
     query = files(package) / "sql" / f"{job.__name__}.sql"
     if not query.is_file():
         return None
-    shared = files("hearthline.plans") / "sql" / "shared_relations.sql"
-    return f"{shared.read_text()}SELECT * FROM (\n{query.read_text()})"
+    shared = (files("hearthline.plans") / "sql" / "shared_relations.sql").read_text()
+    relations = "|".join(re.findall(r"^(?:WITH )?(\w+) AS ", shared, re.MULTILINE))
+    needs_shared = re.search(rf"\b({relations})\b", query.read_text())
+    return f"{shared if needs_shared else ''}SELECT * FROM (\n{query.read_text()})"

@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with its scheme, by which other libraries can open it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -51,6 +55,11 @@ class Location:
         finally:
             stream.close()
 
+    def rename(self, target: Location) -> None:
+        """Give it a name that isn't taken yet."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def create_temporary_folder(self) -> None:
         """Make a new folder that is removed again when the application ends."""
         if self.exists():
@@ -61,3 +70,4 @@ class Location:
     def remove(self) -> None:
         """Delete a folder. Only for one that the caller has itself created in this run."""
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

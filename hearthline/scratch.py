@@ -2,25 +2,59 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.files import Location
 
+_SCOPE: ContextVar[list[Location]] = ContextVar("scratch_scope")
+
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    """A new folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends or, outside any, until the application does.
+    """
     folder = Location(spark, _shared_folder(spark)) / f"hearthline-{uuid.uuid4().hex}"
     folder.create_temporary_folder()
+    _SCOPE.get([]).append(folder)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends."""
+    folders: list[Location] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def materialize(rows: DataFrame, **write_options) -> DataFrame:
     """Compute `rows` once and cut their lineage, by writing them to a scratch table."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark).path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_folder(rows.sparkSession), write_options)
+
+
+def materialize_step(
+    spark: SparkSession, step: Callable[[], DataFrame], **write_options
+) -> DataFrame:
+    """Materialize what `step` returns, and free the scratch tables that it needed on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _write(step(), folder, write_options)
+
+
+def _write(rows: DataFrame, folder: Location, options: dict) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,5 +64,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthline-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
