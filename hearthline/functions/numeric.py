@@ -5,9 +5,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# No market moves a home value by more than this logarithm in one month; errors in the data do.
-_FASTEST_MONTH = 0.1
-
 
 def finite(value: Column, floor: float = -math.inf) -> Column:
     """`value` where it is finite and strictly above `floor`, else null.
@@ -51,10 +48,14 @@ def clamp(value: Column, limit: float) -> Column:
     return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
 
 
-def plausible_log_change(value: Column, earlier: Column, *, months: int = 1) -> Column:
-    """The log change between two positive values `months` apart; null if too large to be real."""
-    change = F.log(value / earlier)
-    return F.when(F.abs(change) <= _FASTEST_MONTH * math.sqrt(months), change)
+def log_change(value: Column, earlier: Column) -> Column:
+    """The logarithm of the ratio of two positive values."""
+    return F.log(value / earlier)
+
+
+def log_distance(one: Column, other: Column) -> Column:
+    """How far two positive values lie apart, such that halving is as far as doubling."""
+    return F.abs(log_change(one, other))
 
 
 def percentage_points(share: Column, baseline: Column) -> Column:

@@ -6,10 +6,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.numeric import plausible_log_change
+from hearthline.functions.numeric import log_change
+from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.joins import Lookup
+from hearthline.operators.medians import MEDIAN, monthly_medians
 from hearthline.operators.panel import CELLS, SLOT, Panel, cell
 from hearthline.operators.series import so_far
+from hearthline.operators.slips import repair_slips
 from hearthline.plans.staging import read_staged_zips
 from hearthline.scratch import materialize
 from hearthline.session import run_together
@@ -20,13 +23,13 @@ from hearthline.settings import DEFAULTS, Settings
 _PEER_AREAS = {("state", "metro", "county"): 3, ("metro",): 1, ("state",): 3}
 
 
-def months_with_peer_step(staged: Panel) -> DataFrame:
-    """Each zip-month's `observed` value, and the mean log change of its closest peers as `step`.
+def months_with_peer_step(staged: Panel, slip_limit: float) -> DataFrame:
+    """Each zip-month's `observed` value, and its closest peers' median log change as `step`.
 
     Where none of the zip's areas has enough peers, the nation's change applies.
     """
-    changes = staged.steps(plausible_log_change).rows.select("state", "metro", "county", CELLS)
-    steps = staged.with_rows(materialize(changes))
+    changes = repair_slips(staged, slip_limit).steps(log_change).rows
+    steps = staged.with_rows(materialize(changes.select("state", "metro", "county", CELLS)))
     per_area = (partial(_area_steps, steps, *peers) for peers in {**_PEER_AREAS, (): 1}.items())
     *areas, nation = run_together(staged.rows.sparkSession, *per_area)
 
@@ -41,7 +44,7 @@ def months_with_peer_step(staged: Panel) -> DataFrame:
     return months.select("zip_code", "month", SLOT, cell().alias("observed"), step.alias("step"))
 
 
-def fill_panel(staged: Panel) -> DataFrame:
+def fill_panel(staged: Panel, slip_limit: float) -> DataFrame:
     """Every month of every zip that has any value, with the missing ones estimated.
 
     A zip keeps its distance from its peers' trend. Across a gap that distance moves evenly from
@@ -52,7 +55,7 @@ def fill_panel(staged: Panel) -> DataFrame:
     distance = (F.log("observed") - F.col("trend")).alias("distance")
     anchor = F.last(F.when(F.col("observed").isNotNull(), F.struct(SLOT, distance)), True)
     anchored = (
-        months_with_peer_step(staged)
+        months_with_peer_step(staged, slip_limit)
         .withColumn("trend", F.sum("step").over(forward))
         .withColumn("before", anchor.over(forward))
         .withColumn("after", anchor.over(backward))
@@ -82,15 +85,21 @@ def backfill_missing_history(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give a full panel of home values, with missing months estimated from similar zips."""
-    return fill_panel(read_staged_zips(spark, input_dir, settings))
+    return fill_panel(read_staged_zips(spark, input_dir, settings), settings.slip_limit)
 
 
 def _area_steps(steps: Panel, area: Sequence[str], fewest_zips: int) -> DataFrame:
-    """One row per area, with its mean `steps` as an array."""
+    """One row per area, with its median `steps` as an array."""
+    medians = monthly_medians(steps.with_known(*area), area).where(F.col(GROUP_SIZE) >= fewest_zips)
+    known = F.sort_array(
+        F.collect_list(F.struct(steps.slot_of(F.col("month")).alias(SLOT), MEDIAN))
+    )
 
-    def mean(step: Column) -> Column:
-        return F.when(F.count(step) >= fewest_zips, F.avg(step))
+    def after_gap(point: Column, index: Column) -> Column:
+        skipped = point[SLOT] - F.coalesce(F.get("known", index - 1)[SLOT] + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(None).cast("double"), skipped), point[MEDIAN])
 
-    years = steps.with_known(*area).aggregate_years(area, mean)
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct(SLOT, CELLS)))[CELLS])
-    return materialize(years.groupBy(*area).agg(in_order.alias("steps")))
+    areas = medians.groupBy(*area).agg(known.alias("known"))
+    return materialize(
+        areas.select(*area, F.flatten(F.transform("known", after_gap)).alias("steps"))
+    )

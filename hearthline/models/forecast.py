@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR, shift_month
-from hearthline.functions.numeric import clamp, plausible_log_change, swing
+from hearthline.functions.numeric import clamp, log_change, swing
 from hearthline.models.linear import LinearModel, fit_least_squares
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.medians import MEDIAN, group_medians
-from hearthline.operators.panel import Panel, cell
+from hearthline.operators.panel import CELLS, Panel, cell
+from hearthline.operators.slips import repair_slips
 from hearthline.plans.staging import staged_zips
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import read_download
@@ -17,26 +18,24 @@ from hearthline.sources.wide import shared_months
 
 # Each feature is the mean monthly log change over so many months.
 _PACE_MONTHS = {"pace_1m": 1, "pace_3m": 3, "pace_12m": 12}
-# Examples start once a quarter; those of neighboring months would nearly repeat each other.
-_MONTHS_BETWEEN_EXAMPLES = 3
-# Keeps a forecast finite and positive even if the model had next to nothing to learn from.
-_MAX_LOG_GROWTH = 0.5
+# Beyond this monthly pace a feature grows only with the logarithm, so that the rare re-valuation
+# of a single zip doesn't outweigh the thousands of ordinary months in the fit.
+_BRISK_PACE = 0.02
 
 
 def pace_features() -> dict[str, Column]:
-    """The features of a zip-month. One that gaps or data errors spoil borrows from the others."""
+    """The features of a zip-month. One that a gap spoils borrows from the others."""
     paces = {
-        name: plausible_log_change(cell(), cell(-months), months=months) / months
+        name: _BRISK_PACE * F.asinh(log_change(cell(), cell(-months)) / (months * _BRISK_PACE))
         for name, months in _PACE_MONTHS.items()
     }
     return {name: F.coalesce(pace, *paces.values(), F.lit(0.0)) for name, pace in paces.items()}
 
 
 def fit_growth_model(known: Panel) -> LinearModel:
-    """Learn a year's log growth from the pace before it, over the whole history of all zips."""
-    starts = range(len(known.months) - 1 - YEAR, 0, -_MONTHS_BETWEEN_EXAMPLES)
-    next_year = plausible_log_change(cell(YEAR), cell(), months=YEAR)
-    examples = known.at_slots(starts).withColumns({**pace_features(), "next_year": next_year})
+    """Learn a year's log growth from the pace before it, from every month of every zip."""
+    next_year = log_change(cell(YEAR), cell())
+    examples = known.by_month().withColumns({**pace_features(), "next_year": next_year})
     return fit_least_squares(examples.dropna(subset="next_year"), list(_PACE_MONTHS), "next_year")
 
 
@@ -65,21 +64,21 @@ def zip_growth_forecast(
     store, wide = Store(spark, output_dir), read_download(spark, input_dir)
     origin = settings.forecast_origin
     past = [month for month in shared_months(wide) if month <= origin]
-    model = fit_growth_model(staged_zips(wide, settings, past))
+    model = fit_growth_model(repair_slips(staged_zips(wide, settings, past), settings.slip_limit))
     model.save(store.table("forecast_model"))
 
-    around_origin = [shift_month(origin, offset) for offset in range(-YEAR, YEAR + 1)]
+    # The outcome is taken out of the panel first, so that no repair can look at it.
+    last_year = [shift_month(origin, offset) for offset in range(-YEAR, 1)]
+    rows = staged_zips(wide, settings, [*last_year, shift_month(origin, YEAR)]).rows.withColumns(
+        {"actual_value": F.element_at(CELLS, -1), CELLS: F.slice(CELLS, 1, len(last_year))}
+    )
+    growth = F.exp(clamp(model.score(), settings.forecast_limit))
     forecasts = store.table("zip_growth_forecast").replace(
-        staged_zips(wide, settings, around_origin)
+        repair_slips(Panel(rows, tuple(last_year)), settings.slip_limit)
         .at_slots([YEAR])
         .where(cell().isNotNull())
-        .withColumns(pace_features())
-        .select(
-            "zip_code",
-            cell().alias("last_value"),
-            (cell() * F.exp(clamp(model.score(), _MAX_LOG_GROWTH))).alias("forecast_value"),
-            cell(YEAR).alias("actual_value"),
-        )
+        .withColumns({**pace_features(), "last_value": cell()})
+        .select("zip_code", "last_value", (cell() * growth).alias("forecast_value"), "actual_value")
     )
     store.table("forecast_errors").replace(forecast_errors(forecasts))
     return forecasts

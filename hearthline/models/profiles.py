@@ -34,7 +34,8 @@ def growth_profiles(wide: DataFrame, settings: Settings) -> DataFrame:
 def similar_zips(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find for each zip the zips nationwide whose growth ran most alike."""
     profiles = growth_profiles(read_download(spark, input_dir), settings)
-    return nearest_neighbors(profiles, settings.similar_zips).select(
+    effort = settings.similar_cuttings, settings.similar_box_zips
+    return nearest_neighbors(profiles, settings.similar_zips, *effort).select(
         pad_code(F.col("id")).alias("zip_code"),
         "place",
         pad_code(F.col("neighbor")).alias("similar_zip"),

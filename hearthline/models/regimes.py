@@ -1,13 +1,16 @@
 """Dividing a metro's history into booms, falls and recoveries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.numeric import plausible_log_change, swing
+from hearthline.functions.numeric import swing
 from hearthline.operators.evaluation import if_else
+from hearthline.operators.panel import CELLS
 from hearthline.operators.series import run_extent, running_peak
+from hearthline.operators.slips import repair_slips
 from hearthline.plans.national import matched_index
 from hearthline.plans.staging import read_staged_zips
+from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
 
 _LEVEL = "index_100"
@@ -17,7 +20,8 @@ def regime_periods(index: DataFrame, settings: Settings) -> DataFrame:
     """Cut each metro's chained index at its peaks and troughs, and name the periods between.
 
     A fall is a `crash` if it gets as deep as `crash_depth`, else a `correction`. The rise after it
-    is a `recovery` until the peak before the fall is passed; any other rise is a `boom`. A period
+    is a `recovery` until the all-time peak is passed, and a `boom` from there. A period without a
+    turn that ends no higher than it began is a `correction`, or `flat` if it ends level. A period
     ends in the month of its turning point, and the periods cover every month once.
     """
     points = F.sort_array(F.collect_list(F.struct("month", _LEVEL, "monthly_ratio")))
@@ -35,8 +39,10 @@ def regime_periods(index: DataFrame, settings: Settings) -> DataFrame:
     def turn_level(offset: int) -> Column:
         return F.get(F.array_append("turns", F.col("extreme")), F.col("leg") + offset)[_LEVEL]
 
+    earlier_legs = Window.partitionBy("metro").orderBy("leg")
+    last_peak = F.max(_LEVEL).over(earlier_legs.rangeBetween(Window.unboundedPreceding, -1))
     legs = months.withColumn("leg", F.size(F.filter("turns", is_behind))).withColumns(
-        {"depth": swing(turn_level(0), turn_level(-1)), "last_peak": turn_level(-2)}
+        {"depth": swing(turn_level(0), turn_level(-1)), "last_peak": last_peak}
     )
     falling = F.col("leg") % 2 == 1
     regime = (
@@ -45,10 +51,14 @@ def regime_periods(index: DataFrame, settings: Settings) -> DataFrame:
         .when(running_peak(_LEVEL, ["metro", "leg"]) <= F.col("last_peak"), "recovery")
         .otherwise("boom")
     )
+    without_rise = F.when(F.col("change") < 0, "correction").otherwise("flat")
     return (
         legs.withColumn("regime", regime)
         .groupBy("metro", "leg", "regime")
         .agg(*run_extent(), (F.product("monthly_ratio") - 1).alias("change"))
+        .withColumn(
+            "regime", if_else(falling | (F.col("change") > 0), F.col("regime"), without_rise)
+        )
         .drop("leg")
     )
 
@@ -57,13 +67,10 @@ def market_regime_periods(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Divide each metro's history into boom, crash, recovery and correction periods."""
-
-    def ratio(value: Column, previous: Column) -> Column:
-        """A slip in the only zip of a small metro must not pass for a crash."""
-        return F.when(plausible_log_change(value, previous).isNotNull(), value / previous)
-
     staged = read_staged_zips(spark, input_dir, settings).with_known("metro")
-    return regime_periods(matched_index(staged, ["metro"], ratio), settings)
+    repaired = repair_slips(staged, settings.slip_limit).rows.select("metro", CELLS)
+    index = matched_index(staged.with_rows(materialize(repaired)), ["metro"])
+    return regime_periods(index, settings)
 
 
 def _turning_points(points: Column, threshold: float) -> Column:

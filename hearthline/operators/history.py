@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR, date_array
-from hearthline.operators.evaluation import with_evaluated
+from hearthline.functions.numeric import log_distance
+from hearthline.operators.evaluation import if_else, with_evaluated
 from hearthline.operators.panel import CELLS, Panel
 
 MONTHS = "observed_months"
@@ -71,6 +72,21 @@ def first_value() -> Column:
     return F.get(VALUES, 0)
 
 
+def settled_level() -> Column:
+    """For an observation: the last value before it that wasn't undone by the one that followed.
+
+    A value is undone if the next lies nearer the level settled so far than to it.
+    """
+
+    def settle(level: Column, step: Column) -> Column:
+        is_undone = log_distance(step["next"], level) < log_distance(step["next"], step["value"])
+        return if_else(is_undone, level, step["value"])
+
+    values, nexts = (F.slice(VALUES, start, F.col(_POSITION)) for start in (1, 2))
+    steps = F.arrays_zip(values.alias("value"), nexts.alias("next"))
+    return F.aggregate(steps, first_value(), settle)
+
+
 def trailing_mean(width: int) -> Column:
     """For an observation: the mean of it and up to `width - 1` observations before it."""
     terms = (f"coalesce(get({VALUES}, {_POSITION} - {back}), 0)" for back in reversed(range(width)))

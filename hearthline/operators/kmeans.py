@@ -18,7 +18,6 @@ from hearthline.scratch import materialize
 Centers = Mapping[int, Sequence[float]]
 
 _SETTLED_SHARE = 0.98
-_MAX_PASSES = 100
 # Means are rounded, so that the order in which tasks add them up doesn't show.
 _DIGITS = 12
 
@@ -26,7 +25,8 @@ _DIGITS = 12
 def kmeans(points: DataFrame, dimensions: int, clusters: int) -> tuple[DataFrame, Centers]:
     """Add `cluster_id`, from 1, and the `distance` of each `vector` to its cluster's mean.
 
-    Also returns the means. Passes end once nearly every point is nearest to its own cluster's.
+    Also returns the means. Passes end once nearly every point is nearest to its own cluster's,
+    which must happen, as each pass before that lowers the sum of squared distances.
     """
     points = materialize(points)
     total = F.expr(" + ".join(f"vector[{axis}]" for axis in range(dimensions)))
@@ -35,7 +35,7 @@ def kmeans(points: DataFrame, dimensions: int, clusters: int) -> tuple[DataFrame
     assigned = materialize(ranked.select(*points.columns, start.alias("cluster_id")))
     means, _, _ = _summarize(assigned, F.col("cluster_id"), dimensions)
 
-    for _ in range(_MAX_PASSES if means else 0):
+    while means:
         spare = _spare_center(assigned, means, clusters)
         nearest = _nearest({**means, **spare})
         next_means, settled, count = _summarize(assigned, nearest, dimensions)

@@ -1,92 +1,43 @@
-"""Exact nearest neighbors of short vectors, without comparing all pairs.
+"""Nearest neighbors of short vectors, at a cost per point that doesn't grow with their number.
 
-Space is cut into boxes that hold about equally many points. Searching a point's own box bounds how
-far its neighbors can be; it is then sent only to the other boxes within that distance.
+Space is cut at random into boxes of bounded size, several times over, and each box is searched
+exactly. A neighbor is missed only if every one of these cuttings separates it from its point.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.numeric import squared_distance
 from hearthline.operators.joins import Lookup
 from hearthline.operators.ranks import top_per_group
 from hearthline.scratch import materialize
-from hearthline.session import max_group_rows
 
-# These two bound the sample that the cuts are chosen from, and the cuts sent to every task.
-_MAX_DEPTH = 14
-_SAMPLE_PER_BOX = 64
-
-# Within a task, distances are computed between about so many points and queries at a time.
-_BLOCK_POINTS = 256
-_CHUNK_QUERIES = 2048
+# One pass halves a box up to so many times. Boxes that are still too large get another pass.
+_HALVINGS_PER_PASS = 10
+_SAMPLE_PER_BOX = 128
+# Boxes are aimed below the limit, so that chance seldom makes one need another pass.
+_FILL = 0.7
+_ROWS_AT_ONCE = 64
 
 _NOISE = 1e-13
-_POINT = "id long, vector array<double>"
-_PAIRS = "id long, neighbor long, distance double"
-
-
-class Boxes:
-    """Splits space in half `depth` times, at the medians of a sample along its principal axes."""
-
-    def __init__(self, sample: np.ndarray, depth: int):
-        centered = sample - sample.mean(axis=0)
-        self.rotation = np.linalg.eigh(centered.T @ centered)[1]
-        self.depth = depth
-        self.axis = np.zeros(1 << depth, dtype=int)
-        self.cut = np.zeros(1 << depth)
-        members = {1: sample @ self.rotation}
-        for node in range(1, 1 << depth):
-            points = members.pop(node)
-            if len(points):
-                low, middle, high = np.sort(points, axis=0)[np.arange(1, 4) * len(points) // 4]
-                self.axis[node] = np.argmax(high - low)
-                self.cut[node] = middle[self.axis[node]]
-            above = points[:, self.axis[node]] >= self.cut[node]
-            members[2 * node], members[2 * node + 1] = points[~above], points[above]
-
-    def home(self, vectors: np.ndarray) -> np.ndarray:
-        """The box that each vector lies in."""
-        rotated, node = vectors @ self.rotation, np.ones(len(vectors), dtype=int)
-        for _ in range(self.depth):
-            node = 2 * node + (rotated[np.arange(len(node)), self.axis[node]] >= self.cut[node])
-        return node
-
-    def within(self, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a vector's row and a box that comes within its radius."""
-        chunks = [
-            (rows, *self._descend(vectors[rows], radius[rows]))
-            for rows in _chunks(np.arange(len(vectors)))
-        ]
-        return tuple(np.concatenate([(rows[row], box) for rows, row, box in chunks], axis=1))
-
-    def _descend(self, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follow each cut's near side, and its far side too if the gaps crossed so far allow."""
-        rotated, reach = vectors @ self.rotation, (radius + _NOISE) ** 2
-        row, node = np.arange(len(vectors)), np.ones(len(vectors), dtype=int)
-        gaps = np.zeros_like(rotated)
-        for _ in range(self.depth):
-            axis = self.axis[node]
-            side = rotated[row, axis] - self.cut[node]
-            near, across = 2 * node + (side >= 0), gaps.copy()
-            across[np.arange(len(row)), axis] = side**2
-            crosses = across.sum(axis=1) <= reach[row]
-            row, node = np.r_[row, row[crosses]], np.r_[near, near[crosses] ^ 1]
-            gaps = np.r_[gaps, across[crosses]]
-        return row, node
-
-
-def nearest_neighbors(points: DataFrame, count: int) -> DataFrame:
-    """For each row with a unique long `id` and a `vector`: its `count` nearest other rows.
+_BOXED = "box long, id long, vector array<double>"
+_CUTS = "box long, shards long, normals array<double>, levels array<double>"
+_FOUND = "id long, neighbor array<long>, distance array<double>"
+
+
+def nearest_neighbors(
+    points: DataFrame, count: int, cuttings: int = 10, box_points: int = 5000
+) -> DataFrame:
+    """For each row with a unique long `id` and a `vector`: `count` other rows, nearly all nearest.
 
     Gives `id`, `neighbor`, the Euclidean `distance` and `place`; ties go to the smaller id.
-    Vectors that differ only by rounding noise count as tied.
+    Vectors that differ only by rounding noise count as tied. The result depends on nothing but
+    the points and these arguments.
     """
     rounded = F.transform("vector", lambda value: F.rint(value / _NOISE).cast("long"))
     points = materialize(points.select("id", "vector", rounded.alias("rounded")))
@@ -102,125 +53,104 @@ def nearest_neighbors(points: DataFrame, count: int) -> DataFrame:
         .select("id", "vector", F.inline("first"))
         .select("id", "neighbor", F.sqrt(squared_distance(F.col("vector"), F.col("other"))))
     )
-    pairs = _search_boxes(searched.select("id", "vector"), count).union(further_copies)
-    return top_per_group(pairs, ["id"], ["distance", "neighbor"], count)
-
-
-def _search_boxes(points: DataFrame, count: int) -> DataFrame:
-    spark, total = points.sparkSession, points.count()
-    if not total:
-        return spark.createDataFrame([], _PAIRS)
-    for_all_cores = min(spark.sparkContext.defaultParallelism, total / _BLOCK_POINTS)
-    depth = min(_depth(max(total / max_group_rows(spark), for_all_cores)), _MAX_DEPTH)
-    sample_size = _SAMPLE_PER_BOX << depth
-    sample = points.select("vector").sample(min(1.0, sample_size / total), seed=0)
-    boxes = Boxes(_vectors(sample.toArrow()), depth)
-
-    def add_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("box", pa.array(boxes.home(_vectors(batch))))
-
-    def search_home(box: pa.Table) -> pa.Table:
-        row, neighbor, distance = _nearest(box, box, _first_bound(_vectors(box), count), count)
-        offsets = pa.array(np.searchsorted(row, np.arange(len(box) + 1)), pa.int32())
-        box = box.append_column("neighbor", pa.ListArray.from_arrays(offsets, neighbor))
-        return box.append_column("distance", pa.ListArray.from_arrays(offsets, distance))
-
-    def list_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, box = boxes.within(_vectors(batch), batch["radius"].to_numpy())
-            away = box != batch["box"].to_numpy()[row]
-            visitors = batch.drop_columns("box").take(row[away])
-            yield visitors.append_column("box", pa.array(box[away]))
-
-    def search_away(guests: pa.Table, box: pa.Table) -> pa.Table:
-        row, neighbor, distance = _nearest(guests, box, guests["radius"].to_numpy(), count)
-        return pa.table({"id": guests["id"].take(row), "neighbor": neighbor, "distance": distance})
-
-    def by_box(rows: DataFrame) -> GroupedData:
-        # The rows are few for the work they cause, so Spark must not merge small partitions.
-        return rows.repartition(2 << depth, "box").groupBy("box")
-
-    placed = points.mapInArrow(add_home, f"{_POINT}, box long")
-    found = f"{_POINT}, box long, neighbor array<long>, distance array<double>"
-    at_home = materialize(by_box(placed).applyInArrow(search_home, found))
-
-    radius = F.coalesce(F.get("distance", count - 1), F.lit(math.inf))
-    visits = at_home.select("id", "vector", radius.alias("radius"), "box").mapInArrow(
-        list_visits, f"{_POINT}, radius double, box long"
+    pairs = _search(searched.select("id", "vector"), count, cuttings, box_points)
+    return top_per_group(pairs.union(further_copies), ["id"], ["distance", "neighbor"], count)
+
+
+def cut_into_boxes(boxed: DataFrame, box_points: int) -> DataFrame:
+    """Split each `box` of `id` and `vector` rows until none has more than `box_points`."""
+    while True:
+        oversized = materialize(boxed.groupBy("box").count().where(F.col("count") > box_points))
+        if oversized.isEmpty():
+            return boxed
+        pieces = F.ceil(F.col("count") / (_FILL * box_points)).alias("pieces")
+        sizes = Lookup(oversized.select("box", "count", pieces))
+        finished = sizes.join(boxed, ["box"], "left_anti")
+        boxed = finished.unionByName(materialize(_split(sizes.join(boxed, ["box"]))))
+
+
+def _search(points: DataFrame, count: int, cuttings: int, box_points: int) -> DataFrame:
+    total = points.count()
+    # Points that fit in one box are never cut, so further cuttings would only repeat the search.
+    wholes = F.sequence(F.lit(1), F.lit(cuttings if total > box_points else 1))
+    boxed = cut_into_boxes(
+        points.withColumn("box", F.explode(wholes.cast("array<long>"))), box_points
+    )
+    # The rows are few for the work they cause, so Spark must not merge small partitions.
+    by_box = boxed.repartition(1 + total // box_points * 4, "box").groupBy("box")
+    found = by_box.applyInArrow(lambda box: _nearest_in_box(box, count), _FOUND)
+    candidates = F.flatten(F.collect_list(F.arrays_zip("distance", "neighbor")))
+    best = F.slice(F.sort_array(F.array_distinct(candidates)), 1, count).alias("best")
+    return found.groupBy("id").agg(best).select("id", F.inline("best")).select(found.columns)
+
+
+def _split(rows: DataFrame) -> DataFrame:
+    """Choose each box's cuts from a sample of it, then apply them to all its rows, in shards."""
+    sample_size = _SAMPLE_PER_BOX * F.least("pieces", F.lit(1 << _HALVINGS_PER_PASS))
+    sample = rows.where(F.pmod(F.xxhash64("box", "id"), "count") < sample_size)
+    cuts = materialize(sample.groupBy("box").applyInArrow(_choose_cuts, _CUTS))
+    copies = cuts.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    shards = rows.select("box", F.pmod(F.xxhash64("id"), "pieces").alias("shard"), "id", "vector")
+    together = shards.groupBy("box", "shard").cogroup(copies.groupBy("box", "shard"))
+    return together.applyInArrow(_apply_cuts, _BOXED)
+
+
+def _choose_cuts(sample: pa.Table) -> pa.Table:
+    """Halve the sample repeatedly, along the axis of a random frame on which it spreads widest."""
+    box, pieces = sample["box"][0].as_py(), sample["pieces"][0].as_py()
+    vectors = _vectors(sample.sort_by("id"))
+    random = np.random.default_rng(abs(box))
+    frame = np.linalg.qr(random.normal(size=(vectors.shape[1],) * 2))[0]
+    nodes = 1 << min(math.ceil(math.log2(pieces)), _HALVINGS_PER_PASS)
+    axes, levels, members = np.zeros(nodes, int), np.zeros(nodes), {1: vectors @ frame.T}
+    for node in range(1, nodes):
+        points = members.pop(node)
+        if len(points):
+            low, middle, high = np.sort(points, axis=0)[np.arange(1, 4) * len(points) // 4]
+            axes[node] = np.argmax(high - low)
+            levels[node] = middle[axes[node]]
+        above = points[:, axes[node]] >= levels[node]
+        members[2 * node], members[2 * node + 1] = points[~above], points[above]
+    cuts = {"box": box, "shards": pieces, "normals": frame[axes].ravel(), "levels": levels}
+    return pa.Table.from_pylist([cuts])
+
+
+def _apply_cuts(rows: pa.Table, cuts: pa.Table) -> pa.Table:
+    if not len(rows):
+        return rows.drop_columns("shard")
+    vectors, (levels,) = _vectors(rows), cuts["levels"].to_numpy()
+    normals = cuts["normals"].to_numpy()[0].reshape(len(levels), -1)
+    node = np.ones(len(rows), int)
+    while node[0] < len(levels):
+        node = 2 * node + ((vectors * normals[node]).sum(axis=1) >= levels[node])
+    new_boxes = np.random.default_rng(abs(rows["box"][0].as_py())).integers(2**63, size=len(levels))
+    return pa.table(
+        {"box": new_boxes[node - len(levels)], "id": rows["id"], "vector": rows["vector"]}
     )
-    residents = at_home.select("id", "vector", "box")
-    found_away = by_box(visits).cogroup(by_box(residents)).applyInArrow(search_away, _PAIRS)
-    return at_home.select("id", F.inline(F.arrays_zip("neighbor", "distance"))).union(found_away)
-
-
-def _first_bound(vectors: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, a distance within which `count` others lie; infinite if there are fewer."""
-    bound = np.empty(len(vectors))
-    for rows in _rows_by_block(_blocks(vectors).home(vectors)).values():
-        squared, error = _squared_distances(vectors[rows], vectors[rows])
-        bound[rows] = np.sqrt(_smallest(squared, count + 1) + error)
-    return bound
-
-
-def _nearest(
-    queries: pa.Table, box: pa.Table, radius: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's nearest `count` other points within its radius: its row, their id, distance."""
-    if not len(queries) or not len(box):
-        return np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
-    asked, held = _vectors(queries), _vectors(box)
-    blocks = _blocks(held)
-    visit_row, visit_block = blocks.within(asked, radius)
-    visits, pairs = _rows_by_block(visit_block), []
-    for block, members in _rows_by_block(blocks.home(held)).items():
-        for rows in _chunks(visit_row[visits.get(block, [])]):
-            squared, error = _squared_distances(asked[rows], held[members])
-            limit = np.minimum(radius[rows] ** 2, _smallest(squared, count + 1)) + 2 * error
-            close_row, close_member = np.nonzero(squared <= limit[:, None])
-            pairs.append((rows[close_row], members[close_member]))
-
-    row, member = np.concatenate(pairs, axis=1)
-    neighbor = box["id"].to_numpy()[member]
-    distance = np.linalg.norm(asked[row] - held[member], axis=1)
-    order = np.lexsort((neighbor, distance, row))
-    order = order[neighbor[order] != queries["id"].to_numpy()[row[order]]]
-    best = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < count]
-    return row[best], neighbor[best], distance[best]
-
-
-def _chunks(rows: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(rows, len(rows) // _CHUNK_QUERIES + 1)
-
-
-def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-
-
-def _depth(boxes: float) -> int:
-    return math.ceil(math.log2(max(boxes, 1)))
-
-
-def _blocks(vectors: np.ndarray) -> Boxes:
-    return Boxes(vectors, _depth(len(vectors) / _BLOCK_POINTS))
-
-
-def _rows_by_block(block: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(block, kind="stable")
-    blocks, starts = np.unique(block[order], return_index=True)
-    return dict(zip(blocks, np.split(order, starts[1:])))
-
-
-def _squared_distances(queries: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row per query, from one matrix product, and how far rounding may have put each row off."""
-    left, right = queries - block[0], block - block[0]
-    left_squares, right_squares = (left**2).sum(axis=1), (right**2).sum(axis=1)
-    squared = left_squares[:, None] + right_squares - 2 * left @ right.T
-    return squared, 1e-14 * (left_squares + right_squares.max())
 
 
-def _smallest(squared: np.ndarray, place: int) -> np.ndarray | float:
-    """The entry of each row that is `place`-th from the smallest."""
-    if squared.shape[1] < place:
-        return math.inf
-    return np.partition(squared, place - 1, axis=1)[:, place - 1]
+def _nearest_in_box(box: pa.Table, count: int) -> pa.Table:
+    """Each point's `count` nearest others. A matrix product shortlists, exact distances decide."""
+    ids, vectors = box["id"].to_numpy(), _vectors(box)
+    centered = vectors - np.median(vectors, axis=0)
+    squares = (centered**2).sum(axis=1)
+    left, right = np.c_[centered, np.ones(len(box))], np.c_[-2 * centered, squares].T
+    lanes = np.unique(np.linspace(0, len(box) - 1, 8 * (count + 1)).astype(int))
+    found = []
+    for start in range(0, len(box), _ROWS_AT_ONCE):
+        scores = left[start : start + _ROWS_AT_ONCE] @ right
+        bounds = np.sort(np.minimum.reduceat(scores, lanes, axis=1))[:, : count + 1][:, -1:]
+        row, other = np.divmod(np.flatnonzero(scores <= bounds + 1e-13 * squares.max()), len(box))
+        is_other = start + row != other
+        row, other = start + row[is_other], other[is_other]
+        distance = np.linalg.norm(vectors[row] - vectors[other], axis=1)
+        order = np.lexsort((ids[other], distance, row))
+        best = order[np.arange(len(row)) - np.searchsorted(row, row) < count]
+        found.append((ids[other[best]], distance[best]))
+    offsets = np.arange(len(box) + 1) * min(count, len(box) - 1)
+    lists = (pa.ListArray.from_arrays(offsets, np.concatenate(parts)) for parts in zip(*found))
+    return pa.table([box["id"], *lists], ["id", "neighbor", "distance"])
+
+
+def _vectors(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)

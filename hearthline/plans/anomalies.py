@@ -1,10 +1,18 @@
 """Faults that pass the quality floor: slips, frozen or copied series, and misspelled places."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.numeric import swing
-from hearthline.operators.history import earlier_month, earlier_value, histories, observations
+from hearthline.functions.numeric import log_distance, swing
+from hearthline.operators.history import (
+    earlier_month,
+    earlier_value,
+    histories,
+    observations,
+    settled_level,
+)
 from hearthline.operators.joins import Lookup, shuffled
 from hearthline.operators.panel import CELLS, cell
 from hearthline.operators.series import run_extent, run_number
@@ -18,24 +26,21 @@ from hearthline.sources.inputs import read_download
 def swing_causes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sort every swing nationwide by its likely cause, to tell typing errors from re-valuations.
 
-    It is a `slip` if the zip's next value lies nearer the old level, a `jump` if nearer the new
-    one, and `unconfirmed` while there is none. A swing that undoes another is a `rebound`.
+    Each value is compared with the zip's last settled level. A swing that brings it back near that
+    level is a `rebound`. Any other is a `slip` if the next value lies nearer the level, a `jump`
+    if it lies nearer the new value, and `unconfirmed` while there is none.
     """
-
-    def is_swing(later: int, earlier: int) -> Column:
-        return swing(earlier_value(later), earlier_value(earlier)) > settings.swing_limit
-
-    def next_value_from(steps: int) -> Column:
-        return F.abs(F.log(earlier_value(-1) / earlier_value(steps)))
-
+    value, previous, following, level = *map(earlier_value, (0, 1, -1)), F.col("level")
+    near = F.least(log_distance(value, previous), F.lit(math.log1p(settings.swing_limit)))
     cause = (
-        F.when(is_swing(1, 2) & ~is_swing(0, 2), "rebound")
-        .when(earlier_value(-1).isNull(), "unconfirmed")
-        .when(next_value_from(1) < next_value_from(0), "slip")
+        F.when(log_distance(value, level) < near, "rebound")
+        .when(following.isNull(), "unconfirmed")
+        .when(log_distance(following, level) < log_distance(following, value), "slip")
         .otherwise("jump")
     )
     values = observations(histories(read_staged_zips(spark, input_dir, settings)), "home_value")
-    return values.where(is_swing(0, 1)).select(
+    swings = values.where(swing(value, previous) > settings.swing_limit)
+    return swings.withColumn("level", settled_level()).select(
         "zip_code",
         "state",
         "month",
@@ -58,7 +63,7 @@ def frozen_value_runs(
         .select("zip_code", "month", cell().alias("home_value"))
     )
     return (
-        repeated.withColumn("run", run_number(["zip_code"]))
+        repeated.withColumn("run", run_number(["zip_code", "home_value"]))
         .groupBy("zip_code", "run", "home_value")
         .agg(*run_extent())
         .where(F.col("months") >= settings.frozen_months)

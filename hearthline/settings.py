@@ -25,6 +25,8 @@ class Settings:
     median_tolerance: float = 0.01
     spot_months: tuple[date, ...] = (date(2010, 6, 30), date(2020, 6, 30), date(2026, 6, 30))
     frozen_months: int = 4
+    # The models repair a value that leaves its level by more than this if the next one returns.
+    slip_limit: float = 0.1
     clip_deviations: float = 4.0
 
     # Comparisons.
@@ -50,8 +52,13 @@ class Settings:
     profile_years: int = 10
     profile_rate_limit: float = 0.6
     similar_zips: int = 5
+    # Zips are compared within boxes of this size, cut this many ways. More is more exact.
+    similar_box_zips: int = 5000
+    similar_cuttings: int = 10
     market_types: int = 6
     forecast_origin: date = date(2025, 7, 31)
+    # The largest log change that is forecast, in case the model had next to nothing to learn from.
+    forecast_limit: float = 0.5
     risk_origin: date = date(2025, 6, 30)
     regime_turn: float = 0.02
     crash_depth: float = 0.10

@@ -12,8 +12,9 @@ import pytest
 from hearthline.models import backfill, decline_risk, forecast, profiles, regimes, state_trends
 from hearthline.models.linear import LinearModel
 from hearthline.operators.kmeans import kmeans
-from hearthline.operators.neighbors import nearest_neighbors
+from hearthline.operators.neighbors import cut_into_boxes, nearest_neighbors
 from hearthline.plans.long_tables import MARKET_MEASURES
+from hearthline.plans.staging import staged_zips
 from hearthline.settings import DEFAULTS
 from hearthline.sources.store import Store
 from tests.support import (
@@ -69,18 +70,33 @@ def test_similar_zips_are_the_true_nearest(spark, request, tables):
     )
 
 
-@pytest.mark.parametrize("box_rows", [10, 50_000])
-def test_neighbors_across_boxes_with_many_copies_and_an_outlier(spark, box_rows):
+def test_neighbors_with_many_copies_and_an_outlier(spark):
     vectors = np.random.default_rng(4).normal(size=(4500, 4))
     vectors[:1500], vectors[1500:2000, 0], vectors[-1] = vectors[0], 0.0, 50.0
-    with as_if_large(spark, box_rows):
-        found = nearest_neighbors(frame(spark, enumerate(vectors.tolist()), POINTS), 5).toPandas()
+    found = nearest_neighbors(frame(spark, enumerate(vectors.tolist()), POINTS), 5).toPandas()
     found = found.sort_values(["id", "place"])
     np.testing.assert_allclose(found.distance, smallest_distances(vectors, 5).ravel(), atol=1e-12)
     assert found.neighbor[found.id == 2].tolist() == [0, 1, 3, 4, 5]
     assert found.neighbor[found.id == 900].tolist() == [0, 1, 2, 3, 4]
 
 
+def test_neighbors_across_many_boxes_are_nearly_all_the_true_ones(spark):
+    vectors = np.random.default_rng(5).normal(size=(6000, 10))
+    points = frame(spark, enumerate(vectors.tolist()), POINTS)
+    found = nearest_neighbors(points, 5, box_points=300).toPandas().sort_values(["id", "place"])
+    assert not found.duplicated(["id", "neighbor"]).any()
+    fifth_nearest = smallest_distances(vectors, 5)[:, -1:]
+    assert (found.distance.to_numpy().reshape(6000, 5) <= fifth_nearest + 1e-12).mean() > 0.95
+
+
+def test_boxes_are_cut_again_until_none_is_too_large(spark, monkeypatch):
+    monkeypatch.setattr("hearthline.operators.neighbors._HALVINGS_PER_PASS", 2)
+    vectors = np.random.default_rng(7).lognormal(size=(3000, 3))
+    points = frame(spark, enumerate(vectors.tolist()), POINTS).selectExpr("1L AS box", "*")
+    sizes = cut_into_boxes(points, 100).groupBy("box").count().toPandas()["count"]
+    assert sizes.sum() == 3000 and sizes.between(10, 100).all()
+
+
 def test_neighbors_inside_clouds_of_nearly_equal_points(spark):
     rng = np.random.default_rng(9)
     spreads = np.repeat([1e-16, 1e-10, 0.1], 1500)[:, None]
@@ -177,6 +193,19 @@ def test_forecast_beats_no_change_and_never_sees_the_future(spark, sample_dir, i
     assert rows_of(blind, *columns) == rows_of(forecasts, *columns)
 
 
+def test_every_month_of_the_history_shapes_the_forecast_model(spark):
+    values = 2e5 * np.exp(np.random.default_rng(3).normal(0.004, 0.01, (5, 40)).cumsum(axis=1))
+
+    def weights(blanked: int) -> tuple:
+        rows = np.where(np.arange(40) == blanked, np.nan, values)
+        wide = spark.createDataFrame(
+            zip_table([zip_row(*numbered) for numbered in enumerate(rows)])
+        )
+        return tuple(forecast.fit_growth_model(staged_zips(wide, DEFAULTS)).weights.values())
+
+    assert len({weights(blanked) for blanked in (-1, 18, 19, 20)}) == 4
+
+
 def test_odd_cells_never_spoil_a_forecast(spark, awkward_dir):
     rows = forecast.zip_growth_forecast(spark, awkward_dir).toPandas().set_index("zip_code")
     staged = staged_matrix(awkward_dir).dropna(subset="m2025_07_31")
@@ -268,12 +297,12 @@ def test_regimes_of_a_known_cycle(spark, inputs):
     levels = [100, 105, 110, 103, 96, 97, 95, 100, 106, 112, 118, 116, 114, 115]
     rows = [
         zip_row(1, [1e3 * level for level in levels]),
-        zip_row(2, [2e5, 1.9e5, 1.9e6, 1.8e5, 1.85e5], metro="Falls first, KV"),
+        zip_row(2, [2e5, 1.9e5, 1.9e6, 1.81e5, 1.85e5], metro="Falls first, KV"),
     ]
     periods = regimes.market_regime_periods(spark, inputs(zip_values=zip_table(rows)))
     assert rows_of(periods, "metro", "start_month", "end_month", "regime") == [
-        ("Falls first, KV", month(0), month(1), "correction"),
-        ("Falls first, KV", month(2), month(4), "recovery"),
+        ("Falls first, KV", month(0), month(3), "correction"),
+        ("Falls first, KV", month(4), month(4), "recovery"),
         (rows[0]["metro"], month(0), month(2), "boom"),
         (rows[0]["metro"], month(3), month(6), "crash"),
         (rows[0]["metro"], month(7), month(8), "recovery"),
@@ -282,12 +311,44 @@ def test_regimes_of_a_known_cycle(spark, inputs):
     ]
 
 
+def test_regimes_need_a_rise_for_a_boom_and_the_all_time_peak_to_end_a_recovery(spark, inputs):
+    metros = {
+        "Drifts": [100 - 0.15 * step for step in range(12)],
+        "Level": [100] * 3,
+        "Never back": [100, 92, 85, 78, 72, 75, 72, 76, 78, 80],
+    }
+    rows = [
+        zip_row(code, [1e3 * level for level in metros[name]], metro=name)
+        for code, name in enumerate(metros)
+    ]
+    periods = regimes.market_regime_periods(spark, inputs(zip_values=zip_table(rows)))
+    assert rows_of(periods, "metro", "start_month", "regime") == [
+        ("Drifts", month(0), "correction"),
+        ("Level", month(0), "flat"),
+        ("Never back", month(0), "crash"),
+        ("Never back", month(5), "recovery"),
+        ("Never back", month(6), "correction"),
+        ("Never back", month(7), "recovery"),
+    ]
+
+
+def test_a_fall_of_the_whole_metro_in_one_month_is_a_crash_and_is_backfilled(spark, inputs):
+    rows = [zip_row(code, [2e5, 2e5, 1.7e5, 1.7e5]) for code in range(1, 21)]
+    rows += [zip_row(0, [None, None, None, 8.5e4]), zip_row(21, [2e5, 2e6, 1.7e6, 1.7e6])]
+    folder = inputs(zip_values=zip_table(rows))
+    periods = regimes.market_regime_periods(spark, folder)
+    assert rows_of(periods, "regime", "change") == [("crash", pytest.approx(-0.15))]
+    filled = rows_of(backfill.backfill_missing_history(spark, folder))
+    assert [row[2] for row in filled[:4]] == pytest.approx([1e5, 1e5, 8.5e4, 8.5e4])
+
+
 def test_regimes_follow_each_other_and_move_the_way_they_are_named(spark, sample_dir):
     periods = regimes.market_regime_periods(spark, sample_dir).toPandas()
     periods = periods.sort_values(["metro", "start_month"])
     follows = periods.metro == periods.metro.shift()
     assert (periods.start_month[follows] > periods.end_month.shift()[follows]).all()
-    assert set(periods.regime) == {"boom", "crash", "recovery", "correction"}
+    assert set(periods.regime[periods.change != 0]) == {"boom", "crash", "recovery", "correction"}
+    assert (periods.change[periods.regime.isin(["boom", "recovery"])] > 0).all()
     assert (periods.change[periods.regime.isin(["crash", "correction"])] < 0).all()
 
 
