@@ -12,16 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.functions.status import FAIL
 from hearthline.jobs import JOBS
 from hearthline.plans.refresh import full_refresh
-from hearthline.plans.validation import REPORT, verdict
+from hearthline.plans.release import roll_dashboard_release
+from hearthline.plans.validation import REPORT, validate_extracts, verdict
 from hearthline.session import build_session
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.store import Store
 
+LIST_SUPERSEDED = "list_superseded"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its result. Returns 1 if a check failed, else 0."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.job in JOBS and not args.input:
+        parser.error("a job needs --input")
     try:
         settings = Settings(**dict(args.set))
     except ValueError as error:
@@ -29,9 +34,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hearthline").setLevel(logging.INFO)
     spark = build_session(args.master, dict(pair.split("=", 1) for pair in args.conf))
+    if args.job == LIST_SUPERSEDED:
+        for path in Store(spark, args.output).superseded():
+            print(path)
+        return 0
     result = run_job(spark, args.job, args.input, args.output, settings)
     result.show(truncate=False)
-    if JOBS[args.job] is full_refresh:
+    if JOBS[args.job] in (full_refresh, validate_extracts, roll_dashboard_release):
         result = Store(spark, args.output).table(REPORT).read()
         result.show(truncate=False)
     return int("status" in result.columns and verdict(result).first()["status"] == FAIL)
@@ -65,14 +74,15 @@ def parse_setting(assignment: str) -> tuple[str, object]:
 
 def _parser() -> argparse.ArgumentParser:
     summaries = (f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    upkeep = f"  {LIST_SUPERSEDED:<28}Print the output's folders that are no longer read."
     parser = argparse.ArgumentParser(
         prog="hearthline",
         description="Run a housing analytics job on Spark. Exits with 1 if a check fails.",
-        epilog="\n".join(["jobs:", *summaries]),
+        epilog="\n".join(["jobs:", *summaries, "", "upkeep:", upkeep]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
-    parser.add_argument("--input", required=True, help="the folder of input tables")
+    parser.add_argument("job", choices=[*JOBS, LIST_SUPERSEDED], metavar="JOB")
+    parser.add_argument("--input", help="the folder of input tables")
     parser.add_argument("--output", required=True, help="the folder to store results in")
     parser.add_argument("--master", help="a Spark master URL, if not given to spark-submit")
     parser.add_argument(

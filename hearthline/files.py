@@ -28,7 +28,8 @@ class Location:
         return self._system.getFileStatus(self._path).isDirectory()
 
     def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def modified(self) -> int:
         """When it was last changed, in milliseconds since 1970."""

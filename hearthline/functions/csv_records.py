@@ -26,6 +26,13 @@ def is_plain_decimal(field: Column) -> Column:
     return field.rlike(_PLAIN_DECIMAL)
 
 
+def plain_decimal(value: Column) -> Column:
+    """A finite double as text without an exponent, from which it can be read back exactly."""
+    text, all_digits = value.cast("string"), F.lit("0." + "#" * 340)
+    written_out = F.call_function("format_number", value, all_digits)
+    return F.when(text.contains("E"), written_out).otherwise(text)
+
+
 def iso_date(field: Column) -> Column:
     """The date in a field that is exactly a valid yyyy-MM-dd, else null."""
     return F.when(field.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), field.try_cast("date"))

@@ -5,9 +5,6 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark would store an empty partition value as null. URL encoding never emits parentheses.
-_EMPTY_FOLDER = "(empty)"
-
 
 def pad_code(code: Column, width: int = 5) -> Column:
     """Restore the leading zeros of a code that was read as a number. Longer codes stay whole."""
@@ -34,11 +31,9 @@ def metro_key(name: Column) -> Column:
     )
 
 
-def to_folder_name(text: Column) -> Column:
-    """Plain ASCII for `text` that is safe as a partition folder; see `from_folder_name`."""
-    return F.when(text == "", _EMPTY_FOLDER).otherwise(F.url_encode(text))
-
-
-def from_folder_name(name: Column) -> Column:
-    """The text that `to_folder_name` was given."""
-    return F.when(name == _EMPTY_FOLDER, "").otherwise(F.url_decode(name))
+def folder_name(text: Column) -> Column:
+    """A short ASCII name for a folder: `text` if it is one, else its plain start and a digest."""
+    readable = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", ""), F.lit(16))
+    digest = F.left(F.sha2(text, 256), F.lit(24))
+    is_plain = text.rlike(r"\A[A-Za-z0-9]\w{0,31}\z")
+    return F.when(is_plain, text).otherwise(F.concat_ws("-", readable, digest))

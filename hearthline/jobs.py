@@ -5,17 +5,21 @@ from hearthline.plans import (
     anomalies,
     archive,
     boom,
+    consolidation,
     coverage,
     dashboard,
     estimates,
     extracts,
     feed,
+    findings,
     long_tables,
     markets,
     marts,
     national,
     refresh,
+    release,
     revisions,
+    snapshot,
     staging,
     validation,
     zips,
@@ -44,6 +48,7 @@ _JOBS = (
     validation.reconcile_medians,
     validation.reconcile_row_counts,
     dashboard.publish_dashboard_data,
+    release.roll_dashboard_release,
     dashboard.snapshot_kpis,
     dashboard.map_extract,
     dashboard.zip_yoy_map,
@@ -55,12 +60,14 @@ _JOBS = (
     dashboard.indexed_trend,
     dashboard.county_selection,
     dashboard.core_vs_outer_growth,
+    findings.recheck_dashboard_findings,
     boom.boom_summary,
     boom.price_tier_growth,
     boom.boom_regression,
     archive.check_download_headers,
     archive.quarantine_bad_lines,
     archive.ingest_downloads,
+    consolidation.consolidate_downloads,
     archive.spot_month_scan,
     coverage.monthly_coverage,
     coverage.coverage_gaps,
@@ -77,6 +84,7 @@ _JOBS = (
     feed.incremental_zip_growth,
     feed.value_version_history,
     feed.medians_as_known,
+    snapshot.export_wide_snapshot,
     national.top_metro_rankings,
     national.all_metro_benchmark,
     national.geography_medians,

@@ -20,15 +20,17 @@ def by_group_size(
     small: GroupStep,
     large: GroupStep,
     limit: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Apply `small` to the groups that one task can hold and `large` to the rest, and unite them.
 
-    Groups are counted first, which reads only the key columns. A step is given its rows and the
-    names of their key columns, which it must keep. For `large` a number may stand in for the keys,
-    as it is far cheaper to hash in several passes than place names are.
+    Groups are counted first, which reads only the key columns, unless their `sizes` are given. A
+    step is given its rows and the names of their key columns, which it must keep. For `large` a
+    number may stand in for the keys, as it is far cheaper to hash than place names are.
     """
     limit = limit or max_group_rows(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE))
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE))
     smallest, largest = sizes.agg(F.min(GROUP_SIZE), F.max(GROUP_SIZE)).first()
     if largest is None or largest <= limit:
         return small(rows, keys)

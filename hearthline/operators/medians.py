@@ -46,12 +46,17 @@ def group_medians(
 
 
 def monthly_medians(
-    panel: Panel, area: Sequence[str], lower_only: bool = False, around: float = 0.0
+    panel: Panel,
+    area: Sequence[str],
+    lower_only: bool = False,
+    around: float = 0.0,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The exact median per area and month with values.
 
     Of two middle values it is their mean, or with `lower_only` the lower. If the values crowd
-    `around` a known number, as ratios do around 1, naming it saves work.
+    `around` a known number, as ratios do around 1, naming it saves work. So does giving the areas'
+    `sizes`, their numbers of regions.
     """
 
     def small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,30 +66,22 @@ def monthly_medians(
         values = panel.with_rows(rows).long(_VALUE)
         return large_group_medians(values, [*keys, "month"], _VALUE, lower_only, around)
 
-    return by_group_size(panel.rows, area, small, large)
+    return by_group_size(panel.rows, area, small, large, sizes=sizes)
 
 
 def approx_monthly_medians(panel: Panel, area: Sequence[str]) -> DataFrame:
-    """Per area and month, in one pass: the middle value, the lower of two.
+    """Per area and month, in one pass: an estimate of the middle value, the lower of two.
 
-    It is exact for small areas. For large ones it is off by less than 0.8%, usually far less, and
-    lies within the range of the values. It never depends on how the data is partitioned.
+    It is off by less than 0.8%, usually far less, and lies within the range of the values. It
+    depends on nothing but those values.
     """
-
-    def small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return _small_area_medians(panel.with_rows(rows), keys, lower_only=True)
-
-    def large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        values = panel.with_rows(rows).long(_VALUE)
-        buckets = _histogram(values, [*keys, "month"], _VALUE, _FINE_BUCKETS)
-        lower, _ = _middle_ranks(F.col("_total"))
-        along = F.try_divide(lower - F.col("_below") - 1, F.col("_count") - 1)
-        estimate = F.least(F.col("_low") + (F.col("_high") - F.col("_low")) * along, "_high")
-        return buckets.where(_holds(lower)).select(
-            *keys, "month", F.col("_total").alias(GROUP_SIZE), estimate.alias(MEDIAN)
-        )
-
-    return by_group_size(panel.rows, area, small, large)
+    buckets = _histogram(panel.long(_VALUE), [*area, "month"], _VALUE, _FINE_BUCKETS)
+    lower, _ = _middle_ranks(F.col("_total"))
+    along = F.try_divide(lower - F.col("_below") - 1, F.col("_count") - 1)
+    estimate = F.least(F.col("_low") + (F.col("_high") - F.col("_low")) * along, "_high")
+    return buckets.where(_holds(lower)).select(
+        *area, "month", F.col("_total").alias(GROUP_SIZE), estimate.alias(MEDIAN)
+    )
 
 
 def large_group_medians(

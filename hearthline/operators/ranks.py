@@ -87,16 +87,6 @@ def top_per_group(
     return first.withColumn("place", F.col("place").cast("long"))
 
 
-def largest_groups(rows: DataFrame, group: str, member: str, count: int) -> DataFrame:
-    """The `count` non-null groups with the most distinct members (`group_size`), ties by name."""
-    sizes = (
-        rows.where(F.col(group).isNotNull())
-        .groupBy(group)
-        .agg(F.count_distinct(member).alias(GROUP_SIZE))
-    )
-    return sizes.orderBy(F.desc(GROUP_SIZE), group).limit(count)
-
-
 def _with_range(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Add `_range`, the number of the group's cuts below `_order`, and whether it is `_on_cut`."""
     fractions = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count))})")

@@ -1,8 +1,8 @@
 """Loading an archive of raw CSV downloads, in which every file has a layout of its own.
 
 Each header is parsed once and joined to its file's lines, so lines are judged independently and
-a very long file is shared by many tasks. A line may be in the archive twice. Where few lines or
-fields are wanted, repeats are dropped from those, so that the whole text isn't shuffled.
+a very long file is shared by many tasks. A line may be in the archive twice. Repeats are dropped
+after parsing, so that the whole text isn't shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from hearthline.functions.csv_records import is_plain_decimal, iso_date, split_record
 from hearthline.functions.dates import date_array
 from hearthline.functions.numeric import finite
-from hearthline.functions.text import from_folder_name, pad_code, to_folder_name
-from hearthline.operators.evaluation import with_evaluated
+from hearthline.functions.text import folder_name, pad_code
+from hearthline.operators.evaluation import if_else, with_evaluated
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.joins import Lookup, shuffled
 from hearthline.operators.medians import MEDIAN, group_medians
@@ -29,6 +29,8 @@ QUARANTINE_TABLE = "quarantined_lines"
 REFUSED_TABLE = "refused_files"
 LOADED_TABLE = "loaded_files"
 
+_PLACES = ("state", "metro", "county")
+
 
 def parse_headers(lines: DataFrame) -> DataFrame:
     """One row per file with a readable header: its `status`, width and where its fields stand.
@@ -60,6 +62,7 @@ def parse_headers(lines: DataFrame) -> DataFrame:
         F.size(names).alias("width"),
         F.transform(names, iso_date).alias("field_months"),
         position("RegionName").alias("region_at"),
+        position("RegionType").alias("region_type_at"),
         state_at.alias("state_at"),
         position("Metro").alias("metro_at"),
         position("CountyName").alias("county_at"),
@@ -94,7 +97,7 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(_field("region_at").isNull(), "no_region")
         .when(F.array_max(F.zip_with("fields", "field_months", is_bad_number)), "number")
     )
-    return _data_lines(lines, headers).withColumn("reason", reason)
+    return with_evaluated(_data_lines(lines, headers), "reason", reason)
 
 
 def bad_lines(judged: DataFrame) -> DataFrame:
@@ -103,26 +106,43 @@ def bad_lines(judged: DataFrame) -> DataFrame:
     return rejected.select("file_name", "line_no", "reason", "line_text").distinct()
 
 
-def long_values(judged: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each data line: a good one's places and `values`, a bad one's text and `reason`."""
+
+    def value(month: Column, field: Column) -> Column:
+        amount = F.struct(month.alias("month"), field.try_cast("double").alias("amount"))
+        return if_else(month.isNotNull() & (field != ""), amount, F.lit(None))
+
+    is_good = F.col("reason").isNull()
+    values = F.array_compact(F.zip_with("field_months", "fields", value))
+    return judge_lines(lines, headers).select(
+        *lines.drop("line_text").columns,
+        *(_field(f"{name}_at").alias(name) for name in ("region", "region_type", *_PLACES)),
+        F.when(is_good, values).alias("values"),
+        "reason",
+        F.when(~is_good, F.col("line_text")).alias("line_text"),
+    )
+
+
+def without_repeats(lines: DataFrame) -> DataFrame:
+    """Each line once. Repeats are found by file and number, and only their rows are regrouped."""
+    key = ["file_name", "line_no"]
+    repeated = Lookup(materialize(lines.groupBy(key).count().where("count > 1").select(key)))
+    once = repeated.join(lines, key, "left_semi").distinct()
+    return repeated.join(lines, key, "left_anti").unionByName(once)
+
+
+def long_values(parsed: DataFrame) -> DataFrame:
     """One row per filled month field of every good line."""
-    region = _field("region_at")
-    regions = judged.where(F.col("reason").isNull()).select(
+    region = F.col("region")
+    return parsed.select(
         "file_name",
         "line_no",
         "series",
         "downloaded_on",
         F.when(F.col("series") == ZIP_SERIES, pad_code(region)).otherwise(region).alias("region"),
-        _field("state_at").alias("state"),
-        _field("metro_at").alias("metro"),
-        _field("county_at").alias("county"),
-        "fields",
-        "field_months",
-    )
-    return (
-        regions.select("*", F.posexplode_outer("field_months").alias("amount_at", "month"))
-        .where(F.col("month").isNotNull() & _field("amount_at").isNotNull())
-        .withColumn("amount", _field("amount_at").cast("double"))
-        .drop("fields", "field_months", "amount_at")
+        *_PLACES,
+        F.inline("values"),
     )
 
 
@@ -146,37 +166,43 @@ def ingest_downloads(
 ) -> DataFrame:
     """Load archived CSV files into a long table per series, and return all that is stored.
 
-    Refused files and bad lines go to tables of their own. New files are appended. If any was
-    loaded before, the tables are rewritten without its earlier rows.
+    Refused files and bad lines go to tables of their own. Each run is a numbered load with its own
+    folders. If a file was loaded before, only the load that holds it is rewritten, without it.
     """
     store = Store(spark, output_dir)
     lines = read_download_lines(spark, input_dir)
     headers = materialize(parse_headers(lines))
-    report = materialize(file_report(lines, headers))
-    values = long_values(judge_lines(lines.distinct(), headers))
-    rejected = bad_lines(judge_lines(lines, headers))
+    report, parsed = run_together(
+        spark,
+        lambda: materialize(file_report(lines, headers)),
+        lambda: without_repeats(materialize(parse_lines(lines, headers))),
+    )
 
+    files, ledger = report.select("file_name"), store.table(LOADED_TABLE)
+    this_load, earlier_loads = str(ledger.version() + 1), []
+    if ledger.exists():
+        reloaded = ledger.read().join(shuffled(files), "file_name")
+        earlier_loads = [load for (load,) in reloaded.select("load").distinct().collect()]
     # Files are recorded before their rows, so a load that was stopped is repeated as a reload.
-    files, loaded = report.select("file_name"), store.table(LOADED_TABLE)
-    is_reload = loaded.exists() and not files.join(shuffled(loaded.read()), "file_name").isEmpty()
-    loaded.append(files)
-
-    def load(name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        table = store.table(name)
-        if is_reload and table.exists():
-            others = Lookup(files).join(table.read(), ["file_name"], "left_anti")
-            return table.replace(rows.unionByName(others), partition_by)
-        table.append(rows, partition_by)
-        return table.read()
-
-    in_folders = values.withColumn("series", to_folder_name(F.col("series")))
+    ledger.append(files.withColumn("load", F.lit(this_load)))
+
+    def load(name: str, rows: DataFrame, **subfolders: Column) -> DataFrame:
+        table = store.parted_table(name, F.col("load"))
+        rows = rows.withColumn("load", F.lit(this_load))
+        if earlier_loads:
+            earlier = table.read_parts(earlier_loads, like=rows)
+            rows = rows.unionByName(Lookup(files).join(earlier, ["file_name"], "left_anti"))
+        table.replace_parts(earlier_loads, rows, **subfolders)
+        return table.read().drop("load")
+
+    by_series = {"series_folder": folder_name(F.col("series"))}
     stored, *_ = run_together(
         spark,
-        lambda: load(VALUES_TABLE, in_folders, partition_by="series"),
-        lambda: load(QUARANTINE_TABLE, rejected),
+        lambda: load(VALUES_TABLE, long_values(parsed), **by_series),
+        lambda: load(QUARANTINE_TABLE, bad_lines(parsed)),
         lambda: load(REFUSED_TABLE, report.where(F.col("status") != "ok")),
     )
-    return stored.withColumn("series", from_folder_name(F.col("series")))
+    return stored
 
 
 def spot_month_scan(

@@ -12,8 +12,7 @@ from hearthline.operators import history
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.joins import per_month
 from hearthline.operators.medians import MEDIAN, monthly_medians
-from hearthline.operators.panel import Panel, align_series, cell
-from hearthline.operators.ranks import largest_groups
+from hearthline.operators.panel import CELLS, Panel, align_series, cell
 from hearthline.operators.series import yearly_growth
 from hearthline.plans.long_tables import MARKET_MEASURES, market_panel
 from hearthline.plans.staging import read_staged_zips, staged_zips
@@ -75,10 +74,18 @@ def geography_cohorts() -> dict[str, Column]:
     }
 
 
-def peer_metros(staged: Panel, settings: Settings) -> DataFrame:
-    """The metros with the most staged `zips`. Their number is fixed, so they are broadcast."""
-    largest = largest_groups(staged.observed(), "metro", "zip_code", settings.peer_metros)
-    return F.broadcast(materialize(largest.withColumnRenamed(GROUP_SIZE, "zips")))
+def metro_census(staged: Panel) -> DataFrame:
+    """Per metro and its focus flags: its rows (`group_size`), and the `zips` that have a value."""
+    has_value = F.exists(CELLS, lambda value: value.isNotNull())
+    places = staged.rows.groupBy("metro", "is_focus_metro", "is_focus_state")
+    return places.agg(F.count("*").alias(GROUP_SIZE), F.count_if(has_value).alias("zips"))
+
+
+def peer_metros(census: DataFrame, settings: Settings) -> DataFrame:
+    """The metros with the most staged `zips`, ties by name. Being few, they are broadcast."""
+    metros = census.groupBy("metro").agg(F.sum("zips").alias("zips")).dropna().where("zips > 0")
+    largest = metros.orderBy(F.desc("zips"), "metro").limit(settings.peer_metros)
+    return F.broadcast(materialize(largest))
 
 
 def growth_league(peer_medians: DataFrame) -> DataFrame:
@@ -95,15 +102,25 @@ def benchmark_mart(staged: Panel, settings: Settings, peers: DataFrame | None =
     focus prefix are pooled in it. If several of them are peers, a month has one row for each.
     `peers` must be given if `staged` holds only some of the months.
     """
+    census = metro_census(staged)
     if peers is None:
-        peers = peer_metros(staged, settings)
-    is_peer = F.col("geography") == "peer"
-    areas = (
-        staged.with_rows(staged.rows.join(peers, "metro", "left"))
-        .in_cohorts("geography", {**geography_cohorts(), "peer": F.col("zips").isNotNull()})
-        .with_columns(metro=F.when(is_peer, F.col("metro")))
+        census = materialize(census)
+        peers = peer_metros(census, settings)
+    area, is_peer = ["geography", "metro"], F.col("geography") == "peer"
+
+    def in_areas(rows: DataFrame) -> Panel:
+        return (
+            staged.with_rows(rows.join(peers, "metro", "left"))
+            .in_cohorts("geography", {**geography_cohorts(), "peer": F.col("zips").isNotNull()})
+            .with_columns(metro=F.when(is_peer, F.col("metro")))
+        )
+
+    sizes = in_areas(census.drop("zips")).rows.groupBy(area).agg(
+        F.sum(GROUP_SIZE).alias(GROUP_SIZE)
+    )
+    medians = materialize(
+        monthly_medians(in_areas(staged.rows), area, lower_only=True, sizes=sizes)
     )
-    medians = materialize(monthly_medians(areas, ["geography", "metro"], lower_only=True))
     side_by_side = (
         medians.groupBy("month")
         .pivot("geography", list(geography_cohorts()))
@@ -158,7 +175,7 @@ def zip_growth(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store each zip's monthly value with its yearly growth, trailing mean and index."""
-    mart = growth_mart(read_staged_zips(spark, input_dir, settings))
+    mart = build_mart(ZIP_GROWTH, read_downloads(spark, input_dir, ZIP_VALUES), settings)
     return Store(spark, output_dir).table(ZIP_GROWTH).replace(mart)
 
 

@@ -1,8 +1,8 @@
 """The focus metro's measures, taken for every metro, state and county."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR
@@ -13,7 +13,7 @@ from hearthline.operators.medians import MEDIAN, monthly_medians
 from hearthline.operators.panel import Panel, cell
 from hearthline.operators.ranks import RANK, with_rank
 from hearthline.operators.series import peak_summary, so_far, yearly_growth
-from hearthline.plans.marts import growth_league, peer_metros
+from hearthline.plans.marts import growth_league, metro_census, peer_metros
 from hearthline.plans.staging import read_staged_zips
 from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
@@ -21,16 +21,14 @@ from hearthline.settings import DEFAULTS, Settings
 ALL = "ALL"
 
 
-def matched_index(
-    staged: Panel, area: Sequence[str], ratio: Callable[[Column, Column], Column] = F.try_divide
-) -> DataFrame:
+def matched_index(staged: Panel, area: Sequence[str]) -> DataFrame:
     """Per area and month with values: the median of its zips' monthly ratios, chained from 100.
 
-    A zip counts only where `ratio(value, previous)` isn't null, so zips that enter or leave don't
+    A zip counts only if it has the month before as well, so zips that enter or leave don't
     move the index as they do a plain median. A month in which none counts leaves it unchanged.
     """
-    medians = monthly_medians(staged.steps(ratio), area, around=1.0)
-    unmatched = staged.by_month().where(cell().isNotNull() & ratio(cell(), cell(-1)).isNull())
+    medians = monthly_medians(staged.steps(F.try_divide), area, around=1.0)
+    unmatched = staged.by_month().where(cell().isNotNull() & cell(-1).isNull())
     steps = (
         medians.unionByName(unmatched.select(*area, "month").distinct(), allowMissingColumns=True)
         .repartition(*area)
@@ -60,7 +58,7 @@ def top_metro_rankings(
 ) -> DataFrame:
     """Give the monthly league table of yearly growth among the largest metros."""
     staged = read_staged_zips(spark, input_dir, settings)
-    peers = peer_metros(staged, settings)
+    peers = peer_metros(metro_census(staged), settings)
     peer_zips = staged.with_rows(staged.rows.join(peers, "metro", "left_semi"))
     league = growth_league(monthly_medians(peer_zips, ["metro"])).join(peers, "metro")
     return league.select("metro", "month", "zips", MEDIAN, "yoy_growth", "yoy_rank")

@@ -2,17 +2,18 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.plans import extracts
 from hearthline.plans.counties import read_county_labels
-from hearthline.plans.long_tables import LONG_TABLES, store_long_table
-from hearthline.plans.staging import STAGING_VIEW, floor_losses, replace_staging_view
+from hearthline.plans.long_tables import LONG_TABLES, MARKET_MEASURES, store_long_table
+from hearthline.plans.staging import STAGING_VIEW, floor_loss_figures, replace_staging_view
 from hearthline.plans.validation import validate
+from hearthline.scratch import materialize
 from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.inputs import CURRENT_DOWNLOADS, ZIP_VALUES, is_csv, read_downloads
+from hearthline.sources.inputs import CURRENT_DOWNLOADS, ZIP_VALUES, locate, read_downloads
 from hearthline.sources.small_scans import spread_if_small
 from hearthline.sources.store import Store
 from hearthline.sources.wide import read_wide_csv, with_published_names
@@ -37,47 +38,59 @@ def full_refresh(
     raw = dict(zip(downloads, run_together(spark, *loads)))
 
     home_values = store.table(LONG_TABLES[ZIP_VALUES]).read()
-    store.table("floor_audit").replace(floor_losses(home_values, settings))
-    staged = replace_staging_view(home_values, settings)
-
     # The marts stage the raw tables by the same rule, as regrouping long rows would be a shuffle.
-    extracts.publish_marts(store, raw, settings)
+    long_and_staged, _ = run_together(
+        spark,
+        lambda: _audit_floor(store, home_values, settings),
+        lambda: extracts.publish_marts(store, raw, settings),
+    )
+    replace_staging_view(home_values, settings)
     validate(store, raw[ZIP_VALUES], labels, settings)
 
-    tables = [*LONG_TABLES.values(), *(one.mart for one in extracts.MART_EXTRACTS)]
+    tables = [*map(LONG_TABLES.get, MARKET_MEASURES), *(one.mart for one in extracts.MART_EXTRACTS)]
     files = [*(one.name for one in extracts.MART_EXTRACTS), extracts.OUTLIERS, extracts.ENRICHED]
     datasets = {
-        STAGING_VIEW: staged,
         **{name: store.table(name).read() for name in tables},
         **{name: store.extract(name).read() for name in files},
     }
-    return store.table("refresh_manifest").replace(manifest(datasets))
+    return store.table("refresh_manifest").replace(long_and_staged.union(manifest(datasets)))
 
 
 def manifest(datasets: dict[str, DataFrame]) -> DataFrame:
     """One row per monthly dataset: its name, row count, and first and last month."""
-    summaries = (
-        rows.agg(
-            F.lit(name).alias("dataset"),
-            F.count("*").alias("row_count"),
-            F.min("month").alias("first_month"),
-            F.max("month").alias("last_month"),
-        )
-        for name, rows in datasets.items()
-    )
+    summaries = (rows.agg(*_summary(name, F.col("month"))) for name, rows in datasets.items())
     return reduce(DataFrame.unionByName, summaries)
 
 
+def _summary(name: str, month: Column) -> list[Column]:
+    return [
+        F.lit(name).alias("dataset"),
+        F.count(month).alias("row_count"),
+        F.min(month).alias("first_month"),
+        F.max(month).alias("last_month"),
+    ]
+
+
+def _audit_floor(store: Store, long: DataFrame, settings: Settings) -> DataFrame:
+    """Store the floor audit, and from the same pass list the long table and the staging view."""
+    if_staged = F.when(F.col("home_value") > settings.value_floor, F.col("month"))
+    listed = _summary(LONG_TABLES[ZIP_VALUES], F.col("month")), _summary(STAGING_VIEW, if_staged)
+    both = F.array(*map(F.struct, listed)).alias("listed")
+    figures = materialize(long.agg(*floor_loss_figures(settings), both))
+    store.table("floor_audit").replace(figures.drop("listed"))
+    return figures.select(F.inline("listed"))
+
+
 def _load(store: Store, input_dir: str, download: str, wide: DataFrame) -> DataFrame:
     """Load one CSV download into its raw table, rebuild its long table, and return the raw one.
 
     A download that came as Parquet is first archived in the publisher's CSV layout, so that every
     run can be repeated from files of the same kind.
     """
-    if not is_csv(store.spark, input_dir, download):
+    if not locate(store.spark, input_dir, download).is_csv:
         archive = store.extract(f"download_{download}")
         archive.replace(with_published_names(spread_if_small(wide, "region_name")))
-        wide = read_wide_csv(store.spark, *archive.paths())
+        wide = read_wide_csv(store.spark, *archive.paths(), archive.read_options)
     raw = store.table(f"raw_{download}").replace(wide)
     store_long_table(store, raw, download)
     return raw

@@ -11,7 +11,7 @@ from hearthline.operators.panel import align_series, cell
 from hearthline.plans.long_tables import store_long_table, zip_panel
 from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.inputs import PRIOR_ZIP_VALUES, ZIP_VALUES, read_download
+from hearthline.sources.inputs import PRIOR_ZIP_VALUES, ZIP_VALUES, read_downloads
 from hearthline.sources.store import Store
 from hearthline.sources.wide import shared_months
 
@@ -110,7 +110,5 @@ def replace_on_redownload(
 
 
 def _old_and_new(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
-    return {
-        "old": read_download(spark, input_dir, PRIOR_ZIP_VALUES),
-        "new": read_download(spark, input_dir, ZIP_VALUES),
-    }
+    downloads = read_downloads(spark, input_dir, PRIOR_ZIP_VALUES, ZIP_VALUES)
+    return {"old": downloads[PRIOR_ZIP_VALUES], "new": downloads[ZIP_VALUES]}

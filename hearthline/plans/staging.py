@@ -62,14 +62,14 @@ def replace_staging_view(long: DataFrame, settings: Settings) -> DataFrame:
     return long.sparkSession.table(STAGING_VIEW)
 
 
-def floor_losses(long: DataFrame, settings: Settings) -> DataFrame:
-    """One row: how many of all long values the floor drops, and their share."""
+def floor_loss_figures(settings: Settings) -> list[Column]:
+    """Aggregates of long values: how many of all the floor drops, and their share."""
     dropped = F.count_if(F.col("home_value") <= settings.value_floor)
-    return long.agg(
+    return [
         F.count("*").alias("total_rows"),
         dropped.alias("dropped_rows"),
         F.try_divide(dropped, F.count("*")).alias("drop_share"),
-    )
+    ]
 
 
 def staged_values(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,4 +79,4 @@ def staged_values(spark: SparkSession, input_dir: str, settings: Settings = DEFA
 
 def floor_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the home values that the quality floor would drop."""
-    return floor_losses(to_long(read_download(spark, input_dir)), settings)
+    return to_long(read_download(spark, input_dir)).agg(*floor_loss_figures(settings))

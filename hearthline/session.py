@@ -13,6 +13,8 @@ T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.hearthline.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.hearthline.maxBroadcastBytes"
+MAX_BATCH_BYTES = "spark.hearthline.maxBatchBytes"
+ZIP_BUCKETS = "spark.hearthline.zipBuckets"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,6 +51,16 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The most input that a stream takes in one batch."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(64 << 30)))
+
+
+def zip_buckets(spark: SparkSession) -> int:
+    """How many parts a new streamed table of zips gets. More make a small batch cheaper."""
+    return int(spark.conf.get(ZIP_BUCKETS, "32"))
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block, and restore the caller's afterwards."""
@@ -58,7 +70,7 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

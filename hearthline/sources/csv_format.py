@@ -14,3 +14,8 @@ READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "
 # For files written with WRITE_OPTIONS. Line breaks inside quotes come back unchanged, and naming
 # a null marker that never occurs keeps a quoted empty text apart from an absent one.
 READ_BACK_OPTIONS = {**READ_OPTIONS, "multiLine": True, "nullValue": "\0"}
+
+
+def download_options(multiline: bool = False) -> dict:
+    """For files from elsewhere, in which an empty field is null whether or not it is quoted."""
+    return {**READ_OPTIONS, "multiLine": multiline}

@@ -1,13 +1,26 @@
-"""The input folder. Each table is `NAME.parquet`; downloads and the county list may be `NAME.csv`.
+"""The input folder. Each table is `NAME.parquet` or `NAME.csv`, one file or a folder of files.
 
-Either may be one file or a folder of files.
+Files needn't be renamed to fit. An `inputs.json` in the folder can say where any table is, and
+that its CSV has line breaks inside quotes, in which case a file can't be split between tasks:
+
+    {"zip_values": {"path": "Zip_values_month.csv", "multiline": true}}
 """
 
+import hashlib
+import json
+from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline.files import Location
+from hearthline.functions.text import pad_code
 from hearthline.sources import csv_format
-from hearthline.sources.wide import month_columns, read_wide_csv
+from hearthline.sources.wide import LayoutError, month_columns, read_wide_csv
+
+CATALOG_FILE = "inputs.json"
 
 ZIP_VALUES = "zip_values"
 PRIOR_ZIP_VALUES = "zip_values_prior"
@@ -24,37 +37,81 @@ FEED_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class InputTable:
+    """Where a table is, and how it is read."""
+
+    name: str
+    path: str
+    multiline: bool = False
+
+    @property
+    def is_csv(self) -> bool:
+        return self.path.rstrip("/").lower().endswith((".csv", ".csv.gz", ".csv.bz2"))
+
+    @property
+    def file_format(self) -> str:
+        return "csv" if self.is_csv else "parquet"
+
+    @property
+    def options(self) -> dict:
+        return csv_format.download_options(self.multiline) if self.is_csv else {}
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        return spark.read.load(self.path, self.file_format, schema, **self.options)
+
+
 def table_path(input_dir: str, name: str, file_format: str = "parquet") -> str:
     return f"{input_dir}/{name}.{file_format}"
 
 
-def is_csv(spark: SparkSession, input_dir: str, name: str) -> bool:
-    """Whether the table was delivered as CSV, which then goes before any Parquet copy."""
-    return Location(spark, table_path(input_dir, name, "csv")).exists()
+def locate(spark: SparkSession, input_dir: str, name: str) -> InputTable:
+    """Find a table: where `inputs.json` says, or else as CSV, or else as Parquet."""
+    catalog = Location(spark, f"{input_dir}/{CATALOG_FILE}")
+    entry = json.loads(catalog.read_text()).get(name, {}) if catalog.exists() else {}
+    path = f"{input_dir}/{entry['path']}" if "path" in entry else table_path(input_dir, name, "csv")
+    if "path" not in entry and not Location(spark, path).exists():
+        path = table_path(input_dir, name)
+    return InputTable(name, path, entry.get("multiline", False))
 
 
 def read_download(spark: SparkSession, input_dir: str, name: str = ZIP_VALUES) -> DataFrame:
     """A wide download: one row per region, one column per month. Other layouts are refused."""
-    if is_csv(spark, input_dir, name):
-        return read_wide_csv(spark, table_path(input_dir, name, "csv"))
-    download = spark.read.parquet(table_path(input_dir, name))
+    source = locate(spark, input_dir, name)
+    if source.is_csv:
+        return read_wide_csv(spark, source.path, source.options)
+    download = spark.read.parquet(source.path)
     month_columns(download.columns)
     return download
 
 
 def read_downloads(spark: SparkSession, input_dir: str, *names: str) -> dict[str, DataFrame]:
-    """Several downloads, by name."""
-    return {name: read_download(spark, input_dir, name) for name in names}
+    """Downloads that are to be joined or stored by region. One with a region twice is refused."""
+    downloads = {name: read_download(spark, input_dir, name) for name in names}
+
+    def regions(name: str) -> DataFrame:
+        region = F.col("region_name").cast("string")
+        region = pad_code(region) if name in (ZIP_VALUES, PRIOR_ZIP_VALUES) else region
+        return downloads[name].select(F.lit(name).alias("download"), region.alias("region"))
+
+    counts = reduce(DataFrame.union, map(regions, names)).groupBy("download", "region").count()
+    for name, region, count in counts.where("count > 1").orderBy("download", "region").take(1):
+        raise LayoutError(f"{name} has the region_name {region!r} in {count} rows")
+    return downloads
 
 
 def read_core_counties(spark: SparkSession, input_dir: str) -> DataFrame:
     """The hand-kept list of the focus metro's core counties and their display names."""
-    reader = spark.read.schema(CORE_COUNTIES_SCHEMA)
-    if is_csv(spark, input_dir, "core_counties"):
-        return reader.csv(table_path(input_dir, "core_counties", "csv"), **csv_format.READ_OPTIONS)
-    return reader.parquet(table_path(input_dir, "core_counties"))
+    return locate(spark, input_dir, "core_counties").read(spark, CORE_COUNTIES_SCHEMA)
 
 
 def read_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     """Zip values released after the current download, one row per delivery."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(input_dir, VALUE_FEED))
+    return locate(spark, input_dir, VALUE_FEED).read(spark, FEED_SCHEMA)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A digest that changes whenever one of the files behind `rows` does."""
+    files = (Location(rows.sparkSession, unquote(file)) for file in sorted(rows.inputFiles()))
+    described = json.dumps([(file.path, file.size(), file.modified()) for file in files])
+    return hashlib.sha256(described.encode()).hexdigest()

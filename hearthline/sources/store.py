@@ -1,8 +1,8 @@
-"""The output folder: named Parquet tables and CSV extracts that are replaced all at once.
+"""The output folder: named Parquet tables and CSV extracts that change all at once.
 
 Spark's overwrite mode empties a folder before it writes, so a job that stops halfway leaves
 neither the old data nor the new. Here every write goes to a new numbered folder and counts only
-once its marker exists:
+once it has a marker. The newest marker lists the folders that make up the dataset:
 
     zip_growth/000001-full/    superseded
     zip_growth/000002-full/    current
@@ -13,11 +13,12 @@ once its marker exists:
 import json
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,56 +28,61 @@ from hearthline.sources import csv_format
 
 log = logging.getLogger(__name__)
 
-_SCHEMA_FILE = "_SCHEMA"
+PUBLISHED_FOLDER = "current"
+
 _MARKER_FILE = "_COMMITTED"
 _MAX_APPENDS = 32
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The content of a marker: the folder it was written to, and the dataset from then on."""
+
+    write: str
+    folders: list[str]
+    schema: dict
+
+
 class Table:
-    """A Parquet dataset with one writer at a time."""
+    """A Parquet dataset with one writer at a time. `own` collects the folders that it writes."""
 
     file_format = "parquet"
     write_options: ClassVar[dict] = {}
     # Each appended folder has partitions of its own, which Spark would take for a conflict.
     read_options: ClassVar[dict] = {"ignoreInvalidPartitionPaths": True}
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, own: set[str] | None = None):
         self.folder = folder
-        self._own_writes: list[str] = []
+        self._own = set() if own is None else own
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._current())
+        return self._newest() is not None
 
     def paths(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
-        return [f"{self.folder.path}/{name}" for name in self._current()]
+        return list(map(self._path, self._current()))
 
     def version(self) -> int:
         """A number that rises with every write."""
-        return max(self._writes(), default=0)
+        return max(map(_number, self._writes()), default=0)
 
     def read(self) -> DataFrame:
         """The current rows, with the column types that they were written with."""
-        paths = self.paths()
-        if not paths:
+        commit = self._newest()
+        if commit is None:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        declared = Location(self.folder.spark, f"{paths[0]}/{_SCHEMA_FILE}").read_text()
-        return self._load(paths, StructType.fromJson(json.loads(declared)))
+        return self._load(commit.folders, StructType.fromJson(commit.schema))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows`, which may be derived from the current ones, the content; read it back.
 
         The content just superseded stays for readers still using it. Older folders are removed
-        if this object wrote them; those of earlier runs are left to the storage's retention rules.
+        if this run wrote them; those of earlier runs are left to the storage's retention rules.
         """
-        in_use = self._current()
-        expired = [name for name in self._own_writes if name not in in_use]
-        stored = self._write(rows, "full", partition_by)
-        for name in expired:
-            (self.folder / name).remove()
-            self._own_writes.remove(name)
-        return stored
+        write = self._write(rows, "full", partition_by)
+        self._commit(write, [write], rows.schema)
+        return self._load([write], rows.schema)
 
     def replace_with_records(self, records: Sequence[tuple], schema: str) -> DataFrame:
         """`replace` for a handful of records, such as the weights of a model."""
@@ -86,9 +92,11 @@ class Table:
         rows = spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
         return self.replace(rows.coalesce(1))
 
-    def append(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, all or none, and read just those back."""
-        return self._write(rows, "added", partition_by)
+        write = self._write(rows, "added")
+        self._commit(write, [*self._current(), write], rows.schema)
+        return self._load([write], rows.schema)
 
     def consolidate(self, condense: Callable[[DataFrame], DataFrame]) -> None:
         """Once appended folders have piled up, replace them by one with their condensed rows."""
@@ -100,58 +108,173 @@ class Table:
         if self.exists():
             self.replace(self.read().limit(0))
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: str | None) -> DataFrame:
-        name = f"{self.version() + 1:06d}-{kind}"
-        target = self.folder / name
-        rows.write.save(target.path, self.file_format, "error", partition_by, **self.write_options)
-        self._own_writes.append(name)
-        (target / _SCHEMA_FILE).create(rows.schema.json())
-        (target / _MARKER_FILE).create()
-        log.info("stored %s", target.path)
-        return self._load([target.path], rows.schema)
-
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders that no longer hold any current row, and can be deleted."""
+        return list(map(self._path, self._superseded()))
+
+    def expire(self) -> None:
+        """Delete the superseded folders that this run wrote."""
+        for write in self._own.intersection(self._superseded() if self._own else ()):
+            (self.folder / write).remove()
+            self._own.remove(write)
+
+    def _write(self, rows: DataFrame, kind: str, partition_by: str | list | None = None) -> str:
+        write = f"{self.version() + 1:06d}-{kind}"
+        target = f"{self.folder.path}/{write}"
+        rows.write.save(target, self.file_format, "error", partition_by, **self.write_options)
+        self.expire()
+        self._own.add(write)
+        return write
+
+    def _commit(self, write: str, folders: list[str], schema: StructType) -> None:
+        draft = self.folder / f"{write}/{_MARKER_FILE}.tmp"
+        draft.create(json.dumps(asdict(_Commit(write, folders, schema.jsonValue()))))
+        draft.rename(self.folder / f"{write}/{_MARKER_FILE}")
+        log.info("stored %s/%s", self.folder.path, write)
+
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        paths = list(map(self._path, folders))
         rows = self.folder.spark.read.load(paths, self.file_format, schema, **self.read_options)
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
-    def _writes(self) -> dict[int, str]:
-        matches = (re.fullmatch(r"([0-9]+)-(full|added)", name) for name in self.folder.names())
-        return {int(match[1]): match[0] for match in matches if match}
+    def _path(self, folder: str) -> str:
+        return f"{self.folder.path}/{folder}"
+
+    def _writes(self) -> list[str]:
+        return [name for name in self.folder.names() if re.fullmatch("[0-9]+-[a-z]+", name)]
+
+    def _newest(self) -> _Commit | None:
+        newest_first = map(self._path, sorted(self._writes(), key=_number, reverse=True))
+        return next(filter(None, map(self._commit_at, newest_first)), None)
+
+    def _commit_at(self, path: str) -> _Commit | None:
+        marker = Location(self.folder.spark, f"{path}/{_MARKER_FILE}")
+        return _Commit(**json.loads(marker.read_text())) if marker.exists() else None
 
     def _current(self) -> list[str]:
-        current = []
-        for _, name in sorted(self._writes().items(), reverse=True):
-            if (self.folder / f"{name}/{_MARKER_FILE}").exists():
-                current.insert(0, name)
-                if name.endswith("full"):
-                    break
-        return current
+        return commit.folders if (commit := self._newest()) else []
+
+    def _superseded(self) -> list[str]:
+        commit = self._newest()
+        if commit is None:
+            return []
+        in_use = {folder.partition("/")[0] for folder in commit.folders}
+        earlier = (write for write in self._writes() if _number(write) < _number(commit.write))
+        return [write for write in earlier if write not in in_use]
+
+
+class PartedTable(Table):
+    """A table in parts that are read and replaced on their own, whatever the size of the others.
+
+    `part` names a row's part with a few letters, digits or dashes.
+    """
+
+    read_options: ClassVar[dict] = {"recursiveFileLookup": True}
+
+    def __init__(self, folder: Location, part: Column, own: set[str] | None = None):
+        super().__init__(folder, own)
+        self.part = part.cast("string")
+
+    def parts(self) -> list[str]:
+        """The parts that have rows."""
+        return list(map(_part_of, self._current()))
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that these rows belong to."""
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
+
+    def read_parts(self, parts: Collection[str], like: DataFrame) -> DataFrame:
+        """The stored rows of these parts, if any, with the columns of `like`."""
+        wanted = set(parts)
+        return self._load([one for one in self._current() if _part_of(one) in wanted], like.schema)
+
+    def replace_parts(
+        self, parts: Collection[str], rows: DataFrame, **subfolders: Column
+    ) -> DataFrame:
+        """Make `rows` the content of these parts, all at once, and read just those back."""
+        layout = {"part": self.part, **subfolders}
+        write = self._write(rows.withColumns(layout), "parts", list(layout))
+        names = (self.folder / write).names()
+        written = [f"{write}/{name}" for name in names if name.startswith("part=")]
+        replaced = {*parts, *map(_part_of, written)}
+        kept = [folder for folder in self._current() if _part_of(folder) not in replaced]
+        self._commit(write, kept + written, rows.schema)
+        return self._load(written, rows.schema)
 
 
 class Extract(Table):
-    """A CSV dataset. Every file has a header, and files in name order keep the rows' order."""
+    """A CSV dataset. Every file has a header, and files in name order keep the rows' order.
+
+    The newest write is renamed to `current`, so that other tools find it at a path that never
+    changes. The one that it supersedes gets its numbered name back.
+    """
 
     file_format = "csv"
     # A file whose fields may hold line breaks is read by one task, so its length is limited.
     write_options = {**csv_format.WRITE_OPTIONS, "maxRecordsPerFile": 1_000_000}
     read_options = csv_format.READ_BACK_OPTIONS
 
+    def append(self, rows: DataFrame) -> DataFrame:
+        raise TypeError("an extract is one folder, so it can only be replaced")
+
+    def _commit(self, write: str, folders: list[str], schema: StructType) -> None:
+        super()._commit(write, folders, schema)
+        published = self.folder / PUBLISHED_FOLDER
+        if previous := self._commit_at(published.path):
+            published.rename(self.folder / previous.write)
+        (self.folder / write).rename(published)
+
+    def _path(self, folder: str) -> str:
+        return super()._path(folder if (self.folder / folder).exists() else PUBLISHED_FOLDER)
+
+    def _writes(self) -> list[str]:
+        published = self._commit_at(super()._path(PUBLISHED_FOLDER))
+        return super()._writes() + ([published.write] if published else [])
+
 
 class Store:
-    """The datasets under `output_dir`, or under a new scratch folder if none is given."""
+    """One run's view of the datasets under `output_dir`, or under a new scratch folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.folder = Location(spark, output_dir) if output_dir else scratch_folder(spark)
+        self._own: dict[str, set[str]] = {}
 
     def table(self, name: str) -> Table:
-        return Table(self.folder / f"tables/{name}")
+        return self._open(Table, f"tables/{name}")
+
+    def parted_table(self, name: str, part: Column) -> PartedTable:
+        return self._open(PartedTable, f"tables/{name}", part)
 
     def extract(self, name: str) -> Extract:
-        return Extract(self.folder / f"extracts/{name}")
+        return self._open(Extract, f"extracts/{name}")
 
     def create_views(self) -> None:
         """Make the current content of every stored table available to SQL under its name."""
         for name in (self.folder / "tables").names():
             if self.table(name).exists():
                 self.table(name).read().createOrReplaceTempView(name)
+
+    def superseded(self) -> list[str]:
+        """The folders of all tables and extracts that are no longer read."""
+        return [path for dataset in self._datasets() for path in dataset.superseded()]
+
+    def expire(self) -> None:
+        """Delete the superseded folders that were written through this object."""
+        for dataset in self._datasets():
+            dataset.expire()
+
+    def _datasets(self) -> list[Table]:
+        tables = map(self.table, (self.folder / "tables").names())
+        return [*tables, *map(self.extract, (self.folder / "extracts").names())]
+
+    def _open(self, kind: type, path: str, *arguments):
+        return kind(self.folder / path, *arguments, own=self._own.setdefault(path, set()))
+
+
+def _number(write: str) -> int:
+    return int(write.partition("-")[0])
+
+
+def _part_of(folder: str) -> str:
+    return folder.partition("/part=")[2]

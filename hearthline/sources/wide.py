@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.files import Location
 from hearthline.functions.dates import month_span
 from hearthline.functions.numeric import finite
 from hearthline.operators.panel import CELLS, Panel
@@ -52,15 +51,14 @@ def month_columns(names: list[str]) -> dict[date, str]:
     return dict(sorted(months.items()))
 
 
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_wide_csv(
+    spark: SparkSession, path: str, options: Mapping = csv_format.READ_OPTIONS
+) -> DataFrame:
     """Load a headed CSV download with the schema its header gives: IDs as text, months as doubles.
 
-    Inferring types would read the data twice and lose the leading zeros of zip codes. A single
-    file is split between tasks at line ends. A folder of files is read one file per task, and
-    there a quoted field may also hold line breaks.
+    Inferring types would read the data twice and lose the leading zeros of zip codes. By default
+    files are split between tasks at line ends, so no field may hold a line break.
     """
-    in_parts = Location(spark, path).is_folder()
-    options = csv_format.READ_BACK_OPTIONS if in_parts else csv_format.READ_OPTIONS
     header = spark.read.csv(path, **options).columns
     names = [ID_COLUMNS.get(name, name) for name in header]
     months = set(month_columns(names).values())

@@ -1,6 +1,5 @@
 """Reading an input table as a stream of arriving files."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,33 +8,40 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hearthline.files import Location
 from hearthline.plans.feed import as_updates
+from hearthline.scratch import scratch_scope
+from hearthline.session import max_batch_bytes
 from hearthline.settings import Settings
-from hearthline.sources.inputs import VALUE_FEED, read_feed, table_path
+from hearthline.sources.inputs import VALUE_FEED, InputTable, locate, read_feed
 from hearthline.sources.small_scans import tasks_for_bytes
 from hearthline.sources.store import Store
 
 
 def file_stream(
-    store: Store, path: str, table: DataFrame, name: str, order: str, batches: int
+    store: Store, source: InputTable, table: DataFrame, order: str, batches: int
 ) -> DataFrame:
-    """Stream the Parquet `table` at `path`, taking its present files in about `batches` batches.
+    """Stream the files of `table`, taking those present in at least about `batches` batches.
 
-    A folder is watched in place. A table that is one file can't grow, so it is replayed: split
-    once, by ranges of `order`, into files under the output folder.
+    No batch exceeds the session's limit in bytes by more than one file. A folder is watched in
+    place. A table that is one file can't grow, so it is replayed: split once, by ranges of `order`,
+    into files under the output folder.
     """
-    spark, source = store.spark, Location(store.spark, path)
-    if not source.is_folder():
-        replay = store.table(f"{name}_replay")
+    spark, location = store.spark, Location(store.spark, source.path)
+    if not location.is_folder():
+        replay = store.table(f"{source.name}_replay")
         if not replay.exists():
-            files = batches * tasks_for_bytes(spark, source.size() / batches)
+            files = batches * tasks_for_bytes(spark, location.size() / batches)
             replay.replace(table.repartitionByRange(files, order))
-        elif source.modified() > replay.folder.modified():
-            raise ValueError(f"{path} changed since it was streamed; deliver new rows to a folder")
-        table, (path,) = replay.read(), replay.paths()
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+        elif location.modified() > replay.folder.modified():
+            complaint = "changed since it was streamed; deliver new rows to a folder"
+            raise ValueError(f"{source.path} {complaint}")
+        source = InputTable(source.name, *replay.paths())
+    batch_bytes = min(Location(spark, source.path).size() // batches + 1, max_batch_bytes(spark))
     # By default Spark would skip a late file that is a week older than the newest it has seen.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(table.schema).options(**options).parquet(path)
+    options = {**source.options, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    as_headed = spark.read.csv(source.path, **source.options) if source.is_csv else table
+    schema = table.toDF(*as_headed.columns).schema
+    stream = spark.readStream.load(source.path, source.file_format, schema, **options)
+    return stream.toDF(*table.columns)
 
 
 def drain(writer: DataStreamWriter, store: Store, job: str) -> None:
@@ -52,14 +58,15 @@ def consume_feed(
 
     `handle` keeps a table named `job`; if the feed is empty it gets an empty batch to create it.
     Updates also get `published_on`, as Parquet scans skip files by a date but not by a zoneless
-    timestamp.
+    timestamp. A batch's scratch tables are freed when it ends.
     """
 
     def handle_feed(rows: DataFrame, _batch_id: int | None = None) -> None:
-        handle(as_updates(rows).withColumn("published_on", F.col("published_at").cast("date")))
+        with scratch_scope():
+            handle(as_updates(rows).withColumn("published_on", F.col("published_at").cast("date")))
 
-    path, feed = table_path(input_dir, VALUE_FEED), read_feed(store.spark, input_dir)
-    stream = file_stream(store, path, feed, VALUE_FEED, "received_at", settings.batches)
+    source, feed = locate(store.spark, input_dir, VALUE_FEED), read_feed(store.spark, input_dir)
+    stream = file_stream(store, source, feed, "received_at", settings.batches)
     drain(stream.writeStream.foreachBatch(handle_feed), store, job)
     if not store.table(job).exists():
         handle_feed(feed.limit(0))

@@ -12,7 +12,7 @@ from hearthline.plans.long_tables import to_long
 from hearthline.plans.staging import read_staged_zips, stage
 from hearthline.session import run_together
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.inputs import ZIP_VALUES, table_path
+from hearthline.sources.inputs import ZIP_VALUES, locate, read_download
 from hearthline.sources.store import Store, Table
 from hearthline.streaming.arrivals import consume_feed, drain, file_stream
 
@@ -38,12 +38,17 @@ def stream_staged_values(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Stage wide zip files as they land, appending their values to a long table."""
+    """Stage wide zip files as they land, appending their values to a long table.
+
+    Parquet files may differ in their months. CSV files must all have the same header.
+    """
     store = Store(spark, output_dir)
-    source = table_path(input_dir, ZIP_VALUES)
-    # Files that landed later may have more months than the first.
-    landed = spark.read.parquet(source, mergeSchema=True)
-    wide = file_stream(store, source, landed, ZIP_VALUES, "region_name", settings.batches)
+    source = locate(spark, input_dir, ZIP_VALUES)
+    if source.is_csv:
+        landed = read_download(spark, input_dir)
+    else:
+        landed = spark.read.parquet(source.path, mergeSchema=True)
+    wide = file_stream(store, source, landed, "region_name", settings.batches)
     staged = stage(to_long(wide), settings)
     target = (store.folder / "streams/staged_values").path
     drain(staged.writeStream.format("parquet").option("path", target), store, "staged_values")

@@ -1,64 +1,74 @@
 """Stored results that follow the feed, including its revisions and withdrawals.
 
 A revision can undo an earlier result, and may be any amount of time late, so these jobs can't use
-watermarked aggregates. Each logs its batch, recomputes the keys that the batch touches from the
-log, and replaces those keys in its table. Repeating a batch after a stop changes nothing.
+watermarked aggregates. Each keeps the updates that still count in a log, in the same parts as its
+table, and a batch reads and replaces only the parts that it touches. Repeating a batch after a
+stop changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import hour_start, seconds_apart
 from hearthline.functions.numeric import finite, swing
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.history import REVISED_MONTHS, earlier_month, earlier_value, observations
-from hearthline.operators.joins import Lookup, shuffled
+from hearthline.operators.joins import shuffled
 from hearthline.operators.medians import MEDIAN, group_medians
+from hearthline.operators.panel import CELLS
 from hearthline.operators.versions import latest_per_key
 from hearthline.plans.feed import revised_histories, staged_winners, winning_updates
 from hearthline.plans.staging import read_staged_zips
-from hearthline.scratch import materialize
+from hearthline.session import zip_buckets
 from hearthline.settings import DEFAULTS, Settings
-from hearthline.sources.store import Store
+from hearthline.sources.inputs import fingerprint
+from hearthline.sources.store import PartedTable, Store
 from hearthline.streaming.arrivals import consume_feed
 
 
 @dataclass(frozen=True)
 class FeedView:
-    """A table whose rows for one `key` depend only on the updates with that key.
+    """A table whose rows in one `part` depend only on the updates of that part.
 
     `condense` reduces updates to the rows that matter, and must give the same result when applied
-    to its own output or to a union of them. `compute` turns logged rows into the table's rows.
+    to its own output or to a union of them. `compute` turns the condensed rows of the named parts
+    into the table's rows.
     """
 
+    store: Store
     name: str
-    key: str
+    part: Column
     condense: Callable[[DataFrame], DataFrame]
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Callable[[DataFrame, Sequence[str]], DataFrame]
 
-    def follow(self, store: Store, input_dir: str, settings: Settings) -> DataFrame:
+    @property
+    def table(self) -> PartedTable:
+        return self.store.parted_table(self.name, self.part)
+
+    @property
+    def log(self) -> PartedTable:
+        return self.store.parted_table(f"{self.name}_log", self.part)
+
+    def follow(self, input_dir: str, settings: Settings) -> DataFrame:
         """Bring the stored table up to date with the feed and return it."""
-        table, log = store.table(self.name), store.table(f"{self.name}_log")
+        consume_feed(self.store, input_dir, self.name, self.apply, settings)
+        return self.table.read()
 
-        def refresh(updates: DataFrame) -> None:
-            batch = log.append(self.condense(updates))
-            if table.exists():
-                touched = Lookup(batch.select(self.key).distinct())
-                # Where keys rise with time, this bound lets the scan skip the log's older files.
-                recent = log.read().where(F.col(self.key) >= batch.select(F.min(self.key)).scalar())
-                fresh = self.compute(touched.join(recent, [self.key], "left_semi"))
-                kept = touched.join(table.read(), [self.key], "left_anti")
-                table.replace(fresh.unionByName(kept))
-            else:
-                table.replace(self.compute(log.read()))
-            log.consolidate(self.condense)
+    def apply(self, updates: DataFrame) -> None:
+        """Merge a batch into the log, and recompute the parts that it touches."""
+        parts, batch = self.log.parts_of(updates), self.condense(updates)
+        merged = self.condense(self.log.read_parts(parts, like=batch).union(batch))
+        logged = _replace_parts(self.log, parts, merged)
+        _replace_parts(self.table, parts, self.compute(logged, parts))
 
-        consume_feed(store, input_dir, self.name, refresh, settings)
-        return table.read()
+    def rebuild(self) -> None:
+        """Recompute every part, after something other than the feed has changed."""
+        if parts := self.log.parts():
+            _replace_parts(self.table, parts, self.compute(self.log.read(), parts))
 
 
 def stream_current_values(
@@ -69,14 +79,15 @@ def stream_current_values(
 ) -> DataFrame:
     """Keep each zip's newest valid feed value; withdrawing it brings back the month before."""
 
-    def newest(updates: DataFrame) -> DataFrame:
-        valid = _valid_winners(updates, settings).select(
+    def newest(winners: DataFrame, _parts: Sequence[str]) -> DataFrame:
+        valid = _valid(winners, settings).select(
             "zip_code", "month", "home_value", "update_id", "state", "metro", "county"
         )
         return latest_per_key(valid, ["zip_code"], ["month"])
 
-    view = FeedView("current_values", "zip_code", winning_updates, newest)
-    return view.follow(Store(spark, output_dir), input_dir, settings)
+    store = Store(spark, output_dir)
+    view = FeedView(store, "current_values", _zip_bucket(store), winning_updates, newest)
+    return view.follow(input_dir, settings)
 
 
 def stream_metro_monthly(
@@ -91,9 +102,8 @@ def stream_metro_monthly(
     """
     group = ["metro", "month"]
 
-    def figures(updates: DataFrame) -> DataFrame:
-        counted = _valid_winners(updates, settings).where(F.col("metro").isNotNull())
-        values = materialize(counted.select(*group, "home_value"))
+    def figures(winners: DataFrame, _parts: Sequence[str]) -> DataFrame:
+        values = _valid(winners, settings).where(F.col("metro").isNotNull())
         means = values.groupBy(group).agg(F.avg("home_value").alias("mean_value"))
         return (
             group_medians(values, group, "home_value")
@@ -101,8 +111,9 @@ def stream_metro_monthly(
             .select(*group, F.col(GROUP_SIZE).alias("zips"), "mean_value", MEDIAN)
         )
 
-    view = FeedView("metro_monthly", "month", winning_updates, figures)
-    return view.follow(Store(spark, output_dir), input_dir, settings)
+    store = Store(spark, output_dir)
+    view = FeedView(store, "metro_monthly", _month_of("month"), winning_updates, figures)
+    return view.follow(input_dir, settings)
 
 
 def stream_swing_alerts(
@@ -111,14 +122,19 @@ def stream_swing_alerts(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Keep the open alerts: steps over the swing limit that involve a value from the feed."""
-    staged = read_staged_zips(spark, input_dir, settings)
+    """Keep the open alerts: steps over the swing limit that involve a value from the feed.
+
+    The staged download is stored in the same parts as the alerts. When a run finds a new download,
+    it stores that and judges all updates afresh.
+    """
+    store, staged = Store(spark, output_dir), read_staged_zips(spark, input_dir, settings)
+    bucket, histories = _zip_bucket(store), staged.rows.select("zip_code", CELLS)
+    download = store.parted_table("swing_alerts_download", bucket)
 
-    def alerts(updates: DataFrame) -> DataFrame:
+    def alerts(winners: DataFrame, parts: Sequence[str]) -> DataFrame:
         change = swing(F.col("home_value"), earlier_value(1))
         from_feed = F.arrays_overlap(REVISED_MONTHS, F.array("month", earlier_month(1)))
-        download = staged.restricted_to(updates.select("zip_code"))
-        zips = revised_histories(download, staged_winners(updates, settings))
+        zips = revised_histories(staged.with_rows(download.read_parts(parts, histories)), winners)
         return (
             observations(zips, "home_value")
             .where((change > settings.swing_limit) & from_feed)
@@ -132,8 +148,14 @@ def stream_swing_alerts(
             )
         )
 
-    view = FeedView("swing_alerts", "zip_code", partial(staged_winners, settings=settings), alerts)
-    return view.follow(Store(spark, output_dir), input_dir, settings)
+    condense = partial(staged_winners, settings=settings)
+    view = FeedView(store, "swing_alerts", bucket, condense, alerts)
+    basis, found = store.table("swing_alerts_basis"), fingerprint(histories)
+    if not basis.exists() or basis.read().first().download != found:
+        _replace_parts(download, download.parts(), histories)
+        view.rebuild()
+        basis.replace_with_records([(found,)], "download string")
+    return view.follow(input_dir, settings)
 
 
 def stream_release_monitor(
@@ -148,23 +170,40 @@ def stream_release_monitor(
         columns = ("update_id", "home_value", "published_at", "received_at")
         return updates.select("published_on", *columns).distinct()
 
-    def figures(updates: DataFrame) -> DataFrame:
+    def figures(logged: DataFrame, _parts: Sequence[str]) -> DataFrame:
         delay = seconds_apart(F.col("received_at"), F.col("published_at"))
-        return (
-            deliveries(updates)
-            .groupBy("published_on", hour_start(F.col("published_at")).alias("hour_start"))
-            .agg(
-                F.count("*").alias("updates"),
-                F.count_if(F.col("home_value").isNull()).alias("withdrawals"),
-                F.count_if(delay > settings.late_after_hours * 3600).alias("late_updates"),
-                F.floor(F.max(delay)).cast("long").alias("max_delay_seconds"),
-            )
+        hours = logged.groupBy(
+            "published_on", hour_start(F.col("published_at")).alias("hour_start")
+        )
+        return hours.agg(
+            F.count("*").alias("updates"),
+            F.count_if(F.col("home_value").isNull()).alias("withdrawals"),
+            F.count_if(delay > settings.late_after_hours * 3600).alias("late_updates"),
+            F.floor(F.max(delay)).cast("long").alias("max_delay_seconds"),
         )
 
-    view = FeedView("release_monitor", "published_on", deliveries, figures)
-    return view.follow(Store(spark, output_dir), input_dir, settings).drop("published_on")
+    store = Store(spark, output_dir)
+    view = FeedView(store, "release_monitor", _month_of("published_on"), deliveries, figures)
+    return view.follow(input_dir, settings).drop("published_on")
+
+
+def _valid(winners: DataFrame, settings: Settings) -> DataFrame:
+    return winners.where(finite(F.col("home_value"), settings.value_floor).isNotNull())
+
+
+def _month_of(day: str) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def _zip_bucket(store: Store) -> Column:
+    """A zip's part. The number of parts is fixed when an output folder is first used."""
+    record = store.table("zip_buckets")
+    if not record.exists():
+        record.replace_with_records([(zip_buckets(store.spark),)], "buckets int")
+    return F.pmod(F.xxhash64("zip_code"), F.lit(record.read().first().buckets))
 
 
-def _valid_winners(updates: DataFrame, settings: Settings) -> DataFrame:
-    is_valid = finite(F.col("home_value"), settings.value_floor).isNotNull()
-    return winning_updates(updates).where(is_valid)
+def _replace_parts(table: PartedTable, parts: Sequence[str], rows: DataFrame) -> DataFrame:
+    """Gather each part's rows first, so that a small part is one file and a large one several."""
+    gathered = rows.withColumn("_part", table.part).hint("rebalance", "_part").drop("_part")
+    return table.replace_parts(parts, gathered)

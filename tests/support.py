@@ -3,7 +3,7 @@
 import csv
 import io
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from hearthline.cross_checks import cross_check_sql
 from hearthline.functions.dates import shift_month
-from hearthline.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from hearthline.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, configured
 from hearthline.sources.store import Extract
 
 FOCUS_METRO = "Kelvarra-Osprell Heights-Tarnwick, KV"
@@ -145,16 +145,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
-@contextmanager
 def session_conf(spark: SparkSession, conf: Mapping[str, object]):
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    any_setting = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    return configured(spark, any_setting | {key: str(value) for key, value in conf.items()})
 
 
 def as_if_large(spark: SparkSession, group_rows: int = 5, broadcast: bool = True):

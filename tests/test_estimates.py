@@ -5,7 +5,7 @@ import pytest
 
 from hearthline.cross_checks import cross_check_sql
 from hearthline.plans import estimates, staging
-from tests.support import as_if_large, run_sql, zip_row, zip_table
+from tests.support import as_if_large, assert_same_table, run_sql, zip_row, zip_table
 
 
 def assert_valid_percentiles(percentiles, values) -> None:
@@ -33,10 +33,24 @@ def test_percentiles_of_more_values_than_the_summary_keeps(spark, inputs):
     assert_valid_percentiles(estimates.approx_value_percentiles(spark, folder).toPandas(), values)
 
 
-def test_medians_of_large_metros_are_within_one_percent(spark, sample_dir):
-    exact = run_sql(cross_check_sql(estimates.approx_metro_medians), sample_dir).to_pandas()
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_metro_medians_are_within_one_percent_whatever_the_group_limit(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    exact = run_sql(
+        f"""
+        SELECT metro, month, count(*) AS zips, quantile_disc(home_value, 0.5) AS median_value
+        FROM ({cross_check_sql(staging.staged_values)})
+        WHERE metro IS NOT NULL
+        GROUP BY ALL
+        """,
+        folder,
+    ).to_pandas()
+    medians = estimates.approx_metro_medians(spark, folder)
     with as_if_large(spark):
-        estimated = estimates.approx_metro_medians(spark, sample_dir).toPandas()
+        assert_same_table(
+            estimates.approx_metro_medians(spark, folder).toArrow(), medians.toArrow()
+        )
+    estimated = medians.toPandas()
     both = estimated.merge(exact, on=["metro", "month", "zips"], suffixes=("", "_exact"))
     assert len(both) == len(exact) == len(estimated)
     np.testing.assert_allclose(both.median_value, both.median_value_exact, rtol=0.008)

@@ -12,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 from hearthline.plans import feed
 from hearthline.plans.feed import LiveGrowth, LiveValues, as_updates
 from hearthline.plans.staging import staged_zips
+from hearthline.session import MAX_BATCH_BYTES
 from hearthline.settings import DEFAULTS
 from hearthline.sources.inputs import FEED_SCHEMA
-from hearthline.sources.store import Store, Table
+from hearthline.sources.store import PartedTable, Store, Table
 from hearthline.streaming import intake, views
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -22,6 +23,7 @@ from tests.support import (
     feed_table,
     month,
     rows_of,
+    session_conf,
     update,
     write_inputs,
     zip_row,
@@ -113,19 +115,75 @@ def test_a_stream_stopped_inside_a_batch_resumes(spark, landing, output_dir, mon
     land(0)
     assert_matches_sql(job, job(spark, input_dir, output_dir), input_dir)
 
-    append = Table.append
+    def stop_after(write):
+        def write_then_stop(*arguments):
+            write(*arguments)
+            raise InterruptedError
 
-    def append_then_stop(table, rows):
-        append(table, rows)
-        raise InterruptedError
+        return write_then_stop
 
     land(1, 2)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Table, "append", append_then_stop)
+        patched.setattr(Table, "append", stop_after(Table.append))
+        patched.setattr(PartedTable, "replace_parts", stop_after(PartedTable.replace_parts))
         job(spark, input_dir, output_dir)
     assert_matches_sql(job, job(spark, input_dir, output_dir), input_dir)
 
 
+@pytest.mark.parametrize(
+    "job", [views.stream_current_values, views.stream_metro_monthly, views.stream_swing_alerts]
+)
+def test_a_small_batch_reads_and_writes_only_its_own_part(
+    spark, inputs, output_dir, monkeypatch, job
+):
+    zips = zip_table([zip_row(code, [1e5]) for code in range(200)])
+    input_dir = inputs(zip_values=zips, zip_values_prior=zips)
+    folder = Path(input_dir, "value_feed.parquet")
+    folder.mkdir()
+    history = [update(n, n % 200, month(1 + n // 200), 2e5, OLDER) for n in range(2000)]
+    pq.write_table(feed_table(history), folder / "history.parquet")
+    job(spark, input_dir, output_dir)
+    before, read, load = set(Path(output_dir).rglob("part=*")), [], PartedTable._load
+
+    def record_reads(table, folders, schema):
+        read.append({Path(folder).name for folder in folders})
+        return load(table, folders, schema)
+
+    monkeypatch.setattr(PartedTable, "_load", record_reads)
+    pq.write_table(feed_table([update(-1, 7, month(10), 9e5, NEWER)]), folder / "small.parquet")
+    assert_matches_sql(job, job(spark, input_dir, output_dir), input_dir)
+    written = {path.name for path in set(Path(output_dir).rglob("part=*")) - before}
+    *during_batch, _result = read
+    assert len(written) == 1 and len(before) >= 20
+    assert during_batch and all(parts == written for parts in during_batch)
+
+
+def test_batches_are_bounded_in_bytes_and_free_their_scratch_tables(spark, landing, tmp_path):
+    input_dir, land = landing("value_feed")
+    land(0, 1, 2, 3)
+    with session_conf(spark, {MAX_BATCH_BYTES: 1, "spark.checkpoint.dir": tmp_path / "shared"}):
+        views.stream_metro_monthly(
+            spark, input_dir, f"{tmp_path}/out", replace(DEFAULTS, batches=1)
+        )
+    assert len(list(tmp_path.glob("out/checkpoints/*/commits/[0-9]*"))) == 4
+    assert not list(tmp_path.glob("shared/*"))
+
+
+def test_alerts_are_judged_afresh_against_a_new_download(spark, inputs, output_dir):
+    input_dir = inputs(value_feed=feed_table([update(1, 1, month(1), 2e5, OLDER)]))
+    for downloaded, alerts in ((1e5, 1), (2e5, 0)):
+        inputs(zip_values=zip_table([zip_row(1, [downloaded])]))
+        assert views.stream_swing_alerts(spark, input_dir, output_dir).count() == alerts
+
+
+@pytest.mark.parametrize("file", ["zip_values.csv", "zip_values.csv/first.csv"])
+def test_staging_streams_csv_downloads(spark, tmp_path, file):
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    (tmp_path / file).write_text("RegionName,State,Metro,CountyName,2020-01-31\n501,KV,,,200000\n")
+    staged = intake.stream_staged_values(spark, str(tmp_path))
+    assert rows_of(staged) == [("00501", "KV", None, None, month(0), 2e5, True, None)]
+
+
 def test_staging_picks_up_only_the_files_that_landed_since(spark, landing, output_dir):
     input_dir, land = landing("zip_values")
     job = intake.stream_staged_values

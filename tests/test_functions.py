@@ -9,16 +9,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from hearthline.functions.csv_records import is_plain_decimal, iso_date, split_record
+from hearthline.functions.csv_records import is_plain_decimal, iso_date, plain_decimal, split_record
 from hearthline.functions.dates import month_span, shift_month
 from hearthline.functions.numeric import finite, growth, midpoint, swing
-from hearthline.functions.text import (
-    from_folder_name,
-    metro_key,
-    pad_code,
-    strip_literal,
-    to_folder_name,
-)
+from hearthline.functions.text import folder_name, metro_key, pad_code, strip_literal
 from tests.support import frame
 
 
@@ -64,9 +58,19 @@ def test_metro_key_ignores_ascii_case_and_outer_spaces_only(apply):
     assert apply(metro_key, names) == ["alder,ab", "alder,ab", "Élan,ab", None]
 
 
-def test_folder_names_round_trip(apply):
-    names = ["KV", "KV ", "", "(empty)", "a/b=%é+"]
-    assert apply(lambda name: from_folder_name(to_folder_name(name)), names) == names
+def test_folder_names_are_short_plain_and_distinct(apply):
+    names = ["KV", "KV ", "KV\n", "", "_hidden", "a/b=%é+", "é" * 300, "x" * 300, "x" * 301]
+    folders = apply(folder_name, names)
+    assert folders[0] == "KV" and len(set(folders)) == len(names)
+    assert all(re.fullmatch("[A-Za-z0-9-]{1,50}", folder) for folder in folders)
+
+
+def test_plain_decimals_lose_no_digit(apply):
+    values = [0.0, -1.5, 1e7, 12345678.9, 1 / 3e9, 2e23, 1.7976931348623157e308, 5e-324]
+    values += [random.Random(power).random() * 10.0**power for power in range(-300, 300)]
+    texts = apply(plain_decimal, values, "double")
+    assert list(map(float, texts)) == values
+    assert all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) for text in texts)
 
 
 def test_split_record_reads_what_a_csv_writer_writes(apply):

@@ -13,7 +13,9 @@ from hearthline.operators.clipping import clipped_limits
 from hearthline.operators.joins import Lookup, with_shard
 from hearthline.operators.medians import approx_monthly_medians, group_medians
 from hearthline.operators.panel import Panel
-from hearthline.operators.ranks import largest_groups, with_rank
+from hearthline.operators.ranks import with_rank
+from hearthline.plans.marts import peer_metros
+from hearthline.settings import Settings
 from tests.support import as_if_large, frame, month, physical_plan, rows_of
 
 RNG = random.Random(3)
@@ -67,11 +69,11 @@ def test_ties_share_a_rank_and_leave_gaps(values, group_limit):
         assert (row.rank, row.group_size) == (bisect_left(group, row.value) + 1, len(group))
 
 
-def test_largest_groups_skips_nulls_and_breaks_ties_by_name(spark):
-    sizes = {"A": 3, "C": 2, "B": 2, None: 9}
-    members = [(name, n) for name, size in sizes.items() for n in range(size)] + [("C", 0)]
-    rows = frame(spark, members, "metro string, zip long")
-    assert rows_of(largest_groups(rows, "metro", "zip", 2)) == [("A", 3), ("B", 2)]
+def test_peer_metros_skip_nulls_and_break_ties_by_name(spark):
+    counts = [("A", 2), ("A", 1), ("C", 2), ("B", 2), ("D", 0), (None, 9)]
+    census = frame(spark, counts, "metro string, zips long")
+    assert rows_of(peer_metros(census, Settings(peer_metros=2))) == [("A", 3), ("B", 2)]
+    assert rows_of(peer_metros(census, Settings()), "metro") == [("A",), ("B",), ("C",)]
 
 
 def test_clipping_matches_a_plain_loop(spark, group_limit):

@@ -1,5 +1,6 @@
 """The batch run from the command line: what it writes, and how it reacts to damage."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,16 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.cli import main
-from hearthline.plans import archive, dashboard, extracts, marts, refresh, validation
+from hearthline.plans import archive, dashboard, extracts, marts, refresh, release, validation
 from hearthline.settings import DEFAULTS
-from hearthline.sources.store import Store
+from hearthline.sources.store import Extract, Store
+from hearthline.sources.text_files import read_download_lines
 from hearthline.sources.wide import LayoutError
 from tests.support import (
     assert_matches_sql,
     csv_records,
     lines_table,
     month,
+    physical_plan,
     rows_of,
+    session_conf,
     zip_row,
     zip_table,
 )
@@ -61,6 +65,9 @@ def test_a_flag_passes_and_damaged_outputs_fail(spark, csv_dir, output_dir):
     assert main(command("full_refresh", csv_dir, output_dir)) == 0
     assert {name for name, status in statuses().items() if status != "PASS"} == {"swings"}
     assert rows_of(store.table("floor_audit").read()) == [(6, 1, 1 / 6)]
+    details = dict(rows_of(store.table(validation.REPORT).read(), "check_name", "detail"))
+    assert details["swings"].endswith(f"{output_dir}/extracts/swing_outliers/current")
+    assert details["median_2020_01"].endswith("delta 0.000%")
     header, records = csv_records(store.extract("state_growth_extract"))
     assert header == list(extracts.STATE_EXTRACT_COLUMNS)
     assert [(record[0], record[4]) for record in records] == [
@@ -128,6 +135,40 @@ def test_state_extracts_are_ordered_and_a_vanished_state_goes(spark, inputs, out
     assert len(keys) == 6 and keys == sorted(keys)
 
 
+def test_state_extracts_take_any_name_and_zips_that_span_files(spark, inputs, monkeypatch):
+    monkeypatch.setitem(Extract.write_options, "maxRecordsPerFile", 2)
+    rows = [zip_row(1, [1e5, 1e5, 2e5, 2e5, 4e5], "é" * 300), zip_row(2, [9e5] * 13, "007")]
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        manifest = extracts.all_state_extracts(spark, inputs(zip_values=zip_table(rows)))
+    assert rows_of(manifest) == [
+        ("007", 13, 1, month(0), month(12), 1, 0, "PASS"),
+        ("é" * 300, 5, 1, month(0), month(4), 0, 2, "FLAG"),
+    ]
+
+
+def test_a_release_keeps_its_paths_and_frees_only_its_own_copies(
+    spark, csv_dir, output_dir, capsys
+):
+    prior = 'RegionName,State,Metro,CountyName,2020-01-31\n501,BC,"Alder, BC",Elm County,50000\n'
+    Path(csv_dir, "zip_values_prior.csv").write_text(prior)
+    Store(spark, output_dir).extract("zip_boom").replace(spark.range(1))
+    listed = release.roll_dashboard_release(spark, csv_dir, output_dir, SETTINGS)
+
+    path = "extracts/map_extract/current"
+    assert listed.count() == 33
+    assert rows_of(listed.where("dataset = 'map_extract'").drop("dataset")) == [
+        ("current", path, 4, month(1), 510_000, 1),
+        ("expired", path, 4, month(1), 510_000, 0),
+        ("prior", path, 1, month(0), 50_000, 0),
+    ]
+    for path, count in rows_of(listed.where("stage = 'expired'"), "path", "row_count"):
+        assert sum(len(pd.read_csv(file)) for file in Path(output_dir, path).glob("*.csv")) == count
+    assert Store(spark, output_dir).table("validation_report_prior").read().count() == 6
+
+    assert main(["list_superseded", "--output", output_dir]) == 0
+    assert capsys.readouterr().out == f"{output_dir}/extracts/zip_boom/000001-full\n"
+
+
 def test_dashboard_extracts_share_labels_and_put_the_worst_county_first(
     spark, awkward_dir, output_dir
 ):
@@ -160,12 +201,29 @@ def test_loading_files_again_replaces_only_their_rows(spark, inputs, output_dir)
         ("home_value", "00003", 30),
         ("price_cut", "Alder", 0.5),
     ]
-    assert store.table(archive.VALUES_TABLE).paths()[-1].endswith("added")
     assert store.table(archive.QUARANTINE_TABLE).read().isEmpty()
     refused = store.table(archive.REFUSED_TABLE).read()
     assert rows_of(refused, "file_name", "status") == [("c.csv", "no_region")]
 
 
+def test_reloading_a_file_leaves_the_folders_of_other_loads_alone(spark, inputs, output_dir):
+    values, folders = Store(spark, output_dir).table(archive.VALUES_TABLE), []
+    for name, amount in (("a.csv", 1), ("b.csv", 2), ("a.csv", 3)):
+        lines = lines_table({name: ["RegionName,2020-01-31", f"1,{amount}"]}, series="é" * 300)
+        loaded = archive.ingest_downloads(spark, inputs(download_lines=lines), output_dir)
+        folders.append(set(values.paths()))
+    assert rows_of(loaded, "series", "amount") == [("é" * 300, 2), ("é" * 300, 3)]
+    assert folders[1] & folders[2] == folders[1] - folders[0] != set()
+
+
+def test_only_repeated_lines_are_shuffled(spark, awkward_dir):
+    lines = read_download_lines(spark, awkward_dir)
+    once = archive.without_repeats(lines)
+    tree = physical_plan(once).partition("\n\n")[0]
+    assert re.findall(r"LeftAnti|LeftSemi|\bExchange", tree) == ["LeftAnti", "Exchange", "LeftSemi"]
+    assert once.count() == lines.distinct().count() < lines.count()
+
+
 def test_a_folder_of_raw_files_loads_like_the_table_of_their_lines(spark, sample_dir, tmp_path):
     lines = pd.read_parquet(f"{sample_dir}/download_lines.parquet").drop_duplicates()
     (tmp_path / "downloads").mkdir()

@@ -1,4 +1,5 @@
 import csv
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,8 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hearthline.files import Location
 from hearthline.plans.long_tables import to_long
-from hearthline.scratch import materialize, scratch_folder
+from hearthline.scratch import materialize, materialize_step, scratch_folder, scratch_scope
+from hearthline.session import run_together
+from hearthline.sources.inputs import read_download
 from hearthline.sources.store import Store
 from hearthline.sources.text_files import read_download_lines
 from hearthline.sources.wide import LayoutError, month_columns, read_wide_csv
@@ -45,6 +49,25 @@ def test_wide_csv_takes_its_schema_from_the_header(spark, tmp_path):
     assert rows_of(to_long(wide)) == [("01001", "KV", 'A, "B"', None, date(2020, 3, 31), 2.5)]
 
 
+@pytest.mark.parametrize("file", ["Zips 2026.csv", "Zips 2026.csv/one.csv"])
+def test_a_download_loads_alike_as_a_file_and_in_a_folder(spark, tmp_path, file):
+    def load(text: str, **entry):
+        catalog = {"zip_values": {"path": "Zips 2026.csv", **entry}}
+        (tmp_path / "inputs.json").write_text(json.dumps(catalog))
+        (tmp_path / file).parent.mkdir(exist_ok=True)
+        (tmp_path / file).write_text(f"RegionName,Metro,2020-01-31\n{text}")
+        return read_download(spark, str(tmp_path))
+
+    assert rows_of(load('"1","",""\n')) == [("1", None, None)]
+    assert rows_of(load('1,"two\nlines",""\n', multiline=True)) == [("1", "two\nlines", None)]
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        load('1,"two\nlines",5\n').collect()
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        long_file = load("1,A,5\n" * 1000)
+        assert long_file.select(F.spark_partition_id()).distinct().count() > 5
+        assert long_file.count() == 1000
+
+
 def test_wide_csv_with_a_month_twice_is_refused(spark, tmp_path):
     (tmp_path / "download.csv").write_text("RegionName,2020-01-31,2020-01-31\n1,2,3\n")
     with pytest.raises(LayoutError):
@@ -82,6 +105,29 @@ def test_an_extract_round_trip_loses_nothing(spark, output_dir):
     assert rows_of(Store(spark, output_dir).extract("sample").read()) == rows_of(rows)
 
 
+def test_an_extract_stays_at_one_path_even_if_a_run_stops_between_renames(
+    spark, output_dir, monkeypatch
+):
+    def extract():
+        return Store(spark, output_dir).extract("sample")
+
+    def stop_before_publishing(source, target, rename=Location.rename):
+        if target.path.endswith("current"):
+            raise InterruptedError
+        rename(source, target)
+
+    extract().replace(spark.range(1))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Location, "rename", stop_before_publishing)
+        extract().replace(spark.range(2))
+    assert extract().read().count() == 2
+
+    extract().replace(spark.range(5, 6))
+    assert extract().paths() == [f"{output_dir}/extracts/sample/current"]
+    assert csv_records(extract()) == (["id"], [["5"]])
+    assert [Path(path).name for path in extract().superseded()] == ["000001-full", "000002-full"]
+
+
 def test_an_empty_extract_keeps_its_header(spark, output_dir):
     extract = Store(spark, output_dir).extract("sample")
     assert extract.replace(spark.range(0)).dtypes == [("id", "bigint")]
@@ -121,11 +167,13 @@ def test_reading_a_table_that_was_never_written_says_so(spark, output_dir):
         Store(spark, output_dir).table("sample").read()
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    stored = materialize(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(Path(shared).name in Path(file).parts for file in stored.inputFiles())
-    assert stored.count() == 3
+def test_intermediate_results_go_to_the_shared_folder_until_their_scope_ends(spark, tmp_path):
+    with session_conf(spark, {"spark.checkpoint.dir": tmp_path}):
+        with scratch_scope():
+            run_together(spark, lambda: materialize(spark.range(3)))
+            stored = materialize_step(spark, lambda: materialize(spark.range(3)).where("id > 0"))
+            assert stored.count() == len(list(tmp_path.iterdir())) == 2
+        assert not list(tmp_path.iterdir())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
