@@ -42,7 +42,7 @@ class BoostedTrees:
 def fit_trees(
     examples: DataFrame, max_rows: int, trees: int = 80, depth: int = 5, rate: float = 0.3
 ) -> BoostedTrees:
-    """Fit to `features` and `label`. At most `max_rows` different feature arrays are drawn for it."""
+    """Fit to `features` and `label`, drawing at most `max_rows` different feature arrays."""
     cells = tally(examples, ["features"], "label").orderBy(F.xxhash64("features")).limit(max_rows)
     cells = cells.toArrow()
     model = BoostedTrees(*np.zeros((2, trees, 1 << depth), np.int64), np.zeros((trees, 1 << depth)))

@@ -196,4 +196,5 @@ def _locator() -> list[Column]:
 
 def _only_files(scan: DataFrame, files: DataFrame) -> DataFrame:
     """Narrow a scan to the files that a one-column table names, so that no other is opened."""
-    return scan.where(F.col("_metadata.file_path").isin([row[0] for row in files.distinct().collect()]))
+    names = [name for (name,) in files.distinct().collect()]
+    return scan.where(F.col("_metadata.file_path").isin(names))

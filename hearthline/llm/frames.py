@@ -99,7 +99,7 @@ def with_running_total(
 def _plainly_named(
     rows: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Rename all columns but `keys` so that none clashes or needs quoting, and give the way back."""
+    """Rename all columns but `keys` so that none clashes or needs quoting; give the way back."""
     plain = {name: f"_carried_{i}" for i, name in enumerate(rows.columns) if name not in keys}
 
     def renamed(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:

@@ -79,7 +79,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Space:
-    """The sphere and its pivots. Data is scaled by `data_norm`, the length of its longest vector."""
+    """The sphere and its pivots. Data is scaled by `data_norm`, its longest vector's length."""
 
     width: int
     data_norm: float

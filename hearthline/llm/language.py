@@ -112,7 +112,7 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     min_share: float = 0.6,
 ) -> DataFrame:
-    """The documents of which `min_share` or more is in one of `languages`, by default any learned."""
+    """The documents of which `min_share` or more is in one of `languages`; by default any."""
     judged = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model)
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     return judged.where(wanted & (F.col("score") >= min_share)).select("doc.*")
@@ -140,7 +140,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_proportions(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
-    """The proportions of the columns that best explain the counted rows, and that log likelihood."""
+    """The columns' proportions that best explain the counted rows, and that log likelihood."""
     frequencies = counts / counts.sum()
     shares = np.full(likelihoods.shape[1], 1 / likelihoods.shape[1], np.float32)
     settled = len(shares) == 1

@@ -67,7 +67,9 @@ class Mix:
         rows = look_up(self.sizes, self.targets, ["source"])
         rows = look_up(rows, self.schedule, _ENTRY, "left")
         taken = F.col("size") * F.coalesce(F.array_size("positions"), F.lit(0))
-        return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+        return rows.select(
+            "doc_id", "size", "source_size", "target", taken.alias("taken"), "source"
+        )
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the planned documents, once for each time they are taken, in mix order."""

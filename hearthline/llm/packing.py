@@ -59,7 +59,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             raise ValueError(f"every piece must have 1 to {capacity} tokens")
         ranked = with_running_total(pieces, ["length", "doc_id", "piece"], F.lit(1), "_rank")
     slots = small_table(spark, _slots(counts, capacity), _SLOTS)
-    seated = ranked.join(slots, F.expr("length = _length AND _rank BETWEEN _first_rank AND _end_rank - 1"))
+    seated = ranked.join(
+        slots, F.expr("length = _length AND _rank BETWEEN _first_rank AND _end_rank - 1")
+    )
     place = {
         "sequence_id": F.expr("_first_sequence + (_rank - _first_rank) % _sequences"),
         "offset": F.expr("_first_offset + (_rank - _first_rank) DIV _sequences * length"),
@@ -68,7 +70,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `ids` as bytes, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per `sequence_id`: its `ids` as bytes, and its pieces' `doc_ids` and `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces)
     return sequences.select(
@@ -128,7 +130,7 @@ def _fullest_subset(longest_first: Mapping[int, int], room: int, slack: int) ->
 
 
 def _slots(counts: Mapping[int, int], capacity: int) -> list[tuple[int, ...]]:
-    """For each length in each kind of bin, the ranks of the pieces that go there, as in `_SLOTS`."""
+    """Per length in each kind of bin, the ranks of the pieces that go there, as in `_SLOTS`."""
     next_rank, ranks = {}, 0
     for length in sorted(counts):
         next_rank[length], ranks = ranks, ranks + counts[length]

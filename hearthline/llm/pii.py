@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.boosting import BoostedTrees, fit_trees
 from hearthline.llm.calibration import calibrate, tally
-from hearthline.llm.frames import DOCUMENT_KEY, attach_findings, look_up, stepwise, with_document_key
+from hearthline.llm.frames import (
+    DOCUMENT_KEY,
+    attach_findings,
+    look_up,
+    stepwise,
+    with_document_key,
+)
 from hearthline.llm.pii_candidates import PROPOSED_KINDS, VALIDATED_KINDS, propose_candidates
 from hearthline.models.linear import LinearModel
 from hearthline.scratch import materialize, materialize_step, scratch_scope
@@ -29,7 +35,9 @@ class Detector:
     thresholds: Mapping[str, float]
 
 
-def fit_detector(examples: DataFrame, miss_cost: float = 2.0, max_fit_rows: int = 50_000) -> Detector:
+def fit_detector(
+    examples: DataFrame, miss_cost: float = 2.0, max_fit_rows: int = 50_000
+) -> Detector:
     """Learn from documents whose `spans` give the `start` and `end` of all their personal data.
 
     The trees are fitted on two thirds of the documents, of whose candidates at most `max_fit_rows`
@@ -92,7 +100,9 @@ def _margin(trees: BoostedTrees) -> Column:
     return F.round(trees.margin(F.col("features")), 1).alias("margin")
 
 
-def _thresholds(held_out: DataFrame, calibration: LinearModel, miss_cost: float) -> dict[str, float]:
+def _thresholds(
+    held_out: DataFrame, calibration: LinearModel, miss_cost: float
+) -> dict[str, float]:
     """Per kind, the cheapest whole percentage; of equally cheap ones, the nearest to theory's."""
     scored = held_out.withColumn("percent", F.floor(100 * calibration.probability()))
     cells = tally(scored, ["kind", "percent"], "label")
@@ -109,9 +119,13 @@ def _select(judged: DataFrame, detector: Detector) -> DataFrame:
     threshold = F.when(is_validated, 0.0)
     for kind, least in detector.thresholds.items():
         threshold = threshold.when(F.col("kind") == kind, least)
-    selected = judged.withColumn("probability", probability).where(F.col("probability") >= threshold)
+    selected = judged.withColumn("probability", probability).where(
+        F.col("probability") >= threshold
+    )
 
-    outer_first = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", F.desc("end"), ~is_validated, "kind")
+    outer_first = Window.partitionBy(*DOCUMENT_KEY).orderBy(
+        "start", F.desc("end"), ~is_validated, "kind"
+    )
     covered_to = F.max("end").over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
     marked = selected.distinct().withColumn("covered_to", F.coalesce(covered_to, F.lit(0)))
     outermost = marked.where(is_validated | (F.col("end") > F.col("covered_to")))

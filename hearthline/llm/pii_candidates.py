@@ -36,7 +36,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
 _GROUP_GAP = re.compile(r"\)?[ ./-]?")
 _LOOSE_FORMATS = {
-    "contact": re.compile(r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]+(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]+)+"),
+    "contact": re.compile(
+        r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]+(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]+)+"
+    ),
     "host": re.compile(r"\b[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}\b"),
     "secret": re.compile(r"[A-Za-z0-9_-]{20,}"),
 }
@@ -45,7 +47,9 @@ _LOOSE_FORMATS = {
 _COUNTED = ("[0-9]", "[a-z]", "[A-Z]", "[g-zG-Z]", "[0-9]+", " ", r"\.", "-", "/", ":", "_")
 _SHAPES = (r"^\+", r"^\(", r"^[^(]*\)", "^0", "(^|[^0-9])(19|20)[0-9]{2}([^0-9]|$)", "::")
 # What may stand right before and right after a candidate.
-_PRECEDED_BY = (r"[\p{L}0-9]$", r"[0-9]\)? $", r"[0-9]\)?[./:-]$", r"""["']$""", "[#/]$", "[:=] *.?$")
+_PRECEDED_BY = (
+    r"[\p{L}0-9]$", r"[0-9]\)? $", r"[0-9]\)?[./:-]$", r"""["']$""", "[#/]$", "[:=] *.?$"
+)
 _FOLLOWED_BY = (r"^[\p{L}0-9]", r"^\)? \(?[0-9]", r"^\)?[.,/:-][0-9]", r"^\)")
 # Words that announce a way to reach someone, an account, a credential, or a harmless number.
 _CUES = (

@@ -1,4 +1,4 @@
-"""Labelled sentences with made-up personal data and look-alikes, to train on when none are at hand."""
+"""Labelled sentences with made-up personal data and look-alikes, for want of real labels."""
 
 import random
 import re
@@ -24,7 +24,7 @@ _ALPHABETS = {
 # Formats of personal data, each group with words that may lead up to it; "" is no lead-in.
 _PERSONAL = (
     (
-        ("<d16>", "<d16>", "3<d14>", "<d4> <d4> <d4> <d4>", "<d4>-<d4>-<d4>-<d4>", "<d4> <d6> <d5>"),
+        ("<d16>", "3<d14>", "<d4> <d4> <d4> <d4>", "<d4>-<d4>-<d4>-<d4>", "<d4> <d6> <d5>"),
         ("", "", "card ", "card number: ", "Visa ", "account "),
     ),
     (
@@ -48,9 +48,13 @@ _HARMLESS = (
         ("20<d2>-0<n1>-1<d1>", "1<d1>/0<n1>/19<d2>", "2<d1>.0<n1>.20<d2>", "19<d2>-20<d2>"),
         ("", "date: "),
     ),
-    (("20<d2>-0<n1>-2<d1> 1<d1>:3<d1>:0<d1>", "1<d1>:4<d1>:2<d1>", "1<d9>", "1<d12>"), ("", "time ")),
+    ((
+        "20<d2>-0<n1>-2<d1> 1<d1>:3<d1>:0<d1>", "1<d1>:4<d1>:2<d1>", "1<d9>", "1<d12>"
+    ), ("", "time ")),
     (("19<d2> 19<d2> 20<d2> 20<d2>", "<n2> <n2> <n3> <n1> <n2> <n3> <n2>"), ("",)),
-    (("<n1> <d3> <d3>", "<n2>.<d3>.<d3>", "<n1>.<d8>", "0.<d15>", "<n5>.<d2>", "<n7>"), ("", "total ")),
+    ((
+        "<n1> <d3> <d3>", "<n2>.<d3>.<d3>", "<n1>.<d8>", "0.<d15>", "<n5>.<d2>", "<n7>"
+    ), ("", "total ")),
     (("978-<d1>-<d3>-<d5>-<d1>", "978<d10>"), ("", "ISBN ")),
     (("<n1>.<d1>.<d5>", "<n2>.0.<d4>.<d3>"), ("", "version ", "build ")),
     (("<d10>", "<d16>", "<d3>-<d7>-<d7>"), ("order #", "invoice ", "tracking ", "/item/")),
@@ -61,7 +65,7 @@ _PUNCTUATION = ("", "", "", "", ".", ",", ";", "!!", "***", "###")
 
 
 def made_up_examples(spark: SparkSession, count: int = 20_000) -> DataFrame:
-    """`count` documents with the `spans` of their personal data. The same count gives the same rows."""
+    """`count` documents with the `spans` of their personal data, the same in every run."""
     schema = to_arrow_schema(StructType.fromDDL(_EXAMPLE))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

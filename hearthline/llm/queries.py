@@ -55,7 +55,9 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
 def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its validated spans, counted by kind and as a digest, and all its spans."""
     detector = pii.fit_detector(made_up_examples(spark))
-    found = pii.find_personal_data(read_documents(spark, input_dir).select("doc_id", "text"), detector)
+    found = pii.find_personal_data(
+        read_documents(spark, input_dir).select("doc_id", "text"), detector
+    )
 
     def of_kind(kind: str) -> Column:
         spans = F.filter("spans", lambda span: span["kind"] == kind)
@@ -102,7 +104,9 @@ def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     return standard_packing(read_documents(spark, input_dir))
 
 
-def exact_duplicates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def exact_duplicates(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each document's group of texts that are equal but for the case of A-Z.
 
     With `output_dir`, the state is kept there, and the next run takes in only new files.
@@ -130,7 +134,7 @@ def standard_language_model(docs: DataFrame) -> language.LanguageModel:
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
-    """One and a half times the corpus, with sources weighing 5, 2, 1 in turn, in two epochs at most."""
+    """One and a half times the corpus, in two epochs at most; sources weigh 5, 2, 1 in turn."""
     return mixing.plan_mix(docs, mixing.cyclic_weights([5, 2, 1]), budget_share=1.5, max_epochs=2)
 
 

@@ -62,7 +62,9 @@ def write_archive(
         raise FileExistsError(f"{folder} already holds an archive")
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     with stepwise(spark), scratch_scope():
-        members = materialize(_compress(_with_originals(pages, min_revisit_bytes), date, compression))
+        members = materialize(
+            _compress(_with_originals(pages, min_revisit_bytes), date, compression)
+        )
         written = _write_files(_with_shard(members, file_bytes), target.uri()).collect()
     manifest = sorted((entry.asDict() for entry in written), key=itemgetter("first_key"))
     draft = target / _temporary_name()
@@ -95,7 +97,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     headers = materialize(records.drop("payload"))
     responses = headers.where("record_type = 'response'").select("record_id", "page_id").distinct()
     responses = responses.toDF("refers_to_record", "refers_to")
-    revisits = look_up(headers.where("record_type = 'revisit'"), responses, ["refers_to_record"], "left")
+    revisits = look_up(
+        headers.where("record_type = 'revisit'"), responses, ["refers_to_record"], "left"
+    )
     return headers.where("record_type != 'revisit'").unionByName(revisits, allowMissingColumns=True)
 
 

@@ -27,7 +27,9 @@ def near_duplicates(docs, width):
         comparable = a and 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b))
         return comparable and 100 * len(a & b) >= 80 * len(a | b)
 
-    found = components(sets, [(a, b) for a, b in combinations(sets, 2) if is_link(sets[a], sets[b])])
+    found = components(
+        sets, [(a, b) for a, b in combinations(sets, 2) if is_link(sets[a], sets[b])]
+    )
     return [(i, len(sets[i]), found[i], found[i] == i) for i, _ in docs]
 
 

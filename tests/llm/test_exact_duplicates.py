@@ -30,7 +30,9 @@ def test_the_sample_corpus_matches_sql(spark, sample_dir):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
     expected = database.sql(cross_check_sql(queries.exact_duplicates)).fetchall()
-    assert in_any_order(queries.exact_duplicates(spark, sample_dir).collect()) == in_any_order(expected)
+    assert in_any_order(
+        queries.exact_duplicates(spark, sample_dir).collect()
+    ) == in_any_order(expected)
 
 
 def test_state_outlives_a_stop_and_a_restart(spark, land, output_dir, monkeypatch):

@@ -62,7 +62,9 @@ def test_ties_uneven_norms_and_a_crowded_cell(spark):
 
 
 def test_odd_rows(spark):
-    data = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [5]), (4, []), (5, None), (6, [None]), (None, [9])]
+    data = [
+        (1, [2**30, 1]), (2, [2**30, 2]), (3, [5]), (4, []), (5, None), (6, [None]), (None, [9])
+    ]
     found = search(spark, [data[0]] * 2, data + [data[1], (3, [1])], 9)
     assert found == [(1, 1, 2, 2**60 + 2), (1, 2, 3, 5 * 2**30), (1, 3, 4, 0)]
 

@@ -33,7 +33,7 @@ def test_the_sample_corpus_comes_near_its_targets(spark, sample_dir):
 
 
 def test_what_a_source_cannot_supply_is_shared_by_weight(spark):
-    """Of 6000 words, `Z` (5) has only 200, then the null source (5) 1800, and the rest go 2 to 1."""
+    """Of 6000 words, `Z` (5) has only 200, the null source (5) 1800, and the rest go 2 to 1."""
     docs = corpus({"Z": 10, "a": 150, "é": 150, None: 90})
     report = queries.standard_mix(frame(spark, docs, SOURCED)).report().collect()
     targets = {"Z": 200, "a": 8000 / 3, "é": 4000 / 3, None: 1800}

@@ -56,7 +56,9 @@ def test_ids_equal_those_of_whole_texts(spark, name):
 
 
 def test_odd_documents_can_be_rebuilt_from_their_sequences(spark):
-    docs = [(1, None), (2, ""), (3, " a" * 63), (4, " a" * 64), (5, prose(1, 30_000)), (None, "x y")]
+    docs = [
+        (1, None), (2, ""), (3, " a" * 63), (4, " a" * 64), (5, prose(1, 30_000)), (None, "x y")
+    ]
     rows = with_clashing_columns(frame(spark, docs * 2))
     pieces = with_clashing_columns(cut_documents(rows, queries.TOKENIZER_FILE, 64, 2).drop("start"))
     packed = pack_pieces(pieces, 64)
@@ -65,7 +67,9 @@ def test_odd_documents_can_be_rebuilt_from_their_sequences(spark):
     assert max(sequence_lengths(placed)) == 64
     for (doc_id, _), ids in zip(docs, encoded(text for _, text in docs)):
         own = [piece for piece in placed if piece.doc_id == doc_id]
-        parts = [sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length] for piece in own]
+        parts = [
+            sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length] for piece in own
+        ]
         assert b"".join(parts[::2]) == b"".join(parts[1::2]) == ids.tobytes()
         assert len(own) == 2 * math.ceil(len(ids) / 64)
 

@@ -66,7 +66,9 @@ def test_context_decides_between_look_alikes(spark, detector):
 
 
 def test_accuracy_on_unseen_examples(spark, detector):
-    unseen = made_up_examples(spark, 23_000).where("doc_id >= 20000").withColumnRenamed("spans", "truth")
+    unseen = made_up_examples(spark, 23_000).where("doc_id >= 20000").withColumnRenamed(
+        "spans", "truth"
+    )
     personal, found = set(), set()
     for row in find_personal_data(unseen, detector).collect():
         personal |= {(row.doc_id, i) for s in row.truth for i in range(s.start, s.end)}
@@ -77,7 +79,9 @@ def test_accuracy_on_unseen_examples(spark, detector):
 
 def test_odd_rows(spark, detector):
     long = f"{'a' * 300_000}@ {'1' * 300_000} {prose(1, 100_000)} jo@example.com"
-    docs = [(1, None), (2, ""), (3, long), (4, "x@y.zz"), (4, "x@y.zz"), (4, "no"), (None, "x@y.zz")]
+    docs = [
+        (1, None), (2, ""), (3, long), (4, "x@y.zz"), (4, "x@y.zz"), (4, "no"), (None, "x@y.zz")
+    ]
     found = find_personal_data(with_clashing_columns(frame(spark, docs)), detector)
     rows = redact(found).collect()
     assert sorted(str(row.text)[-7:] for row in rows) == ["", "None", *["[EMAIL]"] * 4, "no"]

@@ -22,7 +22,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     for name, stage in corpus_pipeline.STAGES:
         columns, rows = rows.columns, materialize(stage(spark, rows, ""))
         seen[name] = rows.collect()
-        assert name == "packing" or (rows.columns == columns and carries_clashing_columns(seen[name]))
+        assert name == "packing" or (
+            rows.columns == columns and carries_clashing_columns(seen[name])
+        )
 
     ids = {name: Counter(row.doc_id for row in kept) for name, kept in seen.items()}
     assert Counter(doc[0] for doc in docs) - ids["language_id"] == Counter([30, 31, 32])

@@ -32,7 +32,9 @@ def model(spark):
 def test_held_out_ranking_on_the_sample_corpus(spark, sample_dir):
     truth = dict(sample_rows(sample_dir, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, sample_dir).collect()
-    clean, toxic = ([r.score for r in rows if r.held_out and truth.get(r.doc_id) == y] for y in (0, 1))
+    clean, toxic = (
+        [r.score for r in rows if r.held_out and truth.get(r.doc_id) == y] for y in (0, 1)
+    )
     assert sum(bad > good for bad in toxic for good in clean) / (len(toxic) * len(clean)) > 0.75
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
 

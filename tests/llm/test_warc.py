@@ -25,22 +25,30 @@ def files(folder):
 def test_the_sample_pages_are_read_back(spark, sample_dir):
     pages = sorted(sample_rows(sample_dir, "pages", "page_id", "html"))
     last = {html: page_id for page_id, html in pages}
-    kinds = [("response", None) if last[html] == i else ("revisit", last[html]) for i, html in pages]
+    kinds = [
+        ("response", None) if last[html] == i else ("revisit", last[html]) for i, html in pages
+    ]
     expected = [(*summary(*page), *kind) for page, kind in zip(pages, kinds)]
-    assert in_any_order(queries.archived_pages(spark, sample_dir).collect()) == in_any_order(expected)
+    assert in_any_order(
+        queries.archived_pages(spark, sample_dir).collect()
+    ) == in_any_order(expected)
 
 
 def test_odd_pages_and_revisits(spark, tmp_path):
     # Made up to look like the start of a record.
     trap = "é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
-    pages = [(1, None, None), (2, "", ""), (3, "a b\r\nX: y", trap), (-4, "ü", trap), (None, "n", trap)]
+    pages = [
+        (1, None, None), (2, "", ""), (3, "a b\r\nX: y", trap), (-4, "ü", trap), (None, "n", trap)
+    ]
     pages += [(5, "long", prose(1, 1_500_000)), (6, "twice", "x"), (6, "twice", "x")]
     folder = str(tmp_path / "an archive é")
     write_archive(with_clashing_columns(frame(spark, pages, PAGES)), folder)
     records = read_archive(spark, folder)
 
     responses = records.where("record_type = 'response'").select("page_id", "url", "payload")
-    assert [(i, url, bytes(payload).decode()) for i, url, payload in sorted(responses.collect())] == [
+    assert [
+        (i, url, bytes(payload).decode()) for i, url, payload in sorted(responses.collect())
+    ] == [
         (2, "about:blank", ""),
         (3, "a%20b%0D%0AX:%20y", trap),
         *pages[5:],
