@@ -4,10 +4,13 @@ Files needn't be renamed to fit. An `inputs.json` in the folder can say where an
 that its CSV has line breaks inside quotes, in which case a file can't be split between tasks:
 
     {"zip_values": {"path": "Zip_values_month.csv", "multiline": true}}
+
+A path starts from the input folder. Its ending gives its format, unless the entry has a `format`.
 """
 
 import hashlib
 import json
+import re
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -43,15 +46,12 @@ class InputTable:
 
     name: str
     path: str
+    file_format: str = "parquet"
     multiline: bool = False
 
     @property
     def is_csv(self) -> bool:
-        return self.path.rstrip("/").lower().endswith((".csv", ".csv.gz", ".csv.bz2"))
-
-    @property
-    def file_format(self) -> str:
-        return "csv" if self.is_csv else "parquet"
+        return self.file_format == "csv"
 
     @property
     def options(self) -> dict:
@@ -72,7 +72,8 @@ def locate(spark: SparkSession, input_dir: str, name: str) -> InputTable:
     path = f"{input_dir}/{entry['path']}" if "path" in entry else table_path(input_dir, name, "csv")
     if "path" not in entry and not Location(spark, path).exists():
         path = table_path(input_dir, name)
-    return InputTable(name, path, entry.get("multiline", False))
+    by_ending = "csv" if re.search(r"(?i)\.csv(\.\w+)?/?$", path) else "parquet"
+    return InputTable(name, path, entry.get("format", by_ending), entry.get("multiline", False))
 
 
 def read_download(spark: SparkSession, input_dir: str, name: str = ZIP_VALUES) -> DataFrame:
