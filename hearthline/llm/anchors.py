@@ -18,8 +18,7 @@ from hearthline.llm.frames import DOCUMENT_KEY, with_document_key
 
 _CHUNK = "start long, windows long, digest binary, anchors array<long>, run_ends array<int>"
 _SEGMENT_WINDOWS = 1 << 16
-_MEAN_CHUNK_WINDOWS = 512
-_MIN_CHUNK_WINDOWS = 32
+_RUNS_PER_CHUNK = 19
 _GRAM_BYTES = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,23 +46,21 @@ def anchored_chunks(docs: DataFrame, length: int) -> DataFrame:
 
 def _chunks(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     data, bounds = flat_bytes(segments["data"])
-    hashes = byte_grams(data, np.uint64) * _MULTIPLIER
-    anchors, has_just_entered = _anchors(hashes, length)
+    anchors, has_just_entered = _anchors(byte_grams(data, np.uint64) * _MULTIPLIER, length)
     last_windows = bounds[1:] - length
     is_window = np.ones(len(anchors), bool)
     is_window[progressions(last_windows[:-1] + 1, np.full(len(segments) - 1, length - 1))] = False
 
-    cuts = np.flatnonzero(hashes[: len(anchors)] < 2**64 // _MEAN_CHUNK_WINDOWS)
-    cuts = cuts[is_window[cuts]]
-    starts = np.union1d(bounds[:-1], cuts)
-    starts = np.union1d(bounds[:-1], starts[1:][np.diff(starts) >= _MIN_CHUNK_WINDOWS])
-    owners = np.searchsorted(bounds, starts, side="right") - 1
-    ends = np.minimum(np.r_[starts[1:], len(anchors)], last_windows[owners] + 1)
-
     # A run also ends where its anchor comes again, so that no run holds two equal windows.
-    is_run = (changes(anchors) | has_just_entered) & is_window
-    is_run[starts] = True
+    is_new = changes(anchors) & is_window
+    is_run = is_new | (has_just_entered & is_window)
+    is_run[bounds[:-1]] = True
     runs = np.flatnonzero(is_run)
+
+    # Chunks hold whole runs, as an anchor that is split over two would pass for a repeated one.
+    starts = np.union1d(bounds[:-1], runs[is_new[runs] & (anchors[runs] % _RUNS_PER_CHUNK == 0)])
+    owners = np.searchsorted(bounds, starts, side="right") - 1
+    ends = np.minimum(np.r_[starts[1:], len(anchors)], last_windows[owners] + 1)
     run_bounds = np.r_[np.searchsorted(runs, starts), len(runs)]
     chunk_of = np.repeat(np.arange(len(starts)), np.diff(run_bounds))
     run_ends = np.minimum(np.r_[runs[1:], len(anchors)], ends[chunk_of]) - starts[chunk_of]
