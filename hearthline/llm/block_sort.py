@@ -8,12 +8,14 @@ positions are shuffled.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
-from hearthline.llm.arrays import binaries, changes, flat_bytes, offsets_of
+from hearthline.llm.arrays import changes, offsets_of
 
 Columns = Sequence[np.ndarray]
 
@@ -28,26 +30,39 @@ def byte_width(count: int) -> int:
     return max(1, ((int(count) - 1).bit_length() + 7) // 8)
 
 
-def pack(columns: Columns, widths: Sequence[int]) -> np.ndarray:
-    """One row of bytes per record, with `widths[i]` bytes for the non-negative `columns[i]`."""
-    records = np.zeros((len(columns[0]), sum(widths)), np.uint8)
-    for column, width, offset in zip(columns, widths, offsets_of(widths)):
-        planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize)
-        for plane in range(min(width, column.itemsize)):
-            records[:, offset + plane] = planes[:, plane]
-    return records
+def pack(columns: Columns, widths: Sequence[int], bounds: Sequence[int]) -> list[bytes]:
+    """Compress the records between each two `bounds`, keeping `widths[i]` bytes of `columns[i]`.
+
+    Bytes of equal significance go together, which makes sorted records about half as large.
+    """
+    as_bytes = (np.ascontiguousarray(column)[:, None].view(np.uint8) for column in columns)
+    planes = np.vstack([plane for each, width in zip(as_bytes, widths) for plane in each.T[:width]])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(planes[:, first:end].tobytes()) for first, end in pairwise(bounds)]
 
 
-def unpack(data: bytes | np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
-    """The inverse of `pack`, into the smallest unsigned types that fit."""
-    records = np.frombuffer(data, np.uint8).reshape(-1, sum(widths))
+def unpack(parts: Sequence[bytes], widths: Sequence[int]) -> tuple[Columns, np.ndarray]:
+    """The inverse of `pack`: columns of the smallest unsigned types that fit, and the bounds."""
+    expanded = map(zstandard.ZstdDecompressor().decompress, parts)
+    pieces = [np.frombuffer(part, np.uint8).reshape(sum(widths), -1) for part in expanded]
     columns = []
-    for width, offset in zip(widths, offsets_of(widths)):
-        planes = np.zeros((len(records), 1 << (width - 1).bit_length()), np.uint8)
-        for plane in range(width):
-            planes[:, plane] = records[:, offset + plane]
-        columns.append(planes.view(f"<u{planes.shape[1]}").ravel())
-    return columns
+    for planes in np.split(np.hstack(pieces), np.cumsum(widths)[:-1]):
+        column = np.zeros((planes.shape[1], 1 << (len(planes) - 1).bit_length()), np.uint8)
+        for significance, plane in enumerate(planes):
+            column[:, significance] = plane
+        columns.append(column.view(f"<u{column.shape[1]}").ravel())
+    return columns, offsets_of([piece.shape[1] for piece in pieces])
+
+
+def pack_numbers(numbers: np.ndarray, width: int) -> bytes:
+    """`pack` for one whole column."""
+    return pack([numbers], [width], [0, len(numbers)])[0]
+
+
+def unpack_numbers(data: bytes, width: int) -> np.ndarray:
+    """The inverse of `pack_numbers`."""
+    (numbers,), _ = unpack([data], [width])
+    return numbers
 
 
 def sort_records(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
@@ -122,16 +137,19 @@ class BlockSort:
             for block in each_row(batches):
                 choices, random = places(block), np.random.default_rng(block["block"])
                 drawn = choices[random.random(len(choices)) < rate]
-                yield pa.record_batch({"data": [pack(columns(block, drawn), widths).tobytes()]})
+                packed = pack(columns(block, drawn), widths, [0, len(drawn)])
+                yield pa.record_batch({"data": packed})
 
         drawn = self.blocks.mapInArrow(draw, "data binary").collect()
-        sample = unpack(b"".join(row.data for row in drawn), widths)
+        sample, _ = unpack([row.data for row in drawn] or [zstandard.compress(b"")], widths)
         spacing = min(_SAMPLES_PER_RANGE, self.range_records)
         chosen = np.argsort(self.smaller(sample))[spacing::spacing]
         return [column[chosen] for column in sample]
 
     def labels(
-        self, splitters: Columns, label: Callable[[int, Columns, np.ndarray], np.ndarray], width: int
+        self, splitters: Columns, label: Callable[
+            [int, Columns, np.ndarray], np.ndarray
+        ], width: int
     ) -> DataFrame:
         """Have `label` judge each range's records in order. See `read_labels` for the result."""
         places, columns, widths, smaller = self.places, self.columns, self.widths, self.smaller
@@ -144,23 +162,21 @@ class BlockSort:
                 np.minimum.at(firsts, own, np.arange(len(cuts), len(firsts)))
                 is_sent = firsts < len(firsts)
                 sent_before, firsts = offsets_of(is_sent), firsts[is_sent]
-                sent = pack([column[firsts] for column in records], widths)
-                bounds = np.r_[0, sent_before[cuts], len(sent)]
-                ranges = np.flatnonzero(np.diff(bounds))
-                parts = binaries(sent, bounds * sum(widths)).take(ranges)
-                yield _parts(block["block"], ranges, parts)
-                # Which of the sent records each place has. It passes through under a range of its own.
-                which = pack([sent_before[own]], [byte_width(len(sent))]).tobytes()
-                yield _parts(block["block"], -1 - block["block"], pa.array([which]))
+                bounds = np.r_[0, sent_before[cuts], len(firsts)]
+                sent = pack([column[firsts] for column in records], widths, np.unique(bounds))
+                # Which sent record each place has. This passes through, in a range of its own.
+                which = pack_numbers(sent_before[own], byte_width(len(firsts)))
+                ranges = np.r_[-1 - block["block"], np.flatnonzero(np.diff(bounds))]
+                numbers = {"block": np.full(len(ranges), block["block"]), "range": ranges}
+                yield pa.record_batch({**numbers, "data": [which, *sent]})
 
         def judge(parts: pa.Table) -> pa.Table:
             range_number = parts["range"][0].as_py()
             if range_number < 0:
                 return parts
-            data, bounds = flat_bytes(parts["data"].combine_chunks())
-            records = unpack(data, widths)
-            labels = pack([label(range_number, records, smaller(records))], [width])
-            return parts.set_column(2, "data", binaries(labels, bounds // sum(widths) * width))
+            records, bounds = unpack(parts["data"].to_pylist(), widths)
+            labels = pack([label(range_number, records, smaller(records))], [width], bounds)
+            return parts.set_column(2, "data", [labels])
 
         return self.blocks.mapInArrow(deal, _PARTS).groupBy("range").applyInArrow(judge, _PARTS)
 
@@ -170,10 +186,11 @@ def read_labels(parts: pa.Table, width: int) -> np.ndarray:
 
     Of a block's equal records only the first was sent, and the others share its label.
     """
-    data, bounds = flat_bytes(parts.sort_by("range")["data"].combine_chunks())
-    (labels,) = unpack(data[bounds[1] :], [width])
-    (which,) = unpack(data[: bounds[1]], [byte_width(len(labels))])
-    return labels[which]
+    which, *judged = parts.sort_by("range")["data"].to_pylist()
+    if not judged:
+        return np.empty(0, np.uint64)
+    (labels,), _ = unpack(judged, [width])
+    return labels[unpack_numbers(which, byte_width(len(labels)))]
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -183,10 +200,5 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(index, 1).to_pylist()[0]
 
 
-def _parts(block: int, ranges: np.ndarray | int, data: pa.Array) -> pa.RecordBatch:
-    numbers = {"block": np.full(len(data), block), "range": np.full(len(data), ranges)}
-    return pa.record_batch({**numbers, "data": data})
-
-
 def _bits(values: np.ndarray) -> int:
     return int(values.max()).bit_length()

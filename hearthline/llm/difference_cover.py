@@ -25,10 +25,10 @@ from hearthline.llm.block_sort import (
     Columns,
     byte_width,
     each_row,
-    pack,
+    pack_numbers,
     read_labels,
     sort_records,
-    unpack,
+    unpack_numbers,
 )
 from hearthline.scratch import materialize_step
 
@@ -89,7 +89,9 @@ def repeated_prefixes(strings: DataFrame, length: int, task_records: int) -> Dat
     )
     labels = located.labels(located.splitters(), earliest_with_same_prefix, position_width)
     described = strings.selectExpr("*", "length(data) AS _size").drop("data")
-    schema = StructType([*strings.drop("data").schema]).add("offset", "long").add("suffixes", "long")
+    schema = StructType(
+        [*strings.drop("data").schema]
+    ).add("offset", "long").add("suffixes", "long")
     by_block = labels.groupBy("block").cogroup(described.groupBy("block"))
     return by_block.applyInArrow(runs_of_repeats, schema)
 
@@ -122,22 +124,24 @@ def _with_sample_ranks(text: _Text, length: int) -> _Text:
     labels, width = _sort_suffixes(names, _sample_depth(length) // 3).names()
 
     def add_ranks(parts: pa.Table, block: pa.Table) -> pa.Table:
-        return block.append_column("ranks", [[pack([read_labels(parts, width)], [width]).tobytes()]])
+        return block.append_column("ranks", [[pack_numbers(read_labels(parts, width), width)]])
 
     by_block = labels.groupBy("block").cogroup(text.blocks.groupBy("block"))
-    ranked = by_block.applyInArrow(add_ranks, StructType([*text.blocks.schema]).add("ranks", "binary"))
+    ranked = by_block.applyInArrow(
+        add_ranks, StructType([*text.blocks.schema]).add("ranks", "binary")
+    )
     return replace(text, blocks=ranked, rank_width=width)
 
 
 def _name_triples(text: _Text, choose: _Choice) -> _Text:
-    """The strings of names of the chosen triples. Three bytes are their own name and need no sort."""
+    """The strings of names of the chosen triples. Three bytes serve as their own name."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
             at, sizes = choose(_sizes(block), 3)
-            symbols = np.frombuffer(block["symbols"], np.uint8)
-            names = pack([symbols[at + 2], symbols[at + 1], symbols[at]], [1, 1, 1])
-            yield from _block(block, sizes, names).to_batches()
+            symbols = unpack_numbers(block["symbols"], 1).astype(np.uint32)
+            names = symbols[at] << 16 | symbols[at + 1] << 8 | symbols[at + 2]
+            yield from _block(block["block"], sizes, names, 3).to_batches()
 
     if text.width == 1:
         return _Text(text.blocks.mapInArrow(spell, _BLOCK), 3, text.task_records)
@@ -145,9 +149,12 @@ def _name_triples(text: _Text, choose: _Choice) -> _Text:
 
     def rename(parts: pa.Table, blocks: pa.Table) -> pa.Table:
         (block,) = blocks.to_pylist()
-        return _block(block, choose(_sizes(block), 3)[1], pack([read_labels(parts, width)], [width]))
+        _, sizes = choose(_sizes(block), 3)
+        return _block(block["block"], sizes, read_labels(parts, width), width)
 
-    by_block = labels.groupBy("block").cogroup(text.blocks.select("block", "sizes").groupBy("block"))
+    by_block = labels.groupBy("block").cogroup(
+        text.blocks.select("block", "sizes").groupBy("block")
+    )
     return _Text(by_block.applyInArrow(rename, _BLOCK), width, text.task_records)
 
 
@@ -159,7 +166,7 @@ def _sort_symbols(text: _Text, offsets: list[int], choose: _Choice) -> BlockSort
         return choose(_sizes(block), offsets[-1] + 1)[0]
 
     def columns(block: dict, at: np.ndarray) -> Columns:
-        (symbols,) = unpack(block["symbols"], [width])
+        symbols = unpack_numbers(block["symbols"], width)
         return [symbols[offset:][at] for offset in offsets]
 
     return BlockSort(text.blocks, places, columns, [width] * len(offsets), text.task_records)
@@ -178,7 +185,8 @@ def _merge(text: _Text, length: int) -> BlockSort:
 
     def columns(block: dict, at: np.ndarray) -> Columns:
         sizes = _sizes(block)
-        (symbols,), (ranks,) = unpack(block["symbols"], [width]), unpack(block["ranks"], [rank_width])
+        symbols = unpack_numbers(block["symbols"], width)
+        ranks = unpack_numbers(block["ranks"], rank_width)
         rank_at = np.zeros(len(symbols), ranks.dtype)
         rank_at[_sampled(sizes, depth)[0]] = ranks
         residues = (progressions(np.zeros_like(sizes), sizes)[at] % 3).astype(np.uint8)
@@ -187,7 +195,9 @@ def _merge(text: _Text, length: int) -> BlockSort:
         return [residues, symbols[at], symbols[1:][at], near, far, *last]
 
     widths = [1, width, width, rank_width, rank_width, *[width] * (length - depth)]
-    return BlockSort(text.blocks, places, columns, widths, text.task_records, _count_smaller_suffixes)
+    return BlockSort(
+        text.blocks, places, columns, widths, text.task_records, _count_smaller_suffixes
+    )
 
 
 def _count_smaller_suffixes(suffixes: Columns) -> np.ndarray:
@@ -197,7 +207,9 @@ def _count_smaller_suffixes(suffixes: Columns) -> np.ndarray:
     for shift, one, other in ((0, 1, 2), (1, 0, 1), (2, 2, 0)):
         pair = np.flatnonzero((residues == one) | (residues == other))
         ranks = (near, np.where(residues == 0, near, far), far)[shift]
-        order, starts = sort_records([key[pair] for key in (*(first, second)[:shift], ranks, *last)])
+        order, starts = sort_records(
+            [key[pair] for key in (*(first, second)[:shift], ranks, *last)]
+        )
         pair = pair[order]
         below = np.maximum.accumulate(np.arange(len(pair)) * starts)
         # Each class is `one` in exactly one of the sorts, and only there counts its own kind.
@@ -226,12 +238,12 @@ def _sampled(sizes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
 def _gather(strings: pa.Table) -> pa.Table:
     strings = strings.sort_by("position")
     symbols, bounds = flat_bytes(strings["data"].combine_chunks())
-    block = _block({"block": strings["block"][0].as_py()}, np.diff(bounds), symbols)
+    block = _block(strings["block"][0].as_py(), np.diff(bounds), symbols, 1)
     return block.append_column("positions", [[strings["position"].to_numpy().tobytes()]])
 
 
-def _block(like: dict, sizes: np.ndarray, symbols: np.ndarray) -> pa.Table:
-    content = {"block": like["block"], "sizes": sizes.tobytes(), "symbols": symbols.tobytes()}
+def _block(number: int, sizes: np.ndarray, symbols: np.ndarray, width: int) -> pa.Table:
+    content = {"block": number, "sizes": sizes.tobytes(), "symbols": pack_numbers(symbols, width)}
     return pa.Table.from_pylist([content])
 
 

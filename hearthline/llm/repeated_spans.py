@@ -26,7 +26,7 @@ from hearthline.scratch import materialize, materialize_step
 
 
 def remove_repeated_spans(
-    docs: DataFrame, length: int = 100, task_bytes: int = 1 << 19, array_bytes: int = 1 << 35
+    docs: DataFrame, length: int = 100, task_bytes: int = 1 << 19, array_bytes: int = 1 << 33
 ) -> DataFrame:
     """Add the byte ranges `removed` from each text as UTF-8, and the bytes `remaining`.
 
@@ -69,7 +69,9 @@ def _triage(texts: DataFrame, length: int, array_bytes: int) -> DataFrame:
     chunks = anchored_chunks(texts, length).withColumn("chunk", F.monotonically_increasing_id())
     chunks = materialize(chunks)
     place = F.struct(*DOCUMENT_KEY, "start")
-    contents = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    contents = chunks.groupBy("digest").agg(
+        F.min(place).alias("first"), F.count("*").alias("count")
+    )
     copied = materialize(contents.where("count > 1").drop("count"))
     copies = chunks.join(shuffled(copied), "digest").where(place != F.col("first"))
     copies = materialize(copies.select("chunk", *DOCUMENT_KEY, "start", "windows"))
@@ -99,7 +101,9 @@ def _fetch(texts: DataFrame, stretches: DataFrame, length: int, block_bytes: int
     placed = with_running_total(placed, ["anchor", "position"], size, "block")
     wanted = F.struct(F.expr(f"block DIV {block_bytes} AS block"), "position", "start", "windows")
     wanted = materialize(placed.groupBy(*DOCUMENT_KEY).agg(F.collect_list(wanted).alias("wanted")))
-    rows = with_document_key(texts).select(*DOCUMENT_KEY, F.col("text").cast("binary").alias("data"))
+    rows = with_document_key(texts).select(
+        *DOCUMENT_KEY, F.col("text").cast("binary").alias("data")
+    )
     rows = look_up(rows, wanted, DOCUMENT_KEY).select(*DOCUMENT_KEY, "data", F.inline("wanted"))
     data = F.substring("data", (F.col("start") + 1).cast("int"), size.cast("int"))
     return rows.withColumn("data", data).drop("windows")
@@ -107,7 +111,9 @@ def _fetch(texts: DataFrame, stretches: DataFrame, length: int, block_bytes: int
 
 def _byte_ranges(repeats: DataFrame, length: int) -> DataFrame:
     """Per document, the maximal ranges that these runs of windows cover."""
-    spans = repeats.selectExpr(*DOCUMENT_KEY, "start AS first", f"start + windows + {length - 1} AS end")
+    spans = repeats.selectExpr(
+        *DOCUMENT_KEY, "start AS first", f"start + windows + {length - 1} AS end"
+    )
     ranges = F.collect_list(F.struct(F.col("first").alias("start"), "end"))
     merged = _merged(spans, DOCUMENT_KEY)
     return merged.groupBy(*DOCUMENT_KEY).agg(F.sort_array(ranges).alias("removed"))

@@ -25,7 +25,9 @@ def outcome(rows):
 
 
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
-    expected = brute_force.removed_bytes(sample_rows(sample_dir, "documents", "doc_id", "text"), 100)
+    expected = brute_force.removed_bytes(
+        sample_rows(sample_dir, "documents", "doc_id", "text"), 100
+    )
     rows = queries.repeated_passages(spark, sample_dir).collect()
     assert len(rows) == len(expected)
     for doc_id, *figures in rows:
@@ -47,7 +49,9 @@ def test_the_suffix_array_finds_exactly_the_repeats(spark, length):
             if (window := bytes(data[start : start + length])) in seen:
                 expected.add(1000 * number + start)
             seen.add(window)
-    runs = repeated_prefixes(frame(spark, strings, "block long, position long, data binary"), length, 300)
+    runs = repeated_prefixes(
+        frame(spark, strings, "block long, position long, data binary"), length, 300
+    )
     found = [run.position + run.offset + i for run in runs.collect() for i in range(run.suffixes)]
     assert sorted(found) == sorted(expected)
 
@@ -80,5 +84,6 @@ def test_no_documents(spark):
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 255, 2**40, 2**64 - 1])] * 4), max_size=60))
 def test_records_survive_packing_and_sort_as_tuples(records):
     columns = list(np.array(records, np.uint64).reshape(-1, 4).T)
-    smaller = count_smaller(unpack(pack(columns, [8] * 4), [8] * 4))
+    parts = pack(columns, [8] * 4, [0, len(records) // 3, len(records)])
+    smaller = count_smaller(unpack(parts, [8] * 4)[0])
     assert smaller.tolist() == [sum(other < record for other in records) for record in records]
