@@ -89,8 +89,16 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, tile_rows:
     is_plausible = similarity.is_plausible(F.col("sketch"), F.col("other_sketch"))
     stars = connected_components(confirmed(_on_both_ends(spokes, sketches).where(is_plausible)))
 
-    unsettled = materialize(_unsettled_members(members, stars).join(shuffled(sketches), "node"))
-    pairs = _tiled_pairs(unsettled, tile_rows).where(is_plausible).select("node", "other")
+    # A family of texts just short of the threshold passes the sampled sketches pair by pair, so
+    # sketches of the whole sets keep those pairs from being listed and their texts fetched.
+    unsettled = materialize(_unsettled_members(members, stars))
+    described = texts.join(shuffled(unsettled.select("node").distinct()), "node")
+    described = described.select("node", similarity.whole_sketch(F.col("text")).alias("whole"))
+    sketch = F.col("sketch").withField("whole", F.col("whole")).alias("sketch")
+    described = materialize(described.join(shuffled(sketches), "node").select("node", sketch))
+    pairs = _tiled_pairs(materialize(unsettled.join(shuffled(described), "node")), tile_rows)
+    is_possible = similarity.is_possible(F.col("sketch"), F.col("other_sketch"))
+    pairs = pairs.where(F.when(is_plausible, is_possible)).select("node", "other")
     links = materialize(confirmed(pairs.distinct()))
     return stars if links.isEmpty() else connected_components(stars.union(links))
 

@@ -7,7 +7,7 @@ measures only where they differ, and is most precise for the most similar pairs.
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthline.llm.arrays import list_per_row, scramble, split_words, text_slices
+from hearthline.operators.evaluation import if_else
 
 _SHINGLES_AT_ONCE = 1024
+_BITS_PER_SHINGLE = 4
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,37 @@ class Similarity:
         comparable = 100 * F.least(*sizes) >= self.min_percent * F.greatest(*sizes)
         return comparable & (odd_bits <= self.max_odd_bits())
 
+    def whole_sketch(self, text: Column) -> Column:
+        """An odd sketch of all shingles rather than of samples: `wide`, and folded to `half`."""
+
+        def sketch_set(shingles: np.ndarray) -> dict:
+            bits = max(128, 1 << (_BITS_PER_SHINGLE * len(shingles)).bit_length())
+            (wide,) = _parities(shingles[None].view(np.int64), bits)
+            return {"wide": wide, "half": np.bitwise_xor(*np.split(wide, 2))}
+
+        @F.arrow_udf("wide array<long>, half array<long>")
+        def sketch_sets(texts: pa.Array) -> pa.Array:
+            return pa.array(
+                [sketch_set(s) for part in text_slices(texts) for s in self._sets(part)]
+            )
+
+        return sketch_sets(text)
+
+    def is_possible(self, one: Column, other: Column) -> Column:
+        """For structs of `n_shingles` and a `whole` sketch: false only if the texts surely differ.
+
+        Every odd bit is a shingle that just one of them has. Sets of comparable size have sketches
+        of the same width, or of one and twice that.
+        """
+        ours, theirs = (
+            if_else(F.size(a["wide"]) > F.size(b["wide"]), a["half"], a["wide"])
+            for a, b in permutations((one["whole"], other["whole"]))
+        )
+        odd_bits = F.zip_with(ours, theirs, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        unshared = F.aggregate(odd_bits, F.lit(0).cast("long"), lambda total, bits: total + bits)
+        both = one["n_shingles"] + other["n_shingles"]
+        return 100 * (both - unshared) >= self.min_percent * (both + unshared)
+
     def is_confirmed(self, one: Column, other: Column) -> Column:
         """Whether two texts are near duplicates, judged on the words of all their shingles."""
 
@@ -89,16 +122,19 @@ class Similarity:
         words = text.lower().split()
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
 
-    def _sketch(self, texts: pa.Array) -> pa.Array:
+    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = split_words(pc.ascii_lower(texts))
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary), np.uint64)
-        sets = [self._hash_shingles(hashes[words.codes[a:b]]) for a, b in pairwise(words.offsets)]
+        return [self._hash_shingles(hashes[words.codes[a:b]]) for a, b in pairwise(words.offsets)]
+
+    def _sketch(self, texts: pa.Array) -> pa.Array:
+        sets = self._sets(texts)
         samples = self._min_hashes(sets)
         fields = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "set_digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             "buckets": list_per_row(samples.reshape(len(sets), self.bands, -1).sum(axis=2)),
-            "parity": list_per_row(self._fold(samples)),
+            "parity": list_per_row(_parities(samples, 64 * self.sketch_words)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -120,8 +156,9 @@ class Similarity:
                 np.minimum(row, (multipliers * some).min(axis=1), out=row)
         return scramble(least + (numbers << np.uint64(32))).view(np.int64)
 
-    def _fold(self, samples: np.ndarray) -> np.ndarray:
-        bits = 64 * self.sketch_words
-        flipped = samples % bits + bits * np.arange(len(samples))[:, None]
-        parity = np.bincount(flipped.ravel(), minlength=bits * len(samples)) & 1
-        return np.packbits(parity).view(np.int64).reshape(-1, self.sketch_words)
+
+def _parities(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """For each row of hashes, whether an odd number of them falls on each of `bits`, as longs."""
+    flipped = hashes % bits + bits * np.arange(len(hashes))[:, None]
+    parity = np.bincount(flipped.ravel(), minlength=bits * len(hashes)) & 1
+    return np.packbits(parity).view(np.int64).reshape(len(hashes), -1)

@@ -24,8 +24,12 @@ def edited(text, edits, seed):
 
 
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
-    expected = brute_force.near_duplicates(sample_rows(sample_dir, "documents", "doc_id", "text"), 2)
-    assert in_any_order(queries.near_duplicates(spark, sample_dir).collect()) == in_any_order(expected)
+    expected = brute_force.near_duplicates(
+        sample_rows(sample_dir, "documents", "doc_id", "text"), 2
+    )
+    assert in_any_order(
+        queries.near_duplicates(spark, sample_dir).collect()
+    ) == in_any_order(expected)
 
 
 def test_links_that_miss_the_hub_of_a_crowded_bucket_are_found(spark):
@@ -67,5 +71,23 @@ def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones(spark):
     assert dict(rows.groupBy("edits").agg(passed).collect()) == {20: 500, 70: 0}
 
 
+def test_whole_sketches_never_stop_a_pair_at_the_threshold(spark):
+    similarity = Similarity(shingle_words=1)
+    pairs = [(4 * n - short, 5 * n, short) for n in range(1, 300) for short in (0, n // 4)]
+    texts = [
+        (*(" ".join(map(str, range(n))) for n in sizes), *sizes, short) for *sizes, short in pairs
+    ]
+    rows = frame(spark, texts, "a string, b string, size_a long, size_b long, short long")
+    sketches = (
+        F.named_struct(
+            F.lit("n_shingles"), f"size_{x}", F.lit("whole"), similarity.whole_sketch(F.col(x))
+        )
+        for x in "ab"
+    )
+    verdicts = rows.select("short", similarity.is_possible(*sketches)).collect()
+    assert all(is_possible for short, is_possible in verdicts if short == 0)
+    assert not any(is_possible for short, is_possible in verdicts if short > 25)
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
