@@ -33,6 +33,7 @@ _PERSONAL = (
     ),
     (("+<n1> (<d3>) <d3>-<d4>", "+<n2> <d3> <d7>", "+<n2>/<d3>/<d6>"), ("", "mobile ")),
     (("<d10>", "<d3>-<d4>", "0<d3> <d7>", "<d3> <d3> <d4>"), ("phone: ", "call ", "mobile ")),
+    (("<l4>.<d2>@<l5>.org", "<l6>@mail.example.com", "1<d2>.<n2>.<d1>.1<d2>"), ("", "from ")),
     (("<l5>.<l6> [at] <l7> [dot] com", "<l6>(at)<l5>.org"), ("", "mail ", "contact: ")),
     (("<x4>:<x4>:<x4>:<x4>:<x4>:<x4>:<x4>:<x4>", "2001:<x3>::<x4>:<x2>"), ("", "from ")),
     (("<d3>-<d2>-<d4>",), ("", "SSN ", "social security no. ")),
@@ -89,7 +90,7 @@ def _example(number: int) -> dict:
         return "".join(fill(f"<l{length}>{draw.choice(_PUNCTUATION)} ") for length in lengths)
 
     text, spans = "", []
-    for _ in range(draw.choice((1, 1, 2))):
+    for _ in range(draw.randint(1, 3)):
         is_personal = draw.random() < 0.5
         formats, lead_ins = draw.choice(_PERSONAL if is_personal else _HARMLESS)
         lead_in, value = draw.choice(lead_ins), fill(draw.choice(formats))
