@@ -14,6 +14,7 @@ from hearthline.jobs import JOBS
 from hearthline.plans.refresh import full_refresh
 from hearthline.plans.release import roll_dashboard_release
 from hearthline.plans.validation import REPORT, validate_extracts, verdict
+from hearthline.scratch import scratch_scope
 from hearthline.session import build_session
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.store import Store
@@ -49,14 +50,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 def run_job(
     spark: SparkSession, name: str, input_dir: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the named job. One that stores nothing itself gets a table of its name for its result."""
+    """Run the named job and free its scratch tables.
+
+    A job that stores nothing itself gets a table of its name for its result.
+    """
     job = JOBS[name]
     accepted = inspect.signature(job).parameters
     options = {"output_dir": output_dir, "settings": settings}
-    result = job(spark, input_dir, **{key: options[key] for key in options if key in accepted})
-    if "output_dir" in accepted:
-        return result
-    return Store(spark, output_dir).table(name).replace(result)
+    with scratch_scope():
+        result = job(spark, input_dir, **{key: options[key] for key in options if key in accepted})
+        if "output_dir" in accepted:
+            return result
+        return Store(spark, output_dir).table(name).replace(result)
 
 
 def parse_setting(assignment: str) -> tuple[str, object]:

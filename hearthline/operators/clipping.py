@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthline.operators.groups import by_group_size
 from hearthline.operators.joins import Lookup
 from hearthline.operators.panel import CELLS, Panel
-from hearthline.scratch import materialize
+from hearthline.scratch import materialize, materialize_step
 from hearthline.session import max_group_histories
 
 _RESULT = "total long, kept long, rounds long, lower_limit double, upper_limit double"
@@ -36,8 +36,11 @@ def clipped_limits(panel: Panel, key: str, deviations: float) -> DataFrame:
         return groups.applyInArrow(clip_in_one_task, f"{key} string, {_RESULT}")
 
     def large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        stored = panel.with_rows(materialize(rows.select(*keys, CELLS)))
-        return _clip_in_passes(stored, *keys, deviations)
+        def clip() -> DataFrame:
+            stored = panel.with_rows(materialize(rows.select(*keys, CELLS)))
+            return _clip_in_passes(stored, *keys, deviations)
+
+        return materialize_step(rows.sparkSession, clip)
 
     limit = max_group_histories(panel.rows.sparkSession)
     return by_group_size(panel.rows, [key], small, large, limit)

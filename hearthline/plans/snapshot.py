@@ -66,7 +66,7 @@ def export_wide_snapshot(
     extract = Store(spark, output_dir).extract("wide_snapshot")
     extract.replace(as_text.selectExpr("zip_code AS RegionName", *places, *fields))
     if not filled:
-        return _summary(merged)
+        return spark.createDataFrame([], _summary(merged).schema)
 
     multiline = not merged.rows.where(F.concat_ws("", *_PLACES).rlike(r"[\r\n]")).isEmpty()
     snapshot = read_wide_csv(spark, *extract.paths(), csv_format.download_options(multiline))

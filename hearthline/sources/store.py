@@ -114,9 +114,9 @@ class Table:
 
     def expire(self) -> None:
         """Delete the superseded folders that this run wrote."""
-        for write in self._own.intersection(self._superseded() if self._own else ()):
-            (self.folder / write).remove()
-            self._own.remove(write)
+        for folder in self._superseded() if self._own else ():
+            if _write_of(folder) in self._own:
+                (self.folder / folder).remove()
 
     def _write(self, rows: DataFrame, kind: str, partition_by: str | list | None = None) -> str:
         write = f"{self.version() + 1:06d}-{kind}"
@@ -158,9 +158,15 @@ class Table:
         commit = self._newest()
         if commit is None:
             return []
-        in_use = {folder.partition("/")[0] for folder in commit.folders}
-        earlier = (write for write in self._writes() if _number(write) < _number(commit.write))
-        return [write for write in earlier if write not in in_use]
+        in_use = set(commit.folders)
+        partly_in_use = set(map(_write_of, in_use)) - in_use
+        earlier = {write for write in self._writes() if _number(write) < _number(commit.write)}
+        parts = (part for write in earlier & partly_in_use for part in self._parts_in(write))
+        return sorted((earlier - partly_in_use).union(parts) - in_use)
+
+    def _parts_in(self, write: str) -> list[str]:
+        names = (self.folder / write).names()
+        return [f"{write}/{name}" for name in names if name.startswith("part=")]
 
 
 class PartedTable(Table):
@@ -194,8 +200,7 @@ class PartedTable(Table):
         """Make `rows` the content of these parts, all at once, and read just those back."""
         layout = {"part": self.part, **subfolders}
         write = self._write(rows.withColumns(layout), "parts", list(layout))
-        names = (self.folder / write).names()
-        written = [f"{write}/{name}" for name in names if name.startswith("part=")]
+        written = self._parts_in(write)
         replaced = {*parts, *map(_part_of, written)}
         kept = [folder for folder in self._current() if _part_of(folder) not in replaced]
         self._commit(write, kept + written, rows.schema)
@@ -276,5 +281,9 @@ def _number(write: str) -> int:
     return int(write.partition("-")[0])
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _part_of(folder: str) -> str:
     return folder.partition("/part=")[2]

@@ -21,14 +21,19 @@ SPLITTING_GROUPS = [
 ]
 USING_LOOKUPS = ["copied_zip_series", "enrich_counties", "ingest_downloads", "stream_yoy_growth"]
 WITH_STEPS_THAT_NEED_ROWS = [
+    "all_state_extracts",
+    "consolidate_downloads",
     "county_selection",
+    "export_wide_snapshot",
     "full_refresh",
     "incremental_zip_growth",
+    "ingest_downloads",
     "null_cell_profile",
     "snapshot_kpis",
     "stream_feed_intake",
     "stream_metro_monthly",
     "stream_staged_values",
+    "stream_swing_alerts",
 ]
 
 

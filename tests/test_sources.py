@@ -162,6 +162,17 @@ def test_a_run_prunes_its_own_old_versions_but_never_an_earlier_runs(spark, outp
     assert table.folder.names() == ["000001-full", "000003-full", "000004-full"]
 
 
+def test_replaced_parts_expire_while_their_siblings_stay(spark, output_dir):
+    store = Store(spark, output_dir)
+    table = store.parted_table("sample", F.col("id") % 3)
+    table.replace_parts([], spark.range(6))
+    table.replace_parts(["0", "1"], spark.range(9, 10))
+    assert [Path(path).name for path in store.superseded()] == ["part=0", "part=1"]
+    store.expire()
+    assert store.superseded() == []
+    assert rows_of(store.table("sample").read()) == [(2,), (5,), (9,)]
+
+
 def test_reading_a_table_that_was_never_written_says_so(spark, output_dir):
     with pytest.raises(FileNotFoundError, match="sample"):
         Store(spark, output_dir).table("sample").read()
