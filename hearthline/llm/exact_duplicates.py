@@ -7,9 +7,11 @@ both texts are fetched by their locators and compared in full, so a collision lo
 
 import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthline.files import Location
 from hearthline.llm.frames import look_up, numbers_below, stepwise
@@ -121,7 +123,7 @@ class DuplicateIndex:
         rows = self._documents(self._arrivals().select("_file"))
         return look_up(rows, dropped, _LOCATOR, "left_anti").select("doc.*")
 
-    def _stream(self, path: str, schema) -> DataFrame:
+    def _stream(self, path: str, schema: StructType | str) -> DataFrame:
         options = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": "36500d"}
         return self.spark.readStream.schema(schema).options(**options).parquet(path)
 
@@ -184,10 +186,21 @@ class DuplicateIndex:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The `survivors` of any DataFrame, which is first landed as files for the stream to read."""
+    """The `survivors` of any DataFrame."""
+    return DuplicateIndex(docs.sparkSession, _as_folder(docs)).catch_up().survivors()
+
+
+def _as_folder(docs: DataFrame) -> str:
+    """A Parquet folder with just these rows: the one they are a plain scan of, or a new one."""
+    reader = docs.sparkSession.read.schema(docs.schema)
+    for file in docs.inputFiles()[:1]:
+        address = unquote(file).rpartition("/")[0]
+        for folder in (address, address.removeprefix("file://")):
+            if docs.sameSemantics(reader.parquet(folder)):
+                return folder
     landing = Store(docs.sparkSession).table("documents")
     landing.replace(docs)
-    return DuplicateIndex(docs.sparkSession, *landing.paths()).catch_up().survivors()
+    return landing.paths()[0]
 
 
 def _locator() -> list[Column]:

@@ -57,6 +57,13 @@ def test_colliding_digests_merge_no_different_texts(spark, land):
     assert dict(groups) == {1: 3, 2: 4, 3: 3, 4: 4, 5: 5}
 
 
+def test_a_plain_scan_is_streamed_in_place_but_a_filtered_one_is_not(spark, land):
+    scan = spark.read.parquet(land((1, "a"), (2, "a"), (3, "a")))
+    whole, filtered = map(drop_exact_duplicates, (scan, scan.where("doc_id < 3")))
+    assert (whole.collect(), filtered.collect()) == ([(3, "a")], [(2, "a")])
+    assert set(scan.inputFiles()) <= set(whole.inputFiles())
+
+
 def test_odd_rows(spark):
     long = prose(1, 500_000)
     texts = [None, "", "É a", "é A", "é a", "x ", "x", long, long.upper(), f"{long}."]
