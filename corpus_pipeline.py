@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before kept. All but the last return the columns of the documents.
+Each stage takes what the one before kept. All but the last return the columns of the documents,
+whatever further columns those have. Texts of any length are read whole, and no rows give no rows.
 """
 
 from functools import partial
@@ -15,27 +16,42 @@ from hearthline.scratch import materialize_step
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that aren't mainly in one of the corpus's languages."""
+    """Drop the documents that aren't mainly in one of the corpus's languages.
+
+    A text that is null or has no letter goes. A null `lang` only means that a row teaches nothing.
+    """
     return keep_identified(docs, queries.standard_language_model(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep that with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep that with the largest id.
+
+    A null text is empty and a null id the smallest. Of repeated rows, one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that share 80% of their five-word shingles, keep that with the smallest id."""
+    """Of texts that share 80% of their five-word shingles, keep that with the smallest id.
+
+    Rows without words or without an id all stay. Repeated rows stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document no, one or two rows, in the order in which the mix takes them."""
+    """Give each document no, one or two rows, in the order in which the mix takes them.
+
+    Null is a source of its own. Rows without words go, and repeated rows are taken together.
+    """
     return queries.standard_mix(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in training sequences."""
+    """Place the pieces of every row in training sequences.
+
+    A null or empty text is one token, and a repeated row is packed each time.
+    """
     return queries.standard_packing(docs)
 
 
