@@ -74,12 +74,12 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, tile_rows:
     """The `component` of every `node` that is linked to a smaller one."""
     members = materialize_step(docs.sparkSession, lambda: _shared_buckets(nodes))
     suspects = nodes.join(shuffled(members.select("node").distinct()), "node").select(
-        *DOCUMENT_KEY, "node", F.struct("n_shingles", "parity").alias("sketch")
+        *DOCUMENT_KEY, "node", "buckets", F.struct("n_shingles", "parity").alias("sketch")
     )
     suspects = materialize(suspects)
     sketches = suspects.select("node", "sketch")
-    texts = attach_findings(docs, suspects.drop("sketch"), "inner").select("node", "text")
-    texts = materialize(texts.dropDuplicates(["node"]))
+    texts = attach_findings(docs, suspects.select(*DOCUMENT_KEY, "node"), "inner")
+    texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         is_link = similarity.is_confirmed(F.col("text"), F.col("other_text"))
@@ -89,17 +89,9 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, tile_rows:
     is_plausible = similarity.is_plausible(F.col("sketch"), F.col("other_sketch"))
     stars = connected_components(confirmed(_on_both_ends(spokes, sketches).where(is_plausible)))
 
-    # A family of texts just short of the threshold passes the sampled sketches pair by pair, so
-    # sketches of the whole sets keep those pairs from being listed and their texts fetched.
     unsettled = materialize(_unsettled_members(members, stars))
-    described = texts.join(shuffled(unsettled.select("node").distinct()), "node")
-    described = described.select("node", similarity.whole_sketch(F.col("text")).alias("whole"))
-    sketch = F.col("sketch").withField("whole", F.col("whole")).alias("sketch")
-    described = materialize(described.join(shuffled(sketches), "node").select("node", sketch))
-    pairs = _tiled_pairs(materialize(unsettled.join(shuffled(described), "node")), tile_rows)
-    is_possible = similarity.is_possible(F.col("sketch"), F.col("other_sketch"))
-    pairs = pairs.where(F.when(is_plausible, is_possible)).select("node", "other")
-    links = materialize(confirmed(pairs.distinct()))
+    described = _with_whole_sketches(unsettled, suspects, texts, similarity)
+    links = materialize(confirmed(_leftover_pairs(described, similarity, tile_rows)))
     return stars if links.isEmpty() else connected_components(stars.union(links))
 
 
@@ -131,6 +123,32 @@ def _unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
     return split.withColumn("is_outsider", F.expr("component != largest")).drop("largest")
 
 
+def _with_whole_sketches(
+    members: DataFrame, suspects: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Add to members a `sketch` that also has their `buckets` and a sketch of their `whole` set."""
+    wanted = texts.join(shuffled(members.select("node").distinct()), "node")
+    wholes = wanted.select("node", similarity.whole_sketch(F.col("text")).alias("whole"))
+    sketch = F.struct("sketch.*", "buckets", "whole").alias("sketch")
+    sketches = materialize(wholes.join(shuffled(suspects), "node").select("node", sketch))
+    return materialize(members.join(shuffled(sketches), "node"))
+
+
+def _leftover_pairs(members: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+    """The pairs that could still join two components, each from the first bucket that it shares.
+
+    A family of texts just short of the threshold passes the sampled sketches pair by pair. Those
+    of the whole sets keep such pairs from being listed and their texts from being fetched.
+    """
+    ours, theirs = F.col("sketch"), F.col("other_sketch")
+    bands = ((ours["buckets"][band], theirs["buckets"][band]) for band in range(similarity.bands))
+    first_shared = F.coalesce(*(F.when(one == other, one) for one, other in bands))
+    is_candidate = (first_shared == F.col("bucket")) & similarity.is_plausible(ours, theirs)
+    # The `when` keeps Catalyst from moving the costliest test ahead of the others.
+    could_link = F.when(is_candidate, similarity.is_possible(ours, theirs))
+    return _tiled_pairs(members, tile_rows).where(could_link).select("node", "other")
+
+
 def _tiled_pairs(members: DataFrame, tile_rows: int) -> DataFrame:
     """Each outsider with each member of another component, in tiles of `tile_rows` squared."""
     rows, columns = (F.ceil(F.col(count) / tile_rows) for count in ("outsiders", "size"))
