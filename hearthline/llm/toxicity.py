@@ -133,8 +133,8 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _train(counts: DataFrame, documents: Column, size: int) -> bytes:
     """The commonest windows, rising to the end, which zstandard refers to most cheaply."""
     usable = counts.where((documents > 0) & (F.length("window") <= _MAX_LEARNED_BYTES))
-    commonest = usable.orderBy(documents.desc(), "window").limit(size).collect()
-    return b"".join(_spaced(bytes(row.window)) for row in reversed(commonest))
+    commonest = usable.orderBy(documents.desc(), "window").limit(size).toArrow()
+    return b"".join(map(_spaced, reversed(commonest["window"].to_pylist())))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
