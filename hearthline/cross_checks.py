@@ -12,8 +12,8 @@ from importlib.resources import files
 def cross_check_sql(job: Callable) -> str | None:
     """The query that gives the same rows as `job`; None where no single result is right."""
     package = job.__module__.rpartition(".")[0]
-    query = files(package) / "sql" / f"{job.__name__}.sql"
-    if not query.is_file():
+    query = package and files(package) / "sql" / f"{job.__name__}.sql"
+    if not (query and query.is_file()):
         return None
     shared = (files("hearthline.plans") / "sql" / "shared_relations.sql").read_text()
     relations = "|".join(re.findall(r"^(?:WITH )?(\w+) AS ", shared, re.MULTILINE))
