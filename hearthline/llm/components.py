@@ -1,6 +1,11 @@
 """Connected components of a graph of any size and shape."""
 
-from pyspark.sql import DataFrame, Observation
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.frames import stepwise
@@ -8,31 +13,43 @@ from hearthline.operators.joins import shuffled
 from hearthline.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links between two columns of nodes, each `node` and the smallest it reaches, `component`.
+def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFrame:
+    """For links between two columns of longs, each `node` and the smallest it reaches, `component`.
 
     The smallest node of a component gets no row of its own.
 
-    In each pass a node adopts its smallest neighbor as parent, hands its other links to that
-    parent, and skips to its grandparent (Liu and Tarjan, "Simple Concurrent Labeling Algorithms
-    for Connected Components"). Paths thus halve, and no task gathers the neighbors of a node.
+    In each pass, tasks first contract about `task_links` links each into stars. Then every node
+    adopts its smallest neighbor as parent, hands its other links to that parent, and skips to its
+    grandparent (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components").
+    Paths thus halve, and no task has to gather a component or the neighbors of a node.
     """
     with stepwise(links.sparkSession):
-        edges = materialize(_pointing_down(links.toDF("node", "target")).distinct())
-        if edges.isEmpty():
-            return edges.toDF("node", "component")
+        edges = materialize(links.toDF("node", "target"))
         while True:
-            progress = Observation()
-            moved = _move_links(edges).observe(progress, F.count_if("moved").alias("moves"))
-            edges = materialize(_pointing_down(moved).distinct())
-            if not progress.get["moves"]:
-                return edges.toDF("node", "component")
+            shares = edges.coalesce(max(1, math.ceil(edges.count() / task_links)))
+            stars = materialize(shares.mapInArrow(_contract, "node long, target long"))
+            if _are_disjoint(stars):
+                return stars.toDF("node", "component")
+            edges = materialize(_move_links(stars).distinct())
 
 
-def _pointing_down(edges: DataFrame) -> DataFrame:
-    return edges.where("node != target").selectExpr(
-        "greatest(node, target) AS node", "least(node, target) AS target"
-    )
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from each node to the smallest that they connect it with."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    numbers, roots = numbers.reshape(ends.shape), np.arange(len(nodes))
+    while np.not_equal(*(linked := roots[numbers])).any():
+        np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    yield pa.record_batch({"node": nodes, "target": nodes[roots]}).filter(nodes != nodes[roots])
+
+
+def _are_disjoint(stars: DataFrame) -> bool:
+    """Whether no node has two targets, or has one and is one."""
+    roles = stars.selectExpr("stack(2, node, true, target, false) AS (id, has_target)")
+    nodes = roles.groupBy("id").agg((F.bool_or("has_target") & (F.count("*") > 1)).alias("shared"))
+    return not nodes.where("shared").count()
 
 
 def _move_links(edges: DataFrame) -> DataFrame:
@@ -41,7 +58,5 @@ def _move_links(edges: DataFrame) -> DataFrame:
         shuffled(parents.toDF("target", "next_target")), "target", "left"
     )
     return joined.selectExpr(
-        "IF(target = parent, node, parent) AS node",
-        "coalesce(next_target, target) AS target",
-        "target != parent OR next_target IS NOT NULL AS moved",
+        "IF(target = parent, node, parent) AS node", "coalesce(next_target, target) AS target"
     )

@@ -37,11 +37,14 @@ def test_the_callers_settings_are_restored(spark):
     assert spark.conf.getAll == before
 
 
-def test_components_of_a_long_path_a_star_and_loops(spark):
+@pytest.mark.parametrize("task_links", [10, 1000])
+def test_components_of_a_long_path_a_star_and_loops(spark, task_links):
     path = random.Random(1).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((300, leaf) for leaf in range(200, 250)), (7, 7), (400, 400)]
     expected = brute_force.components({node for link in links for node in link}, links)
-    found = dict(connected_components(frame(spark, links * 2, "a long, b long")).collect())
+    rows = frame(spark, links * 2, "a long, b long", partitions=8)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = dict(connected_components(rows, task_links).collect())
     assert found == {node: root for node, root in expected.items() if node != root}
 
 
