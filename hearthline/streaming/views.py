@@ -7,6 +7,7 @@ stop changes nothing.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,7 @@ from hearthline.operators.panel import CELLS
 from hearthline.operators.versions import latest_per_key
 from hearthline.plans.feed import revised_histories, staged_winners, winning_updates
 from hearthline.plans.staging import read_staged_zips
-from hearthline.session import zip_buckets
+from hearthline.session import configured, zip_buckets
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import fingerprint
 from hearthline.sources.store import PartedTable, Store
@@ -61,9 +62,10 @@ class FeedView:
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch into the log, and recompute the parts that it touches."""
         parts, batch = self.log.parts_of(updates), self.condense(updates)
-        merged = self.condense(self.log.read_parts(parts, like=batch).union(batch))
-        logged = _replace_parts(self.log, parts, merged)
-        _replace_parts(self.table, parts, self.compute(logged, parts))
+        with _parts_dealt_to_cores(self.store.spark):
+            merged = self.condense(self.log.read_parts(parts, like=batch).union(batch))
+            logged = _replace_parts(self.log, parts, merged)
+            _replace_parts(self.table, parts, self.compute(logged, parts))
 
     def rebuild(self) -> None:
         """Recompute every part, after something other than the feed has changed."""
@@ -203,6 +205,19 @@ def _zip_bucket(store: Store) -> Column:
     return F.pmod(F.xxhash64("zip_code"), F.lit(record.read().first().buckets))
 
 
+def _parts_dealt_to_cores(spark: SparkSession) -> AbstractContextManager:
+    """Settings for many small parts, whose cost lies in their files rather than their bytes.
+
+    By default Spark would write them all in one task, and start a task to list each of them.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    conf = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    return configured(spark, conf)
+
+
 def _replace_parts(table: PartedTable, parts: Sequence[str], rows: DataFrame) -> DataFrame:
     """Gather each part's rows first, so that a small part is one file and a large one several."""
     gathered = rows.withColumn("_part", table.part).hint("rebalance", "_part").drop("_part")
