@@ -4,9 +4,10 @@ One zstandard dictionary is trained on toxic text and one on ordinary text. Ever
 document is compressed with both, and its gain is the bytes that the toxic dictionary saves. Even a
 toxic document is mostly ordinary words, so windows are short, the toxic dictionary learns only
 from those that are typical of toxic documents, and a document is judged by its largest gains.
+A short window has few bytes to gain, so those that shrink to a single reference are counted too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -25,8 +26,9 @@ from hearthline.scratch import materialize, scratch_scope
 
 # Windows are counted whose gain reaches each of these numbers of bytes.
 _GAIN_THRESHOLDS = (2, 3, 4, 5)
-_EVIDENCE = ["windows", *(f"gaining_{least}" for least in _GAIN_THRESHOLDS)]
-_LEVEL = 6
+_EVIDENCE = ["windows", *(f"gaining_{least}" for least in _GAIN_THRESHOLDS), "matched_whole"]
+# No text has this window. It opens each dictionary, so it is the dearest one to refer to.
+_FARTHEST_WINDOW = b"0123456789"
 # zstandard stores a very short input as it is, and looks for no match in the last bytes of any.
 _PADDING = bytes(24)
 _REMEMBERED_WINDOWS = 1 << 19
@@ -41,23 +43,26 @@ class Dictionaries:
     ordinary: bytes
 
     def evidence(self, text: Column) -> Column:
-        """For a text, its number of windows and how many of them reach each threshold of gain."""
+        """For a text, its windows: all, those that reach each gain, and those matched whole."""
 
         @F.arrow_udf("array<long>")
         def count_gains(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            toxic, ordinary = map(_compressor, (self.toxic, self.ordinary))
+            toxic_length, ordinary_length = map(_length_with, (self.toxic, self.ordinary))
+            one_reference = toxic_length(_FARTHEST_WINDOW)
 
             @lru_cache(_REMEMBERED_WINDOWS)
-            def gain(window: bytes) -> int:
-                padded = _spaced(window) + _PADDING
-                return len(ordinary.compress(padded)) - len(toxic.compress(padded))
+            def signs(window: bytes) -> bytes:
+                length = toxic_length(window)
+                gain = ordinary_length(window) - length
+                reached = [gain >= least for least in _GAIN_THRESHOLDS]
+                return bytes([True, *reached, gain > 0 and length <= one_reference])
 
             for texts in batches:
                 counts = []
                 for windows in map(split_words, map(letters_only, text_slices(texts))):
-                    gains = np.fromiter(map(gain, windows.vocabulary), np.int64)[windows.codes]
-                    reached = gains[:, None] >= (-np.inf, *_GAIN_THRESHOLDS)
-                    counts += [reached[a:b].sum(axis=0) for a, b in pairwise(windows.offsets)]
+                    shown = np.frombuffer(b"".join(map(signs, windows.vocabulary)), bool)
+                    shown = shown.reshape(-1, len(_EVIDENCE))[windows.codes]
+                    counts += [shown[a:b].sum(axis=0) for a, b in pairwise(windows.offsets)]
                 yield list_per_row(np.array(counts))
 
         return count_gains(text)
@@ -131,17 +136,33 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _train(counts: DataFrame, documents: Column, size: int) -> bytes:
-    """The commonest windows, rising to the end, which zstandard refers to most cheaply."""
-    usable = counts.where((documents > 0) & (F.length("window") <= _MAX_LEARNED_BYTES))
-    commonest = usable.orderBy(documents.desc(), "window").limit(size).toArrow()
-    return b"".join(map(_spaced, reversed(commonest["window"].to_pylist())))
-
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    # The end of a dictionary isn't indexed, so it is filled with bytes that no window has.
-    dictionary = zstandard.ZstdCompressionDict(content + b"\1" * 8, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(_LEVEL, dictionary)
+    """The commonest windows, rising to the end, which zstandard refers to most cheaply.
 
-
-def _spaced(window: bytes) -> bytes:
-    return b" %b " % window
+    Ties go by hash, since alphabetical order would turn its search tree into a list.
+    """
+    usable = counts.where((documents > 0) & (F.length("window") <= _MAX_LEARNED_BYTES))
+    ranked = usable.orderBy(documents.desc(), F.xxhash64("window"), "window")
+    commonest = ranked.limit(size).toArrow()
+    return b"".join(map(_bracketed, reversed(commonest["window"].to_pylist())))
+
+
+def _length_with(content: bytes) -> Callable[[bytes], int]:
+    """A function that gives a window's length once compressed with a dictionary of `content`."""
+    # The ends of a dictionary aren't indexed, so they are filled with bytes that no window has.
+    content = b"\1" * 8 + _bracketed(_FARTHEST_WINDOW) + content + b"\1" * 8
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    # Hash chains give up among many entries with one stem, where a binary tree finds each.
+    search = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_BTLAZY2,
+        search_log=12,
+        min_match=5,
+        hash_log=len(content).bit_length(),
+        chain_log=len(content).bit_length() + 1,
+    )
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
+    return lambda window: len(compressor.compress(_bracketed(window) + _PADDING))
+
+
+def _bracketed(window: bytes) -> bytes:
+    """Missing either end of an entry costs three bytes, more than a nearer entry can save."""
+    return b"<[(%b)]>" % window

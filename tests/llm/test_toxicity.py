@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthline.llm import queries
 from hearthline.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -50,6 +51,15 @@ def test_unseen_forms_of_an_insult_still_compress_well(spark, model):
     assert score_toxicity(frame(spark, docs), model).first().score >= 0.7
 
 
+def test_every_insult_of_a_large_family_is_matched_whole_but_no_part_of_one(spark):
+    family = sorted({f"grobnak{ending}" for ending in prose(1, 3000).split()})
+    rows = [(i, " ".join(family if i % 2 else VOCABULARY), i % 2) for i in range(12)]
+    dictionaries = fit_toxicity_model(frame(spark, rows, LABELLED)).dictionaries
+    docs = [(0, " ".join(family)), (1, " ".join(["grobnak", *(word[1:] for word in family)]))]
+    evidence = frame(spark, docs).select("doc_id", dictionaries.evidence(F.col("text")))
+    assert {doc_id: counts[-1] for doc_id, counts in evidence.collect()} == {0: len(family), 1: 0}
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "123 ...", "x" * 500_000, comment(1, 0, 200_000), comment(1, 9, 200_000)]
     docs = [*enumerate(texts), (None, None), (0, None)]
