@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.files import Location
-from hearthline.llm.frames import look_up, numbers_below, stepwise
+from hearthline.llm.frames import look_up, look_up_few, numbers_below, stepwise
 from hearthline.operators.joins import shuffled
 from hearthline.scratch import materialize, scratch_scope
 from hearthline.session import configured
@@ -121,7 +121,7 @@ class DuplicateIndex:
         """The rows of the files taken in so far that `groups` keeps."""
         dropped = materialize(self._judged().where("NOT kept").select(*_LOCATOR))
         rows = self._documents(self._arrivals().select("_file"))
-        return look_up(rows, dropped, _LOCATOR, "left_anti").select("doc.*")
+        return look_up_few(rows, dropped, _LOCATOR, "left_anti").select("doc.*")
 
     def _stream(self, path: str, schema: StructType | str) -> DataFrame:
         options = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": "36500d"}
@@ -150,7 +150,7 @@ class DuplicateIndex:
         others = hits.select("digest", tasks, *_LOCATOR, F.lit(False).alias("is_first"))
         wanted = materialize(others.union(firsts))
         rows = self._documents(wanted.select("_file")).select("doc.doc_id", "doc.text", *_LOCATOR)
-        texts = look_up(rows, wanted, _LOCATOR).withColumns(
+        texts = look_up_few(rows, wanted, _LOCATOR).withColumns(
             {"doc_id": F.col("doc_id").cast("long"), "text": self.normalize(F.col("text"))}
         )
         texts = materialize(texts)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthline.llm.arrays import offsets_of
+from hearthline.llm.key_filter import KeyFilter
 from hearthline.operators.joins import Lookup
 from hearthline.scratch import materialize
 from hearthline.session import configured
@@ -29,7 +30,7 @@ def attach_findings(docs: DataFrame, findings: DataFrame, how: str = "left") ->
     """Join documents to a stored table that has at most one row for each `DOCUMENT_KEY`."""
     added = findings.drop(*DOCUMENT_KEY).columns
     rows = with_document_key(docs.drop(*added))
-    return look_up(rows, findings, DOCUMENT_KEY, how).drop("_text_hash")
+    return look_up_few(rows, findings, DOCUMENT_KEY, how).drop("_text_hash")
 
 
 def look_up(
@@ -40,6 +41,27 @@ def look_up(
     return restore_names(Lookup(table).join(rows, keys, how, match_nulls=True))
 
 
+def look_up_few(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`look_up` for long rows, such as texts, most of which have no match in a stored table.
+
+    If the table is too large to broadcast, a filter of its keys is broadcast instead and only the
+    rows that pass it are shuffled. All rows are if even the filter would be too large.
+    """
+    rows, restore_names = _plainly_named(rows, keys)
+    lookup = Lookup(table)
+    known = table.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_filter = None if lookup.is_small else KeyFilter.of(known)
+    if key_filter is None:
+        return restore_names(lookup.join(rows, keys, how, match_nulls=True))
+    possible, unmatched = key_filter.split(rows)
+    joined = lookup.join(possible, keys, how, match_nulls=True)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(unmatched, allowMissingColumns=True)
+    return restore_names(joined)
+
+
 def stepwise(spark: SparkSession) -> AbstractContextManager:
     """Settings for a chain of steps that each end in a stored table.
 

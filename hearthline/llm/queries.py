@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthline.llm import language, mixing, packing, pii, toxicity, warc
 from hearthline.llm.exact_duplicates import DuplicateIndex
-from hearthline.llm.frames import look_up
+from hearthline.llm.frames import look_up_few
 from hearthline.llm.knn_join import top_k_join
 from hearthline.llm.near_duplicates import near_duplicate_groups
 from hearthline.llm.odd_sketches import Similarity
@@ -119,7 +119,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's probability of being toxic. A third are held out from learning."""
     docs, held_out = read_documents(spark, input_dir).select("doc_id", "text"), _in_fold(1, of=3)
     labels = spark.read.parquet(table_path(input_dir, "labels")).select("doc_id", "toxic").dropna()
-    model = toxicity.fit_toxicity_model(look_up(docs, labels.where(~held_out), ["doc_id"]))
+    model = toxicity.fit_toxicity_model(look_up_few(docs, labels.where(~held_out), ["doc_id"]))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -17,6 +17,7 @@ from hearthline.llm.frames import (
     DOCUMENT_KEY,
     attach_findings,
     look_up,
+    look_up_few,
     stepwise,
     with_document_key,
     with_running_total,
@@ -104,7 +105,7 @@ def _fetch(texts: DataFrame, stretches: DataFrame, length: int, block_bytes: int
     rows = with_document_key(texts).select(
         *DOCUMENT_KEY, F.col("text").cast("binary").alias("data")
     )
-    rows = look_up(rows, wanted, DOCUMENT_KEY).select(*DOCUMENT_KEY, "data", F.inline("wanted"))
+    rows = look_up_few(rows, wanted, DOCUMENT_KEY).select(*DOCUMENT_KEY, "data", F.inline("wanted"))
     data = F.substring("data", (F.col("start") + 1).cast("int"), size.cast("int"))
     return rows.withColumn("data", data).drop("windows")
 

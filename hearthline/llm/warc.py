@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthline.files import Location
-from hearthline.llm.frames import look_up, stepwise, with_running_total
+from hearthline.llm.frames import look_up, look_up_few, stepwise, with_running_total
 from hearthline.llm.warc_records import RECORD_SCHEMA, DamagedArchive, parse_records, render_record
 from hearthline.scratch import materialize, scratch_scope
 
@@ -112,7 +112,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     contents = rows.where(F.length("payload") >= min_bytes).groupBy("content")
     repeated = contents.agg(F.max("page").alias("original"), F.count("*").alias("copies"))
     repeated = materialize(repeated.where("copies > 1").drop("copies"))
-    marked = look_up(rows, repeated, ["content"], "left")
+    marked = look_up_few(rows, repeated, ["content"], "left")
     return marked.selectExpr("page", "payload", "nullif(original, page) AS original")
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.calibration import calibrate
 from hearthline.llm.components import connected_components
-from hearthline.llm.frames import look_up, stepwise, with_running_total
+from hearthline.llm.frames import look_up, look_up_few, stepwise, with_running_total
+from hearthline.llm.key_filter import KeyFilter
 from hearthline.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, configured
 from tests.llm import brute_force
-from tests.llm.support import carries_clashing_columns, frame, with_clashing_columns
+from tests.llm.support import carries_clashing_columns, frame, in_any_order, with_clashing_columns
 
 
 def test_running_totals_continue_across_ranges(spark):
@@ -30,6 +31,31 @@ def test_lookups_match_nulls_and_carry_any_column(spark, broadcast_bytes):
     assert carries_clashing_columns(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_filtered_lookup_gives_what_a_broadcast_does(spark, how):
+    keys = [None] * 30 + [7] * 30 + list(range(-300, 300))
+    rows = with_clashing_columns(frame(spark, zip(keys), "key long"))
+    table = frame(spark, [(key, str(key)) for key in (None, *range(200))], "key int, name string")
+    expected = look_up(rows, table, ["key"], how)
+    with configured(spark, {MAX_BROADCAST_BYTES: "4096", MAX_GROUP_ROWS: "50"}):
+        joined = look_up_few(rows, table, ["key"], how)
+    assert joined.columns == expected.columns
+    assert in_any_order(joined.collect()) == in_any_order(expected.collect())
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    possible, absent = KeyFilter.of(spark.range(20_000)).split(spark.range(120_000))
+    assert possible.where("id < 20000").count() == 20_000
+    assert 97_000 < absent.count() == 120_000 - possible.count()
+
+
+def test_a_key_filter_stays_within_the_broadcast_limit(spark):
+    with configured(spark, {MAX_BROADCAST_BYTES: "8192"}):
+        assert KeyFilter.of(spark.range(20_000)).bitmaps.count() == 2
+        assert KeyFilter.of(spark.range(40_000)) is None
+        assert KeyFilter.of(spark.range(0)) is None
+
+
 def test_the_callers_settings_are_restored(spark):
     before = spark.conf.getAll
     with stepwise(spark):
