@@ -26,18 +26,28 @@ def with_document_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_text_hash", F.xxhash64("text"))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column: the lower-case `name`, lengthened until `rows` lack it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def attach_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to a stored table that has at most one row for each `DOCUMENT_KEY`."""
     added = findings.drop(*DOCUMENT_KEY).columns
-    rows = with_document_key(docs.drop(*added))
-    return look_up_few(rows, findings, DOCUMENT_KEY, how).drop("_text_hash")
+    text_hash = unused_name(docs, "_text_hash")
+    rows = docs.drop(*added).withColumn(text_hash, F.xxhash64("text"))
+    keyed = findings.withColumnRenamed("_text_hash", text_hash)
+    return look_up_few(rows, keyed, ["doc_id", text_hash], how).drop(text_hash)
 
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A `Lookup` join in which nulls match, for rows whose other columns may have any name."""
-    rows, restore_names = _plainly_named(rows, keys)
+    rows, restore_names = plainly_named(rows, keys)
     return restore_names(Lookup(table).join(rows, keys, how, match_nulls=True))
 
 
@@ -49,7 +59,7 @@ def look_up_few(
     If the table is too large to broadcast, a filter of its keys is broadcast instead and only the
     rows that pass it are shuffled. All rows are if even the filter would be too large.
     """
-    rows, restore_names = _plainly_named(rows, keys)
+    rows, restore_names = plainly_named(rows, keys)
     lookup = Lookup(table)
     known = table.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     key_filter = None if lookup.is_small else KeyFilter.of(known)
@@ -107,7 +117,7 @@ def with_running_total(
             carried = totals[-1]
             yield batch.append_column(name, pa.array(totals[:-1]))
 
-    rows, restore_names = _plainly_named(rows.drop(name).withColumn(name, amount), [*order, name])
+    rows, restore_names = plainly_named(rows.drop(name).withColumn(name, amount), [*order, name])
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ranged.withColumnRenamed(name, "_amount").withColumn("_range", F.spark_partition_id())
     summed = materialize(ranged.mapInArrow(sum_up, StructType([*ranged.schema]).add(name, "long")))
@@ -118,7 +128,7 @@ def with_running_total(
     return restore_names(shifted.drop("_range", "_range_start", "_amount"))
 
 
-def _plainly_named(
+def plainly_named(
     rows: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """Rename all columns but `keys` so that none clashes or needs quoting; give the way back."""

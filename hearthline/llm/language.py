@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from hearthline.llm.arrays import byte_grams, letters_only, text_slices
+from hearthline.llm.frames import unused_name
 
 UNDETERMINED = "und"
 
@@ -100,10 +101,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     def infer_mixture(texts: pa.Array) -> pa.Array:
         return pa.array([verdict(grams) for grams in _grams(texts)], verdict_type)
 
+    inferred = unused_name(docs, "_verdict")
     # Spark would otherwise run the inference once more for any filter on its result.
-    judged = docs.withColumn("_verdict", infer_mixture.asNondeterministic()("text"))
-    fields = {field.name: F.col("_verdict")[field.name] for field in verdict_type}
-    return judged.withColumns(fields).drop("_verdict")
+    judged = docs.withColumn(inferred, infer_mixture.asNondeterministic()("text"))
+    fields = {field.name: F.col(inferred)[field.name] for field in verdict_type}
+    return judged.withColumns(fields).drop(inferred)
 
 
 def keep_identified(

@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.frames import look_up, numbers_below, small_table, stepwise, with_running_total
+from hearthline.llm.frames import (
+    look_up,
+    numbers_below,
+    small_table,
+    stepwise,
+    unused_name,
+    with_running_total,
+)
 from hearthline.scratch import materialize, materialize_step
 
 # Adds a `weight` to a table of `source` and `source_size`.
@@ -73,10 +80,9 @@ class Mix:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the planned documents, once for each time they are taken, in mix order."""
-        schedule = self.schedule.withColumnRenamed("positions", "_positions")
-        taken = look_up(docs.drop("_positions"), schedule, _ENTRY)
-        copies = taken.withColumn("_positions", F.explode("_positions"))
-        return copies.orderBy("_positions").drop("_positions")
+        position = unused_name(docs, "_positions")
+        taken = look_up(docs, self.schedule.withColumnRenamed("positions", position), _ENTRY)
+        return taken.withColumn(position, F.explode(position)).orderBy(position).drop(position)
 
 
 def plan_mix(

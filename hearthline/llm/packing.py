@@ -13,7 +13,13 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.frames import numbers_below, small_table, stepwise, with_running_total
+from hearthline.llm.frames import (
+    numbers_below,
+    plainly_named,
+    small_table,
+    stepwise,
+    with_running_total,
+)
 from hearthline.llm.tokens import ID_TYPE, token_ids
 from hearthline.scratch import materialize
 
@@ -51,13 +57,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0 and filled from 0 without gaps. Pieces of equal length take their
     slots in order of id and piece. Raises ValueError unless all lengths are 1 to `capacity`.
     """
-    spark = pieces.sparkSession
+    spark, order = pieces.sparkSession, ["length", "doc_id", "piece"]
+    pieces, restore_names = plainly_named(pieces.drop("sequence_id", "offset"), order)
     with stepwise(spark):
         pieces = materialize(pieces)
         counts = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
         if not all(length in range(1, capacity + 1) for length in counts):
             raise ValueError(f"every piece must have 1 to {capacity} tokens")
-        ranked = with_running_total(pieces, ["length", "doc_id", "piece"], F.lit(1), "_rank")
+        ranked = with_running_total(pieces, order, F.lit(1), "_rank")
     slots = small_table(spark, _slots(counts, capacity), _SLOTS)
     seated = ranked.join(
         slots, F.expr("length = _length AND _rank BETWEEN _first_rank AND _end_rank - 1")
@@ -66,7 +73,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         "sequence_id": F.expr("_first_sequence + (_rank - _first_rank) % _sequences"),
         "offset": F.expr("_first_offset + (_rank - _first_rank) DIV _sequences * length"),
     }
-    return seated.withColumns(place).drop("_rank", *slots.columns)
+    return restore_names(seated.withColumns(place).drop("_rank", *slots.columns))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -10,7 +10,10 @@ from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for columns of their own.
-CLASHING = "size start end node shard digest weight block _file _row _shards dotted.name".split()
+CLASHING = (
+    "size start end node shard digest weight block doc dotted.name _file _row _shards _text_hash "
+    "_verdict _positions _rank _length _amount _range _carried_1"
+).split()
 
 
 def frame(spark, rows, schema=DOCUMENTS, partitions=3):

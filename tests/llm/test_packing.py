@@ -15,7 +15,14 @@ from hearthline.llm import queries
 from hearthline.llm.packing import assemble_sequences, cut_documents, fullest_bins, pack_pieces
 from hearthline.llm.tokens import token_ids
 from tests.llm import brute_force
-from tests.llm.support import frame, in_any_order, prose, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    carries_clashing_columns,
+    frame,
+    in_any_order,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 
 
 def encoded(texts, name=queries.TOKENIZER_FILE):
@@ -65,6 +72,7 @@ def test_odd_documents_can_be_rebuilt_from_their_sequences(spark):
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     placed = sorted(packed.collect(), key=lambda piece: piece.piece)
     assert max(sequence_lengths(placed)) == 64
+    assert carries_clashing_columns(placed)
     for (doc_id, _), ids in zip(docs, encoded(text for _, text in docs)):
         own = [piece for piece in placed if piece.doc_id == doc_id]
         parts = [
