@@ -57,6 +57,8 @@ class DuplicateIndex:
     landed. With a `state_dir`, a later run resumes where this one stopped and reads only new files.
 
     Every row is a document of its own, also one that is repeated or has no id.
+    By default a null text equals an empty one. Texts of any length are compared whole, further
+    columns play no part whatever their names, and no rows give no rows.
     """
 
     def __init__(

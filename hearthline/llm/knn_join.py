@@ -40,6 +40,7 @@ def top_k_join(
     and data with the query's own id is no candidate. A row with a null id, vector or component
     takes no part. Shorter vectors are padded with zeros. Rows that share an id count as one, with
     the best score of any of them. Raises ValueError if a score might not fit in a long.
+    Further columns are ignored, and there are no rows if either table has none.
 
     A task multiplies about `group_queries` queries with about `block_rows` rows of data.
     """

@@ -88,6 +88,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     A text that is null or has no letter is `und` with score 0, and so is every text if the model
     learned no language. A text like none of the learned ones gets the nearest with a low score.
     Of languages that tie, the first by name wins. Each row is judged on its whole text alone.
+    No rows give no rows. Columns named like the three added are replaced; all others stay.
     """
     verdict_type = to_arrow_type(StructType.fromDDL(_VERDICT))
 

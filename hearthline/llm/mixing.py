@@ -98,6 +98,7 @@ def plan_mix(
     is a source like any other. A document without words is never taken. Rows that share an id and
     a source, null or not, are queued as one and taken together. Equal finish times go by source
     and id, so the plan depends on nothing but the rows and the `seed`.
+    Texts of any length are counted whole, further columns play no part, and no rows give no mix.
     """
     spark = docs.sparkSession
     with stepwise(spark):

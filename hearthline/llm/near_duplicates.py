@@ -29,6 +29,7 @@ def near_duplicate_groups(
     `component_id` is the smallest `doc_id` that a chain of near duplicates reaches, and that
     document is `kept`. A null or wordless text is linked with nothing. So is a row without an id,
     which is kept and has a null component. Repeated rows get the same answer.
+    Texts of any length are read whole, further columns are ignored, and no rows give no rows.
     """
     return _grouped(docs, similarity, tile_rows).drop("_text_hash")
 

@@ -56,6 +56,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and filled from 0 without gaps. Pieces of equal length take their
     slots in order of id and piece. Raises ValueError unless all lengths are 1 to `capacity`.
+    No pieces give no rows. Columns named like the two added are replaced; all others stay.
     """
     spark, order = pieces.sparkSession, ["length", "doc_id", "piece"]
     pieces, restore_names = plainly_named(pieces.drop("sequence_id", "offset"), order)

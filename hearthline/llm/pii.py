@@ -66,6 +66,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     Positions count code points and exclude the end. Validated spans all stay, even where kinds
     overlap; a proposed one is dropped if it lies within another find. A null or empty text has no
     spans. Each row's result depends on its whole text alone, so repeated rows get the same.
+    No rows give no rows. A column named `spans` is replaced; all others stay.
     """
 
     def find() -> DataFrame:

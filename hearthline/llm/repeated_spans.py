@@ -37,6 +37,7 @@ def remove_repeated_spans(
 
     A null text is empty. A null id is the smallest, and different texts with one id go by their
     hash. Rows with the same id and text are one document, and each gets its result.
+    No rows give no rows. Columns named like the two added are replaced; all others stay.
 
     A task sorts about `task_bytes` suffixes at a time. Beyond `array_bytes` of suspect text, the
     windows are dealt by anchor to several suffix arrays, built in turn, with the same result.

@@ -106,6 +106,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Each row is judged on its whole text alone, so equal texts get equal scores. A null text is
     empty, and scores as any text without words does.
+    No rows give no rows. A column named `score` is replaced; all others stay.
     """
     counted = docs.withColumn("score", model.dictionaries.evidence(F.col("text")))
     evidence = _on_log_scale(F.col("score"))

@@ -55,6 +55,7 @@ def write_archive(
     smallest. Spaces and control characters in a URL are percent-encoded. Repeated rows give
     repeated records, and no rows an empty manifest. A folder that has a manifest is refused; one
     in which a write stopped halfway can be written again.
+    A record is never split, however long it is, and further columns are ignored.
     """
     spark = pages.sparkSession
     target = Location(spark, folder)
