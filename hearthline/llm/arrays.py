@@ -23,9 +23,16 @@ def slice_bounds(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(changes(starts // max_bytes)).tolist(), len(texts)])
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 1 << 22) -> Iterator[pa.Array]:
-    """The runs of `slice_bounds`, with null texts made empty."""
-    return (texts[start:end].fill_null("") for start, end in slice_bounds(texts, max_bytes))
+def text_slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+    """The runs of `slice_bounds`, with null texts made empty.
+
+    Afterwards their working memory goes back to the system. Arrow would keep it, in a Python
+    worker that lives as long as its executor.
+    """
+    for start, end in slice_bounds(texts, max_bytes):
+        yield texts[start:end].fill_null("")
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

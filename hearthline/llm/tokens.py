@@ -61,6 +61,9 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        # The model's own word cache outlives it, so every task would leave one in its worker.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
