@@ -40,7 +40,7 @@ def months_with_peer_step(staged: Panel, slip_limit: float) -> DataFrame:
         rows = joined.withColumn("nearest", F.coalesce(filled, "nearest")).drop("steps")
 
     step = F.coalesce(cell(series="nearest"), F.get(nation.scalar(), F.col(SLOT)), F.lit(0.0))
-    months = staged.with_rows(rows).clustered_by("zip_code").by_month()
+    months = staged.with_rows(rows).clustered_by("zip_code", staged.rows.count()).by_month()
     return months.select("zip_code", "month", SLOT, cell().alias("observed"), step.alias("step"))
 
 

@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hearthline.models import backfill, decline_risk, forecast, profiles, regimes, state_trends
 from hearthline.models.linear import LinearModel
@@ -293,6 +294,15 @@ def test_backfill_follows_peers_meets_both_ends_of_a_gap_and_marks_estimates(spa
     ]
 
 
+def test_backfill_takes_more_tasks_for_more_zips_not_larger_ones(spark, inputs):
+    folder = inputs(zip_values=zip_table([zip_row(code, [1e5, None]) for code in range(1000)]))
+    with as_if_large(spark, group_rows=200):
+        filled = backfill.backfill_missing_history(spark, folder)
+        filled = filled.withColumn("task", F.spark_partition_id()).toPandas()
+    assert filled.home_value.tolist() == pytest.approx([1e5] * 2000)
+    assert filled.groupby("task").zip_code.nunique().max() <= 40
+
+
 def test_regimes_of_a_known_cycle(spark, inputs):
     levels = [100, 105, 110, 103, 96, 97, 95, 100, 106, 112, 118, 116, 114, 115]
     rows = [
