@@ -1,62 +1,5 @@
-"""A Bloom filter that stands in for a table too large to broadcast."""
+"""The Bloom filter with which corpus operators look up tables too large to broadcast."""
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from hearthline.operators.key_filter import KeyFilter
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from hearthline.scratch import materialize
-from hearthline.session import max_broadcast_bytes
-
-# The size of the bitmaps that `bitmap_construct_agg` makes.
-_BLOCK_BITS = 32_768
-_PROBES = 3
-# With so many bits per key, one absent key in fifty passes. With the fewest, about half do.
-_BITS_PER_KEY = 10
-_FEWEST_BITS_PER_KEY = 2
-
-
-@dataclass(frozen=True)
-class KeyFilter:
-    """Each key sets a few bits in one of `blocks` bitmaps, which are stored in `bitmaps`."""
-
-    keys: Sequence[str]
-    blocks: int
-    bitmaps: DataFrame
-
-    @classmethod
-    def of(cls, keys: DataFrame) -> "KeyFilter | None":
-        """A filter of these keys within the broadcast limit; None if they would saturate it."""
-        count, room = keys.count(), 8 * max_broadcast_bytes(keys.sparkSession) // _BLOCK_BITS
-        blocks = min(room, math.ceil(count * _BITS_PER_KEY / _BLOCK_BITS))
-        if blocks * _BLOCK_BITS <= count * _FEWEST_BITS_PER_KEY:
-            return None
-        block, positions = _place(keys.columns, blocks)
-        placed = keys.select(block.alias("_block"), F.array(*positions).alias("positions"))
-        # Aggregating before the shuffle would have every task send a whole filter.
-        bits = placed.repartition("_block").withColumn("position", F.explode("positions"))
-        bitmaps = bits.groupBy("_block").agg(F.bitmap_construct_agg("position").alias("_bitmap"))
-        return cls(keys.columns, blocks, materialize(bitmaps))
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the filter, and those whose key surely isn't.
-
-        Null is a key like any other. The key columns must have the types that they were added with.
-        """
-        block, positions = _place(self.keys, self.blocks)
-        marked = rows.join(F.broadcast(self.bitmaps), block == F.col("_block"), "left")
-        passes = sum(_bit(F.col("_bitmap"), position) for position in positions).eqNullSafe(_PROBES)
-        return tuple(marked.where(side).drop(*self.bitmaps.columns) for side in (passes, ~passes))
-
-
-def _place(keys: Sequence[str], blocks: int) -> tuple[Column, list[Column]]:
-    hashed = F.xxhash64(*keys)
-    probes = (F.xxhash64(hashed, F.lit(probe)) for probe in range(_PROBES))
-    return F.pmod(hashed, F.lit(blocks)), [F.pmod(probe, F.lit(_BLOCK_BITS)) for probe in probes]
-
-
-def _bit(bitmap: Column, position: Column) -> Column:
-    byte = F.substring(bitmap, F.shiftright(position, 3).cast("int") + 1, 1)
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int"))
+__all__ = ["KeyFilter"]

@@ -15,6 +15,7 @@ from hearthline.functions.text import pad_code
 from hearthline.operators import history
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.joins import measured, shuffled
+from hearthline.operators.key_filter import without_keys
 from hearthline.operators.medians import MEDIAN, group_medians
 from hearthline.operators.panel import CELLS, Panel
 from hearthline.operators.versions import latest_per_key, value_periods
@@ -98,9 +99,9 @@ class MonthlyValueTable:
         if not self.changes.exists():
             return rows
         changes = self.changes.read()
-        changed = measured(changes.select(*VALUE_KEY))
+        untouched = without_keys(rows, changes.select(*VALUE_KEY))
         fresh = self._latest(changes).where(F.col("home_value").isNotNull())
-        return fresh.select(rows.columns).unionByName(rows.join(changed, [*VALUE_KEY], "left_anti"))
+        return fresh.select(rows.columns).unionByName(untouched)
 
     def compact(self) -> DataFrame:
         """Rewrite the main table. The changes stay, so that a late, older one still loses."""

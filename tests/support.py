@@ -139,6 +139,20 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute `result`, and count the rows that its shuffles wrote."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The named columns, or all, as tuples in ascending order."""
     chosen = result.select(*columns or result.columns)

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from hearthline.plans import feed
 from hearthline.plans.feed import LiveGrowth, LiveValues, as_updates
 from hearthline.plans.staging import staged_zips
-from hearthline.session import MAX_BATCH_BYTES
+from hearthline.session import MAX_BATCH_BYTES, MAX_BROADCAST_BYTES
 from hearthline.settings import DEFAULTS
 from hearthline.sources.inputs import FEED_SCHEMA
 from hearthline.sources.store import PartedTable, Store, Table
@@ -24,6 +24,7 @@ from tests.support import (
     month,
     rows_of,
     session_conf,
+    shuffled_rows,
     update,
     write_inputs,
     zip_row,
@@ -59,6 +60,19 @@ def test_a_late_older_update_neither_revives_nor_deletes(spark, download):
         assert rows_of(live.table.compact(), "zip_code", "month", "home_value") == expected
 
 
+def test_changes_too_many_to_broadcast_leave_the_other_rows_unshuffled(spark):
+    live, codes = LiveValues(Store(spark)), range(200)
+    live.load(spark.createDataFrame(zip_table([zip_row(code, [1e5] * 50) for code in codes])))
+    revised = {code: 2e5 if code % 2 else None for code in codes}
+    live.apply(batch(spark, [update(code, code, month(7), revised[code], NEWER) for code in codes]))
+    values = ((code, at, revised[code] if at == 7 else 1e5) for code in codes for at in range(50))
+    expected = [(f"{code:05d}", month(at), value) for code, at, value in values if value]
+    with session_conf(spark, {MAX_BROADCAST_BYTES: 4096}):
+        merged = live.table.read()
+        assert rows_of(merged, "zip_code", "month", "home_value") == expected
+        assert 0 < shuffled_rows(merged) < len(expected) / 10
+
+
 def test_withdrawing_a_first_value_rebases_only_that_zip(spark, download):
     live = LiveGrowth(Store(spark), staged_zips(download, DEFAULTS), DEFAULTS)
     live.load()
