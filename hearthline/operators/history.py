@@ -57,6 +57,26 @@ def last_observations(rows: DataFrame, value_name: str) -> DataFrame:
     )
 
 
+def altered_observations(rows: DataFrame, value_name: str, changed: str, steps: int) -> DataFrame:
+    """The `observations` whose figures may differ once the months in array `changed` have changed.
+
+    Figures may use their own value, the `steps` observations before it and the history's first.
+    """
+    first = F.get(MONTHS, 0)
+
+    def position_if_altered(month: Column, position: Column) -> Column:
+        reach = F.get(MONTHS, F.greatest(position - steps, F.lit(0)))
+        alters = F.exists(changed, lambda one: (one <= first) | ((reach <= one) & (one <= month)))
+        return if_else((month >= F.col("_since")) & alters, position, F.lit(None))
+
+    positions = F.array_compact(F.transform(MONTHS, position_if_altered))
+    rows = with_evaluated(rows, "_since", F.array_min(changed))
+    altered = rows.withColumn(_POSITION, F.explode_outer(positions)).drop("_since")
+    return altered.where(F.col(_POSITION).isNotNull()).withColumns(
+        {"month": earlier_month(0), value_name: earlier_value(0)}
+    )
+
+
 def earlier_value(steps: int) -> Column:
     """For an observation: the value `steps` observations before it, or null."""
     return F.get(VALUES, F.col(_POSITION) - steps)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import date_array, seconds_apart
+from hearthline.functions.dates import YEAR, date_array, seconds_apart
 from hearthline.functions.numeric import finite
 from hearthline.functions.text import pad_code
 from hearthline.operators import history
@@ -130,8 +130,8 @@ class LiveValues:
 class LiveGrowth:
     """The growth figures of one download, kept current from the feed.
 
-    A changed value alters only its own zip's figures from its month on, so only those rows are
-    recomputed and written.
+    A changed value alters only its own row and its zip's next twelve, or all of that zip's if it
+    is the first. Only those rows are recomputed and written.
     """
 
     def __init__(self, store: Store, staged: Panel, settings: Settings):
@@ -148,16 +148,14 @@ class LiveGrowth:
     def apply(self, updates: DataFrame) -> None:
         """Correct the figures that a batch of updates touches."""
         batch = self.updates.append(staged_winners(updates, self.settings))
-        touched = measured(batch.groupBy("zip_code").agg(F.min("month").alias("since")))
+        touched = measured(batch.select("zip_code").distinct())
         winners = winning_updates(self.updates.read().join(touched, "zip_code", "left_semi"))
 
         download = self.staged.with_rows(self.staged.rows.join(touched, "zip_code", "left_semi"))
-        zips = revised_histories(download, winners).join(touched, "zip_code")
-        recomputed = (
-            with_growth(history.observations(zips, "home_value"))
-            .where(F.col("month") >= F.col("since"))
-            .select(*_GROWTH_COLUMNS)
-        )
+        changed = batch.groupBy("zip_code").agg(F.collect_list("month").alias("changed"))
+        zips = revised_histories(download, winners).join(shuffled(changed), "zip_code")
+        altered = history.altered_observations(zips, "home_value", "changed", YEAR)
+        recomputed = with_growth(altered).select(*_GROWTH_COLUMNS)
         # A withdrawal that lost to a newer value meets that month's recomputed row, which wins.
         withdrawn = batch.where(F.col("home_value").isNull()).select(*VALUE_KEY)
         changes = recomputed.unionByName(withdrawn, allowMissingColumns=True)

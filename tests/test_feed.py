@@ -83,6 +83,18 @@ def test_withdrawing_a_first_value_rebases_only_that_zip(spark, download):
     assert set(rows_of(live.table.changes.read(), "zip_code")) == {("00001",)}
 
 
+@pytest.mark.parametrize("at, value", [(5, 3e5), (5, None), (10, 3e5)])
+def test_an_early_change_rewrites_only_the_year_of_rows_that_it_alters(spark, inputs, at, value):
+    values = [None if step == 10 else 1e5 + step for step in range(60)]
+    zips, updates = zip_table([zip_row(1, values)]), [update(1, 1, month(at), value, NEWER)]
+    live = LiveGrowth(Store(spark), staged_zips(spark.createDataFrame(zips), DEFAULTS), DEFAULTS)
+    live.load()
+    live.apply(batch(spark, updates))
+    folder = inputs(zip_values=zips, value_feed=feed_table(updates))
+    assert_matches_sql(feed.incremental_zip_growth, live.table.read(), folder)
+    assert live.table.changes.read().count() == 13
+
+
 @pytest.mark.parametrize("job", [feed.upsert_value_feed, feed.incremental_zip_growth])
 def test_a_rerun_in_other_batches_gives_the_same_table(spark, awkward_dir, output_dir, job):
     for batches in (1, 5):
