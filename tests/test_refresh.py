@@ -1,5 +1,6 @@
 """The batch run from the command line: what it writes, and how it reacts to damage."""
 
+import gzip
 import re
 from dataclasses import replace
 from pathlib import Path
@@ -135,6 +136,20 @@ def test_state_extracts_are_ordered_and_a_vanished_state_goes(spark, inputs, out
     assert len(keys) == 6 and keys == sorted(keys)
 
 
+def test_large_state_extracts_are_the_same_files_gzipped(spark, inputs, tmp_path):
+    folder = inputs(zip_values=zip_table([zip_row(code, [2e5] * 30) for code in range(20)]))
+    plain = extracts.all_state_extracts(spark, folder, f"{tmp_path}/plain")
+    settings = replace(DEFAULTS, max_plain_extract_cells=599)
+    packed = extracts.all_state_extracts(spark, folder, f"{tmp_path}/packed", settings)
+    expected = [("KV", 600, 20, month(0), month(29), 360, 0, "PASS")]
+    assert rows_of(packed) == rows_of(plain) == expected
+    text, gzipped = (
+        b"".join(file.read_bytes() for file in sorted(tmp_path.glob(pattern)))
+        for pattern in ("plain/**/state=KV/part-*.csv", "packed/**/state=KV/part-*.csv.gz")
+    )
+    assert gzip.decompress(gzipped) == text and len(gzipped) < len(text) / 4
+
+
 def test_state_extracts_take_any_name_and_zips_that_span_files(spark, inputs, monkeypatch):
     monkeypatch.setitem(Extract.write_options, "maxRecordsPerFile", 2)
     rows = [zip_row(1, [1e5, 1e5, 2e5, 2e5, 4e5], "é" * 300), zip_row(2, [9e5] * 13, "007")]
