@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.numeric import midpoint
+from hearthline.operators.evaluation import if_else, with_evaluated
 from hearthline.operators.groups import GROUP_SIZE, by_group_size
 from hearthline.operators.joins import Lookup
 from hearthline.operators.panel import CELLS, SLOT, Panel
@@ -74,12 +75,23 @@ def approx_monthly_medians(panel: Panel, area: Sequence[str]) -> DataFrame:
 
     It is off by less than 0.8%, usually far less, and lies within the range of the values. It
     depends on nothing but those values.
+
+    The histogram of a small area has nearly a row per value. So there the values are sorted, and
+    only the bucket that holds the middle is made.
     """
-    buckets = _histogram(panel.long(_VALUE), [*area, "month"], _VALUE, _FINE_BUCKETS)
     lower, _ = _middle_ranks(F.col("_total"))
+
+    def small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _middle_bucket(_sorted_months(panel.with_rows(rows), keys), [*keys, "month"])
+
+    def large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        values = panel.with_rows(rows).long(_VALUE)
+        buckets = _histogram(values, [*keys, "month"], _VALUE, _FINE_BUCKETS)
+        return buckets.where(_holds(lower)).drop("_bucket")
+
     along = F.try_divide(lower - F.col("_below") - 1, F.col("_count") - 1)
     estimate = F.least(F.col("_low") + (F.col("_high") - F.col("_low")) * along, "_high")
-    return buckets.where(_holds(lower)).select(
+    return by_group_size(panel.rows, area, small, large).select(
         *area, "month", F.col("_total").alias(GROUP_SIZE), estimate.alias(MEDIAN)
     )
 
@@ -131,13 +143,32 @@ def _small_group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Da
 
 
 def _small_area_medians(panel: Panel, area: Sequence[str], lower_only: bool) -> DataFrame:
-    months = (
+    return _pick(_sorted_months(panel, area), [*area, "month"], lower_only)
+
+
+def _sorted_months(panel: Panel, area: Sequence[str]) -> DataFrame:
+    return (
         panel.aggregate_years(area, lambda value: F.sort_array(F.collect_list(value)))
         .select("*", F.posexplode_outer(CELLS).alias("_offset", "_sorted"))
         .where(F.size("_sorted") > 0)
         .withColumn("month", panel.month_at(F.col(SLOT) + F.col("_offset")))
     )
-    return _pick(months, [*area, "month"], lower_only)
+
+
+def _middle_bucket(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From each group's `_sorted` values, the row of its fine histogram that holds the middle."""
+    size = F.size("_sorted")
+    lower, _ = _middle_ranks(size)
+    middle = with_evaluated(groups, "_bucket", _bucket(F.get("_sorted", lower - 1), _FINE_BUCKETS))
+    alike = F.filter("_sorted", lambda value: _bucket(value, _FINE_BUCKETS) == F.col("_bucket"))
+    return with_evaluated(middle, "_alike", alike).select(
+        *keys,
+        F.size("_alike").cast("long").alias("_count"),
+        F.array_min("_alike").alias("_low"),
+        F.array_max("_alike").alias("_high"),
+        (F.array_position("_sorted", F.get("_alike", 0)) - 1).alias("_below"),
+        size.cast("long").alias("_total"),
+    )
 
 
 def _pick(groups: DataFrame, keys: Sequence[str], lower_only: bool) -> DataFrame:
@@ -154,9 +185,7 @@ def _histogram(
 
     The range of a double bounds the number of buckets, and so the size of the windows here.
     """
-    distance = F.col(value) - around
-    magnitude = F.floor((F.log(F.abs(distance)) + _LOG_SHIFT) * resolution)
-    bucket = F.when(distance > 0, magnitude).when(distance < 0, -magnitude).otherwise(0)
+    bucket = _bucket(F.col(value) - around, resolution)
     buckets = rows.groupBy(*keys, bucket.alias("_bucket")).agg(
         F.count("*").alias("_count"), F.min(value).alias("_low"), F.max(value).alias("_high")
     )
@@ -169,6 +198,11 @@ def _histogram(
     )
 
 
+def _bucket(distance: Column, resolution: int) -> Column:
+    magnitude = F.floor((F.log(F.abs(distance)) + _LOG_SHIFT) * resolution)
+    return if_else(distance > 0, magnitude, if_else(distance < 0, -magnitude, F.lit(0)))
+
+
 def _holds(rank: Column) -> Column:
     return (F.col("_below") < rank) & (rank <= F.col("_below") + F.col("_count"))
 

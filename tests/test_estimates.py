@@ -5,7 +5,7 @@ import pytest
 
 from hearthline.cross_checks import cross_check_sql
 from hearthline.plans import estimates, staging
-from tests.support import as_if_large, assert_same_table, run_sql, zip_row, zip_table
+from tests.support import as_if_large, assert_same_table, run_sql, shuffled_rows, zip_row, zip_table
 
 
 def assert_valid_percentiles(percentiles, values) -> None:
@@ -56,6 +56,12 @@ def test_metro_medians_are_within_one_percent_whatever_the_group_limit(spark, re
     np.testing.assert_allclose(both.median_value, both.median_value_exact, rtol=0.008)
 
 
+def test_small_metros_are_not_counted_into_a_row_per_value(spark, inputs):
+    rows = [zip_row(code, [1e5 * 1.01**code] * 24, metro=f"M{code % 10}") for code in range(200)]
+    medians = estimates.approx_metro_medians(spark, inputs(zip_values=zip_table(rows)))
+    assert 0 < shuffled_rows(medians) <= medians.count() == 240
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_distinct_zip_estimates(spark, request, tables):
     folder = request.getfixturevalue(tables)
