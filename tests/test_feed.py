@@ -90,7 +90,7 @@ def test_an_early_change_rewrites_only_the_year_of_rows_that_it_alters(spark, in
     live = LiveGrowth(Store(spark), staged_zips(spark.createDataFrame(zips), DEFAULTS), DEFAULTS)
     live.load()
     live.apply(batch(spark, updates))
-    folder = inputs(zip_values=zips, value_feed=feed_table(updates))
+    folder = inputs(zip_values=zips, zip_values_prior=zips, value_feed=feed_table(updates))
     assert_matches_sql(feed.incremental_zip_growth, live.table.read(), folder)
     assert live.table.changes.read().count() == 13
 
