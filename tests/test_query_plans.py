@@ -8,8 +8,8 @@ from hearthline.plans import boom, coverage, extracts, feed, markets, marts, nat
 from hearthline.plans.long_tables import MARKET_MEASURES
 from hearthline.settings import DEFAULTS
 from hearthline.sources import wide
-from hearthline.sources.inputs import read_downloads
-from tests.support import physical_plan
+from hearthline.sources.inputs import read_download, read_downloads
+from tests.support import as_if_large, physical_plan, zip_row, zip_table
 
 
 def steps_of(result) -> list[str]:
@@ -46,6 +46,14 @@ def test_an_ordered_extract_shuffles_whole_histories_not_long_rows(spark, sample
     assert steps_of(ordered) == ["Exchange", "Generate"]
 
 
+def test_the_tasks_that_sort_a_state_grow_with_its_zips(spark, inputs):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    folder = inputs(zip_values=zip_table([zip_row(code, [2e5]) for code in range(2 * tasks)]))
+    with as_if_large(spark, group_rows=20):
+        mart = extracts.focus_state_mart(read_download(spark, folder), DEFAULTS)
+    assert mart.rdd.getNumPartitions() == tasks
+
+
 def test_the_state_filter_reaches_the_scan(growth_mart):
     assert "EqualTo(state,KV)" in physical_plan(extracts.focus_state_rows(growth_mart))
 

@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 from hearthline.cli import main
 from hearthline.plans import archive, dashboard, extracts, marts, refresh, release, validation
 from hearthline.settings import DEFAULTS
+from hearthline.sources.inputs import CURRENT_DOWNLOADS, read_downloads
 from hearthline.sources.store import Extract, Store
 from hearthline.sources.text_files import read_download_lines
 from hearthline.sources.wide import LayoutError
 from tests.support import (
+    as_if_large,
     assert_matches_sql,
     csv_records,
+    frame,
     lines_table,
     month,
     physical_plan,
     rows_of,
     session_conf,
+    shuffled_rows,
     zip_row,
     zip_table,
 )
@@ -51,6 +55,17 @@ def csv_dir(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def long_histories_dir(csv_dir) -> str:
+    """Twenty zips over two years, in descending order. Only zip 7 swings, as the year turns."""
+    lines = [["RegionName,State,Metro,CountyName", *map(month, range(24))]]
+    for code in reversed(range(20)):
+        lines.append([code, "BC,Alder,Ash County", *[1e5] * 12, *[2e5 if code == 7 else 1e5] * 12])
+    text = "".join(",".join(map(str, line)) + "\n" for line in lines)
+    Path(csv_dir, "zip_values.csv").write_text(text)
+    return csv_dir
+
+
 def command(job: str, input_dir: str, output_dir: str) -> list[str]:
     changes = [f"--set={name}={value}" for name, value in FOCUS.items()]
     folders = ["--input", input_dir, "--output", output_dir]
@@ -184,6 +199,82 @@ def test_a_release_keeps_its_paths_and_frees_only_its_own_copies(
     assert capsys.readouterr().out == f"{output_dir}/extracts/zip_boom/000001-full\n"
 
 
+def test_publishing_orders_the_state_extract_by_shuffling_one_row_per_zip(
+    spark, long_histories_dir, output_dir, monkeypatch
+):
+    written, write = {}, Extract.replace
+
+    def note(extract, rows):
+        written[Path(extract.folder.path).name] = rows
+        return write(extract, rows)
+
+    monkeypatch.setattr(Extract, "replace", note)
+    store = Store(spark, output_dir)
+    downloads = read_downloads(spark, long_histories_dir, *CURRENT_DOWNLOADS)
+    extracts.publish_marts(store, downloads, SETTINGS)
+    assert shuffled_rows(written["state_growth_extract"]) == 20
+
+    extract, mart = store.extract("state_growth_extract"), store.table(marts.ZIP_GROWTH)
+    assert rows_of(extract.read()) == rows_of(extracts.focus_state_rows(mart.read()))
+    keys = [(record[0], record[4]) for record in csv_records(extract)[1]]
+    assert len(keys) == 480 and keys == sorted(keys)
+
+
+def test_a_missing_state_extract_is_made_from_the_mart_as_stored(spark, csv_dir, output_dir):
+    store = Store(spark, output_dir)
+    mart = marts.zip_growth(spark, csv_dir, output_dir, SETTINGS)
+    store.table(marts.ZIP_GROWTH).replace(mart.where("zip_code = '00501'"))
+    downloads = read_downloads(spark, csv_dir, *CURRENT_DOWNLOADS)
+    extracts.publish_marts(store, downloads, SETTINGS, keep_stored=True)
+    assert rows_of(store.extract("state_growth_extract").read(), "zip_code") == [("00501",)] * 2
+
+
+def test_validation_reads_the_extract_in_place_and_sorts_only_zips_that_may_swing(
+    spark, long_histories_dir, output_dir, monkeypatch
+):
+    searched, export = [], extracts.export_outliers
+
+    def note(store, swings, settings):
+        searched.append(swings)
+        return export(store, swings, settings)
+
+    monkeypatch.setattr(extracts, "export_outliers", note)
+    validation.validate_extracts(spark, long_histories_dir, output_dir, SETTINGS)
+    store, (swings,) = Store(spark, output_dir), searched
+    assert shuffled_rows(swings) == 24
+    assert set(store.extract("state_growth_extract").read().inputFiles()) < set(swings.inputFiles())
+    outliers = store.extract(extracts.OUTLIERS).read()
+    assert rows_of(outliers, "zip_code", "month", "mom_change") == [("00007", month(12), 1)]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_leaving_out_steady_zips_loses_no_swing(spark, broadcast):
+    # The missing code and month, the NaN and the negative value are damage made up for the test.
+    swinging = {
+        "at the limit": {month(0): 1e5, month(1): 1.6e5},
+        "slip": {month(0): 1e5, month(1): 3e4, month(2): 1e5},
+        "new year": {month(10): 1.2e5, month(11): 1e5, month(12): 1.7e5, month(13): 1.2e5},
+        "gap": {month(0): 1e5, month(50): 2e5},
+        "negative": {month(0): -1e5, month(1): -2e5},
+        "nan": {month(0): 1e5, month(1): float("nan")},
+        "no month": {None: 1e5, month(0): 2e5},
+        None: {month(0): 1e5, month(1): 2e5},
+    }
+    steady = {month(offset): 1e5 * 1.02**offset for offset in range(60)}
+    series = {**swinging, "steady": steady}
+    records = [(code, *point) for code, points in series.items() for point in points.items()]
+    rows = frame(spark, records[::-1], "zip_code string, month date, home_value double")
+
+    def outliers(extract) -> list[tuple]:
+        return rows_of(extracts.with_swing(extract).where("mom_change > 0.6"), "zip_code", "month")
+
+    with as_if_large(spark, broadcast=broadcast):
+        unsteady = extracts.without_steady_zips(rows, DEFAULTS)
+        assert {code for (code,) in rows_of(unsteady, "zip_code")} == swinging.keys()
+        assert outliers(unsteady) == outliers(rows)
+    assert {code for code, _ in outliers(rows)} == swinging.keys()
+
+
 def test_dashboard_extracts_share_labels_and_put_the_worst_county_first(
     spark, awkward_dir, output_dir
 ):
