@@ -45,15 +45,12 @@ def full_refresh(
         lambda: extracts.publish_marts(store, raw, settings),
     )
     replace_staging_view(home_values, settings)
-    validate(store, raw[ZIP_VALUES], labels, settings)
+    # Validation reads every mart and file back, so they are listed from that same pass.
+    published = validate(store, raw[ZIP_VALUES], labels, settings, *_extent(F.col("month")))
 
-    tables = [*map(LONG_TABLES.get, MARKET_MEASURES), *(one.mart for one in extracts.MART_EXTRACTS)]
-    files = [*(one.name for one in extracts.MART_EXTRACTS), extracts.OUTLIERS, extracts.ENRICHED]
-    datasets = {
-        **{name: store.table(name).read() for name in tables},
-        **{name: store.extract(name).read() for name in files},
-    }
-    return store.table("refresh_manifest").replace(long_and_staged.union(manifest(datasets)))
+    markets = {name: store.table(name).read() for name in map(LONG_TABLES.get, MARKET_MEASURES)}
+    listed = long_and_staged.union(manifest(markets)).unionByName(published.datasets)
+    return store.table("refresh_manifest").replace(listed)
 
 
 def manifest(datasets: dict[str, DataFrame]) -> DataFrame:
@@ -63,8 +60,11 @@ def manifest(datasets: dict[str, DataFrame]) -> DataFrame:
 
 
 def _summary(name: str, month: Column) -> list[Column]:
+    return [F.lit(name).alias("dataset"), *_extent(month)]
+
+
+def _extent(month: Column) -> list[Column]:
     return [
-        F.lit(name).alias("dataset"),
         F.count(month).alias("row_count"),
         F.min(month).alias("first_month"),
         F.max(month).alias("last_month"),

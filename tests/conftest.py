@@ -2,8 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthline.session import build_session
+from hearthline.sources.store import Table
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
 
@@ -45,6 +47,29 @@ def inputs(tmp_path):
     return lambda **tables: write_inputs(tmp_path / "input", **tables)
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Starts counting the rows that are scanned of the named dataset, in an accumulator."""
+
+    def watch(name: str):
+        counter, load = spark.sparkContext.accumulator(0), Table._load
+
+        @F.udf("boolean")
+        def count() -> bool:
+            counter.add(1)
+            return True
+
+        def counting(table, folders, schema):
+            rows = load(table, folders, schema)
+            is_watched = Path(table.folder.path).name == name
+            return rows.where(count.asNondeterministic()()) if is_watched else rows
+
+        monkeypatch.setattr(Table, "_load", counting)
+        return counter
+
+    return watch
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

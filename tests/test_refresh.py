@@ -117,6 +117,28 @@ def test_a_refresh_restarted_after_a_stop_doubles_nothing(spark, csv_dir, output
     assert (counts["zip_values_long"], counts["zip_growth"], counts["enrich_counties"]) == (6, 5, 4)
 
 
+def test_validation_and_the_manifest_share_one_read_back(spark, long_histories_dir, rows_read):
+    names = (marts.ZIP_GROWTH, extracts.STATE_GROWTH.name, extracts.ENRICHED)
+    counters = list(map(rows_read, names))
+    listed = rows_of(refresh.full_refresh(spark, long_histories_dir, settings=SETTINGS))
+    assert {(name, 480, month(0), month(23)) for name in names} < set(listed)
+    # The state extract is also read twice to find the outliers, and once to enrich it.
+    assert [counter.value for counter in counters] == [480, 4 * 480, 480]
+
+
+def test_checks_and_manifest_count_unknown_places_and_repeated_labels(spark, csv_dir, output_dir):
+    # The zips without a state or county, and the county listed twice, are made up for the test.
+    odd_zips = "8,,,Ash County,100000,100000\n9,BC,,,,100000\n10,BC,,Ash County,,\n"
+    Path(csv_dir, "zip_values.csv").write_text(CSV_INPUTS["zip_values"] + odd_zips)
+    Path(csv_dir, "core_counties.csv").write_text(CSV_INPUTS["core_counties"] + "Ash County,Ash\n")
+    listed = refresh.full_refresh(spark, csv_dir, output_dir, SETTINGS)
+    expected = {"zip_growth": 8, "state_growth_extract": 5, "enrich_counties": 7}
+    assert expected.items() < set(rows_of(listed, "dataset", "row_count"))
+    report = Store(spark, output_dir).table(validation.REPORT).read()
+    checks = {("state_growth_extract", 5, 5), ("enrichment", 1, None), ("swings", 1, None)}
+    assert checks < set(rows_of(report, "check_name", "actual", "expected"))
+
+
 def test_a_download_without_months_is_refused_before_any_write(spark, csv_dir, output_dir):
     Path(csv_dir, "metro_price_cuts.csv").write_text("RegionName,StateName\nAlder,BC\n")
     with pytest.raises(LayoutError, match="no month"):
