@@ -1,10 +1,10 @@
 """A Bloom filter that stands in for a table too large to broadcast."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthline.operators.joins import fits_broadcast, shuffled
@@ -18,6 +18,9 @@ _PROBES = 3
 _BITS_PER_KEY = 10
 _FEWEST_BITS_PER_KEY = 2
 
+# Parts rows into those where the named column is true and the rest, both without that column.
+Divide = Callable[[DataFrame, str], tuple[DataFrame, DataFrame]]
+
 
 @dataclass(frozen=True)
 class KeyFilter:
@@ -28,9 +31,13 @@ class KeyFilter:
     bitmaps: DataFrame
 
     @classmethod
-    def of(cls, keys: DataFrame) -> "KeyFilter | None":
-        """A filter of these keys within the broadcast limit; None if they would saturate it."""
-        count, room = keys.count(), 8 * max_broadcast_bytes(keys.sparkSession) // _BLOCK_BITS
+    def of(cls, keys: DataFrame, count: int | None = None) -> "KeyFilter | None":
+        """A filter of these keys within the broadcast limit; None if they would saturate it.
+
+        They are counted first, unless their `count` is given.
+        """
+        count = keys.count() if count is None else count
+        room = 8 * max_broadcast_bytes(keys.sparkSession) // _BLOCK_BITS
         blocks = min(room, math.ceil(count * _BITS_PER_KEY / _BLOCK_BITS))
         if blocks * _BLOCK_BITS <= count * _FEWEST_BITS_PER_KEY:
             return None
@@ -42,30 +49,35 @@ class KeyFilter:
         words = bitmaps.withColumn("_bitmap", _as_words(F.col("_bitmap")))
         return cls(keys.columns, blocks, materialize(words))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def split(self, rows: DataFrame, divide: Divide | None = None) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key surely isn't.
 
         Null is a key like any other. The key columns must have the types that they were added with.
+        Each side scans all the rows, unless `divide` parts them in another way.
         """
         block, positions = _place(self.keys, self.blocks)
         marked = rows.join(F.broadcast(self.bitmaps), block == F.col("_block"), "left")
         passes = sum(_bit(F.col("_bitmap"), position) for position in positions).eqNullSafe(_PROBES)
+        if divide:
+            flagged = marked.withColumn("_passes", passes).drop(*self.bitmaps.columns)
+            return divide(flagged, "_passes")
         return tuple(marked.where(side).drop(*self.bitmaps.columns) for side in (passes, ~passes))
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, divide: Divide | None = None) -> DataFrame:
     """The stored `rows`, which must have no hot key, less those that match one of stored `keys`.
 
     If the keys are too many to broadcast, only the rows that pass their filter are shuffled. All
-    rows are if even the filter would be too large.
+    rows are if even the filter would be too large. `divide` is passed on to `KeyFilter.split`.
     """
-    if fits_broadcast(keys):
+    counted = Observation()
+    if fits_broadcast(keys.observe(counted, F.count("*").alias("keys"))):
         return rows.join(F.broadcast(keys), keys.columns, "left_anti")
     typed = (F.col(name).cast(rows.schema[name].dataType) for name in keys.columns)
-    key_filter = KeyFilter.of(keys.select(*typed))
+    key_filter = KeyFilter.of(keys.select(*typed), counted.get["keys"])
     if key_filter is None:
         return rows.join(shuffled(keys), keys.columns, "left_anti")
-    possible, unmatched = key_filter.split(rows)
+    possible, unmatched = key_filter.split(rows, divide)
     return possible.join(shuffled(keys), keys.columns, "left_anti").unionByName(unmatched)
 
 

@@ -15,7 +15,7 @@ from hearthline.functions.text import pad_code
 from hearthline.operators import history
 from hearthline.operators.groups import GROUP_SIZE
 from hearthline.operators.joins import measured, shuffled
-from hearthline.operators.key_filter import without_keys
+from hearthline.operators.key_filter import Divide, without_keys
 from hearthline.operators.medians import MEDIAN, group_medians
 from hearthline.operators.panel import CELLS, Panel
 from hearthline.operators.versions import latest_per_key, value_periods
@@ -25,7 +25,7 @@ from hearthline.plans.staging import read_staged_zips
 from hearthline.scratch import materialize
 from hearthline.settings import DEFAULTS, Settings
 from hearthline.sources.inputs import read_download, read_feed
-from hearthline.sources.store import Store
+from hearthline.sources.store import Draft, Store
 
 VALUE_KEY = ("zip_code", "month")
 PUBLICATION_ORDER = ("published_at", "update_id")
@@ -93,19 +93,23 @@ class MonthlyValueTable:
         self.changes.append(changes)
         self.changes.consolidate(self._latest)
 
-    def read(self) -> DataFrame:
-        """The table with all changes so far in effect."""
+    def read(self, divide: Divide | None = None) -> DataFrame:
+        """The table with all changes so far in effect. `divide` is passed on to `without_keys`."""
         rows = self.main.read()
         if not self.changes.exists():
             return rows
         changes = self.changes.read()
-        untouched = without_keys(rows, changes.select(*VALUE_KEY))
+        untouched = without_keys(rows, changes.select(*VALUE_KEY), divide)
         fresh = self._latest(changes).where(F.col("home_value").isNotNull())
         return fresh.select(rows.columns).unionByName(untouched)
 
     def compact(self) -> DataFrame:
-        """Rewrite the main table. The changes stay, so that a late, older one still loses."""
-        return self.main.replace(self.read())
+        """Rewrite the main table. The changes stay, so that a late, older one still loses.
+
+        The scan that picks out the rows that a change may touch also copies all the others.
+        """
+        draft = Draft(self.main)
+        return draft.commit(self.read(divide=draft.add_unflagged))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, VALUE_KEY, self.order)

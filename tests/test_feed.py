@@ -73,6 +73,55 @@ def test_changes_too_many_to_broadcast_leave_the_other_rows_unshuffled(spark):
         assert 0 < shuffled_rows(merged) < len(expected) / 10
 
 
+@pytest.fixture
+def revised_growth(spark):
+    """Sixty zips over fifty months, with too many changed rows to broadcast their keys."""
+    # The zip that comes twice and the one without a code are made up for the test.
+    zips = zip_table([zip_row(code, [1e5] * 50) for code in [*range(58), 7, None]])
+    live = LiveGrowth(Store(spark), staged_zips(spark.createDataFrame(zips), DEFAULTS), DEFAULTS)
+    live.load()
+    values = {code: 2e5 if code % 2 else None for code in range(58)}
+    updates = [update(code, code, month(47), value, NEWER) for code, value in values.items()]
+    live.apply(batch(spark, updates))
+    with session_conf(spark, {MAX_BROADCAST_BYTES: 4096}):
+        yield live.table
+
+
+def test_compacting_many_changes_scans_the_table_once(revised_growth, rows_read):
+    expected, changed = rows_of(revised_growth.read()), revised_growth.changes.read().count()
+    main, changes = rows_read("live_zip_growth"), rows_read("live_zip_growth_changes")
+    compacted = revised_growth.compact()
+    assert 3000 <= main.value < 3300 and changes.value == 4 * changed
+    assert rows_of(compacted) == rows_of(revised_growth.compact()) == expected
+    codes = [row[0] for row in expected]
+    assert [codes.count(code) for code in ("00006", "00007", None)] == [49, 2 * 47 + 3, 50]
+
+
+def test_a_compaction_stopped_halfway_leaves_the_table_as_it_was(revised_growth, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    before, expected = rows_of(revised_growth.main.read()), rows_of(revised_growth.read())
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, "_commit", stop)
+        revised_growth.compact()
+    assert rows_of(revised_growth.main.read()) == before
+    revised_growth.compact()
+    revised_growth.main.expire()
+    assert rows_of(revised_growth.main.read()) == expected
+
+
+@pytest.mark.parametrize("stored", [[None, None], [1e5, None], [None, 1e5]])
+def test_compacting_when_the_changes_meet_no_row_or_every_row(spark, stored):
+    live, codes = LiveValues(Store(spark)), range(60)
+    live.load(spark.createDataFrame(zip_table([zip_row(code, stored) for code in codes])))
+    live.apply(batch(spark, [update(code, code, month(1), 2e5, NEWER) for code in codes]))
+    with session_conf(spark, {MAX_BROADCAST_BYTES: 4096}):
+        compacted = rows_of(live.table.compact(), "zip_code", "month", "home_value")
+    values = [(month(at), value) for at, value in enumerate([stored[0], 2e5]) if value]
+    assert compacted == [(f"{code:05d}", *value) for code in codes for value in values]
+
+
 def test_withdrawing_a_first_value_rebases_only_that_zip(spark, download):
     live = LiveGrowth(Store(spark), staged_zips(download, DEFAULTS), DEFAULTS)
     live.load()
