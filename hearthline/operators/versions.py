@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.operators.groups import GROUP_SIZE, by_group_size
@@ -11,15 +11,20 @@ from hearthline.operators.ranks import RANK, rank_by_ranges
 from hearthline.scratch import materialize
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **merged: Column
+) -> DataFrame:
     """The row with the greatest `order` for each key.
 
+    A column named in `merged` holds that aggregate of all the key's rows instead.
+
     As an aggregate it is combined before the shuffle, so a hot key sends one row per task. It
     gives the same result when applied to parts first and to their union again.
     """
-    others = [name for name in rows.columns if name not in keys]
+    others = [name for name in rows.columns if name not in (*keys, *merged)]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(rows.columns)
+    groups = rows.groupBy(*keys).agg(latest, *(one.alias(name) for name, one in merged.items()))
+    return groups.select(*keys, "_latest.*", *merged).select(rows.columns)
 
 
 def value_periods(rows: DataFrame, keys: Sequence[str], value: str, moment: str) -> DataFrame:

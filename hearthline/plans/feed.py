@@ -6,7 +6,7 @@ by that rule gives the same result for any split of the feed into batches, and f
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import YEAR, date_array, seconds_apart
@@ -38,9 +38,12 @@ def as_updates(feed: DataFrame) -> DataFrame:
     return renamed.withColumn("zip_code", pad_code(F.col("region_name"))).drop("region_name")
 
 
-def winning_updates(updates: DataFrame) -> DataFrame:
-    """The update that counts for each zip and month; it may be a withdrawal."""
-    return latest_per_key(updates, VALUE_KEY, PUBLICATION_ORDER)
+def winning_updates(updates: DataFrame, **merged: Column) -> DataFrame:
+    """The update that counts for each zip and month; it may be a withdrawal.
+
+    A column named in `merged` holds that aggregate of all the month's updates instead.
+    """
+    return latest_per_key(updates, VALUE_KEY, PUBLICATION_ORDER, **merged)
 
 
 def staged_winners(updates: DataFrame, settings: Settings) -> DataFrame:
@@ -49,13 +52,14 @@ def staged_winners(updates: DataFrame, settings: Settings) -> DataFrame:
     return winning_updates(updates.select(*VALUE_KEY, *PUBLICATION_ORDER, value))
 
 
-def revised_histories(staged: Panel, winners: DataFrame) -> DataFrame:
+def revised_histories(staged: Panel, winners: DataFrame, *extra: Column) -> DataFrame:
     """The staged history of each zip that has `staged_winners`, with those applied.
 
-    A zip has one winner per month, so its group is small however often it was updated.
+    A zip has one winner per month, so its group is small however often it was updated. Any `extra`
+    aggregates of that group are added.
     """
     revision = history.point(F.col("month"), F.col("home_value"))
-    zips = winners.groupBy("zip_code").agg(F.collect_list(revision).alias("revisions"))
+    zips = winners.groupBy("zip_code").agg(F.collect_list(revision).alias("revisions"), *extra)
     joined = zips.join(shuffled(staged.rows.select("zip_code", CELLS)), "zip_code", "left")
     return history.revise(history.histories(staged.with_rows(joined)), "revisions")
 
@@ -151,19 +155,22 @@ class LiveGrowth:
 
     def apply(self, updates: DataFrame) -> None:
         """Correct the figures that a batch of updates touches."""
-        batch = self.updates.append(staged_winners(updates, self.settings))
+        revision = F.lit(self.updates.version() + 1)
+        numbered = staged_winners(updates, self.settings).withColumn("revision", revision)
+        batch = self.updates.append(numbered)
         touched = measured(batch.select("zip_code").distinct())
-        winners = winning_updates(self.updates.read().join(touched, "zip_code", "left_semi"))
+        so_far = self.updates.read().join(touched, "zip_code", "left_semi")
+        winners = winning_updates(so_far, revision=F.max("revision"))
 
         download = self.staged.with_rows(self.staged.rows.join(touched, "zip_code", "left_semi"))
-        changed = batch.groupBy("zip_code").agg(F.collect_list("month").alias("changed"))
-        zips = revised_histories(download, winners).join(shuffled(changed), "zip_code")
+        if_in_batch = F.when(F.col("revision") == revision, F.col("month"))
+        zips = revised_histories(download, winners, F.collect_list(if_in_batch).alias("changed"))
         altered = history.altered_observations(zips, "home_value", "changed", YEAR)
         recomputed = with_growth(altered).select(*_GROWTH_COLUMNS)
         # A withdrawal that lost to a newer value meets that month's recomputed row, which wins.
         withdrawn = batch.where(F.col("home_value").isNull()).select(*VALUE_KEY)
         changes = recomputed.unionByName(withdrawn, allowMissingColumns=True)
-        self.table.apply(changes.withColumn("revision", F.lit(self.updates.version())))
+        self.table.apply(changes.withColumn("revision", revision))
         self.updates.consolidate(winning_updates)
 
 

@@ -132,6 +132,28 @@ def test_withdrawing_a_first_value_rebases_only_that_zip(spark, download):
     assert set(rows_of(live.table.changes.read(), "zip_code")) == {("00001",)}
 
 
+def test_changed_months_come_from_the_scan_that_finds_the_winners(spark, download, rows_read):
+    live = LiveGrowth(Store(spark), staged_zips(download, DEFAULTS), DEFAULTS)
+    live.load()
+    scanned = rows_read("live_zip_growth_updates")
+    live.apply(batch(spark, NEW_BATCH))
+    # The other scans measure the touched zips, broadcast them, and find the withdrawals.
+    assert scanned.value == 4 * len(NEW_BATCH)
+
+
+def test_a_batch_rewrites_nothing_for_the_updates_of_earlier_ones(spark):
+    zips = spark.createDataFrame(zip_table([zip_row(1, [1e5] * 60)]))
+    live = LiveGrowth(Store(spark), staged_zips(zips, DEFAULTS), DEFAULTS)
+    live.load()
+    # The repeated deliveries and the updates without a zip are made up for the test.
+    for at in (5, 30):
+        updates = [update(at, 1, month(at), 2e5, NEWER), update(-at, None, month(at), 3e5, NEWER)]
+        live.apply(batch(spark, updates * 2))
+    assert live.table.changes.read().count() == 2 * 13
+    revised = live.table.read().where("home_value > 1e5")
+    assert rows_of(revised, "zip_code", "month") == [("00001", month(5)), ("00001", month(30))]
+
+
 @pytest.mark.parametrize("at, value", [(5, 3e5), (5, None), (10, 3e5)])
 def test_an_early_change_rewrites_only_the_year_of_rows_that_it_alters(spark, inputs, at, value):
     values = [None if step == 10 else 1e5 + step for step in range(60)]
