all_state_extracts: give each task a bounded share of records to sort

Symptom: On a large download, the sort that orders the state files spilled to disk.
Evidence: Spark sized the tasks by the shuffle of one row per zip, but each sorts every month of its zips. On 40,000 zips 12 tasks held up to 201 MB; on 400,000 zips (0.54 GB, a local run) they held up to 705 MB and spilled 2,730 MB.
Fix: The number of tasks now follows zips times months, from a count that the job already took. The new setting spark.hearthline.maxSortedRows, 250,000 by default, is a task's share, so a large state gets more and smaller files in the same order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1127 -> 1043 s, shuffle 0.53 -> 0.53 GB, spill 2.00 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 906 -> 104 MB; at 6 GB of input CPU 5121 -> 5332 s, shuffle 3.16 -> 3.17 GB, spill 16.22 -> 0.00 GB, read 28.30 -> 28.30 GB, longest task 65 -> 14 s, peak JVM execution memory of a task 1107 -> 169 MB; with hot keys, at 1 GB of input CPU 1041 -> 1084 s, shuffle 0.53 -> 0.53 GB, spill 1.99 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 906 -> 104 MB.

@@ -60,14 +60,18 @@ class Panel:
         regions = self.rows.count() if regions is None else regions
         return self.with_rows(self.rows.repartition(self._tasks_for(regions), key))
 
-    def ranged_by(self, *keys: str, regions: int | None = None) -> Panel:
+    def ranged_by(
+        self, *keys: str, regions: int | None = None, rows_per_task: float = math.inf
+    ) -> Panel:
         """Shuffle the compact rows now, for long rows that are to be sorted by `keys` first.
 
-        Given the number of `regions`, tasks are sized as in `clustered_by`.
+        Given the number of `regions`, tasks are sized as in `clustered_by`, or smaller if they
+        could otherwise get more long rows than `rows_per_task`.
         """
         if regions is None:
             return self.with_rows(self.rows.repartitionByRange(*keys))
-        return self.with_rows(self.rows.repartitionByRange(self._tasks_for(regions), *keys))
+        tasks = max(self._tasks_for(regions), math.ceil(regions * len(self.months) / rows_per_task))
+        return self.with_rows(self.rows.repartitionByRange(tasks, *keys))
 
     def restricted_to(self, keys: DataFrame) -> Panel:
         """The regions listed in `keys`. If these are few, the rest go before any shuffle."""

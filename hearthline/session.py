@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.hearthline.maxGroupRows"
+MAX_SORTED_ROWS = "spark.hearthline.maxSortedRows"
 MAX_BROADCAST_BYTES = "spark.hearthline.maxBroadcastBytes"
 MAX_BATCH_BYTES = "spark.hearthline.maxBatchBytes"
 ZIP_BUCKETS = "spark.hearthline.zipBuckets"
@@ -46,6 +47,11 @@ def max_group_histories(spark: SparkSession) -> int:
     return max(1, max_group_rows(spark) // 10)
 
 
+def max_sorted_rows(spark: SparkSession) -> int:
+    """About the most extract records that a single task sorts; each takes some 250 bytes."""
+    return int(spark.conf.get(MAX_SORTED_ROWS, "250000"))
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest lookup table that is broadcast; larger ones are joined by a salted shuffle."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))

@@ -173,6 +173,31 @@ def test_state_extracts_are_ordered_and_a_vanished_state_goes(spark, inputs, out
     assert len(keys) == 6 and keys == sorted(keys)
 
 
+@pytest.mark.parametrize("months", [10, 30])
+def test_no_task_sorts_more_of_a_large_state_than_its_share(spark, inputs, output_dir, months):
+    codes = range(12 * spark.sparkContext.defaultParallelism)
+    folder = inputs(zip_values=zip_table([zip_row(code, [2e5] * months) for code in codes[::-1]]))
+    with session_conf(spark, {"spark.hearthline.maxSortedRows": 60}):
+        extracts.all_state_extracts(spark, folder, output_dir)
+    extract = Store(spark, output_dir).extract("all_state_extracts")
+    per_task = [len(pd.read_csv(file)) for file in Path(*extract.paths()).rglob("part-*.csv")]
+    assert max(per_task) <= 60 + months
+    keys = [(record[0], record[4]) for record in csv_records(extract)[1]]
+    assert keys == [(f"{code:05d}", str(month(at))) for code in codes for at in range(months)]
+
+
+def test_small_tasks_keep_a_repeated_zip_in_month_order(spark, inputs, output_dir):
+    # The zip that comes twice, and those without a state or a value, are made up for the test.
+    twice = [zip_row(1, [1e5, 2e5, 2e5])] * 2
+    zips = zip_table([*twice, zip_row(2, [1e5], None), zip_row(3, [], "BC"), zip_row(4, [1e5])])
+    with session_conf(spark, {"spark.hearthline.maxSortedRows": 1}):
+        manifest = extracts.all_state_extracts(spark, inputs(zip_values=zips), output_dir)
+    assert rows_of(manifest) == [("KV", 7, 2, month(0), month(2), 0, 1, "FLAG")]
+    _, records = csv_records(Store(spark, output_dir).extract("all_state_extracts"))
+    keys = [(record[0], record[4]) for record in records]
+    assert keys == sorted(keys)
+
+
 def test_large_state_extracts_are_the_same_files_gzipped(spark, inputs, tmp_path):
     folder = inputs(zip_values=zip_table([zip_row(code, [2e5] * 30) for code in range(20)]))
     plain = extracts.all_state_extracts(spark, folder, f"{tmp_path}/plain")
